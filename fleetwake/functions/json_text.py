@@ -70,7 +70,11 @@ def read_object(text: Column, schema: T.StructType) -> Column:
 def quote_numbers(text: Column, keys: Sequence[str]) -> Column:
     """Put quotes around bare numbers under the given keys, so that they are read as written."""
     names = "|".join(keys)
-    return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
+    # A pattern that starts with the literal ": scans twice as fast, so colons are closed up first.
+    is_spaced = F.greatest(*[text.contains(f"{blank}:") for blank in " \t\n\r"])
+    closed_up = F.when(is_spaced, F.regexp_replace(text, rf'("(?:{names})")\s+:', "$1:"))
+    bare_number = rf'":(?=\s*[-\d])(?<="(?:{names})":)\s*({_NUMBER})'
+    return F.regexp_replace(closed_up.otherwise(text), bare_number, '":"$1"')
 
 
 def only_text(value: Column) -> Column:
@@ -110,6 +114,12 @@ def _replace_numbers(text: Column, replacement: str) -> Column:
     return F.regexp_replace(text, rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})', f"$1 {replacement}")
 
 
+def rough_skeleton(text: Column) -> Column:
+    """A quick first step towards ``skeleton``, that treats only values under plain keys."""
+    plain_value = rf'":(?<=\w":) ?(?:(")[\w .:+-]*"|{_NUMBER}|(?=(")){_STRING})'
+    return F.regexp_replace(text, plain_value, '":$1$2 0$1$2')
+
+
 def skeleton(text: Column) -> Column:
     """``text`` with every string value emptied and every number zeroed.
 

@@ -4,26 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.config import DAY, HOUR
-from fleetwake.functions.clock import period_number
+from fleetwake.functions.clock import MICROS, period_number
 from fleetwake.operators.sequences import with_next
 
-# Bucket widths in seconds: an hour, about three months, about five centuries.
+# Bucket widths in microseconds: an hour, about three months, about five centuries.
 _FAN_OUT = 2048
-_WIDTHS = (HOUR, HOUR * _FAN_OUT, HOUR * _FAN_OUT**2)
+_WIDTHS = [float(HOUR * MICROS * _FAN_OUT**level) for level in range(3)]
 
-# No timestamp lies further from the epoch than this many seconds.
-_ALL_TIME_S = 2**63 // 1_000_000 + 1
+# The range of timestamps, in microseconds.
+_EARLIEST, _LATEST = -(2**63), 2**63 - 1
 
 
 def with_valid_to(versions: DataFrame) -> DataFrame:
     """Add ``valid_to``, the next of the distinct ``valid_from`` times; null for the last."""
-    linked = with_next(
-        versions,
-        keys=[],
-        order="valid_from",
-        block=period_number("valid_from", DAY),
-        columns=["valid_from"],
-    )
+    block = period_number("valid_from", DAY)
+    linked = with_next(versions, keys=[], order="valid_from", block=block, columns=["valid_from"])
     return linked.withColumn("valid_to", F.col("next.valid_from")).drop("next")
 
 
@@ -37,32 +32,37 @@ def asof_join(rows: DataFrame, time: Column | str, versions: DataFrame, name: st
     per width. That makes a hash join of a range join, so Spark can broadcast a timeline that it
     finds small enough, and ``rows`` are then never shuffled.
     """
-    known = with_valid_to(versions).select(
-        F.col("valid_from").alias("_from"),
-        F.col("valid_to").alias("_to"),
-        F.struct(*versions.columns).alias(name),
-    )
-    before_first = versions.agg(F.min("valid_from").alias("_to"))
-    spans = known.unionByName(before_first, allowMissingColumns=True)
-
-    start_s, end_s = _seconds("_from", -_ALL_TIME_S), _seconds("_to", _ALL_TIME_S)
-    fitting = [F.when(end_s - start_s <= width * _FAN_OUT, width) for width in _WIDTHS]
-    width = F.col("_width")
-    filed = spans.withColumn("_width", F.coalesce(*fitting)).withColumn(
-        "_bucket", F.explode(F.sequence(F.floor(start_s / width), F.floor(end_s / width)))
+    first, last, width = F.col("_first"), F.col("_last"), F.col("_width")
+    fitting = [F.when(last / size - first / size <= _FAN_OUT, size) for size in _WIDTHS]
+    filed = (
+        _spans(versions, name)
+        .withColumn("_width", F.coalesce(*fitting))
+        .withColumn("_bucket", F.explode(F.sequence(F.floor(first / width), F.floor(last / width))))
     )
-    probes = rows.select(
-        "*",
-        (F.col(time) if isinstance(time, str) else time).alias("_time"),
-        F.explode(F.lit(list(_WIDTHS))).alias("_width"),
-    ).withColumn("_bucket", F.floor(_seconds("_time", -_ALL_TIME_S) / width))
-    outside = (F.col("_time") < F.col("_from")) | (F.col("_time") >= F.col("_to"))
+    micros = F.coalesce(F.unix_micros(time), F.lit(_EARLIEST))
     return (
-        probes.join(filed, ["_width", "_bucket"])
-        .where(~outside.eqNullSafe(True))
+        rows.withColumn("_width", F.explode(F.lit(_WIDTHS)))
+        .withColumn("_bucket", F.floor(micros / width))
+        .join(filed, ["_width", "_bucket"])
+        .where(micros.between(first, last))
         .select(*rows.columns, name)
     )
 
 
-def _seconds(time: str, if_null: int) -> Column:
-    return F.coalesce(F.unix_seconds(time), F.lit(if_null))
+def _spans(versions: DataFrame, name: str) -> DataFrame:
+    """Each version's ``_first`` and ``_last`` microsecond, after a null one from the start of time."""
+    starts = versions.select(
+        F.unix_micros("valid_from").alias("_first"), F.struct(*versions.columns).alias(name)
+    )
+    beginning = versions.sparkSession.range(1, numPartitions=1).select(
+        F.lit(_EARLIEST).alias("_first")
+    )
+    linked = with_next(
+        starts.unionByName(beginning, allowMissingColumns=True),
+        keys=[],
+        order="_first",
+        block=F.floor(F.col("_first") / (DAY * MICROS)),
+        columns=["_first"],
+    )
+    last = F.coalesce(F.col("next._first") - 1, F.lit(_LATEST))
+    return linked.select(name, "_first", last.alias("_last"))

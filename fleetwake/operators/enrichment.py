@@ -1,4 +1,4 @@
-"""The processor's core step, speed and the delay-risk flag, and the rows it yields for its stores."""
+"""The processor's core step, speed and the delay-risk flag, and the rows it gives the stores."""
 
 from datetime import datetime
 
@@ -18,11 +18,6 @@ LAST_FIX = record(vid=STRING, seq=BIGINT, event_time=TIMESTAMP, latitude=DOUBLE,
 _CARRIED = LAST_FIX.names[1:]
 
 
-def newest_per_vehicle(pings: DataFrame, count: int = 1) -> DataFrame:
-    """Each vehicle's last ``count`` pings to arrive, even if others have later event times."""
-    return first_rows(pings, ["vid"], [F.desc("seq")], count)
-
-
 def last_fixes_of(pings: DataFrame) -> DataFrame:
     """The ``LAST_FIX`` of each vehicle."""
     return pings.groupBy("vid").agg(*[F.max_by(name, "seq").alias(name) for name in _CARRIED])
@@ -36,20 +31,27 @@ def with_previous_ping(
     Late and repeated pings count like any other. ``last_fixes`` supply it for each vehicle's
     first ping. ``block`` splits ``seq`` into blocks numbered from 0.
     """
-    rows = pings.withColumn("_arrival", block)
-    if last_fixes is not None:
-        earlier = last_fixes.select(*LAST_FIX.names, F.lit(-1).alias("_arrival"))
-        rows = rows.unionByName(earlier, allowMissingColumns=True)
     linked = with_previous(
-        rows.withColumn("_is_ping", F.col("_arrival") >= 0),
+        _after(last_fixes, pings, block),
         keys=["vid"],
         order=["seq"],
         block=F.col("_arrival"),
         columns=_CARRIED,
     )
-    if last_fixes is not None:
-        linked = linked.where("_is_ping")
-    return linked.drop("_arrival", "_is_ping")
+    return _without_last_fixes(linked)
+
+
+def _after(last_fixes: DataFrame | None, pings: DataFrame, block: Column) -> DataFrame:
+    """``pings`` in their ``_arrival`` blocks, with ``last_fixes`` in a block before them all."""
+    rows = pings.withColumn("_arrival", block)
+    if last_fixes is None:
+        return rows
+    earlier = last_fixes.select(*LAST_FIX.names, F.lit(-1).alias("_arrival"))
+    return rows.unionByName(earlier, allowMissingColumns=True)
+
+
+def _without_last_fixes(rows: DataFrame) -> DataFrame:
+    return rows.where("_arrival >= 0").drop("_arrival")
 
 
 def measure(linked: DataFrame, rules: PingRules = DEFAULT_RULES) -> DataFrame:
@@ -82,11 +84,15 @@ def enrich(
     return measure(with_previous_ping(pings, block, last_fixes), rules)
 
 
-def enrich_newest(pings: DataFrame, rules: PingRules = DEFAULT_RULES) -> DataFrame:
-    """Only each vehicle's last ping, enriched. Just two pings per vehicle are needed for that."""
-    before = F.lag(F.struct(*_CARRIED)).over(Window.partitionBy("vid").orderBy("seq"))
-    last_two = newest_per_vehicle(pings, 2).withColumn("previous", before)
-    return measure(newest_per_vehicle(last_two), rules)
+def enrich_newest(
+    pings: DataFrame, last_fixes: DataFrame | None = None, rules: PingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Only each vehicle's last ping to arrive, enriched. That takes just two rows per vehicle."""
+    newest_first = [F.desc("_arrival"), F.desc("seq")]
+    last_two = first_rows(_after(last_fixes, pings, F.lit(0)), ["vid"], newest_first, 2, "_age")
+    before = F.lead(F.struct(*_CARRIED)).over(Window.partitionBy("vid").orderBy(*newest_first))
+    newest = last_two.withColumn("previous", before).where("_age = 1").drop("_age")
+    return measure(_without_last_fixes(newest), rules)
 
 
 def history_rows(enriched: DataFrame) -> DataFrame:

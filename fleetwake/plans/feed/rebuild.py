@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake import schemas
+from fleetwake.concurrency import concurrently
 from fleetwake.config import DEFAULT_RULES, PANEL_PERIOD_S, PUBLISHED_ROUTES, PingRules
 from fleetwake.functions.clock import period_start
 from fleetwake.operators import enrichment, feed, messages, weather
@@ -34,14 +35,17 @@ def rebuild_from_responses(
     topic = spark.read.schema(schemas.MESSAGES).parquet(f"{output_dir}/messages")
 
     decoded = materialize(messages.slim(messages.decode(topic, rules.time_zone)))
-    stores.quarantine_table(spark, f"{output_dir}/quarantine").replace(messages.rejected(decoded))
-
     pings = messages.valid(decoded)
-    history = stores.history_table(spark, f"{output_dir}/history")
     enriched = enrichment.enrich(pings, balanced_block(topic, "seq"), rules=rules)
-    history.replace(enrichment.history_rows(enriched))
-    status = enrichment.status_rows(enrichment.enrich_newest(pings, rules))
-    status.write.parquet(f"{output_dir}/status", "overwrite")
+    status = enrichment.status_rows(enrichment.enrich_newest(pings, rules=rules))
+    history = stores.history_table(spark, f"{output_dir}/history")
+    quarantine = stores.quarantine_table(spark, f"{output_dir}/quarantine")
+    concurrently(
+        spark,
+        lambda: history.replace(enrichment.history_rows(enriched)),
+        lambda: status.write.parquet(f"{output_dir}/status", "overwrite"),
+        lambda: quarantine.replace(messages.rejected(decoded)),
+    )
 
     return (
         history.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.config import HOUR, STATUS_TTL_S
 from fleetwake.functions.clock import period_start
-from fleetwake.functions.json_text import skeleton, skeleton_fields
+from fleetwake.functions.json_text import rough_skeleton, skeleton, skeleton_fields
 from fleetwake.operators.enrichment import with_previous_ping
 from fleetwake.operators.percentiles import exact_percentiles
 
@@ -16,7 +16,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     Fields are the top-level keys and, as ``parent.child``, the keys one level down. Messages are
     counted by their skeleton first, so only the few distinct skeletons are taken apart.
     """
-    layouts = messages.groupBy(skeleton(F.col("msg_value")).alias("layout")).agg(
+    layouts = messages.groupBy(rough_skeleton(F.col("msg_value")).alias("layout")).agg(
         F.count("*").alias("messages"),
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
@@ -31,7 +31,7 @@ def field_census(messages: DataFrame) -> DataFrame:
         lambda child: entry(F.concat_ws(".", parent["name"], child["name"]), child),
     )
     return (
-        layouts.withColumn("parent", F.explode(skeleton_fields(F.col("layout"))))
+        layouts.withColumn("parent", F.explode(skeleton_fields(skeleton(F.col("layout")))))
         .select("*", F.inline(F.concat(F.array(entry(parent["name"], parent)), children)))
         .groupBy("field_path", "json_type")
         .agg(

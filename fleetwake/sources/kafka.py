@@ -16,13 +16,14 @@ MAX_PARTITIONS = 4096
 class KafkaTopic:
     """Where the topic lives; ``options`` go to Spark's connector unchanged."""
 
+    spark: SparkSession
     bootstrap_servers: str
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The topic's messages, from its beginning unless a checkpoint knows better."""
-        reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
+        reader = self.spark.readStream.format("kafka").option("startingOffsets", "earliest")
         return messages_from_records(reader.options(subscribe=self.name, **self._settings()).load())
 
     def publish(self, messages: DataFrame) -> None:

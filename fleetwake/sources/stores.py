@@ -29,4 +29,4 @@ def status_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def message_folder(spark: SparkSession, path: str) -> LoadFolder:
     """A folder of ping messages that stands in for the topic."""
-    return LoadFolder(spark, path, schemas.MESSAGES)
+    return LoadFolder(spark, path, schemas.PUBLISHED_MESSAGES)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwake.concurrency import concurrently
 from fleetwake.config import DEFAULT_RULES, PingRules
 from fleetwake.functions.geo import inside
-from fleetwake.operators import messages
-from fleetwake.operators.sequences import first_rows
+from fleetwake.operators import enrichment, messages
+from fleetwake.operators.sequences import balanced_block, first_rows
 from fleetwake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, extended, record
 from fleetwake.sources.dated_table import DatedTable
 from fleetwake.streaming.job import MicroBatch, StreamJob
-from fleetwake.streaming.processor import link_to_previous
+from fleetwake.streaming.processor import last_fix_table
 
 _EVENT = record(seq=BIGINT, vid=STRING, rt=STRING, event_time=TIMESTAMP)
 _REPORTS = extended(_EVENT, latitude=DOUBLE, longitude=DOUBLE)
@@ -47,14 +48,21 @@ def geofence_watcher(
     source: DataFrame, transitions: DatedTable, checkpoint: str, rules: PingRules = DEFAULT_RULES
 ) -> StreamJob:
     """Record each ping with which a vehicle enters or leaves the risk zone. All start outside."""
+    last_fixes = last_fix_table(source.sparkSession, checkpoint)
     is_inside = inside(rules.risk_zone)
     crossed = is_inside != inside(rules.risk_zone, F.col("previous")).eqNullSafe(True)
     transition = F.when(is_inside, "enter").otherwise("exit")
 
     def watch(batch: MicroBatch) -> None:
-        crossings = link_to_previous(batch.rows, batch.tag, checkpoint).where(crossed)
-        events = crossings.withColumn("transition", transition)
-        transitions.append(events, skip_stored=batch.may_be_replay)
+        linked = enrichment.with_previous_ping(
+            batch.rows, balanced_block(batch.rows, "seq"), last_fixes.read(before=batch.tag)
+        )
+        events = linked.where(crossed).withColumn("transition", transition)
+        concurrently(
+            source.sparkSession,
+            lambda: transitions.append(events, skip_stored=batch.may_be_replay),
+            lambda: last_fixes.upsert(enrichment.last_fixes_of(batch.rows), batch.tag),
+        )
 
     return StreamJob(_positions(source, rules), watch, checkpoint)
 

@@ -8,17 +8,19 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwake.concurrency import concurrently
 from fleetwake.config import DEFAULT_RULES, PANEL_PERIOD_S, PingRules
 from fleetwake.functions.clock import period_start
 from fleetwake.functions.geo import GLOBE, cell_number, inside, map_cell, numbered_cell
 from fleetwake.operators import enrichment, messages
+from fleetwake.operators.sequences import balanced_block
 from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
 from fleetwake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, record
 from fleetwake.sources.dated_table import DatedTable
 from fleetwake.sources.keyed_table import KeyedTable
 from fleetwake.sources.load_folder import LoadFolder
 from fleetwake.streaming.job import MicroBatch, StreamJob, persisted
-from fleetwake.streaming.processor import link_to_previous
+from fleetwake.streaming.processor import last_fix_table
 
 _REJECT_RATES = record(
     time=TIMESTAMP, messages=BIGINT, **dict.fromkeys(messages.FAULTS, BIGINT), reject_share=DOUBLE
@@ -47,11 +49,17 @@ def route_speed_updater(
     source: DataFrame, summary: RouteSpeedSummary, checkpoint: str, rules: PingRules = DEFAULT_RULES
 ) -> StreamJob:
     """Derive each ping's speed and add it to its route's period in ``summary``."""
+    last_fixes = last_fix_table(source.sparkSession, checkpoint)
 
     def update(batch: MicroBatch) -> None:
-        enriched = enrichment.measure(link_to_previous(batch.rows, batch.tag, checkpoint), rules)
-        names = {"seq": "id", "rt": "route_id", "velocity_kmh": "speed"}
-        summary.add(enriched.withColumnsRenamed(names), batch.tag)
+        earlier = last_fixes.read(before=batch.tag)
+        enriched = enrichment.enrich(batch.rows, balanced_block(batch.rows, "seq"), earlier, rules)
+        rows = enriched.withColumnsRenamed({"seq": "id", "rt": "route_id", "velocity_kmh": "speed"})
+        concurrently(
+            source.sparkSession,
+            lambda: summary.add(rows, batch.tag),
+            lambda: last_fixes.upsert(enrichment.last_fixes_of(batch.rows), batch.tag),
+        )
 
     pings = messages.valid(messages.decode(source, rules.time_zone))
     return StreamJob(pings.select(*enrichment.LAST_FIX.names, "rt"), update, checkpoint)

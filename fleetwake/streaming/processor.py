@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwake.concurrency import concurrently
 from fleetwake.config import DEFAULT_RULES, PingRules
 from fleetwake.operators import enrichment, messages
 from fleetwake.operators.sequences import balanced_block
@@ -11,7 +12,7 @@ from fleetwake.sources import stores
 from fleetwake.sources.database import HistoryDatabase
 from fleetwake.sources.dated_table import DatedTable
 from fleetwake.sources.keyed_table import KeyedTable
-from fleetwake.streaming.job import MicroBatch, StreamJob, persisted
+from fleetwake.streaming.job import MicroBatch, StreamJob
 
 
 @dataclass(frozen=True)
@@ -32,18 +33,12 @@ class ProcessorStores:
         )
 
 
-def link_to_previous(pings: DataFrame, tag: str, checkpoint: str) -> DataFrame:
-    """Give a micro-batch's pings their ``previous`` fix, and remember each vehicle's last one.
+def last_fix_table(spark: SparkSession, checkpoint: str) -> KeyedTable:
+    """A job's memory of each vehicle's last fix, which never expires.
 
-    The remembered fixes never expire. A replayed batch sees them as they were before its first
-    attempt, so it comes out the same.
+    A batch reads it as it stood before the batch's own tag, so a replay comes out the same.
     """
-    last_fixes = KeyedTable(
-        pings.sparkSession, f"{checkpoint}/fixes", enrichment.LAST_FIX, ("vid",), snapshot_every=1
-    )
-    block = balanced_block(pings, "seq")
-    last_fixes.upsert(enrichment.last_fixes_of(pings), tag)
-    return enrichment.with_previous_ping(pings, block, last_fixes.read(before=tag))
+    return KeyedTable(spark, f"{checkpoint}/fixes", enrichment.LAST_FIX, ("vid",), snapshot_every=1)
 
 
 def processor(
@@ -54,13 +49,22 @@ def processor(
     No transaction spans the stores. Instead each write can be repeated, so a batch that reached
     only some of them is completed when it is replayed.
     """
+    spark = source.sparkSession
+    last_fixes = last_fix_table(spark, checkpoint)
 
     def process(batch: MicroBatch) -> None:
-        linked = link_to_previous(messages.valid(batch.rows), batch.tag, checkpoint)
-        with persisted(enrichment.measure(linked, rules)) as enriched:
-            into.history.append(enrichment.history_rows(enriched), skip_stored=batch.may_be_replay)
-            _upsert_status(into.status, enriched, batch.tag)
-        into.quarantine.append(messages.rejected(batch.rows), skip_stored=batch.may_be_replay)
+        pings, earlier = messages.valid(batch.rows), last_fixes.read(before=batch.tag)
+        enriched = enrichment.enrich(pings, balanced_block(batch.rows, "seq"), earlier, rules)
+        history = enrichment.history_rows(enriched)
+        status = enrichment.status_rows(enrichment.enrich_newest(pings, earlier, rules))
+        rejects = messages.rejected(batch.rows)
+        concurrently(
+            spark,
+            lambda: into.history.append(history, skip_stored=batch.may_be_replay),
+            lambda: into.status.upsert(status, batch.tag),
+            lambda: into.quarantine.append(rejects, skip_stored=batch.may_be_replay),
+            lambda: last_fixes.upsert(enrichment.last_fixes_of(pings), batch.tag),
+        )
 
     return StreamJob(messages.slim(messages.decode(source, rules.time_zone)), process, checkpoint)
 
@@ -68,18 +72,18 @@ def processor(
 def status_updater(
     source: DataFrame, status: KeyedTable, checkpoint: str, rules: PingRules = DEFAULT_RULES
 ) -> StreamJob:
-    """Keep only the live status current. An entry gives way to any message with a greater ``seq``."""
+    """Keep only the live status current. An entry yields to any message with a greater ``seq``."""
+    spark = source.sparkSession
+    last_fixes = last_fix_table(spark, checkpoint)
 
     def update(batch: MicroBatch) -> None:
-        last_two = enrichment.newest_per_vehicle(batch.rows, 2)
-        with persisted(last_two):
-            linked = link_to_previous(last_two, batch.tag, checkpoint)
-            _upsert_status(status, enrichment.measure(linked, rules), batch.tag)
+        newest = enrichment.enrich_newest(batch.rows, last_fixes.read(before=batch.tag), rules)
+        concurrently(
+            spark,
+            lambda: status.upsert(enrichment.status_rows(newest), batch.tag),
+            lambda: last_fixes.upsert(enrichment.last_fixes_of(batch.rows), batch.tag),
+        )
 
     pings = messages.valid(messages.decode(source, rules.time_zone))
     needed = pings.select(*enrichment.LAST_FIX.names, "rt", "des", "tmstmp", "received_at")
     return StreamJob(needed, update, checkpoint)
-
-
-def _upsert_status(status: KeyedTable, enriched: DataFrame, tag: str) -> None:
-    status.upsert(enrichment.status_rows(enrichment.newest_per_vehicle(enriched)), tag)

@@ -5,12 +5,10 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwake import schemas
 from fleetwake.operators import enrichment, messages
 from fleetwake.plans.models import delay_risk
 from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
 from fleetwake.sources import stores, tables
-from fleetwake.sources.load_folder import LoadFolder
 from fleetwake.streaming import events, panels, recovery, scoring, sessions, stalls, weather_join
 from fleetwake.streaming.job import StreamJob
 from fleetwake.streaming.processor import ProcessorStores, processor, status_updater
@@ -35,7 +33,7 @@ def _replay_messages(
 def feed_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the publisher makes of the landed responses, read back and decoded."""
     replay = Replay(tables.vehicle_responses(spark, data_dir), "poll_id")
-    topic = LoadFolder(spark, new_folder(spark, "topic"), schemas.PUBLISHED_MESSAGES)
+    topic = stores.message_folder(spark, new_folder(spark, "topic"))
     weather_path = tables.path_of(data_dir, "weather_responses")
     job = publisher(replay.stream(), weather_path, topic, new_folder(spark, "checkpoint"))
     run_to_end(job, replay)

@@ -24,9 +24,8 @@ class _UnreachableStatus:
 def rehearse_recovery(replay: Replay, into: ProcessorStores, checkpoint: str) -> None:
     """Process a whole replay, with a clean stop after one batch and a crash inside the next.
 
-    The crash comes when the batch has reached the history but not the status or the quarantine.
-    Afterwards the stores must be what an unbroken run leaves, and one more start must find
-    nothing to write.
+    The crash comes when the batch has reached the history but not the status. Afterwards the
+    stores must be what an unbroken run leaves, and one more start must find nothing to write.
     """
     job = processor(replay.stream(), into, checkpoint)
     replay.land_next()
