@@ -50,23 +50,27 @@ def find_centres(points: DataFrame, count: int, tolerance_m: float = 10.0) -> Da
 def _seed(sites: DataFrame, count: int) -> list[Position]:
     cell = F.array(*grid_cell(_SEEDING_CELL_M)).alias("cell")
     cells = materialize(sites.groupBy(cell).agg(F.sum("weight").alias("weight")))
+    return _tidy(
+        (
+            (y + 0.5) * _SEEDING_CELL_M / CITY_PLANE.metres_per_degree_lat,
+            (x + 0.5) * _SEEDING_CELL_M / CITY_PLANE.metres_per_degree_lon,
+        )
+        for y, x in _cell_centres(cells, count)[:count]
+    )
+
+
+def _cell_centres(cells: DataFrame, count: int) -> list[Position]:
     size = cells.count()
-    if size == 0:
-        return []
+    if size <= count:
+        return [row.cell for row in cells.collect()]
     # The seeded draw repeats only if the rows lie in the same order in the same partitions.
     ordered = (
         cells.repartition(math.ceil(size / _SEEDING_CELLS_PER_TASK), "cell")
         .sortWithinPartitions("cell")
         .select(array_to_vector(F.col("cell").cast("array<double>")).alias("features"), "weight")
     )
-    model = KMeans(k=max(count, 2), weightCol="weight", seed=0, maxIter=100, tol=0.1).fit(ordered)
-    return _tidy(
-        (
-            (y + 0.5) * _SEEDING_CELL_M / CITY_PLANE.metres_per_degree_lat,
-            (x + 0.5) * _SEEDING_CELL_M / CITY_PLANE.metres_per_degree_lon,
-        )
-        for y, x in model.clusterCenters()[:count]
-    )
+    learner = KMeans(k=max(count, 2), weightCol="weight", seed=0, maxIter=100, tol=0.1)
+    return learner.fit(ordered).clusterCenters()
 
 
 def _tidy(positions: Iterable[Position]) -> list[Position]:

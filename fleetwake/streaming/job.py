@@ -49,6 +49,9 @@ class StreamJob:
         def run_step(rows: DataFrame, batch_id: int) -> None:
             nonlocal is_first
             with persisted(rows):
+                if self.output_mode != "append":
+                    # An aggregation saves its state only when read, and a replay may skip its write.
+                    rows.count()
                 self.step(MicroBatch(rows, f"{stream_id}-{batch_id}", may_be_replay=is_first))
             is_first = False
 

@@ -8,20 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetwake import sql_specs
-
-TABLES = (
-    "vehicle_responses",
-    "weather_responses",
-    "ping_messages",
-    "bus_history",
-    "vehicle_status",
-    "geofences",
-)
+from tests.support.rows import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(table)
