@@ -23,9 +23,10 @@ from fleetwake.sources import stores
 from fleetwake.sources.database import SETTINGS_PREFIX, HistoryDatabase
 from fleetwake.sources.kafka import KafkaTopic
 from fleetwake.sources.load_folder import LoadFolder
+from fleetwake.sources.stores import ProcessorStores
 from fleetwake.streaming import events, panels, scoring, sessions, stalls, weather_join
 from fleetwake.streaming.job import StreamJob
-from fleetwake.streaming.processor import ProcessorStores, processor, status_updater
+from fleetwake.streaming.processor import processor, status_updater
 from fleetwake.streaming.publisher import publisher
 
 # The jobs that follow the message topic into one store: how to open the store, and the job.
@@ -96,7 +97,8 @@ def train_risk(spark: SparkSession, options: Options) -> None:
 
 def score_risk(spark: SparkSession, options: Options) -> None:
     """Score the ping messages with a saved delay-risk model."""
-    source, scores = _topic(spark, options.topic).stream(), scoring.score_table(spark, options.output)
+    source = _topic(spark, options.topic).stream()
+    scores = scoring.score_table(spark, options.output)
     job = scoring.risk_scorer(source, options.model, scores, options.checkpoint, _rules(options))
     _run(job, options)
 

@@ -57,14 +57,28 @@ def is_object(text: Column) -> Column:
     return read_exact(text, record(any_field=STRING)).isNotNull()
 
 
-def read_object(text: Column, schema: T.StructType) -> Column:
-    """The JSON object in ``text``, or null if it is none. Fields of another type become null."""
-    return let(
-        _parse_whole(text, schema),
-        lambda envelope: F.when(
-            _is_flawless(envelope) | is_object(text), F.get(envelope["values"], 0)
-        ),
-    )
+def read_object(text: Column, schema: T.StructType, verbatim: Sequence[str] = ()) -> Column:
+    """The JSON object in ``text``, or null if it is none. Fields of another type become null.
+
+    A number under one of the ``verbatim`` keys, which must be string fields, is read as written.
+    """
+    careful = _parse_whole(quote_numbers(text, verbatim) if verbatim else text, schema)
+
+    def choose(envelope: Column) -> Column:
+        value = F.get(envelope["values"], 0)
+        is_final = _is_flawless(envelope)
+        for key in verbatim:
+            is_final &= _is_as_written(text, key, value[key])
+        return F.when(is_final, value).when(is_object(text), F.get(careful["values"], 0))
+
+    return let(_parse_whole(text, schema), choose)
+
+
+def _is_as_written(text: Column, key: str, value: Column) -> Column:
+    """Whether ``value`` is nothing that a number is rewritten to, or stands quoted in ``text``."""
+    is_suspect = value.contains(".") | value.contains("Infinity") | (value == "0")
+    spaced, tight = (F.concat(F.lit(f'"{key}":{gap}"'), value, F.lit('"')) for gap in (" ", ""))
+    return value.isNull() | ~is_suspect | text.contains(spaced) | text.contains(tight)
 
 
 def quote_numbers(text: Column, keys: Sequence[str]) -> Column:

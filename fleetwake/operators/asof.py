@@ -50,7 +50,7 @@ def asof_join(rows: DataFrame, time: Column | str, versions: DataFrame, name: st
 
 
 def _spans(versions: DataFrame, name: str) -> DataFrame:
-    """Each version's ``_first`` and ``_last`` microsecond, after a null one from the start of time."""
+    """Each version's ``_first`` and ``_last`` microsecond; a null version precedes all."""
     starts = versions.select(
         F.unix_micros("valid_from").alias("_first"), F.struct(*versions.columns).alias(name)
     )

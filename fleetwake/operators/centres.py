@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.config import CITY_PLANE
+from fleetwake.config import CITY_PLANE, Point
 from fleetwake.functions.geo import here, planar_distance_m
 from fleetwake.operators.neighbours import grid_cell
 from fleetwake.workspace import materialize
@@ -82,9 +82,10 @@ def _clusters(sites: DataFrame, centres: list[Position]) -> DataFrame:
     listed = ", ".join(f"struct({latitude!r}D, {longitude!r}D)" for latitude, longitude in centres)
     places = F.expr(f"array({listed})").cast("array<struct<latitude: double, longitude: double>>")
     site, weight = here(), F.col("weight")
+    distances = F.array(*[planar_distance_m(Point(*centre), site) for centre in centres])
     mean = F.struct(*[(F.sum(F.col(axis) * weight) / F.sum(weight)).alias(axis) for axis in _AXES])
     return (
-        sites.withColumn("distances", F.transform(places, lambda at: planar_distance_m(at, site)))
+        sites.withColumn("distances", distances.cast("array<double>"))
         .withColumn("distance_m", F.array_min("distances"))
         .groupBy(F.array_position("distances", F.col("distance_m")).cast("int").alias("centre_no"))
         .agg(

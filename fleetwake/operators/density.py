@@ -14,7 +14,7 @@ from fleetwake.config import Point
 from fleetwake.functions.geo import here, planar_distance_m
 from fleetwake.operators.components import connected_components
 from fleetwake.operators.neighbours import grid_cell, pairs_within
-from fleetwake.workspace import materialize
+from fleetwake.workspace import broadcast_if_small, materialize
 
 # At two thirds of the radius a cell's diagonal is in reach, and cells three apart are not.
 _CELLS_PER_RADIUS = 1.5
@@ -41,10 +41,9 @@ def density_clusters(points: DataFrame, radius_m: float, min_points: int) -> Dat
     core = sites.where("is_core")
     cells = materialize(_patches(core, side_m))
     components = connected_components(_links(core, cells, side_m, radius_m))
-    cell_clusters = cells.join(components, "node", "left").select(
-        "y", "x", F.coalesce("component", "node").alias("cluster_id")
-    )
-    clustered = core.join(materialize(cell_clusters), ["y", "x"]).select(*_POSITION, "cluster_id")
+    cluster_id = F.coalesce("component", "node").alias("cluster_id")
+    named = broadcast_if_small(cells.join(components, "node", "left").select("y", "x", cluster_id))
+    clustered = core.join(named, ["y", "x"]).select(*_POSITION, "cluster_id")
     fringe = (
         pairs_within(sites.where("NOT is_core").select(*_POSITION), clustered, radius_m)
         .groupBy(*_POSITION)
@@ -66,13 +65,13 @@ def _sites(points: DataFrame, side_m: float, radius_m: float, min_points: int) -
         .withColumns(dict(zip("yx", grid_cell(side_m))))
     )
     cells = sites.groupBy("y", "x").agg((F.sum("weight") >= min_points).alias("is_core"))
-    judged = sites.drop("weight").join(cells, ["y", "x"])
+    graded = sites.drop("weight").join(cells, ["y", "x"])
     in_thin_cells = (
-        pairs_within(judged.where("NOT is_core"), sites.select(*_POSITION, "weight"), radius_m)
+        pairs_within(graded.where("NOT is_core"), sites.select(*_POSITION, "weight"), radius_m)
         .groupBy("y", "x", *_POSITION, "id")
         .agg((F.sum("other.weight") >= min_points).alias("is_core"))
     )
-    return judged.where("is_core").unionByName(in_thin_cells)
+    return graded.where("is_core").unionByName(in_thin_cells)
 
 
 def _patches(sites: DataFrame, side_m: float) -> DataFrame:
@@ -107,11 +106,11 @@ def _links(core: DataFrame, cells: DataFrame, side_m: float, radius_m: float) ->
     touch = _rims_touch(*rims, radius_m).alias("linked")
     links = []
     for _ in range(_MAX_LEVELS):
-        judged = materialize(
+        graded = materialize(
             pairs.where(may_touch).select("a", "b", "a_y", "a_x", "b_y", "b_x", touch)
         )
-        links.append(judged.where("linked").select("a", "b"))
-        undecided = judged.where("NOT linked").join(links[-1], ["a", "b"], "left_anti")
+        links.append(graded.where("linked").select("a", "b"))
+        undecided = graded.where("NOT linked").join(links[-1], ["a", "b"], "left_anti")
         if undecided.isEmpty():
             break
         nodes = undecided.select(F.explode(F.array("a", "b")).alias("node"))

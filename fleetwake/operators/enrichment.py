@@ -43,7 +43,7 @@ def with_previous_ping(
 
 def _after(last_fixes: DataFrame | None, pings: DataFrame, block: Column) -> DataFrame:
     """``pings`` in their ``_arrival`` blocks, with ``last_fixes`` in a block before them all."""
-    rows = pings.withColumn("_arrival", block)
+    rows = pings.withColumns({"_arrival": block, "_is_ping": F.lit(True)})
     if last_fixes is None:
         return rows
     earlier = last_fixes.select(*LAST_FIX.names, F.lit(-1).alias("_arrival"))
@@ -51,7 +51,7 @@ def _after(last_fixes: DataFrame | None, pings: DataFrame, block: Column) -> Dat
 
 
 def _without_last_fixes(rows: DataFrame) -> DataFrame:
-    return rows.where("_arrival >= 0").drop("_arrival")
+    return rows.where("_is_ping").drop("_arrival", "_is_ping")
 
 
 def measure(linked: DataFrame, rules: PingRules = DEFAULT_RULES) -> DataFrame:

@@ -3,24 +3,29 @@
 Whether a fix is accepted depends on every earlier verdict, yet no vehicle goes through one task.
 An accepted fix, the *anchor*, only constrains the next few minutes, so a time block can start
 from only a few anchors. First each block works out the anchor it ends with for each of them.
-Those small tables are then chained per vehicle, and last each block is judged from its true start.
+Those small tables are chained per vehicle, and then each block is decided from its true start.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.config import CITY_PLANE, MAX_PLAUSIBLE_KMH, MAX_TRIP_GAP_S
 from fleetwake.functions.clock import MICROS
 from fleetwake.functions.geo import at_origin
+from fleetwake.operators.bundles import in_bundles
 from fleetwake.operators.sequences import overlapping_blocks, time_block
 from fleetwake.workspace import materialize
 
 _BLOCK = ["vehicle_id", "block"]
+_ENDS = "vehicle_id string, block long, start_id long, end_id long"
+_STARTS = "vehicle_id string, block long, start_id long"
+_VERDICTS = "id long, vehicle_id string, micros long, anchor_id long, accepted boolean"
 
 
-def judge_fixes(fixes: DataFrame) -> DataFrame:
+def filter_jumps(fixes: DataFrame) -> DataFrame:
     """``id``, ``vehicle_id`` and ``event_time`` of each fix, with ``anchor_id`` and ``accepted``.
 
     A fix is accepted unless it lies at (0, 0), or a recent anchor is too far away to drive from.
@@ -37,55 +42,62 @@ def judge_fixes(fixes: DataFrame) -> DataFrame:
             (~at_origin()).alias("usable"),
         )
     )
-    starts = (
-        blocks.groupBy(*_BLOCK)
-        .applyInArrow(_possible_ends, "vehicle_id string, block long, start_id long, end_id long")
-        .groupBy("vehicle_id")
-        .applyInArrow(_true_starts, "vehicle_id string, block long, start_id long")
-    )
-    verdicts = "id long, vehicle_id string, micros long, anchor_id long, accepted boolean"
+    size = blocks.count()
+    ends = in_bundles(blocks, _BLOCK, size).applyInArrow(_possible_ends, _ENDS)
+    starts = in_bundles(ends, ["vehicle_id"], size).applyInArrow(_true_starts, _STARTS)
     return (
-        blocks.groupBy(*_BLOCK)
-        .cogroup(starts.groupBy(*_BLOCK))
-        .applyInArrow(_judge_block, verdicts)
+        in_bundles(blocks.join(starts, _BLOCK), _BLOCK, size)
+        .applyInArrow(_verdicts, _VERDICTS)
         .withColumn("micros", F.timestamp_micros("micros"))
         .withColumnRenamed("micros", "event_time")
     )
 
 
-class _Block:
-    """One vehicle's fixes of a time block, after those borrowed from the block before."""
+class _Chains:
+    """Sorted blocks of fixes, each after those it borrows from the block before.
+
+    Fixes are known by their place in that order. ``successor`` holds, for each, the next fix that
+    its block would accept with it as the anchor. ``opener`` holds, for each block, the first that
+    it accepts without a recent anchor. Both are -1 where there is none.
+    """
 
     def __init__(self, fixes: pa.Table):
-        self.fixes = fixes.sort_by("micros")
-        self.ids = self.fixes["id"].to_numpy()
+        self.fixes = fixes.sort_by([(name, "ascending") for name in (*_BLOCK, "micros")])
+        is_first = ~self.fixes.select(_BLOCK).to_pandas().duplicated().to_numpy()
+        self.firsts, self.block_of = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+
         own, usable = self.fixes["own"].to_numpy(), self.fixes["usable"].to_numpy()
-        self.borrowed = {int(self.ids[place]): place for place in np.flatnonzero(~own & usable)}
-        self._candidates = np.flatnonzero(own & usable)
-        self._successor = self._find_successors(np.flatnonzero(usable))
-
-    def accepted_places(self, start_id: int | None) -> list[int]:
-        """The fixes accepted if the block starts from this anchor; an unknown one is too old."""
-        if start_id in self.borrowed:
-            place = self._successor[self.borrowed[start_id]]
-        else:
-            place = self._candidates[0] if len(self._candidates) else -1
-        places = []
-        while place >= 0:
-            places.append(place)
-            place = self._successor[place]
-        return places
-
-    def _find_successors(self, anchors: np.ndarray) -> list[int]:
-        """For every fix, the next one that would be accepted were it the anchor; -1 if none."""
+        self.borrowed = np.flatnonzero(~own & usable)
+        candidates = np.flatnonzero(own & usable)
+        blocks, earliest = np.unique(self.block_of[candidates], return_index=True)
+        self.opener = np.full(len(self.firsts), -1)
+        self.opener[blocks] = candidates[earliest]
+        self.successor = self._find_successors(np.flatnonzero(usable), candidates)
+
+    def ids(self, places: np.ndarray) -> pa.ChunkedArray:
+        """The ids of the fixes at ``places``; null for -1."""
+        return self.fixes["id"].take(pa.array(places, mask=places < 0))
+
+    def follow(self, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Walk the chains from ``heads`` together: the places they pass, and where each ends."""
+        passed, ends = np.zeros(len(self.successor), dtype=bool), heads.copy()
+        walking = np.flatnonzero(heads >= 0)
+        while len(walking):
+            passed[ends[walking]] = True
+            walking = walking[self.successor[ends[walking]] >= 0]
+            ends[walking] = self.successor[ends[walking]]
+        return passed, ends
+
+    def _find_successors(self, anchors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         micros, latitude, longitude = (
             self.fixes[name].to_numpy() for name in ("micros", "latitude", "longitude")
         )
         successor = np.full(len(micros), -1)
-        cursor = np.searchsorted(self._candidates, anchors, side="right")
-        while (searching := cursor < len(self._candidates)).any():
+        cursor = np.searchsorted(candidates, anchors, side="right")
+        stop = np.searchsorted(self.block_of[candidates], self.block_of, side="right")
+        while (searching := cursor < stop[anchors]).any():
             anchors, cursor = anchors[searching], cursor[searching]
-            tried = self._candidates[cursor]
+            tried = candidates[cursor]
             seconds = (micros[tried] - micros[anchors]) / MICROS
             north = (latitude[tried] - latitude[anchors]) * CITY_PLANE.metres_per_degree_lat
             east = (longitude[tried] - longitude[anchors]) * CITY_PLANE.metres_per_degree_lon
@@ -93,53 +105,49 @@ class _Block:
             fits = (seconds > MAX_TRIP_GAP_S) | (speed <= MAX_PLAUSIBLE_KMH)
             successor[anchors[fits]] = tried[fits]
             anchors, cursor = anchors[~fits], cursor[~fits] + 1
-        return successor.tolist()
-
-
-def _possible_ends(key: tuple[pa.Scalar, ...], fixes: pa.Table) -> pa.Table:
-    """Per anchor that the block can start from, its last accepted fix; null if it accepts none."""
-    block = _Block(fixes)
-    start_ids = [None, *block.borrowed]
-    chains = map(block.accepted_places, start_ids)
-    end_ids = [block.ids[chain[-1]] if chain else None for chain in chains]
-    return pa.table(
-        {
-            "vehicle_id": pa.repeat(key[0], len(start_ids)),
-            "block": pa.repeat(key[1], len(start_ids)),
-            "start_id": pa.array(start_ids, pa.int64()),
-            "end_id": pa.array(end_ids, pa.int64()),
-        }
-    )
+        return successor
 
 
-def _true_starts(key: tuple[pa.Scalar, ...], ends: pa.Table) -> pa.Table:
-    """Follow one vehicle from block to block, noting the anchor with which it enters each."""
-    blocks = ends["block"].to_pylist()
-    end_of = dict(zip(zip(blocks, ends["start_id"].to_pylist()), ends["end_id"].to_pylist()))
-    anchor, entered_with = None, {}
-    for block in sorted(set(blocks)):
-        entered_with[block] = anchor
-        end = end_of.get((block, anchor), end_of[block, None])
-        anchor = anchor if end is None else end
-    return pa.table(
-        {
-            "vehicle_id": pa.repeat(key[0], len(entered_with)),
-            "block": pa.array(entered_with.keys(), pa.int64()),
-            "start_id": pa.array(entered_with.values(), pa.int64()),
-        }
+def _possible_ends(fixes: pa.Table) -> pa.Table:
+    """Per block and recent anchor, or null for none, the last fix that it accepts, if any."""
+    chains = _Chains(fixes)
+    _, ends = chains.follow(np.concatenate([chains.opener, chains.successor[chains.borrowed]]))
+    starts = np.concatenate([np.full_like(chains.opener, -1), chains.borrowed])
+    return (
+        chains.fixes.select(_BLOCK)
+        .take(np.concatenate([chains.firsts, chains.borrowed]))
+        .append_column("start_id", chains.ids(starts))
+        .append_column("end_id", chains.ids(ends))
     )
 
 
-def _judge_block(fixes: pa.Table, start: pa.Table) -> pa.Table:
-    block = _Block(fixes)
-    start_id = start["start_id"].combine_chunks()
-    accepted = np.zeros(len(block.ids), dtype=bool)
-    accepted[block.accepted_places(start_id[0].as_py())] = True
-    anchor_ids = pa.concat_arrays([start_id, pa.array(block.ids[accepted])])
-    accepted_before = np.cumsum(accepted) - accepted
+def _true_starts(ends: pa.Table) -> pa.Table:
+    """Follow each vehicle from block to block, noting the anchor with which it enters each."""
+    cases = zip(*(ends[name].to_pylist() for name in (*_BLOCK, "start_id")))
+    end_of = dict(zip(cases, ends["end_id"].to_pylist()))
+    blocks = ends.filter(ends["start_id"].is_null()).select(_BLOCK).sort_by("block")
+    anchors, start_ids = {}, []
+    for vehicle, block in zip(*blocks.to_pydict().values()):
+        start_ids.append(anchors.get(vehicle))
+        end_id = end_of.get((vehicle, block, start_ids[-1]), end_of[vehicle, block, None])
+        if end_id is not None:
+            anchors[vehicle] = end_id
+    return blocks.append_column("start_id", pa.array(start_ids, pa.int64()))
+
+
+def _verdicts(fixes: pa.Table) -> pa.Table:
+    chains = _Chains(fixes)
+    fixes, heads = chains.fixes, chains.opener.copy()
+    starts = np.flatnonzero(pc.equal(fixes["id"], fixes["start_id"]).fill_null(False))
+    heads[chains.block_of[starts]] = chains.successor[starts]
+    accepted, _ = chains.follow(heads)
+
+    latest = np.maximum.accumulate(np.where(accepted, np.arange(len(accepted)), -1))
+    anchor = np.concatenate([[-1], latest[:-1]])
+    in_block = anchor >= chains.firsts[chains.block_of]
     return (
-        block.fixes.select(["id", "vehicle_id", "micros"])
-        .append_column("anchor_id", anchor_ids.take(accepted_before))
+        fixes.select(["id", "vehicle_id", "micros"])
+        .append_column("anchor_id", pc.if_else(in_block, chains.ids(anchor), fixes["start_id"]))
         .append_column("accepted", pa.array(accepted))
-        .filter(block.fixes["own"])
+        .filter(fixes["own"])
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetwake import schemas
 from fleetwake.config import MAX_CONDITION_LENGTH, MAX_ID_LENGTH
-from fleetwake.functions.json_text import only_text, quote_numbers, read_object
+from fleetwake.functions.json_text import only_text, read_object
 from fleetwake.functions.parsing import parse_decimal, parse_feed_time, parse_iso_time
 from fleetwake.operators.feed import PING_FIELDS, RAW_PING
 from fleetwake.schemas import DOUBLE, STRING, VARIANT, extended, record
@@ -28,17 +28,13 @@ def decode(messages: DataFrame, time_zone: str = "UTC") -> DataFrame:
     where they are unreadable they are null and the message stays valid. ``time_zone`` is that of
     the feed's clock.
     """
-    parsed = read_object(quote_numbers(F.col("msg_value"), PING_FIELDS), _MESSAGE_VALUE)
-    typed = F.transform(
-        F.array(parsed),
-        lambda value: F.struct(
-            value.alias("_value"),
-            parse_feed_time(value.tmstmp, time_zone).alias("event_time"),
-            parse_decimal(value.lat).alias("latitude"),
-            parse_decimal(value.lon).alias("longitude"),
-        ),
-    )
     value = F.col("_value")
+    typed = F.struct(
+        value,
+        parse_feed_time(value.tmstmp, time_zone).alias("event_time"),
+        parse_decimal(value.lat).alias("latitude"),
+        parse_decimal(value.lon).alias("longitude"),
+    )
     checks = (
         value.isNull(),
         value.vid.isNull(),
@@ -47,7 +43,9 @@ def decode(messages: DataFrame, time_zone: str = "UTC") -> DataFrame:
     )
     # Filters are not pushed through a generator, which would parse the text again for each.
     return (
-        messages.select("*", F.inline(typed))
+        messages.withColumn("_value", read_object(F.col("msg_value"), _MESSAGE_VALUE, PING_FIELDS))
+        .withColumn("_typed", F.array(typed))
+        .select(*messages.columns, F.inline_outer("_typed"))
         .select(
             "*",
             *[f"_value.{name}" for name in (*PING_FIELDS, "timestamp_produced")],

@@ -16,8 +16,10 @@ from fleetwake.config import HOUR
 from fleetwake.functions.clock import period_number, seconds_between
 
 BLOCK_S = 4 * HOUR
-_MAX_BALANCED_BLOCKS = 4096
-_SAMPLES_PER_PART = 32
+
+# A search among more ranges would outgrow what the JVM compiles to machine code.
+_MAX_MEASURED_RANGES = 32
+_SAMPLE_ROWS = 2000
 
 
 def time_block(time: Column | str) -> Column:
@@ -25,45 +27,51 @@ def time_block(time: Column | str) -> Column:
     return period_number(time, BLOCK_S)
 
 
-def even_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
-    """Ascending values of an integer column that cut ``rows`` into about equal ``parts``.
+def even_bounds(rows: DataFrame, column: str, parts: int) -> list[int]:
+    """The ascending bounds of up to ``parts`` about equally full ranges of an integer column.
 
-    They are read off a sample of bounded size. They only share out work and never affect results.
+    They are read off a small sample. They only share out work, and never affect a result.
     """
     values = rows.select(column)
-    share = min(1.0, _SAMPLES_PER_PART * parts / max(values.count(), 1))
-    sample = sorted(row[0] for row in values.sample(share, seed=0).collect())
-    steps = range(1, parts) if sample else ()
-    return sorted({sample[(len(sample) - 1) * step // parts] for step in steps})
-
-
-def range_number(value: Column, cuts: Sequence[int]) -> Column:
-    """How many of the ascending ``cuts`` lie below ``value``, found by binary search."""
-    if not cuts:
-        return F.lit(0)
-    ladder = F.expr(f"array({', '.join(f'{cut}L' for cut in cuts)})")
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda below, stride: F.when(
-            F.get(ladder, below + stride - 1) < value, below + stride
-        ).otherwise(below),
-    )
+    share = min(1.0, _SAMPLE_ROWS / max(values.count(), 1))
+    sample = sorted(row[0] for row in values.sample(share, seed=0).collect()) or [0]
+    return sorted({sample[(len(sample) - 1) * step // parts] for step in range(parts + 1)})
+
+
+def range_number(column: str, bounds: Sequence[int], splits: int = 1) -> Column:
+    """The range between ``bounds`` that a value lies in, numbered from 0, by binary search.
+
+    Each range is further divided into ``splits`` of equal width. Values beyond the bounds count
+    to the outermost ranges.
+    """
+
+    def search(first: int, last: int) -> str:
+        if last - first <= 1:
+            return str(first)
+        middle = (first + last) // 2
+        return f"IF({column} < {bounds[middle]}L, {search(first, middle)}, {search(middle, last)})"
+
+    number = F.expr(search(0, len(bounds) - 1))
+    if splits == 1:
+        return number
+    edges = F.expr(f"array({', '.join(f'{bound}D' for bound in bounds)})")
+    low, high = F.get(edges, number), F.get(edges, number + 1)
+    split = F.try_divide(F.col(column) - low, high - low) * splits
+    return number * splits + F.least(F.greatest(split, F.lit(0)), F.lit(splits - 1)).cast("int")
 
 
 def balanced_block(rows: DataFrame, column: str, blocks: int | None = None) -> Column:
     """Blocks, numbered from 0, that split ``rows`` about evenly along an integer column.
 
-    Arrival numbers have gaps of any size, so the cuts are measured, which scans that column.
-    By default there are enough blocks to spread one key over the whole cluster.
+    Arrival numbers have gaps of any size, so the blocks are measured, which scans that column.
+    By default there are enough of them to spread one key over the whole cluster.
     """
     if blocks is None:
         spark = rows.sparkSession
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        wanted = max(partitions, 4 * spark.sparkContext.defaultParallelism)
-        blocks = min(wanted, _MAX_BALANCED_BLOCKS)
-    return range_number(F.col(column), even_cuts(rows, column, blocks))
+        blocks = max(partitions, 4 * spark.sparkContext.defaultParallelism)
+    ranges = min(blocks, _MAX_MEASURED_RANGES)
+    return range_number(column, even_bounds(rows, column, ranges), blocks // ranges)
 
 
 def first_rows(

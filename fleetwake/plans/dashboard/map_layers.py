@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.geo import GLOBE, inside, web_tile
 from fleetwake.operators.sequences import first_rows
 from fleetwake.operators.traffic import per_vehicle, traffic_measures
-from fleetwake.workspace import materialize
+from fleetwake.workspace import broadcast_if_small
 
 _MERCATOR_MAX_LAT = 85
 
@@ -43,7 +43,7 @@ def point_sample(history: DataFrame, per_route: int = 500, seed: int = 0) -> Dat
     eligible = history.where(inside(GLOBE)).withColumns(
         {"_route": F.struct("route_id"), "_ticket": F.xxhash64("id", F.lit(seed)) / 2.0**64 + 0.5}
     )
-    sizes = materialize(eligible.groupBy("_route").agg(F.count("*").alias("_rows")))
+    sizes = broadcast_if_small(eligible.groupBy("_route").agg(F.count("*").alias("_rows")))
     # Tickets beyond twice the expected cut-off are not worth sorting. With the added margin,
     # the chance that a route keeps too few is below 1 in 10^80 for any sample size.
     hopeful = F.col("_ticket") * F.col("_rows") <= 2 * per_route + 300

@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake import schemas
 from fleetwake.concurrency import concurrently
 from fleetwake.config import DEFAULT_RULES, PANEL_PERIOD_S, PUBLISHED_ROUTES, PingRules
 from fleetwake.functions.clock import period_start
 from fleetwake.operators import enrichment, feed, messages, weather
 from fleetwake.operators.sequences import balanced_block
-from fleetwake.sources import stores
+from fleetwake.sources import storage, stores
+from fleetwake.sources.stores import ProcessorStores
 from fleetwake.workspace import materialize
 
+_TAG = "rebuilt"
+
 
 def rebuild_from_responses(
     vehicle_responses: DataFrame,
@@ -31,24 +33,13 @@ def rebuild_from_responses(
     composed = feed.compose_messages(
         feed.distinct_polls(vehicle_responses), weather.observations(weather_responses), routes
     )
-    feed.number_messages(materialize(composed)).write.parquet(f"{output_dir}/messages", "overwrite")
-    topic = spark.read.schema(schemas.MESSAGES).parquet(f"{output_dir}/messages")
-
-    decoded = materialize(messages.slim(messages.decode(topic, rules.time_zone)))
-    pings = messages.valid(decoded)
-    enriched = enrichment.enrich(pings, balanced_block(topic, "seq"), rules=rules)
-    status = enrichment.status_rows(enrichment.enrich_newest(pings, rules=rules))
-    history = stores.history_table(spark, f"{output_dir}/history")
-    quarantine = stores.quarantine_table(spark, f"{output_dir}/quarantine")
-    concurrently(
-        spark,
-        lambda: history.replace(enrichment.history_rows(enriched)),
-        lambda: status.write.parquet(f"{output_dir}/status", "overwrite"),
-        lambda: quarantine.replace(messages.rejected(decoded)),
-    )
-
+    with storage.replacing(spark, output_dir) as draft:
+        topic = stores.message_folder(spark, f"{draft}/messages")
+        topic.add(feed.number_messages(materialize(composed)), _TAG)
+        _process(topic.read(), ProcessorStores.under(spark, draft), rules)
     return (
-        history.read()
+        ProcessorStores.under(spark, output_dir)
+        .history.read()
         .groupBy(period_start("event_time", PANEL_PERIOD_S).alias("time"), "route_id")
         .agg(
             F.count("*").alias("pings"),
@@ -57,3 +48,16 @@ def rebuild_from_responses(
             F.min("temperature").alias("min_temperature"),
         )
     )
+
+
+def _process(topic: DataFrame, into: ProcessorStores, rules: PingRules) -> None:
+    decoded = materialize(messages.slim(messages.decode(topic, rules.time_zone)))
+    pings = messages.valid(decoded)
+    enriched = enrichment.enrich(pings, balanced_block(topic, "seq"), rules=rules)
+    newest = enrichment.enrich_newest(pings, rules=rules)
+    concurrently(
+        topic.sparkSession,
+        lambda: into.history.append(enrichment.history_rows(enriched)),
+        lambda: into.status.upsert(enrichment.status_rows(newest), _TAG),
+        lambda: into.quarantine.append(messages.rejected(decoded)),
+    )

@@ -12,7 +12,7 @@ from fleetwake.functions.parsing import DECIMAL_PATTERN
 from fleetwake.operators.enrichment import status_key
 from fleetwake.operators.fixes import located
 from fleetwake.operators.sequences import balanced_block
-from fleetwake.workspace import materialize
+from fleetwake.workspace import broadcast_if_small, materialize
 
 _POINT_PATTERN = rf"\A{SRID_PREFIX}POINT\(({DECIMAL_PATTERN}) ({DECIMAL_PATTERN})\)\z"
 _GEOM_TOLERANCE_DEGREES = 1e-7
@@ -91,7 +91,7 @@ def reconcile(history: DataFrame, status: DataFrame) -> DataFrame:
         F.max("high").alias("history_id"),
         F.sum(F.when(seq.isNull() | (seq < F.col("low")), F.col("size"))).alias("whole"),
     )
-    straddled = ranges.where((F.col("low") <= seq) & (seq < F.col("high")))
+    straddled = broadcast_if_small(ranges.where((F.col("low") <= seq) & (seq < F.col("high"))))
     partly_missed = (
         rows.join(straddled, ["status_key", "block"])
         .groupBy("status_key")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake import schemas
-from fleetwake.config import FALLBACK_CONDITION, PANEL_PERIOD_S
+from fleetwake.config import DAY, FALLBACK_CONDITION, PANEL_PERIOD_S
 from fleetwake.functions.clock import as_utc, instant, period_number
 from fleetwake.operators.asof import asof_join
 from fleetwake.operators.sequences import first_rows
@@ -31,7 +31,9 @@ def compact(history: DataFrame, output_path: str) -> DatedTable:
         F.min_by(F.struct(*schemas.HISTORY.names), "id").alias("first"),
         F.count("*").alias("copies"),
     )
-    output = DatedTable(history.sparkSession, output_path, COMPACT_HISTORY, "event_time", ("id",))
+    output = DatedTable(
+        history.sparkSession, output_path, COMPACT_HISTORY, "event_time", ("id",), file_span_s=DAY
+    )
     output.create_if_absent().replace(reports.select("first.*", "copies"))
     return output
 

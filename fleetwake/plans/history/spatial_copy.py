@@ -10,6 +10,7 @@ from fleetwake import schemas
 from fleetwake.config import CITY_PLANE, Box, Plane, Point
 from fleetwake.functions.geo import box_around, here, inside, planar_distance_m
 from fleetwake.functions.parsing import is_finite
+from fleetwake.sources import storage
 
 # One folder per band of latitude, about 7 km high. Inside it, rows are ordered in strips about
 # 430 m high and then from west to east, so each file and page covers a small rectangle.
@@ -31,14 +32,14 @@ class SpatialCopy:
         """
         latitude = F.least(F.greatest("latitude", F.lit(-90.0)), F.lit(90.0))
         layout = ["band", F.floor(latitude * _STRIPS_PER_DEGREE), "longitude", "id"]
-        (
+        laid_out = (
             history.where(is_finite("latitude") & is_finite("longitude"))
             .withColumn("band", F.floor(latitude * _BANDS_PER_DEGREE))
             .repartitionByRange(*layout)
             .sortWithinPartitions(*layout)
-            .write.option("partitionOverwriteMode", "static")
-            .parquet(self.path, mode="overwrite", partitionBy="band")
         )
+        with storage.replacing(self.spark, self.path, all_of="band") as draft:
+            laid_out.write.partitionBy("band").parquet(draft)
 
     def within(self, box: Box) -> DataFrame:
         """The rows inside ``box``."""

@@ -31,7 +31,7 @@ class TripNorms:
     min_paced_trips: int = 10
 
 
-def judge_trips(
+def flag_trips(
     trip_fixes: DataFrame, vertices: DataFrame, norms: TripNorms = TripNorms()
 ) -> DataFrame:
     """One row per trip with its measures, a flag per kind of departure, and ``is_abnormal``.

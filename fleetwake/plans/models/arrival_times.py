@@ -36,7 +36,7 @@ class ArrivalModel:
     path: str
 
     def fit(self, fixes: DataFrame) -> None:
-        """Learn from fixes whose ``remaining_s`` is known, into a folder that holds no model yet."""
+        """Learn from fixes whose ``remaining_s`` is known. The folder must hold no model yet."""
         levels = _with_features(fixes).selectExpr(
             "remaining_s",
             "stack(3, route_id, direction_id, cell, route_id, direction_id, NULL, NULL, NULL, NULL)"
@@ -82,7 +82,7 @@ class ArrivalModel:
 def train_and_test(
     fixes: DataFrame, split: datetime | str, model_path: str
 ) -> tuple[DataFrame, Quality]:
-    """Fit and save a model on the trips that end before ``split``; predict every fix of the rest."""
+    """Fit and save a model on the trips that end before ``split``, and test it on the others."""
     trip_end = F.col("run.last.event_time")
     examples = materialize(
         service_trip_fixes(fixes, ["weather_condition"])

@@ -33,7 +33,7 @@ def examples(history: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DelayRiskModel:
-    """A logistic regression on hashed traits, so that null and unseen inputs score like any other."""
+    """A logistic regression on hashed traits, which can score null and unseen inputs too."""
 
     regression: LogisticRegressionModel
 

@@ -39,12 +39,14 @@ def mean_absolute_error(
 ) -> Quality:
     """How far two predictions lie from ``actual`` on average; lower is better."""
     errors = held_out.select(actual, model, baseline).toDF("actual", "model", "baseline")
-    figures = errors.selectExpr("count(*)", "avg(abs(model - actual))", "avg(abs(baseline - actual))")
+    figures = errors.selectExpr(
+        "count(*)", "avg(abs(model - actual))", "avg(abs(baseline - actual))"
+    )
     return Quality("mean_absolute_error", *figures.first())
 
 
 def area_under_roc(held_out: DataFrame, label: str, probability: str, flag: str) -> Quality:
-    """The chance that a true row outranks a false one, by ``probability`` and by a plain ``flag``."""
+    """The chance that a true row outranks a false one, by ``probability`` and by a ``flag``."""
     step = F.floor(F.col(probability) * _SCORE_STEPS)
     counts = held_out.groupBy(label, step, F.col(flag).eqNullSafe(True)).count().collect()
     return Quality(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwake.functions.geo import GLOBE, at_origin, inside
 from fleetwake.operators.fixes import LINE, distinct_fixes, moving_rows, service_trip_fixes
 from fleetwake.plans.models import arrival_times, delay_risk, route_shapes, speed_forecast
-from fleetwake.plans.models.abnormal_trips import judge_trips
+from fleetwake.plans.models.abnormal_trips import flag_trips
 from fleetwake.sources import tables
 from fleetwake.workspace import materialize, new_folder
 
@@ -60,4 +60,4 @@ def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def abnormal_trip_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip measured against its line, with diversions, short turns and odd paces flagged."""
     trip_fixes = _trip_fixes(spark, data_dir)
-    return judge_trips(trip_fixes, route_shapes.infer_lines(trip_fixes))
+    return flag_trips(trip_fixes, route_shapes.infer_lines(trip_fixes))

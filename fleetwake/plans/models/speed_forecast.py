@@ -46,11 +46,11 @@ def backtest(
             }
         )
     )
-    judged = materialize(_with_usual_speed(periods))
+    compared = materialize(_with_usual_speed(periods))
     examples = materialize(
-        judged.where("is_example")
-        .join(_recent_deviation(judged, ["route_id"], "route"), ["route_id", "period"], "left")
-        .join(_recent_deviation(judged, [], "city"), "period", "left")
+        compared.where("is_example")
+        .join(_recent_deviation(compared, ["route_id"], "route"), ["route_id", "period"], "left")
+        .join(_recent_deviation(compared, [], "city"), "period", "left")
         .fillna(0.0, subset=list(_DEVIATIONS))
     )
     forecast = F.col("usual") * (1 + _fit_correction(examples.where("is_early")))

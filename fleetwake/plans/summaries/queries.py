@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.operators.sequences import even_cuts
+from fleetwake.operators.sequences import even_bounds
 from fleetwake.plans.summaries import sketches
 from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
 from fleetwake.sources import tables
@@ -14,7 +14,7 @@ def route_speed_incremental_merge(spark: SparkSession, data_dir: str, loads: int
     """The five-minute route speed summary after following the history as it grew, load by load."""
     history = tables.bus_history(spark, data_dir)
     summary = RouteSpeedSummary(spark, new_folder(spark, "route-speeds"))
-    for cut in even_cuts(history, "id", loads):
+    for cut in even_bounds(history, "id", loads)[1:-1]:
         summary.catch_up(history.where(F.col("id") <= cut))
     summary.catch_up(history)
     return summary.read()

@@ -9,6 +9,7 @@ from fleetwake.functions.geo import at_origin, line_text
 from fleetwake.operators.fixes import gap_s, vehicle_runs, with_adjacent_fix
 from fleetwake.operators.simplify import simplify_tracks
 from fleetwake.schemas import BIGINT, DATE, STRING, record
+from fleetwake.sources import storage
 from fleetwake.workspace import materialize
 
 DAY_TRACKS = record(vehicle_id=STRING, event_date=DATE, points=BIGINT, track=STRING)
@@ -44,9 +45,10 @@ def simplify(fixes: DataFrame, tolerance_m: float = 25.0) -> DataFrame:
         same_date = utc_date(before.event_time) == utc_date(after.event_time)
         return same_date & (gap_s(before, after) <= MAX_TRIP_GAP_S)
 
+    positions = materialize(fixes.select("id", "vehicle_id", "event_time", "latitude", "longitude"))
     tracked = (
         vehicle_runs(["id"], same_track)
-        .label(materialize(fixes.select("id", "vehicle_id", "event_time", "latitude", "longitude")))
+        .label(positions)
         .select(
             "id",
             "vehicle_id",
@@ -67,14 +69,13 @@ def export_day_tracks(fixes: DataFrame, output_dir: str) -> DataFrame:
     export. A path has one vertex per instant of one day, however often the vehicle was polled.
     """
     path = F.sort_array(F.collect_list(F.struct("event_time", "latitude", "longitude")))
-    (
+    tracks = (
         fixes.where(~at_origin())
         .groupBy("vehicle_id", utc_date("event_time").alias("event_date"))
         .agg(F.count("*").alias("points"), line_text(path).alias("track"))
         .where("points >= 2")
         .hint("rebalance", "event_date")
-        .write.option("partitionOverwriteMode", "static")
-        .partitionBy("event_date")
-        .json(output_dir, mode="overwrite")
     )
+    with storage.replacing(fixes.sparkSession, output_dir, all_of="event_date") as draft:
+        tracks.write.partitionBy("event_date").json(draft)
     return fixes.sparkSession.read.schema(DAY_TRACKS).json(output_dir).select(*DAY_TRACKS.names)

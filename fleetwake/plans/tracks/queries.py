@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.operators.fixes import distinct_fixes
-from fleetwake.operators.jumps import judge_fixes
+from fleetwake.operators.jumps import filter_jumps
 from fleetwake.plans.tracks import drawing, episodes, motion
 from fleetwake.sources import tables
 from fleetwake.workspace import new_folder
@@ -45,7 +45,7 @@ def vehicle_daily_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_jump_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impossible position jumps told from good fixes, without blaming the fix after a jump."""
-    return judge_fixes(_fixes(spark, data_dir))
+    return filter_jumps(_fixes(spark, data_dir))
 
 
 def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:

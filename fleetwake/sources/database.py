@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetwake import schemas
 from fleetwake.config import MAX_CONDITION_LENGTH, MAX_ID_LENGTH
-from fleetwake.workspace import materialize
+from fleetwake.workspace import materialize, process_folder
 
 SETTINGS_PREFIX = "spark.fleetwake.database."
 
@@ -91,7 +91,7 @@ class HistoryDatabase:
         spark._jvm.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )
-        return cls(spark, f"jdbc:derby:memory:history_{uuid.uuid4().hex};create=true")
+        return cls(spark, f"jdbc:derby:{process_folder() / uuid.uuid4().hex};create=true")
 
     def table_definition(self) -> str:
         """The statement that creates the table."""

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetwake.functions.clock import as_utc, instant, utc_date
+from fleetwake.config import HOUR
+from fleetwake.functions.clock import as_utc, instant, period_number, utc_date
 from fleetwake.schemas import DATE, extended
 from fleetwake.sources import storage
 
@@ -21,7 +22,8 @@ _MAX_LISTED_DATES = 1000
 class DatedTable:
     """Rows partitioned by the date of ``time_column`` and identified by the ``key`` columns.
 
-    Rows without a time are kept under a null date. One job writes at a time.
+    Rows without a time are kept under a null date. One job writes at a time. A write gathers the
+    rows of every ``file_span_s`` into as few files as their volume allows.
     """
 
     spark: SparkSession
@@ -29,6 +31,7 @@ class DatedTable:
     schema: StructType
     time_column: str
     key: tuple[str, ...]
+    file_span_s: int = HOUR
 
     def create_if_absent(self) -> "DatedTable":
         """Declare the table's schema at its path, or check it against the one declared there."""
@@ -97,27 +100,26 @@ class DatedTable:
         self._writer(self.missing(rows) if skip_stored else rows).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only content. They must not be read from this table."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(
-            self.path, mode="overwrite"
-        )
-        self.create_if_absent()
+        """Make ``rows``, which may be read from this table, its only content."""
+        with storage.replacing(self.spark, self.path, all_of=DATE_COLUMN) as draft:
+            self._writer(rows).save(draft)
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Rewrite the dates that occur in ``rows``, which may be read from this table."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(
-            self.path, mode="overwrite"
-        )
+        with storage.replacing(self.spark, self.path) as draft:
+            self._writer(rows).save(draft)
 
     def _is_empty(self) -> bool:
         names = storage.child_names(self.spark, self.path)
         return not any(name.startswith(f"{DATE_COLUMN}=") for name in names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Few large files per date: the rebalance merges small dates and splits large ones."""
+        """The rebalance merges quiet spans of time and splits busy ones over many tasks."""
+        span = period_number(self.time_column, self.file_span_s).alias("_span")
         return (
-            rows.select(*self.schema.names, utc_date(self.time_column).alias(DATE_COLUMN))
-            .hint("rebalance", DATE_COLUMN)
+            rows.select(*self.schema.names, span)
+            .hint("rebalance", "_span")
+            .select(*self.schema.names, utc_date(self.time_column).alias(DATE_COLUMN))
             .sortWithinPartitions(DATE_COLUMN, self.time_column)
             .write.format("parquet")
             .partitionBy(DATE_COLUMN)

@@ -1,8 +1,11 @@
 """The stores that the ping processor fills: history, live status and quarantine."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
 from fleetwake import schemas
+from fleetwake.sources.database import HistoryDatabase
 from fleetwake.sources.dated_table import DatedTable
 from fleetwake.sources.keyed_table import KeyedTable
 from fleetwake.sources.load_folder import LoadFolder
@@ -30,3 +33,21 @@ def status_table(spark: SparkSession, path: str) -> KeyedTable:
 def message_folder(spark: SparkSession, path: str) -> LoadFolder:
     """A folder of ping messages that stands in for the topic."""
     return LoadFolder(spark, path, schemas.PUBLISHED_MESSAGES)
+
+
+@dataclass(frozen=True)
+class ProcessorStores:
+    """Where the processor writes. Every message ends in the history or in the quarantine."""
+
+    history: DatedTable | HistoryDatabase
+    status: KeyedTable
+    quarantine: DatedTable
+
+    @classmethod
+    def under(cls, spark: SparkSession, folder: str) -> "ProcessorStores":
+        """Parquet stores side by side in one folder, created where they are absent."""
+        return cls(
+            history_table(spark, f"{folder}/history"),
+            status_table(spark, f"{folder}/status"),
+            quarantine_table(spark, f"{folder}/quarantine"),
+        )

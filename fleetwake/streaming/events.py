@@ -10,7 +10,7 @@ from fleetwake.operators import enrichment, messages
 from fleetwake.operators.sequences import balanced_block, first_rows
 from fleetwake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, extended, record
 from fleetwake.sources.dated_table import DatedTable
-from fleetwake.streaming.job import MicroBatch, StreamJob
+from fleetwake.streaming.job import MicroBatch, StreamJob, persisted
 from fleetwake.streaming.processor import last_fix_table
 
 _EVENT = record(seq=BIGINT, vid=STRING, rt=STRING, event_time=TIMESTAMP)
@@ -39,7 +39,8 @@ def deduplicator(
     """
 
     def pass_on(batch: MicroBatch) -> None:
-        reports.append(first_rows(reports.missing(batch.rows), reports.key, ["seq"]))
+        with persisted(first_rows(batch.rows, reports.key, ["seq"])) as firsts:
+            reports.append(firsts, skip_stored=True)
 
     return StreamJob(_positions(source, rules), pass_on, checkpoint)
 

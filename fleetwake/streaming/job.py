@@ -50,7 +50,7 @@ class StreamJob:
             nonlocal is_first
             with persisted(rows):
                 if self.output_mode != "append":
-                    # An aggregation saves its state only when read, and a replay may skip its write.
+                    # An aggregation saves its state only when read, which a replay may not do.
                     rows.count()
                 self.step(MicroBatch(rows, f"{stream_id}-{batch_id}", may_be_replay=is_first))
             is_first = False
@@ -64,7 +64,7 @@ class StreamJob:
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a block. They are recomputed if an executor is lost."""
+    """Cache ``rows`` for the length of a block. They are recomputed if an executor is lost."""
     try:
         yield rows.persist()
     finally:

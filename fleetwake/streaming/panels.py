@@ -79,7 +79,9 @@ def reject_monitor(
             (F.count(fault) / F.count("*")).alias("reject_share"),
         )
     )
-    return StreamJob(counts, lambda batch: rates.upsert(batch.rows, batch.tag), checkpoint, "update")
+    return StreamJob(
+        counts, lambda batch: rates.upsert(batch.rows, batch.tag), checkpoint, "update"
+    )
 
 
 def occupancy_counter(
@@ -119,9 +121,12 @@ def occupancy_counter(
             )
             occupancy.upsert(counts, batch.tag)
 
-    in_zone = messages.valid(messages.decode(source, rules.time_zone)).where(inside(rules.risk_zone))
-    period = period_start("event_time", PANEL_PERIOD_S).alias("period")
-    return StreamJob(in_zone.select("seq", period, "vid", "rt"), count, checkpoint)
+    in_zone = (
+        messages.valid(messages.decode(source, rules.time_zone))
+        .where(inside(rules.risk_zone))
+        .select("seq", period_start("event_time", PANEL_PERIOD_S).alias("period"), "vid", "rt")
+    )
+    return StreamJob(in_zone, count, checkpoint)
 
 
 def busiest_cell_tracker(

@@ -1,38 +1,16 @@
 """The ping processor: validate messages, derive speed and delay risk, and fill the stores."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.concurrency import concurrently
 from fleetwake.config import DEFAULT_RULES, PingRules
 from fleetwake.operators import enrichment, messages
 from fleetwake.operators.sequences import balanced_block
-from fleetwake.sources import stores
-from fleetwake.sources.database import HistoryDatabase
-from fleetwake.sources.dated_table import DatedTable
 from fleetwake.sources.keyed_table import KeyedTable
+from fleetwake.sources.stores import ProcessorStores
 from fleetwake.streaming.job import MicroBatch, StreamJob
 
 
-@dataclass(frozen=True)
-class ProcessorStores:
-    """Where the processor writes. Every message ends in the history or in the quarantine."""
-
-    history: DatedTable | HistoryDatabase
-    status: KeyedTable
-    quarantine: DatedTable
-
-    @classmethod
-    def under(cls, spark: SparkSession, folder: str) -> "ProcessorStores":
-        """Parquet stores side by side in one folder, created where they are absent."""
-        return cls(
-            stores.history_table(spark, f"{folder}/history"),
-            stores.status_table(spark, f"{folder}/status"),
-            stores.quarantine_table(spark, f"{folder}/quarantine"),
-        )
-
-
 def last_fix_table(spark: SparkSession, checkpoint: str) -> KeyedTable:
     """A job's memory of each vehicle's last fix, which never expires.
 

@@ -38,7 +38,7 @@ def publisher(
         landed_weather = spark.read.schema(schemas.WEATHER_RESPONSES).parquet(
             weather_path, recursiveFileLookup=True
         )
-        polls = feed.distinct_polls(published.missing(batch.rows))
+        polls = published.missing(feed.distinct_polls(batch.rows))
         composed = feed.compose_messages(polls, weather.observations(landed_weather), routes)
         with persisted(composed):
             _send(composed, topic, batch.tag)

@@ -9,9 +9,10 @@ from fleetwake.operators import enrichment, messages
 from fleetwake.plans.models import delay_risk
 from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
 from fleetwake.sources import stores, tables
+from fleetwake.sources.stores import ProcessorStores
 from fleetwake.streaming import events, panels, recovery, scoring, sessions, stalls, weather_join
 from fleetwake.streaming.job import StreamJob
-from fleetwake.streaming.processor import ProcessorStores, processor, status_updater
+from fleetwake.streaming.processor import processor, status_updater
 from fleetwake.streaming.publisher import publisher
 from fleetwake.streaming.replay import Replay, run_to_end
 from fleetwake.workspace import new_folder
@@ -70,7 +71,7 @@ def ping_processor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_status_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The existing status store after the messages were upserted into it, and what is still live."""
+    """The existing status store with the messages upserted into it, and what is still live."""
     status = stores.status_table(spark, new_folder(spark, "status"))
     status.upsert(tables.vehicle_status(spark, data_dir), "initial")
     _replay_messages(spark, data_dir, status_updater, status)

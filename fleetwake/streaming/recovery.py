@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.config import STATUS_KEY_PREFIX
-from fleetwake.streaming.processor import ProcessorStores, processor
+from fleetwake.sources.stores import ProcessorStores
+from fleetwake.streaming.processor import processor
 from fleetwake.streaming.replay import Replay, run_to_end
 
 

@@ -47,7 +47,7 @@ def session_tracker(
         )
         earliest = batch.rows.agg(F.min(F.unix_micros("received_at"))).first()[0]
         if earliest is not None:
-            in_reach = sessions.read(where=F.col("expires_at") > F.timestamp_micros(F.lit(earliest)))
+            in_reach = sessions.read(where=f"expires_at > timestamp_micros({earliest})")
             changes = _merge(in_reach.where("pings > 0"), fragments.select(*_SESSIONS.names))
             sessions.upsert(changes, batch.tag)
 

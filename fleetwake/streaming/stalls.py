@@ -87,9 +87,10 @@ def stall_watcher(
             alerts.append(raised, skip_stored=batch.may_be_replay)
             anchors.upsert(scanned.where("is_last"), batch.tag)
 
-    received = F.unix_micros("received_at")
-    own_anchors = messages.valid(messages.decode(source, rules.time_zone)).withColumns(
-        {"received": received, "anchor_seq": F.col("seq"), "since": received, "alerted": F.lit(False)}
+    own_anchors = (
+        messages.valid(messages.decode(source, rules.time_zone))
+        .withColumn("received", F.unix_micros("received_at"))
+        .selectExpr("*", "seq AS anchor_seq", "received AS since", "false AS alerted")
     )
     return StreamJob(own_anchors.select(*_ANCHORED.names), watch, checkpoint)
 
@@ -113,9 +114,10 @@ def _stretches(pings: DataFrame, states: DataFrame, stall: StallRule, plane: Pla
         step=lambda before, after: F.greatest(after.received - before.received, F.lit(0)),
     ).label(rows)
     ends_batch = F.col("run.following").isNull()
-    may_alert = (F.col("run.length") >= stall.duration_s * MICROS) | (F.col("run.first.arrival") < 0)
+    is_long = F.col("run.length") >= stall.duration_s * MICROS
+    has_state, has_pings = F.col("run.first.arrival") < 0, F.col("run.last.arrival") >= 0
     return (
-        labelled.where((may_alert | ends_batch) & (F.col("run.last.arrival") >= 0))
+        labelled.where((is_long | has_state | ends_batch) & has_pings)
         .withColumns(
             {
                 "stretch": F.col("run.first.seq"),

@@ -6,15 +6,24 @@ import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The most that is sent to every executor, measured as JSON text.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 @functools.cache
 def _own_temporary_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="fleetwake-", ignore_cleanup_errors=True)
 
 
+def process_folder() -> Path:
+    """A folder on this machine that lasts as long as this process. Not for use on a cluster."""
+    return Path(_own_temporary_folder().name)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder; a temporary one only if Spark runs on this machine alone."""
     context = spark.sparkContext
@@ -23,7 +32,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    return Path(_own_temporary_folder().name).as_uri()
+    return process_folder().as_uri()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -37,3 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
     return rows.checkpoint()
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize one side of a join, and mark it for broadcast if it is measured to be small.
+
+    Spark cannot tell the size of a computed table before it has begun to shuffle both sides. A
+    side that is too large is left to a shuffle join, in which Spark splits hot keys.
+    """
+    rows = materialize(rows)
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows

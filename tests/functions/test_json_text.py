@@ -14,7 +14,7 @@ from tests.support.rows import column, frame, message, records
 
 KEYS = ["a", "b", "lat", "a.b", ":", '\\"lat\\": 5,', "é", "", "values", "flaw"]
 STRINGS = ["", "x", "0", "null", "{}", "[", ": ", '\\"lat\\": 1.50}', "\\\\", "\\u007b}", "é🚌"]
-NUMBERS = ["0", "-0", "7", "1.50", "-41.8750", "1e3", "2.5E-1"]
+NUMBERS = ["0", "-0", "7", "1.50", "-41.8750", "1e3", "2.5E-1", "-1e999", "9" * 30]
 DAMAGE = ['"', ",", "}", "]", ":", "0", "x", "\\", "'", "\t", "NaN", " 1"]
 
 
@@ -67,7 +67,9 @@ def texts():
 
 
 def evaluate(spark, texts, expression):
-    rows = frame(spark, [{"n": n, "text": text} for n, text in enumerate(texts)], "n int, text string")
+    rows = frame(
+        spark, [{"n": n, "text": text} for n, text in enumerate(texts)], "n int, text string"
+    )
     return column(rows.select("n", expression(F.col("text")).alias("value")), "value", "n")
 
 
@@ -76,10 +78,10 @@ def test_objects_are_recognised_like_a_strict_parser_does(spark, texts):
     assert dict(zip(texts, found)) == {text: isinstance(parse(text), dict) for text in texts}
 
 
-def test_quoted_numbers_are_read_as_written(spark, texts):
+def test_numbers_are_read_as_written(spark, texts):
     def read_lat(text):
-        quoted = json_text.quote_numbers(text, ["lat"])
-        return json_text.read_object(quoted, schemas.record(lat=schemas.STRING, a=schemas.DOUBLE))
+        schema = schemas.record(lat=schemas.STRING, a=schemas.DOUBLE)
+        return json_text.read_object(text, schema, verbatim=["lat"])
 
     for text, found in zip(texts, evaluate(spark, texts, read_lat)):
         document = parse(text)

@@ -87,5 +87,7 @@ def test_cell_numbers_convert_back(spark):
     def there_and_back(place):
         return F.array(*geo.numbered_cell(geo.cell_number(**geo.map_cell(place))).values())
 
-    cases = {(90.0, -180.0): [45_000, -90_000], (-90.0, 180.0): [-45_000, 90_000], (0.0, -1e-9): [0, -1]}
+    cases = {
+        (90.0, -180.0): [45_000, -90_000], (-90.0, 180.0): [-45_000, 90_000], (0.0, -1e-9): [0, -1]
+    }
     check(spark, PLACE, there_and_back, cases)

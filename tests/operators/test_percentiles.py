@@ -38,6 +38,6 @@ def test_percentiles_equal_those_of_the_sorted_values(spark, groups, interpolate
     for key, values in groups.items():
         expected = {"count": len(values), "large": sum(x > 5 for x in values)}
         for name, percent in PERCENTS.items():
-            rank = max(-(-percent * len(values) // 100), 1)
-            expected[name] = np.percentile(values, percent) if interpolate else sorted(values)[rank - 1]
+            at_rank = sorted(values)[max(-(-percent * len(values) // 100), 1) - 1]
+            expected[name] = np.percentile(values, percent) if interpolate else at_rank
         assert by_key[key] == pytest.approx(expected, rel=1e-12)

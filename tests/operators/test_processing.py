@@ -9,16 +9,7 @@ from pyspark.sql import functions as F
 from fleetwake import schemas
 from fleetwake.config import DEFAULT_RULES, Box, Plane
 from fleetwake.operators import enrichment, feed, messages, weather
-from tests.support.rows import (
-    at,
-    column,
-    frame,
-    message,
-    ping,
-    records,
-    vehicle_response,
-    weather_response,
-)
+from tests.support.rows import at, frame, message, ping, records, vehicle_response, weather_response
 
 # Vehicle, minute, latitude and longitude, then the speed and the risk flag that they must give.
 JOURNEY = [
@@ -101,7 +92,9 @@ def test_a_rejected_message_has_its_first_reason_and_its_text(spark):
     ]
     decoded = messages.slim(decode(spark, *[value for value, _ in cases]))
     assert records(messages.rejected(decoded), "seq") == [
-        message(seq, value) | {"reason": reason} for seq, (value, reason) in enumerate(cases) if reason
+        message(seq, value) | {"reason": reason}
+        for seq, (value, reason) in enumerate(cases)
+        if reason
     ]
 
 

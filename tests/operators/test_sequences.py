@@ -22,7 +22,9 @@ BLOCK_WIDTHS = [1, 7, 10_000]
 def rows():
     rng = random.Random(2)
     return [
-        {"key": rng.choice(["hot", "hot", "a", "b"]), "n": n, "value": rng.choice([1, 1, 1, 2, None])}
+        {
+            "key": rng.choice(["hot", "hot", "a", "b"]), "n": n, "value": rng.choice([1, 1, 1, 2, None])
+        }
         for n in sorted(rng.sample(range(-200, 400), 250))
     ] + [{"key": "single", "n": 0, "value": 1}]
 
@@ -52,7 +54,9 @@ def test_adjacent_row_is_found_exactly_up_to_the_reach(spark, within_s, ahead):
     rng = random.Random(3)
     gaps = [rng.choice([0.5, 60, within_s, within_s + 0.000001]) for _ in range(300)]
     times = [at(seconds=total) for total in itertools.accumulate(gaps)]
-    table = frame(spark, [{"key": "a", "time": time} for time in times], "key string, time timestamp")
+    table = frame(
+        spark, [{"key": "a", "time": time} for time in times], "key string, time timestamp"
+    )
     linked = sequences.with_adjacent(
         table, keys=["key"], time="time", within_s=within_s, columns=[], ahead=ahead
     )
@@ -68,7 +72,9 @@ def test_runs_are_stitched_across_blocks(spark, rows, width):
     expected = []
     for own in by_key(rows):
         starts = [0] + [
-            i for i in range(1, len(own)) if not own[i]["value"] or own[i]["value"] != own[i - 1]["value"]
+            i
+            for i in range(1, len(own))
+            if not own[i]["value"] or own[i]["value"] != own[i - 1]["value"]
         ]
         for start, end in zip(starts, [*starts[1:], len(own)]):
             first, last, following = own[start], own[end - 1], [*own, None][end]
@@ -89,12 +95,14 @@ def test_runs_are_stitched_across_blocks(spark, rows, width):
     assert labels == [run for run in expected for _ in range(run["size"])]
 
 
-@given(cuts=st.sets(st.integers(-50, 50), min_size=1).map(sorted))
-@example(cuts=[])
-@example(cuts=list(range(16)))
-def test_range_number_is_a_binary_search(spark, cuts):
-    numbered = spark.range(-52, 53).withColumn("range", sequences.range_number(F.col("id"), cuts))
-    assert column(numbered, "range", "id") == [bisect.bisect_left(cuts, n) for n in range(-52, 53)]
+@given(bounds=st.sets(st.integers(-50, 50), min_size=1).map(sorted))
+@example(bounds=[3])
+@example(bounds=list(range(-48, 49, 3)))
+def test_range_numbers_ascend_and_change_at_the_bounds(spark, bounds):
+    numbered = spark.range(-52, 53).withColumn("range", sequences.range_number("id", bounds, 3))
+    numbers = column(numbered, "range", "id")
+    assert numbers == sorted(numbers)
+    assert [n // 3 for n in numbers] == [bisect.bisect(bounds[1:-1], n) for n in range(-52, 53)]
 
 
 def test_blocks_are_balanced_however_the_numbers_are_spread(spark):

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from fleetwake.operators.jumps import judge_fixes
+from fleetwake.operators.jumps import filter_jumps
 from fleetwake.operators.simplify import simplify_tracks
 from tests.support.rows import at, column, frame, metres_between, place
 
@@ -33,7 +33,7 @@ def test_jump_verdicts_carry_over_any_number_of_blocks(spark):
             expected.append((row["id"], anchor and anchor["id"], accepted))
             anchor = row if accepted else anchor
 
-    found = judge_fixes(frame(spark, rows, FIXES)).select("id", "anchor_id", "accepted")
+    found = filter_jumps(frame(spark, rows, FIXES)).select("id", "anchor_id", "accepted")
     assert sorted(found.collect()) == expected
 
 

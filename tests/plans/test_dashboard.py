@@ -10,7 +10,9 @@ from tests.support.rows import at, frame, history_row, records
 @pytest.fixture(scope="module")
 def history(spark):
     minutes = [6, 1, 5, 2, 2, 7, 0]
-    rows = [history_row(n, event_time=at(minute), speed=float(n)) for n, minute in enumerate(minutes)]
+    rows = [
+        history_row(n, event_time=at(minute), speed=float(n)) for n, minute in enumerate(minutes)
+    ]
     return frame(spark, rows, schemas.HISTORY).repartition(3)
 
 

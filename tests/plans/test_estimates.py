@@ -32,7 +32,9 @@ def grouped(rows, value, *groupings):
 
 def test_sketched_percentiles_are_within_two_percent_of_their_rank(spark, data_dir):
     moving = records(moving_rows(tables.bus_history(spark, data_dir)))
-    exact = grouped(moving, "speed", lambda route, day: (route, day), lambda route, _: (route, None))
+    exact = grouped(
+        moving, "speed", lambda route, day: (route, day), lambda route, _: (route, None)
+    )
     found = queries.approx_speed_percentiles(spark, data_dir).collect()
     assert len(found) == len(exact)
     for route, day, pings, *estimates in found:

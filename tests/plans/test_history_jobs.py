@@ -1,7 +1,5 @@
 """What the history jobs leave on disk, and that running them again changes nothing."""
 
-from pathlib import Path
-
 from fleetwake import schemas
 from fleetwake.config import Point
 from fleetwake.operators import weather
@@ -50,7 +48,9 @@ def test_a_backlog_continues_from_the_last_usable_stored_row(spark, tmp_path):
         history_row(70, latitude=float("nan")),
     ]
     history = stored_history(spark, tmp_path, stored)
-    values = {5: ping(minute=1), 6: "{made up", 60: ping(lat="0"), 80: ping(minute=2, lat="41.8800")}
+    values = {
+        5: ping(minute=1), 6: "{made up", 60: ping(lat="0"), 80: ping(minute=2, lat="41.8800")
+    }
     backlog = frame(spark, map(message, values, values.values()), schemas.MESSAGES)
     original = data_files(history.path)
 
@@ -85,7 +85,9 @@ def test_weather_repair_touches_only_dates_with_fallback_rows(spark, tmp_path):
     responses = frame(spark, [weather_response(1, "Snow", at(), -4)], schemas.WEATHER_RESPONSES)
     original = data_files(history.path)
     for _ in range(2):
-        log = maintenance.repair_weather(history, weather.observations(responses), f"{tmp_path}/log")
+        log = maintenance.repair_weather(
+            history, weather.observations(responses), f"{tmp_path}/log"
+        )
         repaired = rows[0] | {"weather_condition": "Snow", "temperature": -4.0}
         assert records(history.read(), "id") == [repaired, *rows[1:]]
         assert column(log.read(), "id") == [1]
@@ -108,7 +110,9 @@ def test_thinning_moves_rows_to_the_archive_once(spark, tmp_path):
 
 
 def test_a_summary_takes_late_rows_and_ignores_a_repeated_load(spark, tmp_path):
-    rows = [history_row(1, speed=10.0), history_row(2, event_time=at(days=1)), history_row(3, speed=0.0)]
+    rows = [
+        history_row(1, speed=10.0), history_row(2, event_time=at(days=1)), history_row(3, speed=0.0)
+    ]
     history = frame(spark, rows, schemas.HISTORY)
     for last_id in (2, 2, 3, 1):
         summary = RouteSpeedSummary(spark, str(tmp_path))
@@ -137,7 +141,9 @@ def test_an_export_has_one_folder_per_date_and_replaces_the_last(spark, tmp_path
     export_day_tracks(fixes, str(tmp_path))
     tracks = export_day_tracks(fixes.where("id < 2"), str(tmp_path))
     assert [folder.name for folder in tmp_path.glob("event_date=*")] == ["event_date=2024-01-05"]
-    assert column(tracks, "track") == ["SRID=4326;LINESTRING(0.000010 0.000000,-87.123457 41.500000)"]
+    assert column(tracks, "track") == [
+        "SRID=4326;LINESTRING(0.000010 0.000000,-87.123457 41.500000)"
+    ]
 
 
 def test_rebuilding_again_doubles_nothing(spark, tmp_path):
@@ -147,5 +153,6 @@ def test_rebuilding_again_doubles_nothing(spark, tmp_path):
     for _ in range(2):
         panel = rebuild_from_responses(responses, no_weather, str(tmp_path))
     assert panel.drop("time").collect() == [("9", 2, 16.65, 1, 0.0)]
-    sizes = {path.name: spark.read.parquet(str(path)).count() for path in Path(tmp_path).iterdir()}
-    assert sizes == {"messages": 3, "history": 2, "quarantine": 1, "status": 1}
+    into = stores.ProcessorStores.under(spark, str(tmp_path))
+    outputs = [stores.message_folder(spark, f"{tmp_path}/messages"), *vars(into).values()]
+    assert [output.read().count() for output in outputs] == [3, 2, 1, 1]

@@ -24,7 +24,9 @@ def history(spark, sample_dir):
 
 def with_other_speeds_from(history, time):
     altered = (F.col("event_time") >= instant(time)) & F.col("speed").between(1, 100)
-    return history.withColumn("speed", F.when(altered, 101 - F.col("speed")).otherwise(F.col("speed")))
+    return history.withColumn(
+        "speed", F.when(altered, 101 - F.col("speed")).otherwise(F.col("speed"))
+    )
 
 
 def test_delay_risk_beats_the_downtown_flag(spark, history, tmp_path):
@@ -45,7 +47,8 @@ def test_delay_risk_beats_the_downtown_flag(spark, history, tmp_path):
     rescored = saved.score(history.join(scored.select("id"), "id"))
     assert column(rescored, "risk", "id") == column(scored, "risk", "id")
     strangers = [{"id": 1}, history_row(2, route_id="new", latitude=1e300, weather_condition="Ash")]
-    assert all(0 < risk < 1 for risk in column(saved.score(frame(spark, strangers, schemas.HISTORY)), "risk"))
+    risks = column(saved.score(frame(spark, strangers, schemas.HISTORY)), "risk")
+    assert all(0 < risk < 1 for risk in risks)
 
 
 def test_speed_forecast_beats_the_routes_mean_without_seeing_ahead(history, tmp_path):
@@ -68,9 +71,8 @@ def test_speed_forecast_beats_the_routes_mean_without_seeing_ahead(history, tmp_
     noon = "2024-01-09 12:00:00"
     tampered = moving_rows(with_other_speeds_from(history, noon))
     again, _ = speed_forecast.backtest(tampered, TEST_FROM, str(tmp_path))
-    assert_same_rows(
-        *[side.where(F.col("time") <= instant(noon)).drop("actual_speed") for side in (again, forecasts)]
-    )
+    up_to_noon = F.col("time") <= instant(noon)
+    assert_same_rows(*[side.where(up_to_noon).drop("actual_speed") for side in (again, forecasts)])
 
 
 def test_arrival_times_beat_the_median(spark, history, sample_dir, tmp_path):
@@ -98,5 +100,7 @@ def test_arrival_times_beat_the_median(spark, history, sample_dir, tmp_path):
     assert (rows.predicted_s >= 0).all()
 
     saved = arrival_times.ArrivalModel(spark, str(tmp_path))
-    stranger = frame(spark, [history_row(1, route_id="new", weather_condition="Ash")], schemas.HISTORY)
+    stranger = frame(
+        spark, [history_row(1, route_id="new", weather_condition="Ash")], schemas.HISTORY
+    )
     assert column(saved.predict(stranger), "predicted_s") == [saved.fleet_median_s()]

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,6 +7,7 @@ from fleetwake import schemas
 from fleetwake.sources import stores
 from fleetwake.sources.keyed_table import KeyedTable
 from fleetwake.sources.load_folder import LoadFolder
+from fleetwake.sources.storage import PREVIOUS_VERSIONS
 from tests.support.rows import at, column, data_files, frame, history_row, records
 
 PAIRS = schemas.record(key=schemas.STRING, n=schemas.BIGINT)
@@ -58,6 +61,16 @@ def test_replacing_dates_leaves_the_others_alone(history):
     assert len(before - data_files(history.path)) == 1
 
 
+def test_replacing_destroys_nothing_and_a_failure_changes_nothing(spark, history, stored_rows):
+    with pytest.raises(Exception, match="write fails"):
+        history.replace(history.read().where(F.raise_error("write fails").isNull()))
+    assert records(history.read(), "id") == stored_rows
+    history.replace(history.read().where("id = 1"))
+    assert column(history.read(), "id") == [1]
+    [previous] = Path(history.path, PREVIOUS_VERSIONS).iterdir()
+    assert column(spark.read.parquet(str(previous)), "id") == [0, 1, 2, 3]
+
+
 def test_a_registered_table_answers_sql(spark, history):
     history.register("registered_history")
     history.append(frame(spark, [history_row(4, event_time=at(days=4))], schemas.HISTORY))

@@ -9,8 +9,9 @@ from fleetwake.functions.clock import instant
 from fleetwake.sources import stores
 from fleetwake.sources.database import HistoryDatabase
 from fleetwake.sources.load_folder import LoadFolder
+from fleetwake.sources.stores import ProcessorStores
 from fleetwake.streaming import sessions, stalls, weather_join
-from fleetwake.streaming.processor import ProcessorStores, processor
+from fleetwake.streaming.processor import processor
 from fleetwake.streaming.publisher import publisher
 from tests.support.rows import (
     at,
@@ -50,7 +51,9 @@ def checkpoint(tmp_path):
     return str(tmp_path / "checkpoint")
 
 
-def test_a_running_publisher_sees_new_weather_and_skips_late_copies(polls, fetches, topic, checkpoint):
+def test_a_running_publisher_sees_new_weather_and_skips_late_copies(
+    polls, fetches, topic, checkpoint
+):
     first = vehicle_response(5, [ping("a"), ping("b")], at(1))
     land(fetches, weather_response(1, "Rain", at(0)))
     land(polls, first)
@@ -71,10 +74,14 @@ def test_a_running_publisher_sees_new_weather_and_skips_late_copies(polls, fetch
     assert sent == [(1, "a", "Rain"), (2, "b", "Rain"), (3, "c", "Snow")]
 
 
-def test_the_processor_can_fill_a_database_and_idles_without_input(spark, tmp_path, topic, checkpoint):
+def test_the_processor_can_fill_a_database_and_idles_without_input(
+    spark, tmp_path, topic, checkpoint
+):
     parquet = ProcessorStores.under(spark, str(tmp_path / "stores"))
     database = HistoryDatabase.embedded(spark).create_if_absent()
-    job = processor(topic.stream(), ProcessorStores(database, parquet.status, parquet.quarantine), checkpoint)
+    job = processor(
+        topic.stream(), ProcessorStores(database, parquet.status, parquet.quarantine), checkpoint
+    )
     land(topic, message(1, ping(rtdir="d" * 51)))
     job.catch_up()
     land(topic, message(2, ping(minute=1, lat="41.8750")))
@@ -113,7 +120,9 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path, topic, checkpoint):
         land(topic, *[message(minute, ping(), at(minute)) for minute in minutes])
         job.catch_up()
     found = records(sessions.sessions_at(table, instant(at(23))).drop("vid"), "started_at")
-    assert [tuple(row.values()) for row in found] == [(at(6), at(23), 4, True), (at(23), at(28), 1, False)]
+    assert [tuple(row.values()) for row in found] == [
+        (at(6), at(23), 4, True), (at(23), at(28), 1, False)
+    ]
 
 
 def test_a_stall_across_batches_alerts_once(spark, tmp_path, topic, checkpoint):

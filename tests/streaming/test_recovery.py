@@ -1,4 +1,4 @@
-"""Every streaming job gives the same result when each of its batches crashes once and is replayed."""
+"""Every streaming job gives the same result if each batch crashes once and is replayed."""
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -72,7 +72,9 @@ def test_busiest_cells_are_complete_and_closely_counted(crashed_runs, sample_dir
     )
     exact = {(row["y"], row["x"]): row["pings"] for row in cells.to_pylist()}
     total = sum(exact.values())
-    listed = {(y, x): rest for y, x, *rest in crashed_runs["stream_busiest_cells"].result().collect()}
+    listed = {
+        (y, x): rest for y, x, *rest in crashed_runs["stream_busiest_cells"].result().collect()
+    }
     assert listed.keys() >= {cell for cell, pings in exact.items() if pings >= 0.005 * total}
     for cell, (pings, total_pings) in listed.items():
         assert total_pings == total
@@ -81,7 +83,8 @@ def test_busiest_cells_are_complete_and_closely_counted(crashed_runs, sample_dir
 
 
 def test_every_ping_is_scored_once_and_scores_rank_slow_pings_first(crashed_runs, sample_dir):
-    scores, pings = crashed_runs["stream_delay_risk_scoring"].result(), stated_result("vehicle_speed", sample_dir)
+    scores = crashed_runs["stream_delay_risk_scoring"].result()
+    pings = stated_result("vehicle_speed", sample_dir)
     assert_same_rows(scores.drop("risk"), pings.select(["seq", "vid", "high_delay_risk"]))
     scored = pings.to_pandas().merge(scores.toPandas(), on="seq")
     moving = scored[scored.velocity_kmh.between(1, 100)]

@@ -99,7 +99,8 @@ def _feed_pings(rng: random.Random, start: datetime, steps: int) -> list[tuple[d
     walks["hot"] = _walk(rng, start, 5 * steps, 0.05)
     faults = [
         *({"vid": value} for value in (None, 1, 7.5)),
-        *({"lat": value} for value in (None, "", "nan", "1d", "41,8", " +4.188e1 ", 41.875, "1e999")),
+        *({"lat": value} for value in (None, "", "nan", "1d", "41,8")),
+        *({"lat": value} for value in (" +4.188e1 ", 41.875, "1e999")),
         *({"lon": value} for value in (None, "inf", "0x10", "-87.635", "-87.", ".5", "-0", True)),
         *({"tmstmp": text} for text in (None, "", "20240230 10:00", "20240110 24:00", 20240110)),
         *({"tmstmp": text} for text in ("20240110 9:5", "20000101 00:00", "20240110 09:05:30")),
@@ -133,7 +134,9 @@ def _messages(rng: random.Random, history: list[dict]) -> list[dict]:
         text = json.dumps(report | extras, ensure_ascii=rng.random() < 0.5)
         if rng.random() < 0.05:
             bare = text.replace(f'"{report["lat"]}"', "41.8800") if report["lat"] else text
-            text = rng.choice([*broken, text[:-9], text + "}", text + text, f"[{text}]", bare, bare])
+            text = rng.choice(
+                [*broken, text[:-9], text + "}", text + text, f"[{text}]", bare, bare]
+            )
         delay = rng.choice([0] * 30 + [-400, -20_000, 3.5, 700])
         seq += rng.choice([1, 1, 1, 40])
         rows.append(message(seq, text, time + timedelta(seconds=delay)))
@@ -157,14 +160,17 @@ def _vehicle_responses(rng: random.Random) -> list[dict]:
     pings, rows = _feed_pings(rng, utc(3, 5), 60), []
     while pings:
         size = rng.randint(1, 6)
-        polled_at, reports, pings = pings[0][0], [report for _, report in pings[:size]], pings[size:]
+        polled_at, reports = pings[0][0], [report for _, report in pings[:size]]
+        pings = pings[size:]
         if rng.random() < 0.15:
             reports.insert(0, rng.choice([None, 3, "text", json.dumps(ping()), [ping()], {}]))
         row = vehicle_response(2**60 + 7 * len(rows), reports, polled_at, poller_id=len(rows) % 3)
         if rng.random() < 0.45:
             bodies = [None, "", "<html>", "[]", "{}", row["body"][:-3], row["body"] + "x"]
             bodies += [json.dumps({"bustime-response": part}) for part in (1, {"vehicle": []})]
-            bodies += [json.dumps({"bustime-response": {"vehicle": part}}) for part in (ping(), [1])]
+            bodies += [
+                json.dumps({"bustime-response": {"vehicle": part}}) for part in (ping(), [1])
+            ]
             statuses = [{"http_status": status} for status in (None, 500)]
             row |= rng.choice([{"body": body} for body in bodies] + statuses)
         rows.append(row)

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetwake import schemas
+from fleetwake.sources.storage import PREVIOUS_VERSIONS
 
 SCHEMAS = {
     "vehicle_responses": schemas.VEHICLE_RESPONSES,
@@ -52,7 +53,7 @@ def history_row(row_id: int | None, vehicle: str | None = "1001", **fields: obje
         "weather_condition": "Clear",
         "temperature": 1.5,
     }
-    return dict.fromkeys(schemas.HISTORY.names) | usual | {"id": row_id, "vehicle_id": vehicle} | fields
+    return {"id": row_id, "vehicle_id": vehicle, "geom": None, **usual, **fields}
 
 
 def ping(vid: object = "1001", minute: float = 0, **fields: object) -> dict:
@@ -65,7 +66,9 @@ def message(seq: int, value: dict | str | None, received_at: datetime = START) -
     return {"seq": seq, "msg_key": f"key {seq}", "msg_value": text, "received_at": received_at}
 
 
-def vehicle_response(poll_id: int, pings: list, polled_at: datetime = START, **fields: object) -> dict:
+def vehicle_response(
+    poll_id: int, pings: list, polled_at: datetime = START, **fields: object
+) -> dict:
     body = json.dumps({"bustime-response": {"vehicle": pings}})
     usual = {"poller_id": 1, "polled_at": polled_at, "http_status": 200, "body": body}
     return {"poll_id": poll_id, **usual, **fields}
@@ -108,5 +111,5 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
 
 
 def data_files(folder: Path | str) -> set[Path]:
-    """The Parquet files under a folder. Spark names every file it writes anew."""
-    return set(Path(folder).rglob("*.parquet"))
+    """The current Parquet files under a folder. Spark names every file it writes anew."""
+    return {file for file in Path(folder).rglob("*.parquet") if PREVIOUS_VERSIONS not in file.parts}

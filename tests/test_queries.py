@@ -22,7 +22,9 @@ def result_of(spark, request) -> Iterator[Callable[[str, str], pa.Table]]:
     def run(name: str, data_dir: str) -> pa.Table:
         return QUERIES[name](spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(6)
     outcomes = {
         (case["name"], case["tables"]): pool.submit(
