@@ -19,7 +19,7 @@ from fleetwake.plans.models import delay_risk
 from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
 from fleetwake.plans.tracks.drawing import export_day_tracks
 from fleetwake.session import build_session
-from fleetwake.sources import stores
+from fleetwake.sources import storage, stores
 from fleetwake.sources.database import SETTINGS_PREFIX, HistoryDatabase
 from fleetwake.sources.kafka import KafkaTopic
 from fleetwake.sources.load_folder import LoadFolder
@@ -185,7 +185,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    return storage.read_folders(spark, [path], schema)
 
 
 def _topic(spark: SparkSession, address: str) -> LoadFolder | KafkaTopic:

@@ -1,5 +1,6 @@
 """From landed vehicle responses to raw pings, and on to keyed JSON messages."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,11 @@ from pyspark.sql.types import ArrayType
 
 from fleetwake.config import PUBLISHED_ROUTES
 from fleetwake.functions.clock import iso_text
-from fleetwake.functions.json_text import object_texts, quote_numbers, read_exact, read_path
+from fleetwake.functions.json_text import let, object_texts, quote_numbers, read_exact, read_path
 from fleetwake.operators.sequences import balanced_block, with_position
 from fleetwake.operators.weather import with_weather
 from fleetwake.schemas import STRING, record
+from fleetwake.workspace import materialize
 
 # Where a response body keeps its pings, and the fields of a ping that the jobs read.
 VEHICLE_ARRAY_PATH = ("bustime-response", "vehicle")
@@ -19,12 +21,16 @@ PING_FIELDS = ("vid", "tmstmp", "lat", "lon", "rt", "rtdir", "des")
 
 RAW_PING = record(**dict.fromkeys(PING_FIELDS, STRING))
 
+# Each poll is given this many arrival numbers. A body that needs more would be gigabytes long.
+_MAX_PINGS_PER_POLL = 2**24
+
 
 def distinct_polls(responses: DataFrame) -> DataFrame:
     """Each poll once, however often its response was landed."""
     return responses.dropDuplicates(["poll_id"])
 
 
+@functools.cache
 def reported_pings() -> Column:
     """The array of raw pings in a response row, with null for elements that are no objects.
 
@@ -57,48 +63,63 @@ def on_routes(pings: DataFrame, routes: Sequence[str] = PUBLISHED_ROUTES) -> Dat
 
 
 def compose_messages(
-    polls: DataFrame, weather_timeline: DataFrame, routes: Sequence[str] = PUBLISHED_ROUTES
+    polls: DataFrame,
+    weather_timeline: DataFrame,
+    routes: Sequence[str] = PUBLISHED_ROUTES,
+    last_seq: int = 0,
 ) -> DataFrame:
-    """One message per ping on ``routes``, identified by ``poll_id`` and ``array_index``.
+    """One message per ping on ``routes`` in the distinct ``polls``.
 
     ``msg_value`` is the feed's own JSON object, unknown fields included, followed by the
     ``weather`` in force at the poll and ``timestamp_produced``. ``msg_key`` is the vehicle id, or
-    the poll's epoch second for a ping without one. ``received_at`` is the time of the poll, so
-    that publishing again gives the same messages.
+    the poll's epoch second for a ping without one. ``seq`` ascends from ``last_seq``, with gaps,
+    by poll and then by place in the poll. ``received_at`` is the time of the poll, so that
+    publishing again gives the same messages.
     """
+    answered = polls.where(F.col("http_status") == 200)
+    ids = materialize(answered.select("poll_id"))
+    turns = with_position(ids, order=["poll_id"], block=balanced_block(ids, "poll_id"), name="turn")
     weather = F.struct(F.col("weather_condition").alias("condition"), "temperature", "wind_speed")
     additions = F.to_json(
         F.struct(weather.alias("weather"), iso_text("polled_at").alias("timestamp_produced"))
     )
-    elements = F.arrays_zip(
-        reported_pings().alias("ping"),
-        object_texts(F.col("body"), VEHICLE_ARRAY_PATH).alias("text"),
-    )
     pings = (
-        with_weather(polls.where(F.col("http_status") == 200), "polled_at", weather_timeline)
+        with_weather(answered.join(turns, "poll_id"), "polled_at", weather_timeline)
         .withColumn("additions", additions)
-        .select(
-            "poll_id", "polled_at", "additions", F.posexplode(elements).alias("array_index", "item")
-        )
+        .select("*", F.posexplode(_pings_with_texts()).alias("array_index", "item"))
         .select("*", "item.text", "item.ping.vid", "item.ping.rt")
     )
+    place = F.when(F.col("array_index") < _MAX_PINGS_PER_POLL, F.col("array_index")).otherwise(
+        F.raise_error(f"A response holds more than {_MAX_PINGS_PER_POLL} pings.")
+    )
     return on_routes(pings, routes).select(
-        "poll_id",
-        "array_index",
+        (F.col("turn") * _MAX_PINGS_PER_POLL + place + last_seq).alias("seq"),
         F.coalesce("vid", F.unix_seconds("polled_at").cast("string")).alias("msg_key"),
         _merge_objects(F.col("text"), F.col("additions")).alias("msg_value"),
         F.col("polled_at").alias("received_at"),
+        "poll_id",
+        "array_index",
     )
 
 
-def number_messages(messages: DataFrame, last_seq: int = 0) -> DataFrame:
-    """Add ``seq``, counting on from ``last_seq`` by poll and then by place in the poll.
+@functools.cache
+def _pings_with_texts() -> Column:
+    """Each of the ``reported_pings`` as ``ping``, beside its whole JSON ``text``."""
+    body = F.col("body")
+
+    def add_texts(pings: Column) -> Column:
+        # If the pings and their wrappers account for every brace, the texts can be cut out.
+        objects = F.array_size(pings) + len(VEHICLE_ARRAY_PATH)
+        is_flat = F.forall(pings, lambda ping: ping.isNotNull())
+        for brace in "{}":
+            others = F.octet_length(F.replace(body, F.lit(brace)))
+            is_flat &= F.octet_length(body) - others == objects
+        texts = F.when(is_flat, F.regexp_extract_all(body, F.lit(r"\{[^{}]*\}"), 0)).otherwise(
+            object_texts(body, VEHICLE_ARRAY_PATH)
+        )
+        return F.arrays_zip(pings.alias("ping"), texts.alias("text"))
 
-    Reads ``messages`` several times, so they should be persisted or materialized.
-    """
-    block = balanced_block(messages, "poll_id")
-    numbered = with_position(messages, order=["poll_id", "array_index"], block=block, name="seq")
-    return numbered.withColumn("seq", F.col("seq") + last_seq)
+    return let(reported_pings(), add_texts)
 
 
 def _merge_objects(first: Column, second: Column) -> Column:

@@ -1,5 +1,7 @@
 """Decoding and validation of ping messages. The steps work on streams too."""
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,34 +30,49 @@ def decode(messages: DataFrame, time_zone: str = "UTC") -> DataFrame:
     where they are unreadable they are null and the message stays valid. ``time_zone`` is that of
     the feed's clock.
     """
+    # Filters are not pushed through a generator, which would parse the text again for each.
+    return (
+        messages.withColumn("_value", _parsed_value())
+        .withColumn("_typed", _typed_fields(time_zone))
+        .select(*messages.columns, F.inline_outer("_typed"))
+        .select("*", *_derived_fields())
+        .drop("_value")
+    )
+
+
+@functools.cache
+def _parsed_value() -> Column:
+    return read_object(F.col("msg_value"), _MESSAGE_VALUE, verbatim=PING_FIELDS)
+
+
+@functools.cache
+def _typed_fields(time_zone: str) -> Column:
     value = F.col("_value")
-    typed = F.struct(
-        value,
-        parse_feed_time(value.tmstmp, time_zone).alias("event_time"),
-        parse_decimal(value.lat).alias("latitude"),
-        parse_decimal(value.lon).alias("longitude"),
+    return F.array(
+        F.struct(
+            value,
+            parse_feed_time(value.tmstmp, time_zone).alias("event_time"),
+            parse_decimal(value.lat).alias("latitude"),
+            parse_decimal(value.lon).alias("longitude"),
+        )
     )
+
+
+@functools.cache
+def _derived_fields() -> tuple[Column, ...]:
+    value = F.col("_value")
     checks = (
         value.isNull(),
         value.vid.isNull(),
         F.col("latitude").isNull() | F.col("longitude").isNull(),
         F.col("event_time").isNull(),
     )
-    # Filters are not pushed through a generator, which would parse the text again for each.
     return (
-        messages.withColumn("_value", read_object(F.col("msg_value"), _MESSAGE_VALUE, PING_FIELDS))
-        .withColumn("_typed", F.array(typed))
-        .select(*messages.columns, F.inline_outer("_typed"))
-        .select(
-            "*",
-            *[f"_value.{name}" for name in (*PING_FIELDS, "timestamp_produced")],
-            only_text(value.weather.condition).alias("weather_condition"),
-            "_value.weather.temperature",
-            "_value.weather.wind_speed",
-            parse_iso_time(value.timestamp_produced).alias("produced_at"),
-            F.coalesce(*map(F.when, checks, FAULTS)).alias("fault"),
-        )
-        .drop("_value")
+        *[value[name].alias(name) for name in (*PING_FIELDS, "timestamp_produced")],
+        only_text(value.weather.condition).alias("weather_condition"),
+        *[value.weather[name].alias(name) for name in ("temperature", "wind_speed")],
+        parse_iso_time(value.timestamp_produced).alias("produced_at"),
+        F.coalesce(*map(F.when, checks, FAULTS)).alias("fault"),
     )
 
 
@@ -72,6 +89,11 @@ def valid(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("fault").isNull()).drop("fault", "msg_key", "msg_value")
 
 
+def pings_of(messages: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Decode messages and keep the valid ones."""
+    return valid(decode(messages, time_zone))
+
+
 def too_long() -> Column:
     """Whether a decoded message holds text that the history table has no room for."""
     longest_id = F.greatest(F.length("vid"), F.length("rt"), F.length("rtdir"))

@@ -7,6 +7,7 @@ inside each block, and then mend only the block borders.
 A ``block`` is a non-null integer expression that never decreases along the order.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -163,13 +164,11 @@ def with_adjacent(
 
 
 def with_position(rows: DataFrame, *, order: Sequence[str], block: Column, name: str) -> DataFrame:
-    """Number all rows from 1 along ``order``. Reads ``rows`` twice."""
+    """Number all rows from 1 along ``order``. Blocks must count from 0. Reads ``rows`` twice."""
     blocked = rows.withColumn("_block", block)
-    sizes = sorted(blocked.groupBy("_block").count().collect())
-    offsets, total = [], 0
-    for number, size in sizes:
-        offsets.append(f"{number}L, {total}L")
-        total += size
-    offset = F.expr(f"cast(map({', '.join(offsets)}) as map<bigint, bigint>)")[F.col("_block")]
+    sizes = dict(blocked.groupBy("_block").count().collect())
+    earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    offsets = itertools.accumulate(earlier_sizes, initial=0)
+    offset = F.expr(f"array({', '.join(f'{before}L' for before in offsets)})[_block]")
     place = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
     return blocked.withColumn(name, offset + place).drop("_block")

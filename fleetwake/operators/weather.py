@@ -1,10 +1,12 @@
 """From landed weather responses to the observation in force at any time."""
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.config import FALLBACK_CONDITION, FALLBACK_TEMPERATURE
-from fleetwake.functions.json_text import object_texts, only_text, read_object
+from fleetwake.functions.json_text import object_texts, only_text, read_exact, read_object
 from fleetwake.operators.asof import asof_join
 from fleetwake.operators.sequences import first_rows
 from fleetwake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, VARIANT, record
@@ -19,20 +21,24 @@ TIMELINE = record(
 _MEASUREMENTS = record(main=record(temp=DOUBLE), wind=record(speed=DOUBLE))
 
 
+@functools.cache
+def _parsed_body() -> Column:
+    body = F.col("body")
+    first_condition = read_exact(F.get(object_texts(body, ["weather"]), 0), record(main=VARIANT))
+    return F.struct(
+        first_condition.main.alias("condition"), read_object(body, _MEASUREMENTS).alias("measured")
+    )
+
+
 def good_responses(responses: DataFrame) -> DataFrame:
     """The responses that succeeded and hold a condition, a temperature and a wind speed.
 
     A response that lacks any of the three is discarded whole, and only the first of the
     conditions it lists is looked at. Works on streams too.
     """
-    body = F.col("body")
-    first_condition = read_object(F.get(object_texts(body, ["weather"]), 0), record(main=VARIANT))
-    parsed = F.struct(
-        first_condition.main.alias("condition"), read_object(body, _MEASUREMENTS).alias("measured")
-    )
     return (
         responses.where(F.col("http_status") == 200)
-        .select("fetch_id", "fetched_at", F.inline(F.array(parsed)))
+        .select("fetch_id", "fetched_at", F.inline(F.array(_parsed_body())))
         .select(
             "fetch_id",
             F.col("fetched_at").alias("valid_from"),
@@ -44,14 +50,12 @@ def good_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def one_per_instant(good: DataFrame) -> DataFrame:
-    """Of good responses that came at the same instant, the one with the greatest ``fetch_id``."""
-    return first_rows(good, ["valid_from"], [F.desc("fetch_id")])
-
-
 def observations(responses: DataFrame) -> DataFrame:
-    """The weather timeline: each row is in force from ``valid_from`` until the next one."""
-    return one_per_instant(good_responses(responses))
+    """The weather timeline: each row is in force from ``valid_from`` until the next one.
+
+    Of good responses that came at the same instant, the one with the greatest ``fetch_id`` counts.
+    """
+    return first_rows(good_responses(responses), ["valid_from"], [F.desc("fetch_id")])
 
 
 def weather_or_fallback(condition: Column | str, temperature: Column | str) -> dict[str, Column]:

@@ -35,7 +35,7 @@ def rebuild_from_responses(
     )
     with storage.replacing(spark, output_dir) as draft:
         topic = stores.message_folder(spark, f"{draft}/messages")
-        topic.add(feed.number_messages(materialize(composed)), _TAG)
+        topic.add(composed, _TAG)
         _process(topic.read(), ProcessorStores.under(spark, draft), rules)
     return (
         ProcessorStores.under(spark, output_dir)

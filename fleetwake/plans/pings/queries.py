@@ -11,7 +11,7 @@ from fleetwake.workspace import new_folder
 
 def valid_pings(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
     """The valid messages as typed pings."""
-    pings = messages.valid(messages.decode(tables.ping_messages(spark, data_dir), time_zone))
+    pings = messages.pings_of(tables.ping_messages(spark, data_dir), time_zone)
     return pings.select(
         "seq",
         "vid",
@@ -38,7 +38,7 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ping's distance, time and speed since the vehicle's last, and its downtown flag."""
     topic = tables.ping_messages(spark, data_dir)
-    pings = messages.valid(messages.decode(topic))
+    pings = messages.pings_of(topic)
     return enrichment.enrich(pings, balanced_block(topic, "seq")).select(
         "seq",
         "vid",
@@ -53,7 +53,7 @@ def vehicle_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_vehicle_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known status of every vehicle, however long it has been silent."""
-    pings = messages.valid(messages.decode(tables.ping_messages(spark, data_dir)))
+    pings = messages.pings_of(tables.ping_messages(spark, data_dir))
     return enrichment.status_rows(enrichment.enrich_newest(pings))
 
 
@@ -71,11 +71,11 @@ def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def ping_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each vehicle's pings are repeated or late, and so get a speed of zero."""
     topic = tables.ping_messages(spark, data_dir)
-    pings = messages.valid(messages.decode(topic))
+    pings = messages.pings_of(topic)
     return health.order_profile(pings, balanced_block(topic, "seq"))
 
 
 def publish_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old positions are when they reach the topic, per hour and route."""
-    pings = messages.valid(messages.decode(tables.ping_messages(spark, data_dir)))
+    pings = messages.pings_of(tables.ping_messages(spark, data_dir))
     return health.lag_percentiles(pings)

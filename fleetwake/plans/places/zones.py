@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.config import HOUR, MAX_TRIP_GAP_S
-from fleetwake.functions.clock import period_number, period_start, seconds_between, utc_date
+from fleetwake.functions.clock import period_start, seconds_between, utc_date
 from fleetwake.functions.geo import inside
 from fleetwake.operators.boxes import BOUNDS, points_in_boxes
-from fleetwake.operators.fixes import with_adjacent_fix
-from fleetwake.operators.sequences import with_previous
+from fleetwake.operators.fixes import LINE, with_adjacent_fix
+from fleetwake.operators.sequences import time_block, with_previous
 from fleetwake.operators.traffic import per_vehicle, traffic_measures
+from fleetwake.workspace import materialize
 
 
 def of_kind(geofences: DataFrame, kind: str) -> DataFrame:
@@ -35,23 +36,25 @@ def arrivals(fixes: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def headways(fixes: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each arrival with the wait since that day's last one of the same route and direction."""
-    line = ["route_id", "direction_id"]
-    in_service = arrivals(fixes, zones).dropna(subset=line)
-    return with_previous(
-        in_service.withColumn("event_date", utc_date("event_time")),
-        keys=["zone_id", *line, "event_date"],
-        order=["event_time", "id"],
-        block=period_number("event_time", HOUR),
+    """Each arrival with the wait since that day's last one of the same route and direction.
+
+    Of buses that arrive at one instant only the first has a wait, so only those are put in order
+    and the clock bounds every window, however large the fleet.
+    """
+    stop = ["zone_id", *LINE]
+    columns = ["zone_id", "id", "vehicle_id", *LINE, "event_time"]
+    in_service = materialize(arrivals(fixes, zones).dropna(subset=LINE).select(*columns))
+    leaders = in_service.groupBy(*stop, "event_time").agg(F.min("id").alias("id"))
+    waits = with_previous(
+        leaders.withColumn("event_date", utc_date("event_time")),
+        keys=[*stop, "event_date"],
+        order=["event_time"],
+        block=time_block("event_time"),
         columns=["event_time"],
-    ).select(
-        "zone_id",
-        "id",
-        "vehicle_id",
-        *line,
-        "event_time",
-        seconds_between("previous.event_time", "event_time").alias("headway_s"),
-    )
+    ).selectExpr("zone_id", "id", "true AS leads", "previous.event_time AS since")
+    headway_s = F.when(F.col("leads"), seconds_between("since", "event_time")).otherwise(0.0)
+    linked = in_service.join(waits, ["zone_id", "id"], "left")
+    return linked.select(*columns, headway_s.alias("headway_s"))
 
 
 def flows(fixes: DataFrame, terminals: DataFrame, max_travel_s: int = 2 * HOUR) -> DataFrame:

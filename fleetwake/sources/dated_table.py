@@ -1,5 +1,6 @@
 """A Parquet table with one folder per UTC date, for rows that accumulate over time."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,8 +15,8 @@ from fleetwake.sources import storage
 
 DATE_COLUMN = "event_date"
 
-# Rows spread over more dates than this are compared with the whole table.
-_MAX_LISTED_DATES = 1000
+# How Spark names the folder of rows without a date.
+_NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -62,23 +63,15 @@ class DatedTable:
 
     def read_between(self, start: datetime | str, end: datetime | str) -> DataFrame:
         """The rows from ``start`` to ``end`` inclusive, reading only the dates between them."""
-        return (
-            self.scan()
-            .where(F.col(DATE_COLUMN).between(as_utc(start).date(), as_utc(end).date()))
-            .where(F.col(self.time_column).between(instant(start), instant(end)))
-            .drop(DATE_COLUMN)
-        )
+        first, last = (as_utc(moment).date().isoformat() for moment in (start, end))
+        rows = self._read_dates(date for date in self._dates() if first <= date <= last)
+        return rows.where(F.col(self.time_column).between(instant(start), instant(end)))
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of at least those dates on which ``rows`` have their ``time_column``."""
-        dates = rows.select(utc_date(self.time_column)).distinct()
-        listed = [row[0] for row in dates.take(_MAX_LISTED_DATES + 1)]
-        if len(listed) > _MAX_LISTED_DATES:
-            return self.read()
-        wanted = F.col(DATE_COLUMN).isin([date for date in listed if date is not None])
-        if None in listed:
-            wanted |= F.col(DATE_COLUMN).isNull()
-        return self.scan().where(wanted).drop(DATE_COLUMN)
+        """The stored rows of those dates on which ``rows`` have their ``time_column``."""
+        dates = rows.select(utc_date(self.time_column).alias("date")).distinct()
+        wanted = {row[0] or _NULL_DATE for row in dates.selectExpr("string(date)").collect()}
+        return self._read_dates(wanted.intersection(self._dates()))
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored.
@@ -86,7 +79,7 @@ class DatedTable:
         If the time is part of the key, only the dates of ``rows`` are looked at. Otherwise
         the range of the first key column lets Parquet statistics skip most of the table.
         """
-        if self._is_empty():
+        if not self._dates():
             return rows
         if self.time_column in self.key:
             stored = self.read_dates_of(rows)
@@ -109,9 +102,15 @@ class DatedTable:
         with storage.replacing(self.spark, self.path) as draft:
             self._writer(rows).save(draft)
 
-    def _is_empty(self) -> bool:
+    def _dates(self) -> list[str]:
+        prefix = f"{DATE_COLUMN}="
         names = storage.child_names(self.spark, self.path)
-        return not any(name.startswith(f"{DATE_COLUMN}=") for name in names)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def _read_dates(self, dates: Iterable[str]) -> DataFrame:
+        """Unlike a filter on ``scan``, this does not even list the files of other dates."""
+        folders = [f"{self.path}/{DATE_COLUMN}={date}" for date in sorted(dates)]
+        return storage.read_folders(self.spark, folders, self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """The rebalance merges quiet spans of time and splits busy ones over many tasks."""

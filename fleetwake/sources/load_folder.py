@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwake.sources import storage
@@ -57,10 +56,7 @@ class LoadFolder:
     def read(self, loads: Sequence[Load] | None = None) -> DataFrame:
         """The rows of the given loads, by default of all."""
         paths = [load.path for load in (self.loads() if loads is None else loads)]
-        if not paths:
-            no_record = F.lit(None).cast(self.schema).alias("record")
-            return self.spark.range(1).select(no_record).select("record.*").limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return storage.read_folders(self.spark, paths, self.schema)
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest load."""

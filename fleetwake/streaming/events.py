@@ -69,4 +69,4 @@ def geofence_watcher(
 
 
 def _positions(source: DataFrame, rules: PingRules) -> DataFrame:
-    return messages.valid(messages.decode(source, rules.time_zone)).select(*_REPORTS.names)
+    return messages.pings_of(source, rules.time_zone).select(*_REPORTS.names)

@@ -61,7 +61,7 @@ def route_speed_updater(
             lambda: last_fixes.upsert(enrichment.last_fixes_of(batch.rows), batch.tag),
         )
 
-    pings = messages.valid(messages.decode(source, rules.time_zone))
+    pings = messages.pings_of(source, rules.time_zone)
     return StreamJob(pings.select(*enrichment.LAST_FIX.names, "rt"), update, checkpoint)
 
 
@@ -122,7 +122,7 @@ def occupancy_counter(
             occupancy.upsert(counts, batch.tag)
 
     in_zone = (
-        messages.valid(messages.decode(source, rules.time_zone))
+        messages.pings_of(source, rules.time_zone)
         .where(inside(rules.risk_zone))
         .select("seq", period_start("event_time", PANEL_PERIOD_S).alias("period"), "vid", "rt")
     )
@@ -145,7 +145,7 @@ def busiest_cell_tracker(
     threshold = min_share - max_error
     listed, tracked = math.ceil(1 / (threshold - max_error)), math.ceil(4 / max_error)
     totals = (
-        messages.valid(messages.decode(source, rules.time_zone))
+        messages.pings_of(source, rules.time_zone)
         .where(inside(GLOBE))
         .select(cell_number(**map_cell()).alias("cell"))
         .agg(

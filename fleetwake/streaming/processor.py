@@ -62,6 +62,6 @@ def status_updater(
             lambda: last_fixes.upsert(enrichment.last_fixes_of(batch.rows), batch.tag),
         )
 
-    pings = messages.valid(messages.decode(source, rules.time_zone))
+    pings = messages.pings_of(source, rules.time_zone)
     needed = pings.select(*enrichment.LAST_FIX.names, "rt", "des", "tmstmp", "received_at")
     return StreamJob(needed, update, checkpoint)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from fleetwake import schemas
 from fleetwake.config import PUBLISHED_ROUTES
 from fleetwake.operators import feed, weather
+from fleetwake.sources import storage
 from fleetwake.sources.dated_table import DatedTable
 from fleetwake.sources.kafka import KafkaTopic
 from fleetwake.sources.load_folder import LoadFolder
-from fleetwake.streaming.job import MicroBatch, StreamJob, persisted
+from fleetwake.streaming.job import MicroBatch, StreamJob
 
 _PUBLISHED_POLLS = schemas.record(poll_id=schemas.BIGINT, polled_at=schemas.TIMESTAMP)
 
@@ -35,21 +36,18 @@ def publisher(
     ).create_if_absent()
 
     def publish(batch: MicroBatch) -> None:
-        landed_weather = spark.read.schema(schemas.WEATHER_RESPONSES).parquet(
-            weather_path, recursiveFileLookup=True
-        )
+        landed_weather = storage.read_folders(spark, [weather_path], schemas.WEATHER_RESPONSES)
+        timeline = weather.observations(landed_weather)
         polls = published.missing(feed.distinct_polls(batch.rows))
-        composed = feed.compose_messages(polls, weather.observations(landed_weather), routes)
-        with persisted(composed):
-            _send(composed, topic, batch.tag)
+        if isinstance(topic, KafkaTopic):
+            topic.publish(feed.compose_messages(polls, timeline, routes))
+        else:
+            topic.add(feed.compose_messages(polls, timeline, routes, _last_seq(topic)), batch.tag)
         published.append(polls)
 
     return StreamJob(responses, publish, checkpoint)
 
 
-def _send(messages: DataFrame, topic: LoadFolder | KafkaTopic, tag: str) -> None:
-    if isinstance(topic, KafkaTopic):
-        topic.publish(feed.number_messages(messages))
-    elif not messages.isEmpty():
-        last_seq = topic.read_latest().agg(F.max("seq")).first()[0]
-        topic.add(feed.number_messages(messages, last_seq or 0), tag)
+def _last_seq(topic: LoadFolder) -> int:
+    greatest = (topic.read([load]).agg(F.max("seq")).first()[0] for load in reversed(topic.loads()))
+    return next((seq for seq in greatest if seq is not None), 0)

@@ -30,7 +30,7 @@ def risk_scorer(
 ) -> StreamJob:
     """Append each ping's modelled ``risk`` beside its plain zone flag. Nothing is trained here."""
     pings = (
-        messages.valid(messages.decode(source, rules.time_zone))
+        messages.pings_of(source, rules.time_zone)
         .withColumnsRenamed({"rt": "route_id", "rtdir": "direction_id"})
         .withColumn("is_delayed", inside(rules.risk_zone))
     )

@@ -51,7 +51,7 @@ def session_tracker(
             changes = _merge(in_reach.where("pings > 0"), fragments.select(*_SESSIONS.names))
             sessions.upsert(changes, batch.tag)
 
-    pings = messages.valid(messages.decode(source, rules.time_zone))
+    pings = messages.pings_of(source, rules.time_zone)
     return StreamJob(pings.select("vid", "received_at"), track, checkpoint)
 
 

@@ -3,7 +3,8 @@
 A vehicle's *anchor* is the message with which it reached its present spot. Finding anchors is
 sequential, but a message after a silence, or more than twice the spot's radius from the one
 before, is an anchor whatever came earlier. Those messages cut a batch into independent stretches,
-and only stretches that are long enough to hold a stall, or that carry state, are scanned.
+and only stretches that are long enough to hold a stall, or that carry state, are scanned. Of a
+parked vehicle's repeats, only those that could raise its alert reach the scan.
 """
 
 import math
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.config import DEFAULT_RULES, MINUTE, STATUS_TTL_S, PingRules, Plane
@@ -75,8 +76,16 @@ def stall_watcher(
     anchors = KeyedTable(spark, f"{checkpoint}/anchors", _ANCHORED, ("vid",), snapshot_every=1)
 
     def watch(batch: MicroBatch) -> None:
-        stretches = _stretches(batch.rows, anchors.read(before=batch.tag), stall, rules.plane)
-        scanned = stretches.mapInArrow(lambda rows: _scan(rows, stall, rules.plane), _SCANNED)
+        states = anchors.read(before=batch.tag).withColumn("arrival", F.lit(-1))
+        pings = batch.rows.withColumn("arrival", balanced_block(batch.rows, "seq"))
+        rows = pings.unionByName(states)
+        scanned = (
+            _without_idle_repeats(_open_stretches(rows, stall, rules.plane), rows, stall)
+            .repartition("stretch")
+            .sortWithinPartitions("stretch", "arrival", "seq")
+            .select(*_SCANNED.names)
+            .mapInArrow(lambda part: _scan(part, stall, rules.plane), _SCANNED)
+        )
         with persisted(scanned):
             raised = scanned.where("is_alert").withColumns(
                 {
@@ -88,23 +97,20 @@ def stall_watcher(
             anchors.upsert(scanned.where("is_last"), batch.tag)
 
     own_anchors = (
-        messages.valid(messages.decode(source, rules.time_zone))
+        messages.pings_of(source, rules.time_zone)
         .withColumn("received", F.unix_micros("received_at"))
         .selectExpr("*", "seq AS anchor_seq", "received AS since", "false AS alerted")
     )
     return StreamJob(own_anchors.select(*_ANCHORED.names), watch, checkpoint)
 
 
-def _stretches(pings: DataFrame, states: DataFrame, stall: StallRule, plane: Plane) -> DataFrame:
-    """The rows that need a scan, in order within their ``stretch``. States come first."""
+def _open_stretches(rows: DataFrame, stall: StallRule, plane: Plane) -> DataFrame:
+    """The rows of the stretches that need a scan, each ``stretch`` named by its first ``seq``."""
 
     def may_share_anchor(before: Column, after: Column) -> Column:
         is_near = planar_distance_m(before, after, plane) <= 2 * stall.radius_m + 0.001
         return is_near & (after.received - before.received < stall.silence_s * MICROS)
 
-    rows = pings.withColumn("arrival", balanced_block(pings, "seq")).unionByName(
-        states.withColumn("arrival", F.lit(-1))
-    )
     labelled = Runs(
         keys=["vid"],
         order=["seq"],
@@ -116,18 +122,41 @@ def _stretches(pings: DataFrame, states: DataFrame, stall: StallRule, plane: Pla
     ends_batch = F.col("run.following").isNull()
     is_long = F.col("run.length") >= stall.duration_s * MICROS
     has_state, has_pings = F.col("run.first.arrival") < 0, F.col("run.last.arrival") >= 0
+    return labelled.where((is_long | has_state | ends_batch) & has_pings).withColumns(
+        {
+            "stretch": F.col("run.first.seq"),
+            "is_last": ends_batch & (F.col("seq") == F.col("run.last.seq")),
+            "is_alert": F.lit(False),
+        }
+    )
+
+
+def _without_idle_repeats(stretches: DataFrame, rows: DataFrame, stall: StallRule) -> DataFrame:
+    """Drop the repeats of a position that can change nothing.
+
+    A repeat is never an anchor. Nor can it raise an alert if an earlier row of the same *stay* came
+    as late, or came so late that it was due whichever row before the stay is the anchor.
+    """
+    earlier_rows = (Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy("vid").orderBy("arrival").rowsBetween(*earlier_rows)
+    blocks = (
+        rows.groupBy("vid", "arrival")
+        .agg(F.max("since").alias("latest"))
+        .withColumn("latest", F.max("latest").over(earlier_blocks))
+    )
+    in_block = Window.partitionBy("vid", "arrival").orderBy("seq")
+    spot = F.struct("stretch", "latitude", "longitude")
+    opens_stay = ~spot.eqNullSafe(F.lag(spot).over(in_block))
+    in_stay = Window.partitionBy("vid", "arrival", "stay").orderBy("seq")
+    passed = F.max("received").over(in_stay.rowsBetween(*earlier_rows))
+    surely_due = F.first("latest").over(in_stay) + stall.duration_s * MICROS
     return (
-        labelled.where((is_long | has_state | ends_batch) & has_pings)
-        .withColumns(
-            {
-                "stretch": F.col("run.first.seq"),
-                "is_last": ends_batch & (F.col("seq") == F.col("run.last.seq")),
-                "is_alert": F.lit(False),
-            }
-        )
-        .repartition("stretch")
-        .sortWithinPartitions("stretch", "arrival", "seq")
-        .select(*_SCANNED.names)
+        stretches.join(blocks, ["vid", "arrival"])
+        .withColumn("latest", F.greatest("latest", F.max("since").over(in_block)))
+        .withColumn("opens_stay", opens_stay)
+        .withColumn("stay", F.count_if("opens_stay").over(in_block))
+        .withColumn("may_alert", passed < F.least("received", surely_due))
+        .where("opens_stay OR may_alert OR is_last")
     )
 
 
@@ -141,7 +170,6 @@ def _scan(
         east = (row["longitude"] - anchor["longitude"]) * plane.metres_per_degree_lon
         return (
             row["stretch"] == anchor["stretch"]
-            and row["received"] - anchor["received"] < stall.silence_s * MICROS
             and math.sqrt(north * north + east * east) <= stall.radius_m
         )
 

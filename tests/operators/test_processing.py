@@ -126,6 +126,15 @@ def test_the_last_good_weather_stays_in_force_however_long(spark, timeline):
     assert {row["time"]: row["weather_condition"] for row in found} == cases
 
 
+@pytest.mark.parametrize("destination", ["Depot", "}{", "{", "{}"])
+def test_braces_in_text_do_not_cut_a_message_short(spark, timeline, destination):
+    pings = [ping("a", des=destination), ping("b")]
+    polls = frame(spark, [vehicle_response(1, pings)], schemas.VEHICLE_RESPONSES)
+    composed = records(feed.compose_messages(polls, timeline), "seq")
+    sent = [json.loads(row["msg_value"]) for row in composed]
+    assert [{name: value[name] for name in pings[0]} for value in sent] == pings
+
+
 def test_a_message_keeps_every_field_of_the_feed(spark, timeline):
     unusual = ping(hdg=90, crowding={"level": [1, 2]}, des='Zé "Depot"', lat="LAT")
     keyless = {"rt": "66"}

@@ -21,10 +21,9 @@ BLOCK_WIDTHS = [1, 7, 10_000]
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(2)
+    keys, values = ["hot", "hot", "a", "b"], [1, 1, 1, 2, None]
     return [
-        {
-            "key": rng.choice(["hot", "hot", "a", "b"]), "n": n, "value": rng.choice([1, 1, 1, 2, None])
-        }
+        {"key": rng.choice(keys), "n": n, "value": rng.choice(values)}
         for n in sorted(rng.sample(range(-200, 400), 250))
     ] + [{"key": "single", "n": 0, "value": 1}]
 
@@ -114,7 +113,8 @@ def test_blocks_are_balanced_however_the_numbers_are_spread(spark):
 
 
 def test_positions_count_through_all_blocks(spark, rows):
+    every_other_block = 2 * F.floor((F.col("n") + 300) / 50)
     numbered = sequences.with_position(
-        frame(spark, rows, SCHEMA), order=["n", "key"], block=F.floor(F.col("n") / 50), name="place"
+        frame(spark, rows, SCHEMA), order=["n", "key"], block=every_other_block, name="place"
     )
     assert column(numbered, "place", "n", "key") == list(range(1, len(rows) + 1))

@@ -1,6 +1,7 @@
 """Streaming jobs fed by hand, one load and one restart at a time, in orders a replay never has."""
 
 import json
+import random
 
 import pytest
 
@@ -10,9 +11,10 @@ from fleetwake.sources import stores
 from fleetwake.sources.database import HistoryDatabase
 from fleetwake.sources.load_folder import LoadFolder
 from fleetwake.sources.stores import ProcessorStores
-from fleetwake.streaming import sessions, stalls, weather_join
+from fleetwake.streaming import queries, sessions, stalls, weather_join
 from fleetwake.streaming.processor import processor
 from fleetwake.streaming.publisher import publisher
+from tests.support.compare import assert_same_rows, stated_result
 from tests.support.rows import (
     at,
     column,
@@ -24,6 +26,7 @@ from tests.support.rows import (
     records,
     vehicle_response,
     weather_response,
+    write_tables,
 )
 
 
@@ -68,10 +71,11 @@ def test_a_running_publisher_sees_new_weather_and_skips_late_copies(
     finally:
         query.stop()
     sent = [
-        (row["seq"], row["msg_key"], json.loads(row["msg_value"])["weather"]["condition"])
+        (row["msg_key"], json.loads(row["msg_value"])["weather"]["condition"])
         for row in records(topic.read(), "seq")
     ]
-    assert sent == [(1, "a", "Rain"), (2, "b", "Rain"), (3, "c", "Snow")]
+    assert sent == [("a", "Rain"), ("b", "Rain"), ("c", "Snow")]
+    assert topic.read().select("seq").distinct().count() == 3
 
 
 def test_the_processor_can_fill_a_database_and_idles_without_input(
@@ -138,3 +142,17 @@ def test_a_stall_across_batches_alerts_once(spark, tmp_path, topic, checkpoint):
         job.catch_up()
     assert sorted(alerts.read().select("anchor_seq", "seq").collect()) == [(0, 10), (16, 26)]
     assert column(alerts.read(), "stalled_since") == [at(0), at(16)]
+
+
+def test_stalls_of_parked_vehicles_whose_messages_come_out_of_order(spark, tmp_path):
+    rng = random.Random(15)
+    rows, north_m = [], dict.fromkeys("ab", 0)
+    for seq in range(4000):
+        vid = rng.choice("aaab")
+        north_m[vid] += rng.choice([-20, 20, 35, 90]) if rng.random() < 0.02 else 0
+        received_at = at(seconds=10 * seq + rng.choice([0, 0, 0, -120, 120]))
+        rows.append(message(seq, ping(vid, lat=place(north_m[vid], 0)["latitude"]), received_at))
+    data_dir = write_tables(tmp_path, ping_messages=rows)
+    expected = stated_result("stream_stall_alerts", data_dir)
+    assert expected.num_rows > 20
+    assert_same_rows(queries.stream_stall_alerts(spark, data_dir), expected)
