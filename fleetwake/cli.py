@@ -12,7 +12,7 @@ from fleetwake import schemas
 from fleetwake.catalog import named_queries
 from fleetwake.config import PUBLISHED_ROUTES, PingRules
 from fleetwake.operators import weather
-from fleetwake.operators.fixes import distinct_fixes
+from fleetwake.operators.fixes import bare_fixes
 from fleetwake.plans.feed.rebuild import rebuild_from_responses
 from fleetwake.plans.history import loading, maintenance
 from fleetwake.plans.models import delay_risk
@@ -151,7 +151,7 @@ def summarise(spark: SparkSession, options: Options) -> None:
 
 def export_tracks(spark: SparkSession, options: Options) -> None:
     """Export each vehicle's daily path as line geometry."""
-    fixes = distinct_fixes(_read(spark, options.history, schemas.HISTORY))
+    fixes = bare_fixes(_read(spark, options.history, schemas.HISTORY))
     export_day_tracks(fixes, options.output)
 
 
@@ -190,7 +190,7 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def _topic(spark: SparkSession, address: str) -> LoadFolder | KafkaTopic:
     if address.startswith("kafka://"):
-        return KafkaTopic(spark, *address.removeprefix("kafka://").split("/", 1))
+        return KafkaTopic.at(spark, address)
     return stores.message_folder(spark, address)
 
 

@@ -49,6 +49,13 @@ def distinct_fixes(history: DataFrame) -> DataFrame:
     return first_rows(located(history), ["event_time", "vehicle_id"], ["id"])
 
 
+def bare_fixes(history: DataFrame) -> DataFrame:
+    """``distinct_fixes`` without their text columns, which lets Spark find them without sorting."""
+    firsts = [F.min_by(name, "id").alias(name) for name in ("latitude", "longitude", "is_delayed")]
+    instants = located(history).groupBy("event_time", "vehicle_id")
+    return instants.agg(F.min("id").alias("id"), *firsts)
+
+
 def with_adjacent_fix(
     fixes: DataFrame, within_s: int, columns: Sequence[str] = (), ahead: bool = False
 ) -> DataFrame:

@@ -3,13 +3,15 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.clock import instant, seconds_between
 from fleetwake.functions.geo import cell_number, map_cell
+from fleetwake.operators.enrichment import is_live
 from fleetwake.operators.fixes import LINE, service_trip_fixes
 from fleetwake.operators.percentiles import exact_percentiles
+from fleetwake.operators.sequences import first_rows
 from fleetwake.plans.models.features import hour_slot, weather_kind
 from fleetwake.plans.models.quality import Quality, mean_absolute_error
 from fleetwake.schemas import BIGINT, DOUBLE, INT, STRING, record
@@ -79,20 +81,35 @@ class ArrivalModel:
         )
 
 
+def training_examples(fixes: DataFrame) -> DataFrame:
+    """The fixes of service trips, each with its ``trip_end`` and the ``remaining_s`` until then."""
+    return materialize(
+        service_trip_fixes(fixes, ["weather_condition"])
+        .withColumn("trip_end", F.col("run.last.event_time"))
+        .withColumn("remaining_s", seconds_between("event_time", "trip_end"))
+        .drop("run")
+    )
+
+
+def arrival_board(model: ArrivalModel, pings: DataFrame, now: Column) -> DataFrame:
+    """When each bus that is live at ``now`` should finish its trip, going by its last ping."""
+    names = {"rt": "route_id", "rtdir": "direction_id", "received_at": "written_at"}
+    newest = first_rows(pings, ["vid"], [F.desc("seq")]).withColumnsRenamed(names)
+    predicted = model.predict(newest.where(is_live(now)))
+    due_at = F.timestamp_seconds(F.unix_seconds("event_time") + F.round("predicted_s"))
+    return predicted.select(
+        "vid", *LINE, "des", "event_time", "predicted_s", due_at.alias("due_at")
+    )
+
+
 def train_and_test(
     fixes: DataFrame, split: datetime | str, model_path: str
 ) -> tuple[DataFrame, Quality]:
     """Fit and save a model on the trips that end before ``split``, and test it on the others."""
-    trip_end = F.col("run.last.event_time")
-    examples = materialize(
-        service_trip_fixes(fixes, ["weather_condition"])
-        .withColumn("remaining_s", seconds_between("event_time", trip_end))
-        .withColumn("is_early", trip_end < instant(split))
-        .drop("run")
-    )
+    examples, is_early = training_examples(fixes), F.col("trip_end") < instant(split)
     model = ArrivalModel(fixes.sparkSession, model_path)
-    model.fit(examples.where("is_early"))
-    predicted = model.predict(examples.where("NOT is_early"))
+    model.fit(examples.where(is_early))
+    predicted = model.predict(examples.where(~is_early))
     baseline = F.lit(model.fleet_median_s())
     quality = mean_absolute_error(predicted, "remaining_s", "predicted_s", baseline)
     quality.report(fixes.sparkSession, model_path)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.functions.geo import GLOBE, at_origin, inside
 from fleetwake.operators.fixes import LINE, distinct_fixes, moving_rows, service_trip_fixes
+from fleetwake.operators.messages import last_arrival, pings_of
 from fleetwake.plans.models import arrival_times, delay_risk, route_shapes, speed_forecast
 from fleetwake.plans.models.abnormal_trips import flag_trips
 from fleetwake.sources import tables
@@ -40,6 +41,14 @@ def arrival_time_prediction(
     return predicted
 
 
+def live_arrival_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each bus that is live at the end of the messages is due at its destination."""
+    model = arrival_times.ArrivalModel(spark, new_folder(spark, "arrival-model"))
+    model.fit(arrival_times.training_examples(distinct_fixes(tables.bus_history(spark, data_dir))))
+    topic = tables.ping_messages(spark, data_dir)
+    return arrival_times.arrival_board(model, pings_of(topic), last_arrival(topic))
+
+
 def route_centre_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's route layer: one inferred line geometry per route and direction."""
     return route_shapes.line_geometries(route_shapes.infer_lines(_trip_fixes(spark, data_dir)))

@@ -28,6 +28,9 @@ _PRIOR_PINGS = 20
 
 _DEVIATIONS = ("route_last", "route_hour", "city_last", "city_hour")
 
+# Keeps their weights small while there are few examples, and fades as there are more.
+_RIDGE = 8.0
+
 
 def backtest(
     moving: DataFrame, split: datetime | str, report_path: str
@@ -103,9 +106,10 @@ def _recent_deviation(periods: DataFrame, keys: Sequence[str], name: str) -> Dat
 
 def _fit_correction(training: DataFrame) -> Column:
     """The expected deviation, as a weighted sum of the recent ones."""
-    if training.count() <= 2 * len(_DEVIATIONS):
+    size = training.count()
+    if size <= 2 * len(_DEVIATIONS):
         return F.lit(0.0)
-    learner = LinearRegression(labelCol="deviation", solver="normal", regParam=0.001)
+    learner = LinearRegression(labelCol="deviation", solver="normal", regParam=_RIDGE / size)
     model = learner.fit(training.withColumn("features", array_to_vector(F.array(*_DEVIATIONS))))
     terms = [F.col(name) * float(weight) for name, weight in zip(_DEVIATIONS, model.coefficients)]
     return sum(terms, F.lit(model.intercept))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwake.operators.fixes import distinct_fixes, moving_rows
+from fleetwake.operators.fixes import bare_fixes, distinct_fixes, moving_rows
 from fleetwake.plans.places import discovery, proximity, reachability, zones
 from fleetwake.sources import tables
 
@@ -11,6 +11,10 @@ def _fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_fixes(tables.bus_history(spark, data_dir))
 
 
+def _bare_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bare_fixes(tables.bus_history(spark, data_dir))
+
+
 def _zones(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return zones.of_kind(tables.geofences(spark, data_dir), kind)
 
@@ -22,14 +26,24 @@ def zone_traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def geofence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geofences that need tidying: unusable bounds, duplicates and zones no bus reaches."""
+    return zones.audit(tables.bus_history(spark, data_dir), tables.geofences(spark, data_dir))
+
+
 def zone_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bus arrivals at junctions, and the wait since the last bus going the same way."""
     return zones.headways(_fixes(spark, data_dir), _zones(spark, data_dir, "junction"))
 
 
+def junction_rider_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long riders wait at each junction, and how much of that is due to uneven spacing."""
+    return zones.rider_waits(zone_headways(spark, data_dir))
+
+
 def terminal_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin-destination table between terminals."""
-    return zones.flows(_fixes(spark, data_dir), _zones(spark, data_dir, "terminal"))
+    return zones.flows(_bare_fixes(spark, data_dir), _zones(spark, data_dir, "terminal"))
 
 
 def bus_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +65,7 @@ def congestion_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standing_place_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops, terminals and layover spots, found as dense clusters of standing vehicles."""
-    return discovery.standing_places(_fixes(spark, data_dir))
+    return discovery.standing_places(_bare_fixes(spark, data_dir))
 
 
 def slow_spot_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +75,4 @@ def slow_spot_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downtown_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least bus riding time to downtown from every place that is served."""
-    return reachability.travel_times_to_downtown(_fixes(spark, data_dir))
+    return reachability.travel_times_to_downtown(_bare_fixes(spark, data_dir))

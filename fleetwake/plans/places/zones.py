@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetwake.config import HOUR, MAX_TRIP_GAP_S
 from fleetwake.functions.clock import period_start, seconds_between, utc_date
 from fleetwake.functions.geo import inside
-from fleetwake.operators.boxes import BOUNDS, points_in_boxes
+from fleetwake.operators.boxes import BOUNDS, points_in_boxes, well_formed
 from fleetwake.operators.fixes import LINE, with_adjacent_fix
 from fleetwake.operators.sequences import time_block, with_previous
 from fleetwake.operators.traffic import per_vehicle, traffic_measures
@@ -28,6 +28,38 @@ def hourly_traffic(history: DataFrame, geofences: DataFrame) -> DataFrame:
     return per_vehicle(matches, keys).groupBy(*keys).agg(*traffic_measures())
 
 
+def audit(history: DataFrame, geofences: DataFrame) -> DataFrame:
+    """Per geofence, the pings it has held and the first ``finding`` against it, or ``ok``.
+
+    A rectangle can be ``unusable``, a ``duplicate`` of the zone ``same_as``, or ``unvisited``.
+    """
+    originals = well_formed(geofences).groupBy(*BOUNDS).agg(F.min("zone_id").alias("original"))
+    visits = (
+        points_in_boxes(history, originals)
+        .groupBy("original")
+        .agg(F.count("*").alias("pings"), F.max("event_time").alias("last_ping_at"))
+    )
+    is_copy = F.col("original") != F.col("zone_id")
+    finding = (
+        F.when(F.col("original").isNull(), "unusable")
+        .when(is_copy, "duplicate")
+        .when(F.col("pings").isNull(), "unvisited")
+        .otherwise("ok")
+    )
+    return (
+        geofences.join(originals, list(BOUNDS), "left")
+        .join(visits, "original", "left")
+        .select(
+            "zone_id",
+            "zone_kind",
+            finding.alias("finding"),
+            F.when(is_copy, F.col("original")).alias("same_as"),
+            F.zeroifnull("pings").alias("pings"),
+            "last_ping_at",
+        )
+    )
+
+
 def arrivals(fixes: DataFrame, zones: DataFrame) -> DataFrame:
     """The fixes with which a vehicle entered a zone, or reappeared in it after a silence."""
     linked = with_adjacent_fix(fixes, MAX_TRIP_GAP_S, ["latitude", "longitude"])
@@ -57,6 +89,26 @@ def headways(fixes: DataFrame, zones: DataFrame) -> DataFrame:
     return linked.select(*columns, headway_s.alias("headway_s"))
 
 
+def rider_waits(waits: DataFrame, max_headway_s: int = HOUR) -> DataFrame:
+    """From ``headways``, how long a rider who turns up at random waits, per zone, line and date.
+
+    More riders turn up in long gaps, so uneven spacing raises the mean wait above half the mean
+    headway. That ``excess_wait_s`` is what bunching costs. Longer gaps are breaks in service.
+    """
+    headway_s = F.col("headway_s")
+    mean_wait_s = F.try_divide(F.sum(headway_s * headway_s), 2 * F.sum(headway_s))
+    return (
+        waits.where(headway_s <= max_headway_s)
+        .groupBy("zone_id", *LINE, utc_date("event_time").alias("event_date"))
+        .agg(
+            F.count("*").alias("headways"),
+            F.avg(headway_s).alias("mean_headway_s"),
+            mean_wait_s.alias("mean_wait_s"),
+            (mean_wait_s - F.avg(headway_s) / 2).alias("excess_wait_s"),
+        )
+    )
+
+
 def flows(fixes: DataFrame, terminals: DataFrame, max_travel_s: int = 2 * HOUR) -> DataFrame:
     """Journeys and their running times per pair of terminals, by direction.
 

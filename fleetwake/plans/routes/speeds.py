@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetwake.config import HOUR, PANEL_PERIOD_S
 from fleetwake.functions.clock import instant, is_weekend, period_number, period_start, utc_hour
 from fleetwake.functions.geo import GLOBE, inside, map_cell
+from fleetwake.operators.fixes import LINE
 from fleetwake.operators.percentiles import exact_percentiles
 from fleetwake.operators.sequences import first_rows
 
@@ -119,16 +120,16 @@ def hourly_delay(moving: DataFrame, free_flow_percent: int = 85) -> DataFrame:
 
 def bottlenecks(moving: DataFrame, places: int = 5, min_pings: int = 5) -> DataFrame:
     """The map cells with the lowest median speed along each route and direction, ranked."""
-    line, cell = ["route_id", "direction_id"], map_cell()
-    on_lines = moving.dropna(subset=line).where(inside(GLOBE)).withColumns(cell)
+    cell = map_cell()
+    on_lines = moving.dropna(subset=LINE).where(inside(GLOBE)).withColumns(cell)
     medians = exact_percentiles(
-        on_lines, [*line, *cell], "speed", {"median_speed": 50}, count_as="pings"
+        on_lines, [*LINE, *cell], "speed", {"median_speed": 50}, count_as="pings"
     )
     slowest = first_rows(
         medians.where(F.col("pings") >= min_pings),
-        line,
+        LINE,
         ["median_speed", F.desc("pings"), *cell],
         places,
         rank="slow_rank",
     )
-    return slowest.select(*line, "slow_rank", *cell, "pings", "median_speed")
+    return slowest.select(*LINE, "slow_rank", *cell, "pings", "median_speed")

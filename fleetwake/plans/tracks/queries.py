@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwake.operators.fixes import distinct_fixes
+from fleetwake.operators.fixes import bare_fixes, distinct_fixes
 from fleetwake.operators.jumps import filter_jumps
 from fleetwake.plans.tracks import drawing, episodes, motion
 from fleetwake.sources import tables
@@ -13,6 +13,10 @@ def _fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_fixes(tables.bus_history(spark, data_dir))
 
 
+def _bare_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bare_fixes(tables.bus_history(spark, data_dir))
+
+
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's positions cut into one-way trips."""
     return episodes.trips(_fixes(spark, data_dir))
@@ -35,29 +39,29 @@ def downtown_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_speed_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """True speeds: in event-time order, without repeats, over great-circle distance."""
-    return motion.true_speeds(_fixes(spark, data_dir))
+    return motion.true_speeds(_bare_fixes(spark, data_dir))
 
 
 def vehicle_daily_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, service time and idle time of each vehicle per day."""
-    return motion.daily_mileage(_fixes(spark, data_dir))
+    return motion.daily_mileage(_bare_fixes(spark, data_dir))
 
 
 def track_jump_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impossible position jumps told from good fixes, without blaming the fix after a jump."""
-    return filter_jumps(_fixes(spark, data_dir))
+    return filter_jumps(_bare_fixes(spark, data_dir))
 
 
 def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular one-minute track per vehicle."""
-    return drawing.resample(_fixes(spark, data_dir))
+    return drawing.resample(_bare_fixes(spark, data_dir))
 
 
 def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle tracks thinned for drawing, true to within 25 metres."""
-    return drawing.simplify(_fixes(spark, data_dir))
+    return drawing.simplify(_bare_fixes(spark, data_dir))
 
 
 def vehicle_day_track_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's daily path, exported as one line geometry."""
-    return drawing.export_day_tracks(_fixes(spark, data_dir), new_folder(spark, "tracks"))
+    return drawing.export_day_tracks(_bare_fixes(spark, data_dir), new_folder(spark, "tracks"))

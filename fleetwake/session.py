@@ -13,8 +13,6 @@ RECOMMENDED_SETTINGS = {
     # Pings compress well, so even a few megabytes are worth spreading over all cores.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Let small persisted micro-batches run in few tasks.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the call site of every expression makes each micro-batch slower to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch generates more classes than the default cache holds until the next one.

@@ -2,11 +2,12 @@
 
 import logging
 import time
-import uuid
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetwake import schemas
 from fleetwake.config import MAX_CONDITION_LENGTH, MAX_ID_LENGTH
-from fleetwake.workspace import materialize, process_folder
+from fleetwake.workspace import materialize, new_folder
 
 SETTINGS_PREFIX = "spark.fleetwake.database."
 
@@ -91,7 +92,9 @@ class HistoryDatabase:
         spark._jvm.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )
-        return cls(spark, f"jdbc:derby:{process_folder() / uuid.uuid4().hex};create=true")
+        folder = urlparse(new_folder(spark, "database"))
+        medium = "directory" if folder.scheme in ("", "file") else "memory"
+        return cls(spark, f"jdbc:derby:{medium}:{folder.path};create=true")
 
     def table_definition(self) -> str:
         """The statement that creates the table."""
@@ -159,7 +162,7 @@ class HistoryDatabase:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, **self.properties)
 
-    def _connect(self):
+    def _connect(self) -> JavaObject:
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         for name, value in self.properties.items():

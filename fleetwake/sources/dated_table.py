@@ -18,6 +18,9 @@ DATE_COLUMN = "event_date"
 # How Spark names the folder of rows without a date.
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
+# A scan is given no more time ranges than this; beyond it, whole dates are read.
+_MAX_RANGES = 32
+
 
 @dataclass(frozen=True)
 class DatedTable:
@@ -69,20 +72,28 @@ class DatedTable:
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those dates on which ``rows`` have their ``time_column``."""
-        dates = rows.select(utc_date(self.time_column).alias("date")).distinct()
-        wanted = {row[0] or _NULL_DATE for row in dates.selectExpr("string(date)").collect()}
-        return self._read_dates(wanted.intersection(self._dates()))
+        return self._read_dates(self._stored_spans_of(rows))
+
+    def read_times_of(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows between each date's first and last time in ``rows``."""
+        spans = self._stored_spans_of(rows.where(F.col(self.time_column).isNotNull()))
+        ranges = [
+            f"{self.time_column} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+            for first, last in spans.values()
+        ]
+        stored = self._read_dates(spans)
+        return stored.where(" OR ".join(ranges)) if 0 < len(ranges) <= _MAX_RANGES else stored
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored.
 
-        If the time is part of the key, only the dates of ``rows`` are looked at. Otherwise
+        If the time is part of the key, only the times of ``rows`` are looked at. Otherwise
         the range of the first key column lets Parquet statistics skip most of the table.
         """
         if not self._dates():
             return rows
         if self.time_column in self.key:
-            stored = self.read_dates_of(rows)
+            stored = self.read_times_of(rows)
         else:
             low, high = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
             stored = self.read().where(F.col(self.key[0]).between(low, high))
@@ -107,6 +118,14 @@ class DatedTable:
         names = storage.child_names(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def _stored_spans_of(self, rows: DataFrame) -> dict[str, tuple[int, int]]:
+        """The first and last microsecond of ``rows`` on each date that the table has too."""
+        date = F.coalesce(utc_date(self.time_column).cast("string"), F.lit(_NULL_DATE))
+        micros = F.unix_micros(self.time_column)
+        spans = rows.groupBy(date).agg(F.min(micros), F.max(micros)).collect()
+        stored = set(self._dates())
+        return {date: (first, last) for date, first, last in spans if date in stored}
+
     def _read_dates(self, dates: Iterable[str]) -> DataFrame:
         """Unlike a filter on ``scan``, this does not even list the files of other dates."""
         folders = [f"{self.path}/{DATE_COLUMN}={date}" for date in sorted(dates)]

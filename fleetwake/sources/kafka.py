@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,13 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def at(cls, spark: SparkSession, address: str) -> "KafkaTopic":
+        """The topic at ``kafka://SERVERS/TOPIC?OPTION=VALUE``; only the servers are required."""
+        parts = urlsplit(address)
+        name = parts.path.strip("/") or DEFAULT_TOPIC
+        return cls(spark, parts.netloc, name, dict(parse_qsl(parts.query)))
+
     def stream(self) -> DataFrame:
         """The topic's messages, from its beginning unless a checkpoint knows better."""
         reader = self.spark.readStream.format("kafka").option("startingOffsets", "earliest")

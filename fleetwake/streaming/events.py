@@ -34,7 +34,7 @@ def deduplicator(
 ) -> StreamJob:
     """Pass on the first message of each report: one vehicle, time and position.
 
-    The output is its own memory. A batch is compared with the stored reports of its own dates,
+    The output is its own memory. A batch is compared with the stored reports of its own times,
     so a repeat is caught however late it comes and no state grows in the executors.
     """
 

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetwake.sources import storage
 
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -48,6 +50,8 @@ class StreamJob:
 
         def run_step(rows: DataFrame, batch_id: int) -> None:
             nonlocal is_first
+            # Lets small cached results use few tasks. A stream has a session of its own.
+            rows.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
             with persisted(rows):
                 if self.output_mode != "append":
                     # An aggregation saves its state only when read, which a replay may not do.

@@ -107,9 +107,9 @@ def occupancy_counter(
         )
         log.append(presence, skip_stored=batch.may_be_replay)
         with persisted(batch.rows.select(window).distinct()) as touched:
-            edges = touched.select(F.explode(F.array("window.start", "window.end")).alias("period"))
+            periods = f"explode(sequence(window.start, window.end, INTERVAL {slide})) AS period"
             counts = (
-                log.read_dates_of(edges)
+                log.read_times_of(touched.selectExpr(periods))
                 .select("*", window)
                 .join(touched, "window", "left_semi")
                 .groupBy(F.col("window.start").alias("window_start"))

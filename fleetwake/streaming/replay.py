@@ -1,5 +1,6 @@
 """Play a stored table back as a stream, to backfill a streaming job or to rehearse it."""
 
+import math
 from collections import deque
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,16 @@ from fleetwake.sources.load_folder import LoadFolder
 from fleetwake.streaming.job import StreamJob
 from fleetwake.workspace import new_folder
 
+# Even a small replay has a first batch, a last one and one between them.
+_MIN_LOADS = 3
+
 
 class Replay:
     """All rows of a table, unchanged, cut into loads that land in ascending ``order``."""
 
-    def __init__(self, rows: DataFrame, order: str, loads: int = 3):
+    def __init__(self, rows: DataFrame, order: str, rows_per_load: int = 1_000_000_000):
         spark = rows.sparkSession
+        loads = max(math.ceil(rows.count() / rows_per_load), _MIN_LOADS)
         root = new_folder(spark, "replay")
         numbered = rows.withColumn("load", balanced_block(rows, order, loads))
         numbered.write.partitionBy("load").parquet(f"{root}/waiting")

@@ -3,7 +3,6 @@
 import functools
 import tempfile
 import uuid
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +18,6 @@ def _own_temporary_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="fleetwake-", ignore_cleanup_errors=True)
 
 
-def process_folder() -> Path:
-    """A folder on this machine that lasts as long as this process. Not for use on a cluster."""
-    return Path(_own_temporary_folder().name)
-
-
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder; a temporary one only if Spark runs on this machine alone."""
     context = spark.sparkContext
@@ -32,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    return process_folder().as_uri()
+    return f"file://{_own_temporary_folder().name}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -33,3 +33,11 @@ def test_each_keys_messages_are_sent_in_order(spark):
         values = [row["value"] for row in sent if row["key"] == key]
         assert values == sorted(values)
     assert len(sent) == 100
+
+
+def test_an_address_names_servers_topic_and_options(spark):
+    # The host names are made up for the test; nothing connects to them.
+    topic = kafka.KafkaTopic.at(spark, "kafka://a:9092,b:9092/pings?maxOffsetsPerTrigger=5")
+    assert (topic.bootstrap_servers, topic.name) == ("a:9092,b:9092", "pings")
+    assert topic.options == {"maxOffsetsPerTrigger": "5"}
+    assert kafka.KafkaTopic.at(spark, "kafka://a:9092").name == kafka.DEFAULT_TOPIC
