@@ -5,9 +5,10 @@ type like broken syntax, and turns the number ``41.8750`` into the text ``41.875
 helpers close those gaps, and clean input is still parsed only once.
 """
 
+import functools
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,21 +58,31 @@ def is_object(text: Column) -> Column:
     return read_exact(text, record(any_field=STRING)).isNotNull()
 
 
-def read_object(text: Column, schema: T.StructType, verbatim: Sequence[str] = ()) -> Column:
-    """The JSON object in ``text``, or null if it is none. Fields of another type become null.
+def with_object(
+    rows: DataFrame, name: str, text: str, schema: T.StructType, verbatim: Sequence[str] = ()
+) -> DataFrame:
+    """Add as ``name`` the JSON object in the column ``text``, or null if it is none.
 
-    A number under one of the ``verbatim`` keys, which must be string fields, is read as written.
+    Fields of another type become null. A number under one of the ``verbatim`` keys, which must be
+    string fields, is read as written.
     """
-    careful = _parse_whole(quote_numbers(text, verbatim) if verbatim else text, schema)
-
-    def choose(envelope: Column) -> Column:
-        value = F.get(envelope["values"], 0)
-        is_final = _is_flawless(envelope)
-        for key in verbatim:
-            is_final &= _is_as_written(text, key, value[key])
-        return F.when(is_final, value).when(is_object(text), F.get(careful["values"], 0))
-
-    return let(_parse_whole(text, schema), choose)
+    envelope, value = _object_steps(text, schema, tuple(verbatim))
+    return rows.withColumn("_envelope", envelope).withColumn(name, value).drop("_envelope")
+
+
+@functools.cache
+def _object_steps(
+    column: str, schema: T.StructType, verbatim: tuple[str, ...]
+) -> tuple[Column, Column]:
+    """A quick parse, and the choice between its value and that of a careful second one."""
+    text, envelope = F.col(column), F.col("_envelope")
+    value = F.get(envelope["values"], 0)
+    is_final = _is_flawless(envelope)
+    for key in verbatim:
+        is_final &= _is_as_written(text, key, value[key])
+    careful = _parse_whole(quote_numbers(text, verbatim), schema) if verbatim else envelope
+    choice = F.when(is_final, value).when(is_object(text), F.get(careful["values"], 0))
+    return _parse_whole(text, schema), choice
 
 
 def _is_as_written(text: Column, key: str, value: Column) -> Column:

@@ -9,7 +9,7 @@ from fleetwake.config import DEFAULT_RULES, STATUS_KEY_PREFIX, STATUS_TTL_S, Pin
 from fleetwake.functions.clock import instant, seconds_between
 from fleetwake.functions.geo import here, inside, kmh, planar_distance_m, point_text
 from fleetwake.operators.messages import too_long
-from fleetwake.operators.sequences import first_rows, with_previous
+from fleetwake.operators.sequences import balanced_block, first_rows
 from fleetwake.operators.weather import weather_or_fallback
 from fleetwake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, record
 
@@ -18,40 +18,37 @@ LAST_FIX = record(vid=STRING, seq=BIGINT, event_time=TIMESTAMP, latitude=DOUBLE,
 _CARRIED = LAST_FIX.names[1:]
 
 
-def last_fixes_of(pings: DataFrame) -> DataFrame:
-    """The ``LAST_FIX`` of each vehicle."""
-    return pings.groupBy("vid").agg(*[F.max_by(name, "seq").alias(name) for name in _CARRIED])
+def last_fixes_of(pings: DataFrame, *within: str) -> DataFrame:
+    """The ``LAST_FIX`` of each vehicle, or of each vehicle ``within`` further groups."""
+    groups = pings.groupBy("vid", *within)
+    return groups.agg(*[F.max_by(name, "seq").alias(name) for name in _CARRIED])
 
 
-def with_previous_ping(
-    pings: DataFrame, block: Column, last_fixes: DataFrame | None = None
-) -> DataFrame:
+def with_previous_ping(pings: DataFrame, last_fixes: DataFrame | None = None) -> DataFrame:
     """Add ``previous``: the fix that the vehicle reported just before, in arrival order.
 
-    Late and repeated pings count like any other. ``last_fixes`` supply it for each vehicle's
-    first ping. ``block`` splits ``seq`` into blocks numbered from 0.
+    Late and repeated pings count like any other, and ``last_fixes`` precede them all. A vehicle's
+    pings are ordered in blocks of ``seq``, each of which is handed the fix that ended the block
+    before. Reads ``pings`` several times, so they should be persisted or materialized.
     """
-    linked = with_previous(
-        _after(last_fixes, pings, block),
-        keys=["vid"],
-        order=["seq"],
-        block=F.col("_arrival"),
-        columns=_CARRIED,
+    fix = F.struct(*_CARRIED)
+    blocked = pings.withColumn("_block", balanced_block(pings, "seq"))
+    handovers = _preceded_by(last_fixes, last_fixes_of(blocked, "_block")).select(
+        "vid", "_block", F.lag(fix).over(Window.partitionBy("vid").orderBy("_block")).alias("_from")
+    )
+    in_block = Window.partitionBy("vid", "_block").orderBy("seq")
+    return (
+        blocked.withColumn("previous", F.lag(fix).over(in_block))
+        .join(handovers, ["vid", "_block"], "left")
+        .select(*pings.columns, F.coalesce("previous", "_from").alias("previous"))
     )
-    return _without_last_fixes(linked)
 
 
-def _after(last_fixes: DataFrame | None, pings: DataFrame, block: Column) -> DataFrame:
-    """``pings`` in their ``_arrival`` blocks, with ``last_fixes`` in a block before them all."""
-    rows = pings.withColumns({"_arrival": block, "_is_ping": F.lit(True)})
+def _preceded_by(last_fixes: DataFrame | None, blocked: DataFrame) -> DataFrame:
     if last_fixes is None:
-        return rows
-    earlier = last_fixes.select(*LAST_FIX.names, F.lit(-1).alias("_arrival"))
-    return rows.unionByName(earlier, allowMissingColumns=True)
-
-
-def _without_last_fixes(rows: DataFrame) -> DataFrame:
-    return rows.where("_is_ping").drop("_arrival", "_is_ping")
+        return blocked
+    earlier = last_fixes.select(*LAST_FIX.names, F.lit(-1).alias("_block"))
+    return blocked.unionByName(earlier, allowMissingColumns=True)
 
 
 def measure(linked: DataFrame, rules: PingRules = DEFAULT_RULES) -> DataFrame:
@@ -75,24 +72,25 @@ def measure(linked: DataFrame, rules: PingRules = DEFAULT_RULES) -> DataFrame:
 
 
 def enrich(
-    pings: DataFrame,
-    block: Column,
-    last_fixes: DataFrame | None = None,
-    rules: PingRules = DEFAULT_RULES,
+    pings: DataFrame, last_fixes: DataFrame | None = None, rules: PingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every ping with its speed and risk flag; see ``with_previous_ping`` and ``measure``."""
-    return measure(with_previous_ping(pings, block, last_fixes), rules)
+    return measure(with_previous_ping(pings, last_fixes), rules)
 
 
 def enrich_newest(
     pings: DataFrame, last_fixes: DataFrame | None = None, rules: PingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Only each vehicle's last ping to arrive, enriched. That takes just two rows per vehicle."""
-    newest_first = [F.desc("_arrival"), F.desc("seq")]
-    last_two = first_rows(_after(last_fixes, pings, F.lit(0)), ["vid"], newest_first, 2, "_age")
+    newest_first = [F.desc("_block"), F.desc("seq")]
+    rows = _preceded_by(last_fixes, pings.withColumn("_block", F.lit(0)))
     before = F.lead(F.struct(*_CARRIED)).over(Window.partitionBy("vid").orderBy(*newest_first))
-    newest = last_two.withColumn("previous", before).where("_age = 1").drop("_age")
-    return measure(_without_last_fixes(newest), rules)
+    newest = (
+        first_rows(rows, ["vid"], newest_first, 2, rank="_age")
+        .withColumn("previous", before)
+        .where("_age = 1 AND _block = 0")
+    )
+    return measure(newest.drop("_age", "_block"), rules)
 
 
 def history_rows(enriched: DataFrame) -> DataFrame:

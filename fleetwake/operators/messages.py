@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwake import schemas
 from fleetwake.config import MAX_CONDITION_LENGTH, MAX_ID_LENGTH
-from fleetwake.functions.json_text import only_text, read_object
+from fleetwake.functions.json_text import only_text, with_object
 from fleetwake.functions.parsing import parse_decimal, parse_feed_time, parse_iso_time
 from fleetwake.operators.feed import PING_FIELDS, RAW_PING
 from fleetwake.schemas import DOUBLE, STRING, VARIANT, extended, record
@@ -32,7 +32,7 @@ def decode(messages: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """
     # Filters are not pushed through a generator, which would parse the text again for each.
     return (
-        messages.withColumn("_value", _parsed_value())
+        with_object(messages, "_value", "msg_value", _MESSAGE_VALUE, verbatim=PING_FIELDS)
         .withColumn("_typed", _typed_fields(time_zone))
         .select(*messages.columns, F.inline_outer("_typed"))
         .select("*", *_derived_fields())
@@ -40,11 +40,6 @@ def decode(messages: DataFrame, time_zone: str = "UTC") -> DataFrame:
     )
 
 
-@functools.cache
-def _parsed_value() -> Column:
-    return read_object(F.col("msg_value"), _MESSAGE_VALUE, verbatim=PING_FIELDS)
-
-
 @functools.cache
 def _typed_fields(time_zone: str) -> Column:
     value = F.col("_value")

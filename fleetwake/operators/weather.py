@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.config import FALLBACK_CONDITION, FALLBACK_TEMPERATURE
-from fleetwake.functions.json_text import object_texts, only_text, read_exact, read_object
+from fleetwake.functions.json_text import let, object_texts, only_text, read_exact, with_object
 from fleetwake.operators.asof import asof_join
 from fleetwake.operators.sequences import first_rows
 from fleetwake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, VARIANT, record
@@ -22,12 +22,9 @@ _MEASUREMENTS = record(main=record(temp=DOUBLE), wind=record(speed=DOUBLE))
 
 
 @functools.cache
-def _parsed_body() -> Column:
-    body = F.col("body")
-    first_condition = read_exact(F.get(object_texts(body, ["weather"]), 0), record(main=VARIANT))
-    return F.struct(
-        first_condition.main.alias("condition"), read_object(body, _MEASUREMENTS).alias("measured")
-    )
+def _first_condition() -> Column:
+    entry = read_exact(F.get(object_texts(F.col("body"), ["weather"]), 0), record(main=VARIANT))
+    return let(entry.main, only_text)
 
 
 def good_responses(responses: DataFrame) -> DataFrame:
@@ -36,16 +33,14 @@ def good_responses(responses: DataFrame) -> DataFrame:
     A response that lacks any of the three is discarded whole, and only the first of the
     conditions it lists is looked at. Works on streams too.
     """
+    values = F.struct(
+        _first_condition().alias("weather_condition"),
+        F.col("measured.main.temp").alias("temperature"),
+        F.col("measured.wind.speed").alias("wind_speed"),
+    )
     return (
-        responses.where(F.col("http_status") == 200)
-        .select("fetch_id", "fetched_at", F.inline(F.array(_parsed_body())))
-        .select(
-            "fetch_id",
-            F.col("fetched_at").alias("valid_from"),
-            only_text(F.col("condition")).alias("weather_condition"),
-            F.col("measured.main.temp").alias("temperature"),
-            F.col("measured.wind.speed").alias("wind_speed"),
-        )
+        with_object(responses.where(F.col("http_status") == 200), "measured", "body", _MEASUREMENTS)
+        .select("fetch_id", F.col("fetched_at").alias("valid_from"), F.inline(F.array(values)))
         .dropna()
     )
 

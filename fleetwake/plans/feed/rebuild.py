@@ -9,7 +9,6 @@ from fleetwake.concurrency import concurrently
 from fleetwake.config import DEFAULT_RULES, PANEL_PERIOD_S, PUBLISHED_ROUTES, PingRules
 from fleetwake.functions.clock import period_start
 from fleetwake.operators import enrichment, feed, messages, weather
-from fleetwake.operators.sequences import balanced_block
 from fleetwake.sources import storage, stores
 from fleetwake.sources.stores import ProcessorStores
 from fleetwake.workspace import materialize
@@ -53,7 +52,7 @@ def rebuild_from_responses(
 def _process(topic: DataFrame, into: ProcessorStores, rules: PingRules) -> None:
     decoded = materialize(messages.slim(messages.decode(topic, rules.time_zone)))
     pings = messages.valid(decoded)
-    enriched = enrichment.enrich(pings, balanced_block(topic, "seq"), rules=rules)
+    enriched = enrichment.enrich(pings, rules=rules)
     newest = enrichment.enrich_newest(pings, rules=rules)
     concurrently(
         topic.sparkSession,

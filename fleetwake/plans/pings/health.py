@@ -42,13 +42,13 @@ def field_census(messages: DataFrame) -> DataFrame:
     )
 
 
-def order_profile(pings: DataFrame, block: Column) -> DataFrame:
+def order_profile(pings: DataFrame) -> DataFrame:
     """Per vehicle, how its pings relate to the ones before: later, repeated, moved or late."""
     previous = F.col("previous")
     elapsed = F.unix_seconds("event_time") - F.unix_seconds(previous.event_time)
     unmoved = (previous.latitude == F.col("latitude")) & (previous.longitude == F.col("longitude"))
     return (
-        with_previous_ping(pings, block)
+        with_previous_ping(pings)
         .groupBy("vid")
         .agg(
             F.count("*").alias("pings"),

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.operators import enrichment, messages
-from fleetwake.operators.sequences import balanced_block
 from fleetwake.plans.pings import health
 from fleetwake.sources import stores, tables
-from fleetwake.workspace import new_folder
+from fleetwake.workspace import materialize, new_folder
+
+
+def _reported_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    pings = messages.pings_of(tables.ping_messages(spark, data_dir))
+    return materialize(pings.select(*enrichment.LAST_FIX.names))
 
 
 def valid_pings(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
@@ -37,9 +41,7 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ping's distance, time and speed since the vehicle's last, and its downtown flag."""
-    topic = tables.ping_messages(spark, data_dir)
-    pings = messages.pings_of(topic)
-    return enrichment.enrich(pings, balanced_block(topic, "seq")).select(
+    return enrichment.enrich(_reported_fixes(spark, data_dir)).select(
         "seq",
         "vid",
         "event_time",
@@ -70,9 +72,7 @@ def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ping_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each vehicle's pings are repeated or late, and so get a speed of zero."""
-    topic = tables.ping_messages(spark, data_dir)
-    pings = messages.pings_of(topic)
-    return health.order_profile(pings, balanced_block(topic, "seq"))
+    return health.order_profile(_reported_fixes(spark, data_dir))
 
 
 def publish_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """A folder that grows by whole, numbered loads. It can stand in for a message topic."""
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -42,7 +43,7 @@ class LoadFolder:
         """Write ``rows`` as the next load, unless one with this tag has been added before."""
         if any(load.tag == tag for load in self.loads()):
             return
-        draft = storage.draft_in(self.path)
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         rows.select(*self.schema.names).write.parquet(draft)
         self.adopt(draft, tag)
 

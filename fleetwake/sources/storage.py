@@ -4,7 +4,6 @@ None of them deletes anything.
 """
 
 import time
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -87,11 +86,6 @@ def write_once(spark: SparkSession, path: str, text: str) -> str:
     return text
 
 
-def draft_in(folder: str) -> str:
-    """A new path inside ``folder`` that its readers do not see."""
-    return f"{folder}/_draft-{uuid.uuid4().hex}"
-
-
 @contextmanager
 def replacing(spark: SparkSession, folder: str, all_of: str | None = None) -> Iterator[str]:
     """Give a draft path whose subfolders, once the block succeeds, replace those in ``folder``.
@@ -100,15 +94,14 @@ def replacing(spark: SparkSession, folder: str, all_of: str | None = None) -> It
     leaves the earlier output in place. What is replaced is kept under ``_previous``, so that a
     wrong run can be undone.
     """
-    draft = draft_in(folder)
+    previous = f"{folder}/{PREVIOUS_VERSIONS}/{time.time_ns()}"
+    draft = f"{previous}/_draft"
     yield draft
     fresh = {name for name in child_names(spark, draft) if not name.startswith(("_", "."))}
     present = set(child_names(spark, folder))
     partitions = {name for name in present if all_of and name.startswith(f"{all_of}=")}
-    previous = f"{folder}/{PREVIOUS_VERSIONS}/{time.time_ns()}"
     for name in sorted(fresh | partitions):
         if name in present:
-            make_folder(spark, previous)
             rename(spark, f"{folder}/{name}", f"{previous}/{name}")
         if name in fresh:
             rename(spark, f"{draft}/{name}", f"{folder}/{name}")

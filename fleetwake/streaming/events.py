@@ -7,7 +7,7 @@ from fleetwake.concurrency import concurrently
 from fleetwake.config import DEFAULT_RULES, PingRules
 from fleetwake.functions.geo import inside
 from fleetwake.operators import enrichment, messages
-from fleetwake.operators.sequences import balanced_block, first_rows
+from fleetwake.operators.sequences import first_rows
 from fleetwake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, extended, record
 from fleetwake.sources.dated_table import DatedTable
 from fleetwake.streaming.job import MicroBatch, StreamJob, persisted
@@ -55,9 +55,7 @@ def geofence_watcher(
     transition = F.when(is_inside, "enter").otherwise("exit")
 
     def watch(batch: MicroBatch) -> None:
-        linked = enrichment.with_previous_ping(
-            batch.rows, balanced_block(batch.rows, "seq"), last_fixes.read(before=batch.tag)
-        )
+        linked = enrichment.with_previous_ping(batch.rows, last_fixes.read(before=batch.tag))
         events = linked.where(crossed).withColumn("transition", transition)
         concurrently(
             source.sparkSession,

@@ -10,7 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetwake.sources import storage
 
-_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+# What a micro-batch caches is short-lived: not worth compressing, and often small enough for few
+# tasks. Each stream has a session of its own, so these settings reach nothing else.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": False,
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
+}
 
 
 @dataclass(frozen=True)
@@ -50,8 +55,8 @@ class StreamJob:
 
         def run_step(rows: DataFrame, batch_id: int) -> None:
             nonlocal is_first
-            # Lets small cached results use few tasks. A stream has a session of its own.
-            rows.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
+            for name, value in _CACHE_SETTINGS.items():
+                rows.sparkSession.conf.set(name, value)
             with persisted(rows):
                 if self.output_mode != "append":
                     # An aggregation saves its state only when read, which a replay may not do.

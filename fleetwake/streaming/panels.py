@@ -13,7 +13,6 @@ from fleetwake.config import DEFAULT_RULES, PANEL_PERIOD_S, PingRules
 from fleetwake.functions.clock import period_start
 from fleetwake.functions.geo import GLOBE, cell_number, inside, map_cell, numbered_cell
 from fleetwake.operators import enrichment, messages
-from fleetwake.operators.sequences import balanced_block
 from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
 from fleetwake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, record
 from fleetwake.sources.dated_table import DatedTable
@@ -52,8 +51,7 @@ def route_speed_updater(
     last_fixes = last_fix_table(source.sparkSession, checkpoint)
 
     def update(batch: MicroBatch) -> None:
-        earlier = last_fixes.read(before=batch.tag)
-        enriched = enrichment.enrich(batch.rows, balanced_block(batch.rows, "seq"), earlier, rules)
+        enriched = enrichment.enrich(batch.rows, last_fixes.read(before=batch.tag), rules)
         rows = enriched.withColumnsRenamed({"seq": "id", "rt": "route_id", "velocity_kmh": "speed"})
         concurrently(
             source.sparkSession,

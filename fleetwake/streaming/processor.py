@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwake.concurrency import concurrently
 from fleetwake.config import DEFAULT_RULES, PingRules
 from fleetwake.operators import enrichment, messages
-from fleetwake.operators.sequences import balanced_block
 from fleetwake.sources.keyed_table import KeyedTable
 from fleetwake.sources.stores import ProcessorStores
 from fleetwake.streaming.job import MicroBatch, StreamJob
@@ -32,8 +31,7 @@ def processor(
 
     def process(batch: MicroBatch) -> None:
         pings, earlier = messages.valid(batch.rows), last_fixes.read(before=batch.tag)
-        enriched = enrichment.enrich(pings, balanced_block(batch.rows, "seq"), earlier, rules)
-        history = enrichment.history_rows(enriched)
+        history = enrichment.history_rows(enrichment.enrich(pings, earlier, rules))
         status = enrichment.status_rows(enrichment.enrich_newest(pings, earlier, rules))
         rejects = messages.rejected(batch.rows)
         concurrently(

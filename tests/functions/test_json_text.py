@@ -66,11 +66,14 @@ def texts():
     return whole + damaged + [random_value(rng, 1) for _ in range(50)]
 
 
+def numbered(spark, texts):
+    rows = [{"n": n, "text": text} for n, text in enumerate(texts)]
+    return frame(spark, rows, "n int, text string")
+
+
 def evaluate(spark, texts, expression):
-    rows = frame(
-        spark, [{"n": n, "text": text} for n, text in enumerate(texts)], "n int, text string"
-    )
-    return column(rows.select("n", expression(F.col("text")).alias("value")), "value", "n")
+    values = numbered(spark, texts).select("n", expression(F.col("text")).alias("value"))
+    return column(values, "value", "n")
 
 
 def test_objects_are_recognised_like_a_strict_parser_does(spark, texts):
@@ -79,11 +82,9 @@ def test_objects_are_recognised_like_a_strict_parser_does(spark, texts):
 
 
 def test_numbers_are_read_as_written(spark, texts):
-    def read_lat(text):
-        schema = schemas.record(lat=schemas.STRING, a=schemas.DOUBLE)
-        return json_text.read_object(text, schema, verbatim=["lat"])
-
-    for text, found in zip(texts, evaluate(spark, texts, read_lat)):
+    schema = schemas.record(lat=schemas.STRING, a=schemas.DOUBLE)
+    parsed = json_text.with_object(numbered(spark, texts), "value", "text", schema, ["lat"])
+    for text, found in zip(texts, column(parsed, "value", "n"), strict=True):
         document = parse(text)
         assert (found is not None) == isinstance(document, dict), text
         if found and isinstance(document.get("lat"), str | None):

@@ -37,8 +37,9 @@ def journey(spark):
 
 
 @pytest.mark.parametrize("width", [1, 4, 100])
-def test_speed_is_measured_from_the_last_valid_ping_to_arrive(journey, width):
-    enriched = records(enrichment.enrich(journey, F.floor(F.col("seq") / width)), "seq")
+def test_speed_is_measured_from_the_last_valid_ping_to_arrive(journey, width, monkeypatch):
+    monkeypatch.setattr(enrichment, "balanced_block", lambda *_: F.floor(F.col("seq") / width))
+    enriched = records(enrichment.enrich(journey), "seq")
     assert [(row["velocity_kmh"], row["high_delay_risk"]) for row in enriched] == [
         (speed, risk) for *_, speed, risk in JOURNEY if speed is not None
     ]
@@ -46,7 +47,7 @@ def test_speed_is_measured_from_the_last_valid_ping_to_arrive(journey, width):
 
 def test_another_city_has_its_own_scale_and_zone(journey):
     rules = replace(DEFAULT_RULES, plane=Plane(222_000, 1), risk_zone=Box(41, 41.87, -88, -87))
-    first, second = records(enrichment.enrich(journey, F.lit(0), rules=rules), "seq")[:2]
+    first, second = records(enrichment.enrich(journey, rules=rules), "seq")[:2]
     assert first["high_delay_risk"] and not second["high_delay_risk"]
     assert second["velocity_kmh"] == 66.6
 
@@ -73,7 +74,7 @@ def test_a_status_entry_expires_after_exactly_five_minutes(spark):
 
 def test_history_keeps_coordinates_as_written_and_fills_in_missing_weather(spark):
     value = '{"vid": 7, "tmstmp": "20240105 13:5", "lat": 41.8700, "lon": "-87.6300"}'
-    enriched = enrichment.enrich(messages.valid(decode(spark, value)), F.lit(0))
+    enriched = enrichment.enrich(messages.valid(decode(spark, value)))
     [row] = records(enrichment.history_rows(enriched))
     assert row["geom"] == "SRID=4326;POINT(-87.6300 41.8700)"
     assert (row["vehicle_id"], row["route_id"], row["event_time"]) == ("7", None, at(125))

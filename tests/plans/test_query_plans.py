@@ -61,7 +61,7 @@ def test_joins_are_on_keys_and_rows_stay_in_the_jvm(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["vehicle_speed", "publish_lag_percentiles", "zone_headways"])
+@pytest.mark.parametrize("name", ["history_speed_rebuild", "publish_lag_percentiles"])
 def test_both_readers_of_a_shuffle_share_it(spark, sample_dir, capsys, name):
     result = QUERIES[name](spark, sample_dir)
     result.collect()

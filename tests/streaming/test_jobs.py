@@ -12,6 +12,7 @@ from fleetwake.sources.database import HistoryDatabase
 from fleetwake.sources.load_folder import LoadFolder
 from fleetwake.sources.stores import ProcessorStores
 from fleetwake.streaming import queries, sessions, stalls, weather_join
+from fleetwake.streaming.job import StreamJob
 from fleetwake.streaming.processor import processor
 from fleetwake.streaming.publisher import publisher
 from tests.support.compare import assert_same_rows, stated_result
@@ -98,6 +99,14 @@ def test_the_processor_can_fill_a_database_and_idles_without_input(
     assert parquet.quarantine.read().select("seq", "reason").collect() == [(1, "too_long")]
 
 
+def test_a_job_leaves_the_callers_settings_alone(spark, topic, checkpoint):
+    land(topic, message(1, ping()))
+    batches, settings = [], spark.conf.getAll
+    StreamJob(topic.stream(), batches.append, checkpoint).catch_up()
+    assert [batch.may_be_replay for batch in batches] == [True]
+    assert spark.conf.getAll == settings
+
+
 def test_weather_that_lands_late_takes_over_its_pings(spark, tmp_path, polls, fetches, checkpoint):
     service = weather_join.service_folder(spark, str(tmp_path / "service"))
     job = weather_join.weather_joiner(polls.stream(), fetches.stream(), service, checkpoint)

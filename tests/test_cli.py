@@ -34,6 +34,7 @@ def test_from_landed_responses_to_a_maintained_history(spark, tmp_path, run):
     )
     assert column(read("history"), "speed", "id") == [0.0, 33.3, 0.0]
     assert column(read("history"), "event_time")[0] == at(6 * 60)
+    _, second_id, _ = column(read("history"), "id")
 
     run("follow transitions --topic @topic --output @transitions --checkpoint @c3 --once")
     run("summarise --history @history --output @summary")
@@ -43,7 +44,7 @@ def test_from_landed_responses_to_a_maintained_history(spark, tmp_path, run):
     assert column(read("transitions"), "transition") == ["enter"]
     assert column(RouteSpeedSummary(spark, str(tmp_path / "summary")).read(), "pings") == [3]
     assert column(read("compact"), "copies") == [1, 2]
-    assert read("history").select("id", "weather_condition").collect() == [(2, "Snow")]
+    assert read("history").select("id", "weather_condition").collect() == [(second_id, "Snow")]
 
 
 def test_a_query_takes_parameters(spark, tmp_path, sample_dir, run):
