@@ -11,7 +11,7 @@ from fleetwake.functions.clock import as_utc, instant, period_number
 from fleetwake.operators.asof import asof_join
 from fleetwake.operators.sequences import first_rows
 from fleetwake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, extended, record
-from fleetwake.sources import stores
+from fleetwake.sources import storage, stores
 from fleetwake.sources.dated_table import DATE_COLUMN, DatedTable
 from fleetwake.workspace import materialize
 
@@ -44,6 +44,7 @@ def repair_weather(history: DatedTable, timeline: DataFrame, log_path: str) -> D
     The corrections are logged at ``log_path`` first and then merged into the table by id.
     Returns the log.
     """
+    storage.finish_replacing(history.spark, history.path)
     condition, observed = F.col("weather_condition"), F.col("observed")
     unknown = history.read().where(condition.isNull() | (condition == FALLBACK_CONDITION))
     corrections = materialize(
@@ -78,6 +79,7 @@ def thin_old_rows(
 
     The other rows are archived before they are removed, so a failure in between loses none.
     """
+    storage.finish_replacing(history.spark, history.path)
     old = (
         history.scan()
         .where(F.col(DATE_COLUMN) <= as_utc(cutoff).date())

@@ -1,5 +1,6 @@
 """A Parquet table with one folder per UTC date, for rows that accumulate over time."""
 
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
@@ -101,7 +102,10 @@ class DatedTable:
 
     def append(self, rows: DataFrame, *, skip_stored: bool = False) -> None:
         """Add ``rows``. With ``skip_stored``, repeating an append or part of it adds nothing."""
-        self._writer(self.missing(rows) if skip_stored else rows).mode("append").save(self.path)
+        writer = self._writer(self.missing(rows) if skip_stored else rows)
+        # Under the default attempt number, the commit would also publish what a killed job staged.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.save(self.path, mode="append")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be read from this table, its only content."""

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 # Spark's readers skip folders whose names start with an underscore.
 PREVIOUS_VERSIONS = "_previous"
+_DRAFT = "_draft"
 
 
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
@@ -95,7 +96,7 @@ def replacing(spark: SparkSession, folder: str, all_of: str | None = None) -> It
     wrong run can be undone.
     """
     previous = f"{folder}/{PREVIOUS_VERSIONS}/{time.time_ns()}"
-    draft = f"{previous}/_draft"
+    draft = f"{previous}/{_DRAFT}"
     yield draft
     fresh = {name for name in child_names(spark, draft) if not name.startswith(("_", "."))}
     present = set(child_names(spark, folder))
@@ -105,3 +106,15 @@ def replacing(spark: SparkSession, folder: str, all_of: str | None = None) -> It
             rename(spark, f"{folder}/{name}", f"{previous}/{name}")
         if name in fresh:
             rename(spark, f"{draft}/{name}", f"{folder}/{name}")
+
+
+def finish_replacing(spark: SparkSession, folder: str) -> None:
+    """Fill the gap left if the last ``replacing`` was killed between its two renames."""
+    for stamp in child_names(spark, f"{folder}/{PREVIOUS_VERSIONS}")[-1:]:
+        previous = f"{folder}/{PREVIOUS_VERSIONS}/{stamp}"
+        draft = f"{previous}/{_DRAFT}"
+        for name in set(child_names(spark, previous)) & set(child_names(spark, draft)):
+            # File by file, as rows may have been appended under that name since.
+            make_folder(spark, f"{folder}/{name}")
+            for file in child_names(spark, f"{draft}/{name}"):
+                rename(spark, f"{draft}/{name}/{file}", f"{folder}/{name}/{file}")

@@ -1,5 +1,7 @@
 """What the history jobs leave on disk, and that running them again changes nothing."""
 
+import pytest
+
 from fleetwake import schemas
 from fleetwake.config import Point
 from fleetwake.operators import weather
@@ -8,7 +10,7 @@ from fleetwake.plans.history import loading, maintenance
 from fleetwake.plans.history.spatial_copy import SpatialCopy
 from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
 from fleetwake.plans.tracks.drawing import export_day_tracks
-from fleetwake.sources import stores
+from fleetwake.sources import storage, stores
 from tests.support.rows import (
     at,
     column,
@@ -109,6 +111,22 @@ def test_thinning_moves_rows_to_the_archive_once(spark, tmp_path):
     assert data_files(tmp_path) == written
 
 
+def test_thinning_recovers_from_a_crash_while_a_date_is_swapped(spark, tmp_path, monkeypatch):
+    history = stored_history(spark, tmp_path, [history_row(1), history_row(2)])
+    rename = storage.rename
+
+    def crash_before_the_new_date_arrives(spark, source, target):
+        if "_draft/" in source:
+            raise OSError("crash made up for the test")
+        rename(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(storage, "rename", crash_before_the_new_date_arrives)
+        maintenance.thin_old_rows(history, at(days=1), str(tmp_path / "archive"))
+    archive = maintenance.thin_old_rows(history, at(days=1), str(tmp_path / "archive"))
+    assert (column(history.read(), "id"), column(archive.read(), "id")) == ([1], [2])
+
+
 def test_a_summary_takes_late_rows_and_ignores_a_repeated_load(spark, tmp_path):
     rows = [
         history_row(1, speed=10.0), history_row(2, event_time=at(days=1)), history_row(3, speed=0.0)

@@ -54,6 +54,13 @@ def test_appending_can_skip_stored_keys(spark, history):
     assert column(history.read(), "id") == [0, 1, 2, 3, 4]
 
 
+def test_files_staged_by_a_killed_job_never_enter_the_table(spark, history):
+    rows = frame(spark, [history_row(4)], schemas.HISTORY)
+    rows.write.parquet(f"{history.path}/_temporary/0/task_1_0000_m_000000/event_date=2024-01-05")
+    history.append(rows, skip_stored=True)
+    assert column(history.read(), "id") == [0, 1, 2, 3, 4]
+
+
 def test_replacing_dates_leaves_the_others_alone(history):
     before = data_files(history.path)
     history.replace_dates(history.read().where("id = 1").withColumn("speed", F.lit(1.0)))

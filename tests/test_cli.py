@@ -7,6 +7,7 @@ import pytest
 from fleetwake import cli, schemas, workspace
 from fleetwake.catalog import named_queries
 from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
+from tests.support.compare import assert_same_rows
 from tests.support.rows import at, column, frame, ping, vehicle_response, weather_response
 
 
@@ -17,16 +18,18 @@ def run(spark, tmp_path, monkeypatch):
     return lambda line: cli.main([word.replace("@", f"{tmp_path}/") for word in line.split()])
 
 
-def test_from_landed_responses_to_a_maintained_history(spark, tmp_path, run):
-    def read(name):
-        return spark.read.parquet(str(tmp_path / name))
-
+@pytest.fixture
+def read(spark, tmp_path):
+    """Land three polls of one bus and a later weather response; then read any output by name."""
     pings = [ping(minute=0), ping(minute=1, lat="41.8750"), ping(minute=1, lat="41.8750")]
     polls = [vehicle_response(n, [report], at(n)) for n, report in enumerate(pings)]
     frame(spark, polls, schemas.VEHICLE_RESPONSES).write.parquet(str(tmp_path / "polls"))
     fetches = frame(spark, [weather_response(1, "Snow", at(30))], schemas.WEATHER_RESPONSES)
     fetches.write.parquet(str(tmp_path / "weather"))
+    return lambda name: spark.read.parquet(str(tmp_path / name), recursiveFileLookup=True)
+
 
+def test_from_landed_responses_to_a_maintained_history(spark, tmp_path, run, read):
     run("publish --responses @polls --weather @weather --topic @topic --checkpoint @c1 --once")
     run(
         "process --topic @topic --history @history --status @status --quarantine @quarantine"
@@ -47,6 +50,21 @@ def test_from_landed_responses_to_a_maintained_history(spark, tmp_path, run):
     assert read("history").select("id", "weather_condition").collect() == [(second_id, "Snow")]
 
 
+def test_batch_commands_and_scoring_work_on_each_others_output(spark, tmp_path, run, read):
+    run("rebuild --responses @polls --weather @weather --output @out")
+    run("load-history --rows @out/history --history @loaded --refused @refused")
+    run("append-backlog --messages @out/messages --history @appended --quarantine @quarantine")
+    assert_same_rows(read("loaded"), read("appended"))
+
+    run("export-tracks --history @loaded --output @tracks")
+    run("train-risk --history @loaded --model @model")
+    run("score-risk --topic @out/messages --model @model --output @scores --checkpoint @c1 --once")
+    run("join-weather --responses @polls --weather @weather --output @join --checkpoint @c2 --once")
+    assert column(spark.read.json(str(tmp_path / "tracks")), "points") == [2]
+    assert column(read("scores"), "high_delay_risk", "seq") == [False, True, True]
+    assert column(read("join"), "pings") == [3]
+
+
 def test_a_query_takes_parameters(spark, tmp_path, sample_dir, run):
     run(f"query radius_search --data {sample_dir} --set radius_m=120 --output @near")
     assert 100 < max(column(spark.read.parquet(str(tmp_path / "near")), "distance_m")) <= 120
