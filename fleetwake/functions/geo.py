@@ -72,7 +72,7 @@ def project_on_segment(
     right = (place.longitude - start.longitude) * plane.metres_per_degree_lon
     along = F.try_divide(up * north + right * east, north * north + east * east)
     share = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-    return share, F.hypot(up - share * north, right - share * east)
+    return share, F.sqrt((up - share * north) ** 2 + (right - share * east) ** 2)
 
 
 def haversine_distance_m(start: Column, end: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetwake.schemas import BOOLEAN, STRING, record
+from fleetwake.schemas import BOOLEAN, STRING, VARIANT, record
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -117,6 +117,16 @@ def read_path(text: Column, path: Sequence[str], schema: T.DataType) -> Column:
     return value
 
 
+def text_at(text: Column, path: Sequence[str], as_read: Column) -> Column:
+    """``as_read``, the value at ``path`` read as a string field, unless it is no JSON string.
+
+    A string field takes a value of any type as its JSON text. Variants tell types apart but are
+    slow, so ``text`` is parsed again only if the value looks like another type.
+    """
+    may_be_other = as_read.rlike(r'\A(?:[-\d{\["]|true\z|false\z|Infinity\z)')
+    return F.when(may_be_other, let(read_path(text, path, VARIANT), only_text)).otherwise(as_read)
+
+
 def object_texts(text: Column, path: Sequence[str]) -> Column:
     """The array at ``path`` with each object as JSON text and every other element as null.
 

@@ -67,6 +67,7 @@ def compose_messages(
     weather_timeline: DataFrame,
     routes: Sequence[str] = PUBLISHED_ROUTES,
     last_seq: int = 0,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """One message per ping on ``routes`` in the distinct ``polls``.
 
@@ -75,17 +76,15 @@ def compose_messages(
     the poll's epoch second for a ping without one. ``seq`` ascends from ``last_seq``, with gaps,
     by poll and then by place in the poll. ``received_at`` is the time of the poll, so that
     publishing again gives the same messages.
+
+    ``only``, a materialized table of distinct ``poll_id`` values, narrows the polls to those.
     """
     answered = polls.where(F.col("http_status") == 200)
-    ids = materialize(answered.select("poll_id"))
+    ids = materialize(answered.select("poll_id")) if only is None else only.select("poll_id")
     turns = with_position(ids, order=["poll_id"], block=balanced_block(ids, "poll_id"), name="turn")
-    weather = F.struct(F.col("weather_condition").alias("condition"), "temperature", "wind_speed")
-    additions = F.to_json(
-        F.struct(weather.alias("weather"), iso_text("polled_at").alias("timestamp_produced"))
-    )
     pings = (
         with_weather(answered.join(turns, "poll_id"), "polled_at", weather_timeline)
-        .withColumn("additions", additions)
+        .withColumn("additions", _added_fields())
         .select("*", F.posexplode(_pings_with_texts()).alias("array_index", "item"))
         .select("*", "item.text", "item.ping.vid", "item.ping.rt")
     )
@@ -102,6 +101,14 @@ def compose_messages(
     )
 
 
+@functools.cache
+def _added_fields() -> Column:
+    """What the publisher adds to each ping of a poll, as the text of a JSON object."""
+    weather = F.struct(F.col("weather_condition").alias("condition"), "temperature", "wind_speed")
+    produced = iso_text("polled_at")
+    return F.to_json(F.struct(weather.alias("weather"), produced.alias("timestamp_produced")))
+
+
 @functools.cache
 def _pings_with_texts() -> Column:
     """Each of the ``reported_pings`` as ``ping``, beside its whole JSON ``text``."""

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from fleetwake import schemas
 from fleetwake.config import MAX_CONDITION_LENGTH, MAX_ID_LENGTH
-from fleetwake.functions.json_text import only_text, with_object
+from fleetwake.functions.json_text import text_at, with_object
 from fleetwake.functions.parsing import parse_decimal, parse_feed_time, parse_iso_time
 from fleetwake.operators.feed import PING_FIELDS, RAW_PING
-from fleetwake.schemas import DOUBLE, STRING, VARIANT, extended, record
+from fleetwake.schemas import DOUBLE, STRING, extended, record
 
 # What can make a message invalid, in the order in which it is checked.
 FAULTS = ("malformed_json", "missing_vid", "bad_coordinate", "bad_timestamp")
 
 _MESSAGE_VALUE = extended(
     RAW_PING,
-    weather=record(condition=VARIANT, temperature=DOUBLE, wind_speed=DOUBLE),
+    weather=record(condition=STRING, temperature=DOUBLE, wind_speed=DOUBLE),
     timestamp_produced=STRING,
 )
 
@@ -62,9 +62,10 @@ def _derived_fields() -> tuple[Column, ...]:
         F.col("latitude").isNull() | F.col("longitude").isNull(),
         F.col("event_time").isNull(),
     )
+    condition = text_at(F.col("msg_value"), ["weather", "condition"], value.weather.condition)
     return (
         *[value[name].alias(name) for name in (*PING_FIELDS, "timestamp_produced")],
-        only_text(value.weather.condition).alias("weather_condition"),
+        condition.alias("weather_condition"),
         *[value.weather[name].alias(name) for name in ("temperature", "wind_speed")],
         parse_iso_time(value.timestamp_produced).alias("produced_at"),
         F.coalesce(*map(F.when, checks, FAULTS)).alias("fault"),

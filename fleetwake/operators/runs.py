@@ -72,31 +72,39 @@ class Runs:
         return cut.join(runs, piece).select(*rows.columns, "run")
 
     def _cut(self, rows: DataFrame) -> DataFrame:
-        """Number the pieces of each block from 1."""
+        """Number the pieces of each block from 1, and add up its steps as ``_covered``."""
         row, before = F.struct(*self.columns), F.col("_before")
-        in_block = Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
+        in_block = self._in_block()
         return (
             rows.withColumn("_block", self.block)
+            .withColumns(
+                {"_before": F.lag(row).over(in_block), "_place": F.row_number().over(in_block)}
+            )
+            .withColumn("_joined", self._joined(before, row))
             .withColumns(
                 {
-                    "_before": F.lag(row).over(in_block),
-                    "_after": F.lead(row).over(in_block),
-                    "_place": F.row_number().over(in_block),
+                    "_piece": _count_starts(in_block),
+                    "_goes_on": F.lead("_joined", default=False).over(in_block),
+                    "_covered": F.sum(self._step(before, row)).over(_so_far(in_block)),
                 }
             )
-            .withColumn("_joined", self._joined(before, row))
-            .withColumns({"_piece": _count_starts(in_block), "_step": self._step(before, row)})
         )
 
     def _stitch(self, cut: DataFrame) -> DataFrame:
         """One row per piece; those that share keys, ``_lane`` and ``_run`` form one run."""
         row = F.struct(*self.columns)
-        pieces = cut.groupBy(*self.keys, "_block", "_piece").agg(
-            F.min_by(row, "_place").alias("first"),
-            F.max_by(row, "_place").alias("last"),
-            F.max_by("_after", "_place").alias("following"),
-            F.count("*").alias("size"),
-            F.sum("_step").alias("length"),
+        # A piece is told by its two ends, so the rows between them skip the costly aggregation.
+        ends = cut.where("NOT (_joined AND _goes_on)")
+        pieces = (
+            ends.withColumn("_after", F.lead(row).over(self._in_block()))
+            .groupBy(*self.keys, "_block", "_piece")
+            .agg(
+                F.min_by(row, "_place").alias("first"),
+                F.max_by(row, "_place").alias("last"),
+                F.max_by("_after", "_place").alias("following"),
+                (F.max("_place") - F.min("_place") + 1).alias("size"),
+                (F.max_by("_covered", "_place") - F.min_by("_covered", "_place")).alias("length"),
+            )
         )
         opens_block = F.col("_piece") == 1
         is_complete = ~opens_block & F.col("following").isNotNull()
@@ -120,6 +128,9 @@ class Runs:
             )
         )
 
+    def _in_block(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
+
     def _joined(self, before: Column, row: Column) -> Column:
         return before.isNotNull() & self.continues(before, row).eqNullSafe(True)
 
@@ -129,6 +140,9 @@ class Runs:
         return F.coalesce(F.when(F.col("_joined"), self.step(before, row)), F.lit(0.0))
 
 
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _count_starts(window: WindowSpec) -> Column:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.count_if(~F.col("_joined")).over(so_far)
+    return F.count_if(~F.col("_joined")).over(_so_far(window))

@@ -10,7 +10,7 @@ A ``block`` is a non-null integer expression that never decreases along the orde
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.config import HOUR
@@ -61,16 +61,19 @@ def range_number(column: str, bounds: Sequence[int], splits: int = 1) -> Column:
     return number * splits + F.least(F.greatest(split, F.lit(0)), F.lit(splits - 1)).cast("int")
 
 
+def spreading_blocks(spark: SparkSession) -> int:
+    """How many blocks it takes to spread one key over the whole cluster."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, 4 * spark.sparkContext.defaultParallelism)
+
+
 def balanced_block(rows: DataFrame, column: str, blocks: int | None = None) -> Column:
     """Blocks, numbered from 0, that split ``rows`` about evenly along an integer column.
 
     Arrival numbers have gaps of any size, so the blocks are measured, which scans that column.
     By default there are enough of them to spread one key over the whole cluster.
     """
-    if blocks is None:
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        blocks = max(partitions, 4 * spark.sparkContext.defaultParallelism)
+    blocks = blocks or spreading_blocks(rows.sparkSession)
     ranges = min(blocks, _MAX_MEASURED_RANGES)
     return range_number(column, even_bounds(rows, column, ranges), blocks // ranges)
 

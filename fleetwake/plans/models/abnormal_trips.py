@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.clock import seconds_between
 from fleetwake.operators.fixes import LINE, gap_s
 from fleetwake.operators.percentiles import exact_percentiles
-from fleetwake.plans.models.route_shapes import place_on_lines
+from fleetwake.operators.snapping import place_on_lines
 from fleetwake.workspace import materialize
 
 

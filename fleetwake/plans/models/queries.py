@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwake.functions.geo import GLOBE, at_origin, inside
 from fleetwake.operators.fixes import LINE, distinct_fixes, moving_rows, service_trip_fixes
 from fleetwake.operators.messages import last_arrival, pings_of
+from fleetwake.operators.snapping import place_on_lines
 from fleetwake.plans.models import arrival_times, delay_risk, route_shapes, speed_forecast
 from fleetwake.plans.models.abnormal_trips import flag_trips
 from fleetwake.sources import tables
@@ -63,7 +64,7 @@ def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("id", "vehicle_id", *LINE, "event_time", "latitude", "longitude")
     )
     vertices = route_shapes.infer_lines(_trip_fixes(spark, data_dir))
-    return route_shapes.place_on_lines(pings, vertices)
+    return place_on_lines(pings, vertices)
 
 
 def abnormal_trip_detection(spark: SparkSession, data_dir: str) -> DataFrame:

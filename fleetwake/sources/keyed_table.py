@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwake.sources.load_folder import Load, LoadFolder
+from fleetwake.workspace import broadcast_if_small
 
 _SNAPSHOT = ".snapshot"
 
@@ -62,17 +63,21 @@ class KeyedTable:
     def accumulate(
         self, changes: DataFrame, combine: Mapping[str, Callable[[str], Column]], tag: str
     ) -> None:
-        """Fold ``changes`` into the stored rows of their keys, with one aggregate per column."""
-        stored = self.read().withColumn("_changed", F.lit(False))
-        totals = (
-            stored.unionByName(changes.withColumn("_changed", F.lit(True)))
-            .groupBy(*self.key)
-            .agg(
-                F.bool_or("_changed").alias("_changed"),
-                *[aggregate(name).alias(name) for name, aggregate in combine.items()],
-            )
-        )
-        self.upsert(totals.where("_changed"), tag)
+        """Fold ``changes`` into the stored rows of their keys, with one aggregate per column.
+
+        Other stored rows are dropped in the scans, so the shuffles do not grow with the table.
+        """
+
+        def fold(rows: DataFrame) -> DataFrame:
+            totals = [aggregate(name).alias(name) for name, aggregate in combine.items()]
+            return rows.groupBy(*self.key).agg(*totals)
+
+        totals = fold(changes)
+        if self.tags():
+            stored, changed = self.read(), broadcast_if_small(totals)
+            same_key = [stored[name].eqNullSafe(changed[name]) for name in self.key]
+            totals = fold(stored.join(changed, same_key, "left_semi").unionByName(changed))
+        self.upsert(totals, tag)
 
     def superseded_paths(self) -> list[str]:
         """Folders that neither readers nor a repeat of the last upsert need, for housekeeping."""

@@ -1,8 +1,8 @@
 """The publisher: landed vehicle responses in, keyed ping messages with their weather out."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake import schemas
@@ -13,6 +13,7 @@ from fleetwake.sources.dated_table import DatedTable
 from fleetwake.sources.kafka import KafkaTopic
 from fleetwake.sources.load_folder import LoadFolder
 from fleetwake.streaming.job import MicroBatch, StreamJob
+from fleetwake.workspace import materialize
 
 _PUBLISHED_POLLS = schemas.record(poll_id=schemas.BIGINT, polled_at=schemas.TIMESTAMP)
 
@@ -26,28 +27,47 @@ def publisher(
 ) -> StreamJob:
     """Publish one message per ping on ``routes`` from a stream of vehicle responses.
 
-    A poll is published once, however much later a copy of it lands. The weather responses at
-    ``weather_path`` are read anew for every micro-batch. A message folder gets each message
-    exactly once; Kafka may get a batch again after a failure.
+    A poll is published once, however much later a copy of it lands. Every micro-batch sees the
+    weather responses that have landed at ``weather_path`` by then. A message folder gets each
+    message exactly once; Kafka may get a batch again after a failure.
     """
     spark = responses.sparkSession
     published = DatedTable(
         spark, f"{checkpoint}/polls", _PUBLISHED_POLLS, "polled_at", ("poll_id", "polled_at")
     ).create_if_absent()
+    current_timeline = _timeline_reader(spark, weather_path)
 
     def publish(batch: MicroBatch) -> None:
-        landed_weather = storage.read_folders(spark, [weather_path], schemas.WEATHER_RESPONSES)
-        timeline = weather.observations(landed_weather)
-        polls = published.missing(feed.distinct_polls(batch.rows))
+        unpublished = published.missing(batch.rows.select(*published.key))
+        fresh = materialize(unpublished.distinct())
+        last_seq = 0 if isinstance(topic, KafkaTopic) else _last_seq(topic)
+        messages = feed.compose_messages(
+            feed.distinct_polls(batch.rows), current_timeline(), routes, last_seq, only=fresh
+        )
         if isinstance(topic, KafkaTopic):
-            topic.publish(feed.compose_messages(polls, timeline, routes))
+            topic.publish(messages)
         else:
-            topic.add(feed.compose_messages(polls, timeline, routes, _last_seq(topic)), batch.tag)
-        published.append(polls)
+            topic.add(messages, batch.tag)
+        published.append(fresh)
 
     return StreamJob(responses, publish, checkpoint)
 
 
+def _timeline_reader(spark: SparkSession, weather_path: str) -> Callable[[], DataFrame]:
+    """Gives the landed weather as a timeline, which is parsed again only when its files change."""
+    parsed_files, timeline = None, None
+
+    def read() -> DataFrame:
+        nonlocal parsed_files, timeline
+        landed = storage.read_folders(spark, [weather_path], schemas.WEATHER_RESPONSES)
+        files = set(landed.inputFiles())
+        if files != parsed_files:
+            parsed_files, timeline = files, materialize(weather.observations(landed))
+        return timeline
+
+    return read
+
+
 def _last_seq(topic: LoadFolder) -> int:
     greatest = (topic.read([load]).agg(F.max("seq")).first()[0] for load in reversed(topic.loads()))
     return next((seq for seq in greatest if seq is not None), 0)

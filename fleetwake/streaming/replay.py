@@ -14,6 +14,9 @@ from fleetwake.workspace import new_folder
 # Even a small replay has a first batch, a last one and one between them.
 _MIN_LOADS = 3
 
+# A scan cannot split a row group, and parsing even a small one keeps a core busy for a while.
+_ROW_GROUP_BYTES = 1024 * 1024
+
 
 class Replay:
     """All rows of a table, unchanged, cut into loads that land in ascending ``order``."""
@@ -23,7 +26,8 @@ class Replay:
         loads = max(math.ceil(rows.count() / rows_per_load), _MIN_LOADS)
         root = new_folder(spark, "replay")
         numbered = rows.withColumn("load", balanced_block(rows, order, loads))
-        numbered.write.partitionBy("load").parquet(f"{root}/waiting")
+        writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("load").parquet(f"{root}/waiting")
         written = set(storage.child_names(spark, f"{root}/waiting"))
         names = (f"load={number}" for number in range(loads))
         self._waiting = deque(f"{root}/waiting/{name}" for name in names if name in written)

@@ -1,30 +1,16 @@
-"""Alerts for vehicles that keep reporting but do not leave their spot.
+"""Alerts for vehicles that keep reporting but do not leave their spot."""
 
-A vehicle's *anchor* is the message with which it reached its present spot. Finding anchors is
-sequential, but a message after a silence, or more than twice the spot's radius from the one
-before, is an anchor whatever came earlier. Those messages cut a batch into independent stretches,
-and only stretches that are long enough to hold a stall, or that carry state, are scanned. Of a
-parked vehicle's repeats, only those that could raise its alert reach the scan.
-"""
-
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.config import DEFAULT_RULES, MINUTE, STATUS_TTL_S, PingRules, Plane
-from fleetwake.functions.clock import MICROS
-from fleetwake.functions.geo import planar_distance_m
+from fleetwake.concurrency import concurrently
+from fleetwake.config import DEFAULT_RULES, PingRules
 from fleetwake.operators import messages
-from fleetwake.operators.runs import Runs
-from fleetwake.operators.sequences import balanced_block
-from fleetwake.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, extended, record
+from fleetwake.operators.anchors import ANCHORED_PING, StallRule, find_stalls
+from fleetwake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, record
 from fleetwake.sources.dated_table import DatedTable
 from fleetwake.sources.keyed_table import KeyedTable
-from fleetwake.streaming.job import MicroBatch, StreamJob, persisted
+from fleetwake.streaming.job import MicroBatch, StreamJob
 
 _ALERTS = record(
     seq=BIGINT,
@@ -36,28 +22,6 @@ _ALERTS = record(
     longitude=DOUBLE,
 )
 
-# A message with its anchor. A vehicle's last one is its state. Times are epoch microseconds.
-_ANCHORED = record(
-    vid=STRING,
-    seq=BIGINT,
-    received=BIGINT,
-    anchor_seq=BIGINT,
-    since=BIGINT,
-    latitude=DOUBLE,
-    longitude=DOUBLE,
-    alerted=BOOLEAN,
-)
-_SCANNED = extended(_ANCHORED, stretch=BIGINT, is_last=BOOLEAN, is_alert=BOOLEAN)
-
-
-@dataclass(frozen=True)
-class StallRule:
-    """A stall lasts ``duration_s`` within ``radius_m``, with no silence of ``silence_s``."""
-
-    radius_m: float = 30.0
-    duration_s: int = 10 * MINUTE
-    silence_s: int = STATUS_TTL_S
-
 
 def alert_table(spark: SparkSession, path: str) -> DatedTable:
     """The table of stall alerts, created if it is absent."""
@@ -71,119 +35,25 @@ def stall_watcher(
     rules: PingRules = DEFAULT_RULES,
     stall: StallRule = StallRule(),
 ) -> StreamJob:
-    """Raise one alert per stall, with the first message that shows it."""
-    spark = source.sparkSession
-    anchors = KeyedTable(spark, f"{checkpoint}/anchors", _ANCHORED, ("vid",), snapshot_every=1)
+    """Raise one alert per stall, with the first message that shows it.
 
-    def watch(batch: MicroBatch) -> None:
-        states = anchors.read(before=batch.tag).withColumn("arrival", F.lit(-1))
-        pings = batch.rows.withColumn("arrival", balanced_block(batch.rows, "seq"))
-        rows = pings.unionByName(states)
-        scanned = (
-            _without_idle_repeats(_open_stretches(rows, stall, rules.plane), rows, stall)
-            .repartition("stretch")
-            .sortWithinPartitions("stretch", "arrival", "seq")
-            .select(*_SCANNED.names)
-            .mapInArrow(lambda part: _scan(part, stall, rules.plane), _SCANNED)
-        )
-        with persisted(scanned):
-            raised = scanned.where("is_alert").withColumns(
-                {
-                    "alerted_at": F.timestamp_micros("received"),
-                    "stalled_since": F.timestamp_micros("since"),
-                }
-            )
-            alerts.append(raised, skip_stored=batch.may_be_replay)
-            anchors.upsert(scanned.where("is_last"), batch.tag)
-
-    own_anchors = (
-        messages.pings_of(source, rules.time_zone)
-        .withColumn("received", F.unix_micros("received_at"))
-        .selectExpr("*", "seq AS anchor_seq", "received AS since", "false AS alerted")
-    )
-    return StreamJob(own_anchors.select(*_ANCHORED.names), watch, checkpoint)
-
-
-def _open_stretches(rows: DataFrame, stall: StallRule, plane: Plane) -> DataFrame:
-    """The rows of the stretches that need a scan, each ``stretch`` named by its first ``seq``."""
-
-    def may_share_anchor(before: Column, after: Column) -> Column:
-        is_near = planar_distance_m(before, after, plane) <= 2 * stall.radius_m + 0.001
-        return is_near & (after.received - before.received < stall.silence_s * MICROS)
-
-    labelled = Runs(
-        keys=["vid"],
-        order=["seq"],
-        block=F.col("arrival"),
-        columns=["arrival", "seq", "received", "latitude", "longitude"],
-        continues=may_share_anchor,
-        step=lambda before, after: F.greatest(after.received - before.received, F.lit(0)),
-    ).label(rows)
-    ends_batch = F.col("run.following").isNull()
-    is_long = F.col("run.length") >= stall.duration_s * MICROS
-    has_state, has_pings = F.col("run.first.arrival") < 0, F.col("run.last.arrival") >= 0
-    return labelled.where((is_long | has_state | ends_batch) & has_pings).withColumns(
-        {
-            "stretch": F.col("run.first.seq"),
-            "is_last": ends_batch & (F.col("seq") == F.col("run.last.seq")),
-            "is_alert": F.lit(False),
-        }
-    )
-
-
-def _without_idle_repeats(stretches: DataFrame, rows: DataFrame, stall: StallRule) -> DataFrame:
-    """Drop the repeats of a position that can change nothing.
-
-    A repeat is never an anchor. Nor can it raise an alert if an earlier row of the same *stay* came
-    as late, or came so late that it was due whichever row before the stay is the anchor.
+    The alert names the stall's anchor: the message with which the vehicle reached its spot.
     """
-    earlier_rows = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy("vid").orderBy("arrival").rowsBetween(*earlier_rows)
-    blocks = (
-        rows.groupBy("vid", "arrival")
-        .agg(F.max("since").alias("latest"))
-        .withColumn("latest", F.max("latest").over(earlier_blocks))
-    )
-    in_block = Window.partitionBy("vid", "arrival").orderBy("seq")
-    spot = F.struct("stretch", "latitude", "longitude")
-    opens_stay = ~spot.eqNullSafe(F.lag(spot).over(in_block))
-    in_stay = Window.partitionBy("vid", "arrival", "stay").orderBy("seq")
-    passed = F.max("received").over(in_stay.rowsBetween(*earlier_rows))
-    surely_due = F.first("latest").over(in_stay) + stall.duration_s * MICROS
-    return (
-        stretches.join(blocks, ["vid", "arrival"])
-        .withColumn("latest", F.greatest("latest", F.max("since").over(in_block)))
-        .withColumn("opens_stay", opens_stay)
-        .withColumn("stay", F.count_if("opens_stay").over(in_block))
-        .withColumn("may_alert", passed < F.least("received", surely_due))
-        .where("opens_stay OR may_alert OR is_last")
-    )
-
-
-def _scan(
-    batches: Iterator[pa.RecordBatch], stall: StallRule, plane: Plane
-) -> Iterator[pa.RecordBatch]:
-    """Stream through sorted stretches, and yield the alerts and last rows under their anchors."""
+    spark = source.sparkSession
+    anchors = KeyedTable(spark, f"{checkpoint}/anchors", ANCHORED_PING, ("vid",), snapshot_every=1)
+    times = {
+        "alerted_at": F.timestamp_micros("received"),
+        "stalled_since": F.timestamp_micros("since"),
+    }
 
-    def stays(anchor: dict, row: dict) -> bool:
-        north = (row["latitude"] - anchor["latitude"]) * plane.metres_per_degree_lat
-        east = (row["longitude"] - anchor["longitude"]) * plane.metres_per_degree_lon
-        return (
-            row["stretch"] == anchor["stretch"]
-            and math.sqrt(north * north + east * east) <= stall.radius_m
+    def watch(batch: MicroBatch) -> None:
+        stalls, states = find_stalls(batch.rows, anchors.read(before=batch.tag), stall, rules.plane)
+        concurrently(
+            spark,
+            lambda: alerts.append(stalls.withColumns(times), skip_stored=batch.may_be_replay),
+            lambda: anchors.upsert(states, batch.tag),
         )
 
-    state = None
-    for batch in batches:
-        noteworthy = []
-        for row in batch.to_pylist():
-            if state and stays(state, row):
-                is_due = row["received"] - state["since"] >= stall.duration_s * MICROS
-                state |= {name: row[name] for name in ("seq", "received", "is_last")}
-                state["is_alert"] = is_due and not state["alerted"]
-                state["alerted"] |= is_due
-            else:
-                state = row
-            if state["is_alert"] or state["is_last"]:
-                noteworthy.append(dict(state))
-        yield pa.RecordBatch.from_pylist(noteworthy, batch.schema)
+    pings = messages.pings_of(source, rules.time_zone)
+    positions = pings.select("vid", "seq", "received_at", "latitude", "longitude")
+    return StreamJob(positions, watch, checkpoint)
