@@ -12,10 +12,11 @@ from fleetwake import schemas
 from fleetwake.catalog import named_queries
 from fleetwake.config import PUBLISHED_ROUTES, PingRules
 from fleetwake.operators import weather
-from fleetwake.operators.fixes import bare_fixes
+from fleetwake.operators.fixes import bare_fixes, distinct_fixes
 from fleetwake.plans.feed.rebuild import rebuild_from_responses
 from fleetwake.plans.history import loading, maintenance
-from fleetwake.plans.models import delay_risk
+from fleetwake.plans.models import arrival_times, delay_risk
+from fleetwake.plans.pings.mending import mend
 from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
 from fleetwake.plans.tracks.drawing import export_day_tracks
 from fleetwake.session import build_session
@@ -103,6 +104,20 @@ def score_risk(spark: SparkSession, options: Options) -> None:
     _run(job, options)
 
 
+def train_arrivals(spark: SparkSession, options: Options) -> None:
+    """Fit an arrival-time model on the whole history and save it."""
+    fixes = distinct_fixes(_read(spark, options.history, schemas.HISTORY))
+    arrival_times.ArrivalModel(spark, options.model).fit(arrival_times.training_examples(fixes))
+
+
+def predict_arrivals(spark: SparkSession, options: Options) -> None:
+    """Keep each vehicle's arrival time current from the ping messages, with a saved model."""
+    source, rules = _topic(spark, options.topic).stream(), _rules(options)
+    arrivals = scoring.arrival_table(spark, options.output)
+    job = scoring.arrival_predictor(source, options.model, arrivals, options.checkpoint, rules)
+    _run(job, options)
+
+
 def rebuild(spark: SparkSession, options: Options) -> None:
     """Run landed responses through every stage in one batch."""
     rebuild_from_responses(
@@ -126,6 +141,18 @@ def append_backlog(spark: SparkSession, options: Options) -> None:
     loading.append_backlog(backlog, options.history, options.quarantine, _rules(options))
 
 
+def recover_rejects(spark: SparkSession, options: Options) -> None:
+    """Process into the history table the quarantined messages that can be mended."""
+    mended = mend(stores.quarantine_table(spark, options.quarantine).read()).drop("reason")
+    loading.append_backlog(mended, options.history, options.quarantine, _rules(options))
+
+
+def merge_files(spark: SparkSession, options: Options) -> None:
+    """Merge the small files that streaming leaves in the history table."""
+    dates = stores.history_table(spark, options.history).merge_small_files()
+    print(f"Merged the files of {len(dates)} dates.")
+
+
 def compact(spark: SparkSession, options: Options) -> None:
     """Write a copy of the history without repeated reports."""
     maintenance.compact(_read(spark, options.history, schemas.HISTORY), options.output)
@@ -248,9 +275,13 @@ def _parser() -> argparse.ArgumentParser:
     add(join_weather, ["responses", "weather", "output"], live, routes)
     add(train_risk, ["history", "model"])
     add(score_risk, ["model", "output"], topic, live, zone)
+    add(train_arrivals, ["history", "model"])
+    add(predict_arrivals, ["model", "output"], topic, live, zone)
     add(rebuild, ["responses", "weather", "output"], routes, zone)
     add(load_history, ["rows", "history", "refused"])
     add(append_backlog, ["messages", "history", "quarantine"], zone)
+    add(recover_rejects, ["quarantine", "history"], zone)
+    add(merge_files, ["history"])
     add(compact, ["history", "output"])
     add(repair_weather, ["history", "weather", "log"])
     add(thin, ["history", "cutoff", "archive"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.operators import enrichment, messages
-from fleetwake.plans.pings import health
+from fleetwake.plans.pings import health, mending
 from fleetwake.sources import stores, tables
 from fleetwake.workspace import materialize, new_folder
 
@@ -39,6 +39,13 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select("seq", "msg_key", "msg_value", "reason")
 
 
+def recoverable_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected messages that only had a decimal comma or added seconds, as typed pings."""
+    rejects = messages.rejected(messages.decode(tables.ping_messages(spark, data_dir)))
+    pings = messages.pings_of(mending.mend(rejects))
+    return pings.select("seq", "reason", "vid", "event_time", "latitude", "longitude")
+
+
 def vehicle_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ping's distance, time and speed since the vehicle's last, and its downtown flag."""
     return enrichment.enrich(_reported_fixes(spark, data_dir)).select(

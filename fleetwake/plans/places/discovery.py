@@ -1,15 +1,15 @@
-"""Places found in the data instead of drawn by hand: congested regions, stops and slow spots."""
+"""Places found in the data instead of drawn by hand: jams, stops, slow spots and radio shadows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.config import CITY_CENTRE, CRAWLING_KMH, HOUR, STANDING_M, Point
-from fleetwake.functions.clock import period_number
-from fleetwake.functions.geo import GLOBE, here, inside, map_cell, planar_distance_m
+from fleetwake.config import CITY_CENTRE, CRAWLING_KMH, HOUR, MINUTE, STANDING_M, Point
+from fleetwake.functions.clock import period_number, seconds_between
+from fleetwake.functions.geo import GLOBE, at_origin, here, inside, map_cell, planar_distance_m
 from fleetwake.operators.centres import find_centres
 from fleetwake.operators.components import connected_components
 from fleetwake.operators.density import density_clusters
-from fleetwake.operators.fixes import with_step
+from fleetwake.operators.fixes import LINE, with_adjacent_fix, with_step
 from fleetwake.workspace import materialize
 
 # The steps in hour, row and column from a cell-hour to the later ones that it touches.
@@ -73,3 +73,32 @@ def slow_spot_centres(
         (F.col("speed") < CRAWLING_KMH) & (planar_distance_m(city, here()) <= city_radius_m)
     )
     return find_centres(crawling, count)
+
+
+def dead_zones(
+    fixes: DataFrame,
+    min_silence_s: int = 3 * MINUTE,
+    max_silence_s: int = 30 * MINUTE,
+    min_vehicles: int = 2,
+) -> DataFrame:
+    """The map cells in which buses lose contact, with the share of their fixes that did.
+
+    A *dropout* is a fix after which a bus falls silent and then comes back on the same line; a
+    longer silence is a break in service. One vehicle alone points to its radio, not to the place.
+    """
+    silence_s = seconds_between("event_time", "next.event_time")
+    is_dropout = silence_s >= min_silence_s
+    return (
+        with_adjacent_fix(fixes.where(~at_origin()), max_silence_s, LINE, ahead=True)
+        .where("next.route_id = route_id AND next.direction_id = direction_id")
+        .withColumns(map_cell())
+        .groupBy("cell_y", "cell_x")
+        .agg(
+            F.count("*").alias("fixes"),
+            F.count_if(is_dropout).alias("dropouts"),
+            F.count_distinct(F.when(is_dropout, F.col("vehicle_id"))).alias("vehicles"),
+            F.avg(F.when(is_dropout, silence_s)).alias("avg_silence_s"),
+        )
+        .where(F.col("vehicles") >= min_vehicles)
+        .withColumn("dropout_share", F.col("dropouts") / F.col("fixes"))
+    )

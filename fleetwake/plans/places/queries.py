@@ -41,6 +41,11 @@ def junction_rider_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.rider_waits(zone_headways(spark, data_dir))
 
 
+def junction_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For timetables: each line's usual and safe running time from junction to junction."""
+    return zones.running_times(_fixes(spark, data_dir), _zones(spark, data_dir, "junction"))
+
+
 def terminal_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin-destination table between terminals."""
     return zones.flows(_bare_fixes(spark, data_dir), _zones(spark, data_dir, "terminal"))
@@ -73,6 +78,11 @@ def slow_spot_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.slow_spot_centres(moving_rows(tables.bus_history(spark, data_dir)))
 
 
+def signal_dead_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places where several buses lost contact in the middle of a trip."""
+    return discovery.dead_zones(_fixes(spark, data_dir))
+
+
 def downtown_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least bus riding time to downtown from every place that is served."""
     return reachability.travel_times_to_downtown(_bare_fixes(spark, data_dir))

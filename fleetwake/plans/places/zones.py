@@ -1,5 +1,7 @@
 """Traffic through the geofences: volumes, headways at junctions and journeys between terminals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from fleetwake.functions.clock import period_start, seconds_between, utc_date
 from fleetwake.functions.geo import inside
 from fleetwake.operators.boxes import BOUNDS, points_in_boxes, well_formed
 from fleetwake.operators.fixes import LINE, with_adjacent_fix
+from fleetwake.operators.percentiles import exact_percentiles
 from fleetwake.operators.sequences import time_block, with_previous
 from fleetwake.operators.traffic import per_vehicle, traffic_measures
 from fleetwake.workspace import materialize
@@ -109,28 +112,55 @@ def rider_waits(waits: DataFrame, max_headway_s: int = HOUR) -> DataFrame:
     )
 
 
-def flows(fixes: DataFrame, terminals: DataFrame, max_travel_s: int = 2 * HOUR) -> DataFrame:
-    """Journeys and their running times per pair of terminals, by direction.
+def legs(
+    fixes: DataFrame, zones: DataFrame, max_travel_s: int, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Each move from a vehicle's last fix in one zone to its first in the next, as ``travel_s``.
 
-    A journey runs from a vehicle's last fix in one terminal to its first in the next. Where
-    terminals overlap, a fix belongs to the lowest id.
+    Where zones overlap, a fix belongs to the lowest id. A leg carries the ``columns`` of its last
+    fix, and in ``previous`` those of its first.
     """
     calls = (
-        points_in_boxes(fixes, terminals)
-        .groupBy("event_time", "vehicle_id")
-        .agg(F.min("zone_id").alias("zone_id"))
+        points_in_boxes(fixes, zones)
+        .groupBy("event_time", "vehicle_id", *columns)
+        .agg(F.min("zone_id").alias("to_zone_id"))
     )
-    travel_s = seconds_between("previous.event_time", "event_time")
     return (
-        with_adjacent_fix(calls, max_travel_s, ["zone_id"])
-        .where("previous.zone_id != zone_id")
-        .groupBy(
-            F.col("previous.zone_id").alias("from_zone_id"), F.col("zone_id").alias("to_zone_id")
-        )
+        with_adjacent_fix(calls, max_travel_s, ["to_zone_id", *columns])
+        .withColumn("from_zone_id", F.col("previous.to_zone_id"))
+        .where("from_zone_id != to_zone_id")
+        .withColumn("travel_s", seconds_between("previous.event_time", "event_time"))
+    )
+
+
+def flows(fixes: DataFrame, terminals: DataFrame, max_travel_s: int = 2 * HOUR) -> DataFrame:
+    """Journeys and their running times per pair of terminals, by direction, whatever the route."""
+    return (
+        legs(fixes, terminals, max_travel_s)
+        .groupBy("from_zone_id", "to_zone_id")
         .agg(
             F.count("*").alias("journeys"),
             F.count_distinct("vehicle_id").alias("vehicles"),
-            F.avg(travel_s).alias("avg_travel_s"),
-            F.max(travel_s).alias("max_travel_s"),
+            F.avg("travel_s").alias("avg_travel_s"),
+            F.max("travel_s").alias("max_travel_s"),
         )
     )
+
+
+def running_times(
+    fixes: DataFrame, junctions: DataFrame, max_travel_s: int = HOUR // 2
+) -> DataFrame:
+    """How long each line takes from one junction to the next: the figures behind a timetable.
+
+    ``median_s`` is the usual running time, and ``p85_s`` one that 17 buses of 20 can keep.
+    """
+    on_one_line = legs(fixes, junctions, max_travel_s, LINE).where(
+        "previous.route_id = route_id AND previous.direction_id = direction_id"
+    )
+    return exact_percentiles(
+        on_one_line,
+        [*LINE, "from_zone_id", "to_zone_id"],
+        "travel_s",
+        {"median_s": 50, "p85_s": 85},
+        count_as="legs",
+    )

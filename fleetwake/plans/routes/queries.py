@@ -47,6 +47,11 @@ def route_service_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.service_rollup(tables.bus_history(spark, data_dir))
 
 
+def route_daily_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's trips, hours and kilometres per day, and the buses it needed at its peak."""
+    return service.daily_service(distinct_fixes(tables.bus_history(spark, data_dir)))
+
+
 def trip_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long trips take and how much slack a rider must allow, by route and weather."""
     return service.trip_reliability(distinct_fixes(tables.bus_history(spark, data_dir)))

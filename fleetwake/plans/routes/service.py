@@ -1,13 +1,14 @@
 """How much service ran, and how dependable it was."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.config import FALLBACK_CONDITION
-from fleetwake.functions.clock import utc_date
+from fleetwake.config import FALLBACK_CONDITION, HOUR, MINUTE
+from fleetwake.functions.clock import MICROS, period_number, seconds_between, utc_date
 from fleetwake.operators.fixes import gap_s, is_service_trip, trip_runs
 from fleetwake.operators.percentiles import exact_percentiles
 from fleetwake.operators.traffic import per_vehicle, traffic_measures
+from fleetwake.workspace import materialize
 
 
 def service_rollup(history: DataFrame) -> DataFrame:
@@ -49,3 +50,54 @@ def trip_reliability(fixes: DataFrame) -> DataFrame:
         trips, keys, "duration_s", {"median_s": 50, "p95_s": 95}, count_as="trips"
     )
     return durations.withColumn("buffer_index", F.expr("(p95_s - median_s) / median_s"))
+
+
+def daily_service(fixes: DataFrame) -> DataFrame:
+    """What each route delivered per day, going by the service trips that started on it.
+
+    ``peak_vehicles`` is the most of those trips under way at one whole minute, first reached at
+    ``peak_at``. It is the number of buses that the route needs.
+    """
+    route_day = ["route_id", "event_date"]
+    trips = materialize(
+        trip_runs()
+        .collapse(fixes)
+        .where(is_service_trip(F.col("first"), F.col("size")))
+        .select(
+            "first.route_id",
+            utc_date("first.event_time").alias("event_date"),
+            "vehicle_id",
+            F.col("first.event_time").alias("start_time"),
+            F.col("last.event_time").alias("end_time"),
+            "length",
+        )
+    )
+    totals = trips.groupBy(*route_day).agg(
+        F.count("*").alias("trips"),
+        F.count_distinct("vehicle_id").alias("vehicles"),
+        F.min("start_time").alias("first_departure"),
+        F.max("end_time").alias("last_arrival"),
+        (F.sum(seconds_between("start_time", "end_time")) / HOUR).alias("service_hours"),
+        (F.sum("length") / 1000).alias("distance_km"),
+    )
+    return totals.join(_peak_overlap(trips, route_day), route_day)
+
+
+def _peak_overlap(trips: DataFrame, keys: list[str]) -> DataFrame:
+    """Starts and ends are netted per minute first, so the clock bounds each running sum."""
+    first_minute = F.ceil(F.unix_micros("start_time") / (MINUTE * MICROS))
+    minute_after = period_number("end_time", MINUTE) + 1
+    events = F.stack(F.lit(2), first_minute, F.lit(1), minute_after, F.lit(-1))
+    under_way, minute = F.col("under_way"), F.col("minute")
+    peak_minute = F.min_by(F.when(under_way > 0, minute), F.struct(-under_way, minute))
+    return (
+        trips.select(*keys, events.alias("minute", "change"))
+        .groupBy(*keys, "minute")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("under_way", F.sum("change").over(Window.partitionBy(*keys).orderBy(minute)))
+        .groupBy(*keys)
+        .agg(
+            F.max(under_way).alias("peak_vehicles"),
+            F.timestamp_seconds(peak_minute * MINUTE).alias("peak_at"),
+        )
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetwake.config import HOUR
+from fleetwake.config import DAY, HOUR
 from fleetwake.functions.clock import as_utc, instant, period_number, utc_date
 from fleetwake.schemas import DATE, extended
 from fleetwake.sources import storage
@@ -22,6 +22,9 @@ _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 # A scan is given no more time ranges than this; beyond it, whole dates are read.
 _MAX_RANGES = 32
 
+# Beyond one file per span of time, files that average less than this are worth merging.
+_SMALL_FILE_BYTES = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class DatedTable:
@@ -117,6 +120,23 @@ class DatedTable:
         with storage.replacing(self.spark, self.path) as draft:
             self._writer(rows).save(draft)
 
+    def merge_small_files(self) -> list[str]:
+        """Rewrite the dates that many small appends have scattered, and return those dates."""
+        storage.finish_replacing(self.spark, self.path)
+        scattered = [date for date in self._dates() if self._is_scattered(date)]
+        if scattered:
+            self.replace_dates(self._read_dates(scattered))
+        return scattered
+
+    def _is_scattered(self, date: str) -> bool:
+        folder = self._folder_of(date)
+        files = sum(name.endswith(".parquet") for name in storage.child_names(self.spark, folder))
+        surplus = files - DAY // self.file_span_s
+        return surplus * _SMALL_FILE_BYTES > storage.size_in_bytes(self.spark, folder)
+
+    def _folder_of(self, date: str) -> str:
+        return f"{self.path}/{DATE_COLUMN}={date}"
+
     def _dates(self) -> list[str]:
         prefix = f"{DATE_COLUMN}="
         names = storage.child_names(self.spark, self.path)
@@ -132,7 +152,7 @@ class DatedTable:
 
     def _read_dates(self, dates: Iterable[str]) -> DataFrame:
         """Unlike a filter on ``scan``, this does not even list the files of other dates."""
-        folders = [f"{self.path}/{DATE_COLUMN}={date}" for date in sorted(dates)]
+        folders = [self._folder_of(date) for date in sorted(dates)]
         return storage.read_folders(self.spark, folders, self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

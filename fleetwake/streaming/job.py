@@ -1,5 +1,7 @@
 """What all streaming jobs share: a stream, a step per micro-batch, and a checkpoint."""
 
+import logging
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,6 +19,8 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
 }
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -55,6 +59,7 @@ class StreamJob:
 
         def run_step(rows: DataFrame, batch_id: int) -> None:
             nonlocal is_first
+            started = time.monotonic()
             for name, value in _CACHE_SETTINGS.items():
                 rows.sparkSession.conf.set(name, value)
             with persisted(rows):
@@ -63,6 +68,8 @@ class StreamJob:
                     rows.count()
                 self.step(MicroBatch(rows, f"{stream_id}-{batch_id}", may_be_replay=is_first))
             is_first = False
+            seconds = time.monotonic() - started
+            _log.info("Stored batch %d of %s in %.1f s.", batch_id, self.checkpoint, seconds)
 
         return (
             self.stream.writeStream.foreachBatch(run_step)

@@ -6,7 +6,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.operators import enrichment, messages
-from fleetwake.plans.models import delay_risk
+from fleetwake.operators.fixes import distinct_fixes
+from fleetwake.plans.models import arrival_times, delay_risk
 from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
 from fleetwake.sources import stores, tables
 from fleetwake.sources.stores import ProcessorStores
@@ -152,3 +153,16 @@ def stream_delay_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     job = scoring.risk_scorer(replay.stream(), model_path, scores, new_folder(spark, "checkpoint"))
     run_to_end(job, replay)
     return scores.read().drop("received_at")
+
+
+def stream_arrival_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each live bus is due at its destination, kept current from the messages."""
+    model = arrival_times.ArrivalModel(spark, new_folder(spark, "arrival-model"))
+    model.fit(arrival_times.training_examples(distinct_fixes(tables.bus_history(spark, data_dir))))
+
+    topic = tables.ping_messages(spark, data_dir)
+    replay = Replay(topic, "seq")
+    arrivals = scoring.arrival_table(spark, new_folder(spark, "arrivals"))
+    checkpoint = new_folder(spark, "checkpoint")
+    run_to_end(scoring.arrival_predictor(replay.stream(), model.path, arrivals, checkpoint), replay)
+    return arrival_times.still_live(arrivals.read(), messages.last_arrival(topic))

@@ -1,4 +1,4 @@
-"""Score live pings with a saved delay-risk model."""
+"""Apply saved models to live pings: the risk of delay, and the time of arrival."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from fleetwake.config import DEFAULT_RULES, PingRules
 from fleetwake.functions.geo import inside
 from fleetwake.operators import messages
+from fleetwake.plans.models.arrival_times import ARRIVAL, ArrivalModel, next_arrivals
 from fleetwake.plans.models.delay_risk import DelayRiskModel
 from fleetwake.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, record
 from fleetwake.sources.dated_table import DatedTable
+from fleetwake.sources.keyed_table import KeyedTable
 from fleetwake.streaming.job import MicroBatch, StreamJob
 
 _SCORES = record(
@@ -21,6 +23,11 @@ def score_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, _SCORES, "received_at", ("seq",)).create_if_absent()
 
 
+def arrival_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The latest predicted arrival of each vehicle."""
+    return KeyedTable(spark, path, ARRIVAL, ("vid",), "seq", snapshot_every=1)
+
+
 def risk_scorer(
     source: DataFrame,
     model_path: str,
@@ -41,3 +48,21 @@ def risk_scorer(
 
     rows = scored.withColumn("high_delay_risk", F.col("is_delayed")).select(*_SCORES.names)
     return StreamJob(rows, store, checkpoint)
+
+
+def arrival_predictor(
+    source: DataFrame,
+    model_path: str,
+    arrivals: KeyedTable,
+    checkpoint: str,
+    rules: PingRules = DEFAULT_RULES,
+) -> StreamJob:
+    """Keep each vehicle's predicted arrival current. Only its last ping of a batch is scored."""
+    model = ArrivalModel(source.sparkSession, model_path)
+
+    def predict(batch: MicroBatch) -> None:
+        arrivals.upsert(next_arrivals(model, batch.rows), batch.tag)
+
+    inputs = ["rt", "rtdir", "event_time", "latitude", "longitude", "weather_condition"]
+    pings = messages.pings_of(source, rules.time_zone)
+    return StreamJob(pings.select("vid", "seq", "received_at", "des", *inputs), predict, checkpoint)

@@ -157,3 +157,13 @@ def test_a_message_keeps_every_field_of_the_feed(spark, timeline):
         "weather": {"condition": "Snow", "temperature": 1.5, "wind_speed": 4.0},
         "timestamp_produced": "2024-01-05T11:15:00.000000",
     }
+
+
+def test_a_weather_condition_counts_only_as_text(spark):
+    texts = ["Snow", "", "5", "-1.50", "true", '{"a":1}', "[1]", '"quoted"', "Infinity", "null"]
+    others = ["5", "-1.50", "1e999", "true", "false", '{"a":1}', "[1]", "null"]
+    template = json.dumps(ping(weather={"condition": "?"}))
+    sent = [template.replace('"?"', value) for value in [*map(json.dumps, texts), *others]]
+    found = records(decode(spark, *sent), "seq")
+    assert [row["weather_condition"] for row in found] == texts + [None] * len(others)
+    assert {row["fault"] for row in found} == {None}

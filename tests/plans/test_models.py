@@ -125,9 +125,10 @@ def test_the_arrival_board_lists_live_buses_by_their_last_ping(spark, tmp_path):
         report(2, "running", 59, 800),
         report(3, "running", 60, 1200),
         report(4, "unknown route", 60, 0, rt=None),
+        report(5, "off the globe", 60, 1e300),
     ]
     pings = messages.pings_of(frame(spark, sent, schemas.MESSAGES))
     board = records(arrival_times.arrival_board(model, pings, instant(at(60))))
     assert {row["vid"]: row["due_at"] for row in board} == {
-        "running": at(67), "unknown route": at(65)
+        "running": at(67), "unknown route": at(65), "off the globe": at(65)
     }

@@ -78,6 +78,18 @@ def test_replacing_destroys_nothing_and_a_failure_changes_nothing(spark, history
     assert column(spark.read.parquet(str(previous)), "id") == [0, 1, 2, 3]
 
 
+def test_merging_small_files_rewrites_only_scattered_dates(spark, history):
+    trickle = frame(spark, [history_row(n) for n in range(10, 40)], schemas.HISTORY)
+    writer = trickle.write.option("maxRecordsPerFile", 1)
+    writer.parquet(f"{history.path}/event_date=2024-01-05", mode="append")
+    rows, files = records(history.read(), "id"), data_files(history.path)
+    assert history.merge_small_files() == ["2024-01-05"]
+    assert records(history.read(), "id") == rows
+    assert len(data_files(history.path)) == 4
+    assert len(data_files(history.path) & files) == 3
+    assert history.merge_small_files() == []
+
+
 def test_a_registered_table_answers_sql(spark, history):
     history.register("registered_history")
     history.append(frame(spark, [history_row(4, event_time=at(days=4))], schemas.HISTORY))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetwake import sql_specs
+from fleetwake.plans.models.queries import live_arrival_board
 from fleetwake.streaming import queries
 from tests.support.brute_force import area_under_roc
 from tests.support.compare import assert_same_rows, run_sql, stated_result
@@ -24,7 +25,7 @@ STATED = [
     "stream_downtown_occupancy",
     "stream_reject_rates",
 ]
-ESTIMATED = ["stream_delay_risk_scoring", "stream_busiest_cells"]
+ESTIMATED = ["stream_delay_risk_scoring", "stream_busiest_cells", "stream_arrival_board"]
 
 
 def run_with_crashes(job, *replays):
@@ -90,3 +91,9 @@ def test_every_ping_is_scored_once_and_scores_rank_slow_pings_first(crashed_runs
     moving = scored[scored.velocity_kmh.between(1, 100)]
     assert scored.risk.between(0, 1).all()
     assert area_under_roc(moving.velocity_kmh < 10, moving.risk) > 0.65
+
+
+def test_the_streamed_arrival_board_equals_the_batch_one(spark, crashed_runs, sample_dir):
+    expected = live_arrival_board(spark, sample_dir).toArrow()
+    assert expected.num_rows > 0
+    assert_same_rows(crashed_runs["stream_arrival_board"].result(), expected)

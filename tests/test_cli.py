@@ -8,7 +8,16 @@ from fleetwake import cli, schemas, workspace
 from fleetwake.catalog import named_queries
 from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
 from tests.support.compare import assert_same_rows
-from tests.support.rows import at, column, frame, ping, vehicle_response, weather_response
+from tests.support.rows import (
+    at,
+    column,
+    frame,
+    message,
+    ping,
+    records,
+    vehicle_response,
+    weather_response,
+)
 
 
 @pytest.fixture
@@ -59,12 +68,38 @@ def test_batch_commands_and_scoring_work_on_each_others_output(spark, tmp_path,
     run("export-tracks --history @loaded --output @tracks")
     run("train-risk --history @loaded --model @model")
     run("score-risk --topic @out/messages --model @model --output @scores --checkpoint @c1 --once")
+    run("train-arrivals --history @loaded --model @eta")
+    run("predict-arrivals --topic @out/messages --model @eta --output @due --checkpoint @c3 --once")
     run("join-weather --responses @polls --weather @weather --output @join --checkpoint @c2 --once")
     assert column(spark.read.json(str(tmp_path / "tracks")), "points") == [2]
     assert column(read("scores"), "high_delay_risk", "seq") == [False, True, True]
+    assert column(read("due"), "event_time") == [at(1)]
     assert column(read("join"), "pings") == [3]
 
 
+def test_mended_rejects_enter_the_history_once(spark, tmp_path, run, read):
+    # The faulty values are made up for the test. Only the first two have a single reading.
+    faults = [
+        {"lat": "41,8750", "des": '"lon": "1,5"'},
+        {"tmstmp": "20240105 11:02:59", "lon": "-87,6"},
+        {"lat": "41,87,50"},
+        {"tmstmp": "20240105 24:00:00"},
+        {"lat": "41,8750", "rt": "r" * 51},
+    ]
+    sent = [message(seq, ping(**fault)) for seq, fault in enumerate([*faults, {"minute": 5}])]
+    frame(spark, sent, schemas.MESSAGES).write.parquet(str(tmp_path / "messages"))
+    run("append-backlog --messages @messages --history @history --quarantine @quarantine")
+    for _ in range(2):
+        run("recover-rejects --quarantine @quarantine --history @history")
+    run("merge-files --history @history")
+    stored = records(read("history").select("id", "event_time", "geom"), "id")
+    assert [tuple(row.values()) for row in stored] == [
+        (0, at(0), "SRID=4326;POINT(-87.6300 41.8750)"),
+        (1, at(2), "SRID=4326;POINT(-87.6 41.8700)"),
+        (5, at(5), "SRID=4326;POINT(-87.6300 41.8700)"),
+    ]
+
+
 def test_a_query_takes_parameters(spark, tmp_path, sample_dir, run):
     run(f"query radius_search --data {sample_dir} --set radius_m=120 --output @near")
     assert 100 < max(column(spark.read.parquet(str(tmp_path / "near")), "distance_m")) <= 120
