@@ -13,7 +13,7 @@ from fleetwake.operators.sequences import first_rows
 from fleetwake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, extended, record
 from fleetwake.sources import storage, stores
 from fleetwake.sources.dated_table import DATE_COLUMN, DatedTable
-from fleetwake.workspace import materialize
+from fleetwake.workspace import broadcast_if_small, materialize
 
 COMPACT_HISTORY = extended(schemas.HISTORY, copies=BIGINT)
 WEATHER_REPAIRS = record(
@@ -61,8 +61,9 @@ def repair_weather(history: DatedTable, timeline: DataFrame, log_path: str) -> D
     log.create_if_absent().append(corrections, skip_stored=True)
 
     affected_dates = history.read_dates_of(corrections)
+    by_id = broadcast_if_small(corrections.drop("event_time"))
     history.replace_dates(
-        affected_dates.join(corrections.drop("event_time"), "id", "left").withColumns(
+        affected_dates.join(by_id, "id", "left").withColumns(
             {
                 "weather_condition": F.coalesce("new_condition", "weather_condition"),
                 "temperature": F.coalesce("new_temperature", "temperature"),

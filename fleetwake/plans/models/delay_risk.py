@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,10 +72,18 @@ class DelayRiskModel:
         self.regression.save(f"{path}/regression")
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``risk`` to history-shaped rows, of a table or a stream. Their speed is not read."""
+        """Add ``risk`` to history-shaped rows, of a table or a stream. Their speed is not read.
+
+        The regression's own ``transform`` would walk through all its sparse coefficients for every
+        row. Looking a row's few traits up in a dense copy gives the same probability.
+        """
         hashed = _hashed(rows.withColumn("_traits", _traits()), self.regression.numFeatures)
-        risk = vector_to_array(F.col("probability"))[1]
-        return self.regression.transform(hashed).select(*rows.columns, risk.alias("risk"))
+        weights = DenseVector(self.regression.coefficients.toArray())
+        weigh = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="effects")
+        effects = F.unwrap_udt("effects")["values"]
+        log_odds = F.aggregate(effects, F.lit(self.regression.intercept), lambda a, b: a + b)
+        risk = 1 / (1 + F.exp(-log_odds))
+        return weigh.transform(hashed).select(*rows.columns, risk.alias("risk"))
 
 
 def train_and_test(

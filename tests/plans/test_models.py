@@ -132,3 +132,16 @@ def test_the_arrival_board_lists_live_buses_by_their_last_ping(spark, tmp_path):
     assert {row["vid"]: row["due_at"] for row in board} == {
         "running": at(67), "unknown route": at(65), "off the globe": at(65)
     }
+
+
+def test_risk_is_the_probability_that_the_regression_gives(spark):
+    rows = [
+        history_row(n, speed=3.0 + n % 13, route_id=[None, "9", ""][n % 3], **place(300 * n, 0))
+        for n in range(60)
+    ]
+    labelled = delay_risk.examples(frame(spark, rows, schemas.HISTORY))
+    model = delay_risk.DelayRiskModel.fit(labelled)
+    traits = labelled.withColumn("_traits", delay_risk._traits())
+    own = model.regression.transform(delay_risk._hashed(traits, model.regression.numFeatures))
+    expected = [row.probability[1] for row in own.orderBy("id").select("probability").collect()]
+    assert column(model.score(labelled), "risk", "id") == pytest.approx(expected, rel=1e-12)
