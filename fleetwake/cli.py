@@ -4,15 +4,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetwake import schemas
 from fleetwake.catalog import named_queries
-from fleetwake.config import PUBLISHED_ROUTES, PingRules
-from fleetwake.operators import weather
+from fleetwake.config import PUBLISHED_ROUTES, STATUS_KEY_PREFIX, PingRules
+from fleetwake.functions.clock import as_utc
+from fleetwake.operators import enrichment, weather
 from fleetwake.operators.fixes import bare_fixes, distinct_fixes
+from fleetwake.plans.dashboard import panels as dashboard
 from fleetwake.plans.feed.rebuild import rebuild_from_responses
 from fleetwake.plans.history import loading, maintenance
 from fleetwake.plans.models import arrival_times, delay_risk
@@ -22,6 +25,7 @@ from fleetwake.plans.tracks.drawing import export_day_tracks
 from fleetwake.session import build_session
 from fleetwake.sources import storage, stores
 from fleetwake.sources.database import SETTINGS_PREFIX, HistoryDatabase
+from fleetwake.sources.dated_table import DatedTable
 from fleetwake.sources.kafka import KafkaTopic
 from fleetwake.sources.load_folder import LoadFolder
 from fleetwake.sources.stores import ProcessorStores
@@ -43,6 +47,12 @@ FOLLOWERS = {
     "busiest-cells": (panels.ranking_folder, panels.busiest_cell_tracker),
 }
 
+PANELS = {
+    "route-speeds": dashboard.route_speeds,
+    "recent-positions": dashboard.recent_positions,
+    "geometry-track": dashboard.geometry_track,
+}
+
 Options = argparse.Namespace
 
 
@@ -55,15 +65,8 @@ def publish(spark: SparkSession, options: Options) -> None:
 
 def process(spark: SparkSession, options: Options) -> None:
     """Process ping messages into the history, the live status and the quarantine."""
-    if options.history == "database":
-        database = HistoryDatabase.configured(spark)
-        if database is None:
-            raise SystemExit(f"Set {SETTINGS_PREFIX}url to write the history to a database.")
-        history = database.create_if_absent()
-    else:
-        history = stores.history_table(spark, options.history)
     into = ProcessorStores(
-        history,
+        _history_store(spark, options.history),
         stores.status_table(spark, options.status),
         stores.quarantine_table(spark, options.quarantine),
     )
@@ -182,6 +185,31 @@ def export_tracks(spark: SparkSession, options: Options) -> None:
     export_day_tracks(fixes, options.output)
 
 
+def panel(spark: SparkSession, options: Options) -> None:
+    """Compute a dashboard panel from the history, by default over the last hour."""
+    now = as_utc(options.now or datetime.now(timezone.utc))
+    end = as_utc(options.end or now)
+    start = options.start or end - timedelta(hours=1)
+    rows = _history_store(spark, options.history).read_between(start, end)
+    clock = {"now": now} if options.name == "recent-positions" else {}
+    _deliver(PANELS[options.name](rows, start, end, **clock), options)
+
+
+def status(spark: SparkSession, options: Options) -> None:
+    """Look up the status entries that have not expired, of all vehicles or of some."""
+    entries = stores.status_table(spark, options.status).read()
+    if options.vehicles:
+        keys = [STATUS_KEY_PREFIX + vehicle for vehicle in options.vehicles]
+        entries = entries.where(entries.status_key.isin(keys))
+    _deliver(entries.where(enrichment.is_live(options.now)), options)
+
+
+def superseded(spark: SparkSession, options: Options) -> None:
+    """List the folders of a store that no job or reader needs any more."""
+    for path in stores.superseded_paths(spark, options.store):
+        print(path)
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run a named query on a data folder, and show or store its result."""
     function = named_queries()[options.name]
@@ -192,11 +220,7 @@ def query(spark: SparkSession, options: Options) -> None:
             raise SystemExit(f"{options.name} has no parameter {name}.")
         kind = parameters[name].annotation
         arguments[name] = kind(text) if kind in (int, float) else text
-    result = function(spark, options.data, **arguments)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    _deliver(function(spark, options.data, **arguments), options)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -215,6 +239,15 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return storage.read_folders(spark, [path], schema)
 
 
+def _history_store(spark: SparkSession, address: str) -> DatedTable | HistoryDatabase:
+    if address != "database":
+        return stores.history_table(spark, address)
+    database = HistoryDatabase.configured(spark)
+    if database is None:
+        raise SystemExit(f"Set {SETTINGS_PREFIX}url to keep the history in a database.")
+    return database.create_if_absent()
+
+
 def _topic(spark: SparkSession, address: str) -> LoadFolder | KafkaTopic:
     if address.startswith("kafka://"):
         return KafkaTopic.at(spark, address)
@@ -232,6 +265,13 @@ def _run(job: StreamJob, options: Options) -> None:
         job.start(options.every).awaitTermination()
 
 
+def _deliver(result: DataFrame, options: Options) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=60)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -255,6 +295,11 @@ def _parser() -> argparse.ArgumentParser:
     zone.add_argument("--time-zone", default="UTC", help="the time zone of the feed's clock")
     routes.add_argument("--routes", nargs="+", default=PUBLISHED_ROUTES, help="the routes to use")
 
+    history, clock, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    history.add_argument("--history", required=True, help="a folder, or 'database'")
+    clock.add_argument("--now", help="a UTC time to use in place of the present")
+    result.add_argument("--output", help="a new folder for the result, as Parquet")
+
     def add(
         run: Callable[[SparkSession, Options], None],
         required: Sequence[str],
@@ -268,9 +313,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add(publish, ["responses", "weather"], topic, live, routes)
-    add(process, ["status", "quarantine"], topic, live, zone).add_argument(
-        "--history", required=True, help="a folder, or 'database' for the configured database"
-    )
+    add(process, ["status", "quarantine"], history, topic, live, zone)
     add(follow, ["output"], topic, live, zone).add_argument("job", choices=FOLLOWERS)
     add(join_weather, ["responses", "weather", "output"], live, routes)
     add(train_risk, ["history", "model"])
@@ -287,9 +330,15 @@ def _parser() -> argparse.ArgumentParser:
     add(thin, ["history", "cutoff", "archive"])
     add(summarise, ["history", "output"])
     add(export_tracks, ["history", "output"])
+    add(superseded, ["store"])
+    add(status, ["status"], clock, result).add_argument("--vehicles", nargs="+", metavar="ID")
+
+    shown = add(panel, [], history, clock, result)
+    shown.add_argument("name", choices=PANELS)
+    shown.add_argument("--start", help="the first UTC time of the range")
+    shown.add_argument("--end", help="the last UTC time of the range")
 
-    named = add(query, ["data"])
+    named = add(query, ["data"], result)
     named.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
-    named.add_argument("--output", help="a new folder for the result, as Parquet")
     named.add_argument("--set", help="a parameter of the query", **assignments)
     return parser

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import inside
+from fleetwake.workspace import broadcast_if_small
 
 BOUNDS = ("lat_min", "lat_max", "lon_min", "lon_max")
 
@@ -22,8 +23,8 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
 
     Every box is filed in the finest grid in which it covers at most 9 by 9 cells, so a huge box
     costs no more than a small one. Every point looks into its one cell of each grid in use.
-    The result is a hash join that meets each pair once, and whose box side Spark broadcasts
-    if it finds it small enough.
+    The result is a join on cells that meets each pair once. Unless the filed boxes are too many
+    to broadcast, the points are not shuffled.
     """
     south, north, west, east = map(_on_grid, BOUNDS)
     extent = F.greatest(north - south, east - west)
@@ -41,7 +42,8 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
         {"_y": cell(_on_grid("latitude")), "_x": cell(_on_grid("longitude"))}
     )
     grid = ["_size", "_y", "_x"]
-    return probes.join(filed, grid).where(inside(F.struct(*BOUNDS))).drop(*grid)
+    in_same_cell = probes.join(broadcast_if_small(filed), grid)
+    return in_same_cell.where(inside(F.struct(*BOUNDS))).drop(*grid)
 
 
 def _on_grid(degrees: str) -> Column:

@@ -32,7 +32,13 @@ def compact(history: DataFrame, output_path: str) -> DatedTable:
         F.count("*").alias("copies"),
     )
     output = DatedTable(
-        history.sparkSession, output_path, COMPACT_HISTORY, "event_time", ("id",), file_span_s=DAY
+        history.sparkSession,
+        output_path,
+        COMPACT_HISTORY,
+        time_column="event_time",
+        key=("id",),
+        file_span_s=DAY,
+        writers_per_span=1,
     )
     output.create_if_absent().replace(reports.select("first.*", "copies"))
     return output

@@ -5,6 +5,7 @@ import time
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import datetime
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetwake import schemas
 from fleetwake.config import MAX_CONDITION_LENGTH, MAX_ID_LENGTH
+from fleetwake.functions.clock import instant
 from fleetwake.workspace import materialize, new_folder
 
 SETTINGS_PREFIX = "spark.fleetwake.database."
@@ -117,6 +119,10 @@ class HistoryDatabase:
         low, high = self._reader().option("query", bounds).load().first()
         return self._read_split(low or 0, high or 0)
 
+    def read_between(self, start: datetime | str, end: datetime | str) -> DataFrame:
+        """The rows from ``start`` to ``end`` inclusive."""
+        return self.read().where(F.col("event_time").between(instant(start), instant(end)))
+
     def append(self, rows: DataFrame, *, skip_stored: bool = False) -> None:
         """Insert ``rows``, which should be persisted, retrying if the database fails.
 

@@ -1,8 +1,8 @@
 """A Parquet table with one folder per UTC date, for rows that accumulate over time."""
 
+import dataclasses
 import secrets
 from collections.abc import Iterable
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -26,12 +26,13 @@ _MAX_RANGES = 32
 _SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class DatedTable:
     """Rows partitioned by the date of ``time_column`` and identified by the ``key`` columns.
 
     Rows without a time are kept under a null date. One job writes at a time. A write gathers the
-    rows of every ``file_span_s`` into as few files as their volume allows.
+    rows of every ``file_span_s`` into at most ``writers_per_span`` files, unless their volume calls
+    for more.
     """
 
     spark: SparkSession
@@ -40,6 +41,7 @@ class DatedTable:
     time_column: str
     key: tuple[str, ...]
     file_span_s: int = HOUR
+    writers_per_span: int = 16
 
     def create_if_absent(self) -> "DatedTable":
         """Declare the table's schema at its path, or check it against the one declared there."""
@@ -125,7 +127,8 @@ class DatedTable:
         storage.finish_replacing(self.spark, self.path)
         scattered = [date for date in self._dates() if self._is_scattered(date)]
         if scattered:
-            self.replace_dates(self._read_dates(scattered))
+            in_few_files = dataclasses.replace(self, writers_per_span=1)
+            in_few_files.replace_dates(self._read_dates(scattered))
         return scattered
 
     def _is_scattered(self, date: str) -> bool:
@@ -158,9 +161,10 @@ class DatedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """The rebalance merges quiet spans of time and splits busy ones over many tasks."""
         span = period_number(self.time_column, self.file_span_s).alias("_span")
+        salt = F.pmod(F.xxhash64(*self.key), self.writers_per_span).alias("_salt")
         return (
-            rows.select(*self.schema.names, span)
-            .hint("rebalance", "_span")
+            rows.select(*self.schema.names, span, salt)
+            .hint("rebalance", "_span", "_salt")
             .select(*self.schema.names, utc_date(self.time_column).alias(DATE_COLUMN))
             .sortWithinPartitions(DATE_COLUMN, self.time_column)
             .write.format("parquet")

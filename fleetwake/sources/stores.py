@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from fleetwake import schemas
+from fleetwake.sources import storage
 from fleetwake.sources.database import HistoryDatabase
 from fleetwake.sources.dated_table import DatedTable
 from fleetwake.sources.keyed_table import KeyedTable
@@ -35,6 +36,16 @@ def message_folder(spark: SparkSession, path: str) -> LoadFolder:
     return LoadFolder(spark, path, schemas.PUBLISHED_MESSAGES)
 
 
+def superseded_paths(spark: SparkSession, path: str) -> list[str]:
+    """The folders that housekeeping may expire in the store at ``path``, whatever its kind.
+
+    What the last rewrite replaced is not among them, as recovering from a crash may need it.
+    """
+    previous = f"{path}/{storage.PREVIOUS_VERSIONS}"
+    replaced = [f"{previous}/{stamp}" for stamp in storage.child_names(spark, previous)[:-1]]
+    return replaced + KeyedTable(spark, path, schemas.record(), key=()).superseded_paths()
+
+
 @dataclass(frozen=True)
 class ProcessorStores:
     """Where the processor writes. Every message ends in the history or in the quarantine."""

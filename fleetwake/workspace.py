@@ -45,9 +45,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize one side of a join, and mark it for broadcast if it is measured to be small.
 
-    Spark cannot tell the size of a computed table before it has begun to shuffle both sides. A
-    side that is too large is left to a shuffle join, in which Spark splits hot keys.
+    Spark can only estimate the size of a computed table before it has begun to shuffle both sides,
+    and it overlooks exploded rows. A side that is too large is therefore marked for a shuffle
+    join, in which Spark splits hot keys.
     """
     rows = materialize(rows)
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return rows.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")

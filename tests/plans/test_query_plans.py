@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from fleetwake import workspace
 from fleetwake.catalog import named_queries
+from tests.support.compare import assert_same_rows, stated_result
 
 QUERIES = named_queries()
 
@@ -68,3 +70,11 @@ def test_both_readers_of_a_shuffle_share_it(spark, sample_dir, capsys, name):
     result.explain()
     final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
     assert len(re.findall(r"FileScan parquet \[(?:seq|msg_value|id)#", final_plan)) == 1
+
+
+def test_a_side_too_large_to_broadcast_is_shuffled(spark, sample_dir, plan_of, monkeypatch):
+    name = "zone_traffic_hourly"
+    assert "BroadcastHashJoin" in plan_of(name)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 100)
+    assert "Broadcast" not in plan_of(name)
+    assert_same_rows(QUERIES[name](spark, sample_dir), stated_result(name, sample_dir))

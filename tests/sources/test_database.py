@@ -23,6 +23,7 @@ def test_rows_come_back_unchanged(spark, database):
     ]
     database.append(frame(spark, rows, schemas.HISTORY))
     assert records(database.create_if_absent().read(), "id") == rows
+    assert column(database.read_between(at(-660), at(750)), "id") == [2**62]
 
 
 def test_a_repeated_batch_adds_only_what_is_missing(spark, database):

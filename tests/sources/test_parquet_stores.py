@@ -108,6 +108,7 @@ def test_a_load_is_invisible_until_it_is_complete(spark, tmp_path):
     folder.add(pairs(spark, c=3), "second")
     assert dict(folder.read().collect()) == {"a": 1, "b": 2}
     assert dict(folder.read_latest().collect()) == {"b": 2}
+    assert stores.superseded_paths(spark, folder.path) == []
 
 
 @pytest.mark.parametrize(("snapshot_every", "superseded"), [(1, 2), (2, 2), (16, 0)])
@@ -121,6 +122,7 @@ def test_upserts_take_effect_once_and_in_order(spark, tmp_path, snapshot_every,
     assert sorted(table.read(before="3").collect()) == [("a", 0), ("b", 1)]
     assert table.tags() == ["1", "2", "3", "4"]
     assert len(table.superseded_paths()) == superseded
+    assert stores.superseded_paths(spark, table.path) == table.superseded_paths()
 
 
 def test_a_status_entry_yields_only_to_a_greater_seq(spark, tmp_path):

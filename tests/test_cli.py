@@ -38,7 +38,7 @@ def read(spark, tmp_path):
     return lambda name: spark.read.parquet(str(tmp_path / name), recursiveFileLookup=True)
 
 
-def test_from_landed_responses_to_a_maintained_history(spark, tmp_path, run, read):
+def test_from_landed_responses_to_a_maintained_history(spark, tmp_path, run, read, capsys):
     run("publish --responses @polls --weather @weather --topic @topic --checkpoint @c1 --once")
     run(
         "process --topic @topic --history @history --status @status --quarantine @quarantine"
@@ -48,6 +48,16 @@ def test_from_landed_responses_to_a_maintained_history(spark, tmp_path, run, rea
     assert column(read("history"), "event_time")[0] == at(6 * 60)
     _, second_id, _ = column(read("history"), "id")
 
+    for name in cli.PANELS:
+        run(f"panel {name} --history @history --now 2024-01-05T17:05 --output @{name}")
+    assert column(read("route-speeds"), "avg_speed") == pytest.approx([11.1])
+    assert column(read("recent-positions"), "speed") == [0.0, 33.3]
+    assert read("geometry-track").count() == 3
+    for now, vehicle, entries in [("11:06:59", 1001, 1), ("11:07", 1001, 0), ("11:03", 7, 0)]:
+        name = f"status-{vehicle}-{entries}"
+        run(f"status --status @status --now 2024-01-05T{now} --vehicles {vehicle} --output @{name}")
+        assert read(name).count() == entries
+
     run("follow transitions --topic @topic --output @transitions --checkpoint @c3 --once")
     run("summarise --history @history --output @summary")
     run("repair-weather --history @history --weather @weather --log @repairs")
@@ -58,6 +68,10 @@ def test_from_landed_responses_to_a_maintained_history(spark, tmp_path, run, rea
     assert column(read("compact"), "copies") == [1, 2]
     assert read("history").select("id", "weather_condition").collect() == [(second_id, "Snow")]
 
+    run("superseded --store @history")
+    before_repair, _ = sorted((tmp_path / "history" / "_previous").iterdir())
+    assert capsys.readouterr().out.split() == [str(before_repair)]
+
 
 def test_batch_commands_and_scoring_work_on_each_others_output(spark, tmp_path, run, read):
     run("rebuild --responses @polls --weather @weather --output @out")

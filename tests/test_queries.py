@@ -1,7 +1,9 @@
 """Every named query, end to end: against its SQL statement, and on tables without rows."""
 
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -10,6 +12,7 @@ from fleetwake import sql_specs
 from fleetwake.catalog import named_queries
 from tests.support.compare import assert_same_rows, stated_result
 
+CATALOGUE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if sql_specs.has_statement(name)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
@@ -52,5 +55,8 @@ def test_query_without_sql_survives_awkward_rows(result_of, name, tables):
 
 @pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_of_empty_tables_is_empty(result_of, name, tables):
-    assert result_of(name, tables).num_rows == 0
+def test_query_of_empty_tables_is_empty_and_has_its_documented_columns(result_of, name, tables):
+    result = result_of(name, tables)
+    [section] = re.findall(rf"### {name}\n.*?\* Columns:([^*#]+)", CATALOGUE, re.DOTALL)
+    assert result.num_rows == 0
+    assert result.column_names == re.findall(r"`(\w+)`", section)
