@@ -19,13 +19,13 @@ from fleetwake.plans.dashboard import panels as dashboard
 from fleetwake.plans.feed.rebuild import rebuild_from_responses
 from fleetwake.plans.history import loading, maintenance
 from fleetwake.plans.models import arrival_times, delay_risk
-from fleetwake.plans.pings.mending import mend
+from fleetwake.plans.pings import mending
 from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
 from fleetwake.plans.tracks.drawing import export_day_tracks
 from fleetwake.session import build_session
 from fleetwake.sources import storage, stores
 from fleetwake.sources.database import SETTINGS_PREFIX, HistoryDatabase
-from fleetwake.sources.dated_table import DatedTable
+from fleetwake.sources.dated_table import SCHEMA_FILE, DatedTable
 from fleetwake.sources.kafka import KafkaTopic
 from fleetwake.sources.load_folder import LoadFolder
 from fleetwake.sources.stores import ProcessorStores
@@ -65,8 +65,9 @@ def publish(spark: SparkSession, options: Options) -> None:
 
 def process(spark: SparkSession, options: Options) -> None:
     """Process ping messages into the history, the live status and the quarantine."""
+    database = _database(spark, options)
     into = ProcessorStores(
-        _history_store(spark, options.history),
+        database.create_if_absent() if database else stores.history_table(spark, options.history),
         stores.status_table(spark, options.status),
         stores.quarantine_table(spark, options.quarantine),
     )
@@ -146,13 +147,13 @@ def append_backlog(spark: SparkSession, options: Options) -> None:
 
 def recover_rejects(spark: SparkSession, options: Options) -> None:
     """Process into the history table the quarantined messages that can be mended."""
-    mended = mend(stores.quarantine_table(spark, options.quarantine).read()).drop("reason")
-    loading.append_backlog(mended, options.history, options.quarantine, _rules(options))
+    quarantine = stores.quarantine_table(spark, _existing(spark, options.quarantine))
+    mending.recover(quarantine, _stored_history(spark, options), _rules(options))
 
 
 def merge_files(spark: SparkSession, options: Options) -> None:
     """Merge the small files that streaming leaves in the history table."""
-    dates = stores.history_table(spark, options.history).merge_small_files()
+    dates = _stored_history(spark, options).merge_small_files()
     print(f"Merged the files of {len(dates)} dates.")
 
 
@@ -164,12 +165,12 @@ def compact(spark: SparkSession, options: Options) -> None:
 def repair_weather(spark: SparkSession, options: Options) -> None:
     """Replace fallback weather in the history table with landed observations."""
     timeline = weather.observations(_read(spark, options.weather, schemas.WEATHER_RESPONSES))
-    maintenance.repair_weather(stores.history_table(spark, options.history), timeline, options.log)
+    maintenance.repair_weather(_stored_history(spark, options), timeline, options.log)
 
 
 def thin(spark: SparkSession, options: Options) -> None:
     """Thin the history table before a cutoff time, archiving what is removed."""
-    history = stores.history_table(spark, options.history)
+    history = _stored_history(spark, options)
     maintenance.thin_old_rows(history, options.cutoff, options.archive)
 
 
@@ -190,9 +191,9 @@ def panel(spark: SparkSession, options: Options) -> None:
     now = as_utc(options.now or datetime.now(timezone.utc))
     end = as_utc(options.end or now)
     start = options.start or end - timedelta(hours=1)
-    rows = _history_store(spark, options.history).read_between(start, end)
+    history = _database(spark, options) or _stored_history(spark, options)
     clock = {"now": now} if options.name == "recent-positions" else {}
-    _deliver(PANELS[options.name](rows, start, end, **clock), options)
+    _deliver(PANELS[options.name](history.read_between(start, end), start, end, **clock), options)
 
 
 def status(spark: SparkSession, options: Options) -> None:
@@ -239,13 +240,25 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return storage.read_folders(spark, [path], schema)
 
 
-def _history_store(spark: SparkSession, address: str) -> DatedTable | HistoryDatabase:
-    if address != "database":
-        return stores.history_table(spark, address)
+def _existing(spark: SparkSession, path: str) -> str:
+    """``path`` if it holds a dated table, so that a mistyped one does not become an empty table."""
+    if SCHEMA_FILE not in storage.child_names(spark, path):
+        raise SystemExit(f"There is no table at {path}.")
+    return path
+
+
+def _stored_history(spark: SparkSession, options: Options) -> DatedTable:
+    return stores.history_table(spark, _existing(spark, options.history))
+
+
+def _database(spark: SparkSession, options: Options) -> HistoryDatabase | None:
+    """The configured database, if the options ask for it in place of a history folder."""
+    if options.history != "database":
+        return None
     database = HistoryDatabase.configured(spark)
     if database is None:
         raise SystemExit(f"Set {SETTINGS_PREFIX}url to keep the history in a database.")
-    return database.create_if_absent()
+    return database
 
 
 def _topic(spark: SparkSession, address: str) -> LoadFolder | KafkaTopic:

@@ -16,7 +16,6 @@ from fleetwake.functions.clock import seconds_between
 from fleetwake.functions.geo import GLOBE, here, inside, kmh, planar_distance_m
 from fleetwake.operators.runs import PairRule, Runs
 from fleetwake.operators.sequences import first_rows, time_block, with_adjacent
-from fleetwake.workspace import materialize
 
 # A line is one direction of a route.
 LINE = ["route_id", "direction_id"]
@@ -133,5 +132,5 @@ def is_service_trip(first: Column, size: Column) -> Column:
 def service_trip_fixes(fixes: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The fixes of service trips with any further ``columns``, and their trip as ``run``."""
     needed = ["id", "vehicle_id", "event_time", *LINE, "latitude", "longitude", *columns]
-    labelled = trip_runs(["id"]).label(materialize(fixes.select(*needed)))
+    labelled = trip_runs(["id"]).label(fixes.select(*needed))
     return labelled.where(is_service_trip(F.col("run.first"), F.col("run.size")))

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetwake.workspace import broadcast_if_small, materialize
+
 PairRule = Callable[[Column, Column], Column]
 
 
@@ -50,11 +52,8 @@ class Runs:
         )
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with a struct ``run`` of what ``collapse`` reports.
-
-        Reads ``rows`` twice, so they should be persisted or materialized.
-        """
-        cut = self._cut(rows)
+        """``rows`` with a struct ``run`` of what ``collapse`` reports."""
+        cut = materialize(self._cut(rows).drop("_before"))
         whole_run = (
             Window.partitionBy(*self.keys, "_lane", "_run")
             .orderBy("_block", "_piece")
@@ -69,7 +68,7 @@ class Runs:
         )
         piece = [*self.keys, "_block", "_piece"]
         runs = self._stitch(cut).select(*piece, run.alias("run"))
-        return cut.join(runs, piece).select(*rows.columns, "run")
+        return cut.join(broadcast_if_small(runs), piece).select(*rows.columns, "run")
 
     def _cut(self, rows: DataFrame) -> DataFrame:
         """Number the pieces of each block from 1, and add up its steps as ``_covered``."""

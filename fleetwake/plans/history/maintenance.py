@@ -87,18 +87,17 @@ def thin_old_rows(
     The other rows are archived before they are removed, so a failure in between loses none.
     """
     storage.finish_replacing(history.spark, history.path)
-    old = (
-        history.scan()
-        .where(F.col(DATE_COLUMN) <= as_utc(cutoff).date())
-        .where(F.col("event_time") < instant(cutoff))
-    )
-    keepers = first_rows(
-        old, [period_number("event_time", period_s), "vehicle_id"], [F.desc("event_time"), "id"]
-    )
-    removed = materialize(old.join(keepers.select("id"), "id", "left_anti"))
+    is_old = F.col("event_time") < instant(cutoff)
+    vehicle_period = [period_number("event_time", period_s), "vehicle_id"]
+
+    def keepers(rows: DataFrame) -> DataFrame:
+        return first_rows(rows.where(is_old), vehicle_period, [F.desc("event_time"), "id"])
+
+    old = history.scan().where(F.col(DATE_COLUMN) <= as_utc(cutoff).date()).where(is_old)
+    removed = materialize(old.join(keepers(old).select("id"), "id", "left_anti"))
 
     archive = stores.history_table(history.spark, archive_path)
     archive.append(removed, skip_stored=True)
     affected_dates = history.read_dates_of(removed)
-    history.replace_dates(affected_dates.join(removed.select("id"), "id", "left_anti"))
+    history.replace_dates(keepers(affected_dates).unionByName(affected_dates.where(~is_old)))
     return archive

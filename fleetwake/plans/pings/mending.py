@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake import schemas
-from fleetwake.operators import messages
+from fleetwake.config import DEFAULT_RULES, PingRules
+from fleetwake.operators import enrichment, messages
+from fleetwake.sources.dated_table import DatedTable
+from fleetwake.workspace import materialize
 
 # The slips that have only one reading: a decimal comma, and a time with seconds.
 _REWRITES = {
@@ -26,3 +29,14 @@ def mend(quarantined: DataFrame) -> DataFrame:
         .where(F.col("fault").isNull() & ~messages.too_long())
         .select(*schemas.QUARANTINE.names)
     )
+
+
+def recover(quarantine: DatedTable, history: DatedTable, rules: PingRules = DEFAULT_RULES) -> None:
+    """Append the messages that can be mended to the history, once each. The quarantine keeps them.
+
+    Their vehicles have moved on since, so like any late ping they get a speed of 0.
+    """
+    pings = messages.pings_of(mend(quarantine.read()), rules.time_zone)
+    late = pings.withColumn("previous", F.lit(None).cast(enrichment.LAST_FIX))
+    rows = materialize(enrichment.history_rows(enrichment.measure(late, rules)))
+    history.append(rows, skip_stored=True)

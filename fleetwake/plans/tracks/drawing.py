@@ -10,7 +10,6 @@ from fleetwake.operators.fixes import gap_s, vehicle_runs, with_adjacent_fix
 from fleetwake.operators.simplify import simplify_tracks
 from fleetwake.schemas import BIGINT, DATE, STRING, record
 from fleetwake.sources import storage
-from fleetwake.workspace import materialize
 
 DAY_TRACKS = record(vehicle_id=STRING, event_date=DATE, points=BIGINT, track=STRING)
 
@@ -45,7 +44,7 @@ def simplify(fixes: DataFrame, tolerance_m: float = 25.0) -> DataFrame:
         same_date = utc_date(before.event_time) == utc_date(after.event_time)
         return same_date & (gap_s(before, after) <= MAX_TRIP_GAP_S)
 
-    positions = materialize(fixes.select("id", "vehicle_id", "event_time", "latitude", "longitude"))
+    positions = fixes.select("id", "vehicle_id", "event_time", "latitude", "longitude")
     tracked = (
         vehicle_runs(["id"], same_track)
         .label(positions)

@@ -15,6 +15,7 @@ from fleetwake.schemas import DATE, extended
 from fleetwake.sources import storage
 
 DATE_COLUMN = "event_date"
+SCHEMA_FILE = "_schema.json"
 
 # How Spark names the folder of rows without a date.
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -46,7 +47,7 @@ class DatedTable:
     def create_if_absent(self) -> "DatedTable":
         """Declare the table's schema at its path, or check it against the one declared there."""
         wanted = self.schema.json()
-        if storage.write_once(self.spark, f"{self.path}/_schema.json", wanted) != wanted:
+        if storage.write_once(self.spark, f"{self.path}/{SCHEMA_FILE}", wanted) != wanted:
             raise ValueError(f"{self.path} holds a table with another schema.")
         return self
 

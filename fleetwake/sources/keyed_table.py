@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwake.sources.load_folder import Load, LoadFolder
-from fleetwake.workspace import broadcast_if_small
+from fleetwake.workspace import broadcast_if_small, materialize
 
 _SNAPSHOT = ".snapshot"
 
@@ -74,9 +74,8 @@ class KeyedTable:
 
         totals = fold(changes)
         if self.tags():
-            stored, changed = self.read(), broadcast_if_small(totals)
-            same_key = [stored[name].eqNullSafe(changed[name]) for name in self.key]
-            totals = fold(stored.join(changed, same_key, "left_semi").unionByName(changed))
+            fresh = materialize(totals)
+            totals = fold(self._read_keys_of(fresh).unionByName(fresh))
         self.upsert(totals, tag)
 
     def superseded_paths(self) -> list[str]:
@@ -88,6 +87,13 @@ class KeyedTable:
     def _folder(self) -> LoadFolder:
         return LoadFolder(self.spark, self.path, self.schema)
 
+    def _read_keys_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``rows``. Loads are narrowed before they are merged."""
+        keys = broadcast_if_small(rows.select(F.struct(*self.key).alias("_key")))
+        is_wanted = F.struct(*self.key) == F.col("_key")
+        layers = [self._folder.read([load]) for load in _since_last_snapshot(self._folder.loads())]
+        return self._merge([layer.join(keys, is_wanted, "left_semi") for layer in layers])
+
     def _merge(self, layers: list[DataFrame]) -> DataFrame:
         numbered = [layer.withColumn("_layer", F.lit(place)) for place, layer in enumerate(layers)]
         precedence = [F.desc(self.version), "_layer"] if self.version else [F.desc("_layer")]

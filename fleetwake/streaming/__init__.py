@@ -1,6 +1,7 @@
 """Structured Streaming jobs. Each can be stopped or lose its cluster and resume where it was.
 
-Counts whose order does not matter use Spark's state store. Logic that follows a vehicle's pings
-in order keeps its state in a table instead: a state store gives each key to one task, whereas a
-micro-batch joined with a table can spread one busy vehicle id over the whole cluster.
+Only state of a fixed size lives in Spark's state store, and the rest in tables. A message counts
+however late it comes, so no watermark could ever free a period's state. And a state store gives
+each key to one task, whereas a micro-batch joined with a table can spread one busy vehicle id over
+the whole cluster.
 """

@@ -14,24 +14,28 @@ from fleetwake.functions.clock import period_start
 from fleetwake.functions.geo import GLOBE, cell_number, inside, map_cell, numbered_cell
 from fleetwake.operators import enrichment, messages
 from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
-from fleetwake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, record
+from fleetwake.schemas import BIGINT, STRING, TIMESTAMP, record
 from fleetwake.sources.dated_table import DatedTable
 from fleetwake.sources.keyed_table import KeyedTable
 from fleetwake.sources.load_folder import LoadFolder
 from fleetwake.streaming.job import MicroBatch, StreamJob, persisted
 from fleetwake.streaming.processor import last_fix_table
 
-_REJECT_RATES = record(
-    time=TIMESTAMP, messages=BIGINT, **dict.fromkeys(messages.FAULTS, BIGINT), reject_share=DOUBLE
-)
+_REJECT_COUNTS = record(time=TIMESTAMP, messages=BIGINT, **dict.fromkeys(messages.FAULTS, BIGINT))
 _PRESENCE = record(seq=BIGINT, period=TIMESTAMP, vid=STRING, rt=STRING, pings=BIGINT)
 _OCCUPANCY = record(window_start=TIMESTAMP, pings=BIGINT, vehicles=BIGINT, routes=BIGINT)
 _BUSIEST_CELLS = record(cell_y=BIGINT, cell_x=BIGINT, pings=BIGINT, total_pings=BIGINT)
 
 
 def reject_rate_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Message and fault counts per period of arrival."""
-    return KeyedTable(spark, path, _REJECT_RATES, ("time",))
+    """Message and fault counts per period of arrival; read them with ``reject_rates``."""
+    return KeyedTable(spark, path, _REJECT_COUNTS, ("time",))
+
+
+def reject_rates(counts: KeyedTable) -> DataFrame:
+    """Each period's counts, with the share of its messages that had any fault."""
+    rejects = sum(F.col(fault) for fault in messages.FAULTS)
+    return counts.read().withColumn("reject_share", rejects / F.col("messages"))
 
 
 def occupancy_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -64,22 +68,20 @@ def route_speed_updater(
 
 
 def reject_monitor(
-    source: DataFrame, rates: KeyedTable, checkpoint: str, rules: PingRules = DEFAULT_RULES
+    source: DataFrame, counts: KeyedTable, checkpoint: str, rules: PingRules = DEFAULT_RULES
 ) -> StreamJob:
-    """Count messages and their faults per period of arrival. The state is one row per period."""
-    fault = F.col("fault")
-    counts = (
-        messages.decode(source, rules.time_zone)
-        .groupBy(period_start("received_at", PANEL_PERIOD_S).alias("time"))
-        .agg(
-            F.count("*").alias("messages"),
-            *[F.count_if(fault == name).alias(name) for name in messages.FAULTS],
-            (F.count(fault) / F.count("*")).alias("reject_share"),
-        )
-    )
-    return StreamJob(
-        counts, lambda batch: rates.upsert(batch.rows, batch.tag), checkpoint, "update"
+    """Add each message, and its fault if it has one, to the ``counts`` of its period of arrival."""
+    tallies = messages.decode(source, rules.time_zone).select(
+        period_start("received_at", PANEL_PERIOD_S).alias("time"),
+        F.lit(1).alias("messages"),
+        *[F.col("fault").eqNullSafe(name).cast("int").alias(name) for name in messages.FAULTS],
     )
+    sums = dict.fromkeys(["messages", *messages.FAULTS], F.sum)
+
+    def count(batch: MicroBatch) -> None:
+        counts.accumulate(batch.rows, sums, batch.tag)
+
+    return StreamJob(tallies, count, checkpoint)
 
 
 def occupancy_counter(

@@ -120,8 +120,8 @@ def stream_downtown_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's health: messages and their faults in every five minutes."""
-    rates = panels.reject_rate_table(spark, new_folder(spark, "reject-rates"))
-    return _replay_messages(spark, data_dir, panels.reject_monitor, rates).read()
+    counts = panels.reject_rate_table(spark, new_folder(spark, "reject-rates"))
+    return panels.reject_rates(_replay_messages(spark, data_dir, panels.reject_monitor, counts))
 
 
 def stream_busiest_cells(spark: SparkSession, data_dir: str) -> DataFrame:

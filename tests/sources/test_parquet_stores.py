@@ -1,3 +1,5 @@
+import itertools
+import re
 from pathlib import Path
 
 import pytest
@@ -78,6 +80,14 @@ def test_replacing_destroys_nothing_and_a_failure_changes_nothing(spark, history
     assert column(spark.read.parquet(str(previous)), "id") == [0, 1, 2, 3]
 
 
+def test_the_rows_of_one_instant_are_written_by_several_tasks(spark, tmp_path):
+    one_row = frame(spark, [history_row(0)], schemas.HISTORY)
+    table = stores.history_table(spark, str(tmp_path))
+    table.append(one_row.withColumn("id", F.expr("explode(sequence(1L, 200000L))")))
+    assert table.read().count() == 200_000
+    assert len(data_files(tmp_path)) > 1
+
+
 def test_merging_small_files_rewrites_only_scattered_dates(spark, history):
     trickle = frame(spark, [history_row(n) for n in range(10, 40)], schemas.HISTORY)
     writer = trickle.write.option("maxRecordsPerFile", 1)
@@ -125,6 +135,17 @@ def test_upserts_take_effect_once_and_in_order(spark, tmp_path, snapshot_every,
     assert stores.superseded_paths(spark, table.path) == table.superseded_paths()
 
 
+def test_accumulating_drops_untouched_rows_before_any_shuffle(spark, tmp_path, monkeypatch, capsys):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ("key",))
+    table.upsert(pairs(spark, a=1, b=1), "1")
+    table.upsert(pairs(spark, a=2), "2")
+    monkeypatch.setattr(KeyedTable, "upsert", lambda self, rows, tag: rows.explain())
+    table.accumulate(pairs(spark, b=10), {"n": F.sum}, "3")
+    steps = re.findall(r"Exchange hash|BroadcastHashJoin|FileScan", capsys.readouterr().out)
+    above_scans = [step for step, below in itertools.pairwise(steps) if below == "FileScan"]
+    assert above_scans == ["BroadcastHashJoin"] * 2
+
+
 def test_a_status_entry_yields_only_to_a_greater_seq(spark, tmp_path):
     def entries(route, **seqs):
         rows = [{"status_key": key, "seq": seq, "route": route} for key, seq in seqs.items()]

@@ -112,6 +112,13 @@ def test_mended_rejects_enter_the_history_once(spark, tmp_path, run, read):
         (1, at(2), "SRID=4326;POINT(-87.6 41.8700)"),
         (5, at(5), "SRID=4326;POINT(-87.6300 41.8700)"),
     ]
+    assert column(read("history"), "speed") == [0.0] * 3
+
+
+def test_a_mistyped_history_path_is_refused_and_not_created(tmp_path, run):
+    with pytest.raises(SystemExit, match="no table"):
+        run("panel route-speeds --history @absent")
+    assert not (tmp_path / "absent").exists()
 
 
 def test_a_query_takes_parameters(spark, tmp_path, sample_dir, run):
