@@ -6,6 +6,7 @@ from fleetwake.functions.geo import GLOBE, at_origin, inside
 from fleetwake.operators.fixes import LINE, distinct_fixes, moving_rows, service_trip_fixes
 from fleetwake.operators.messages import last_arrival, pings_of
 from fleetwake.operators.snapping import place_on_lines
+from fleetwake.plans.dashboard.queries import NOW
 from fleetwake.plans.models import arrival_times, delay_risk, route_shapes, speed_forecast
 from fleetwake.plans.models.abnormal_trips import flag_trips
 from fleetwake.sources import tables
@@ -33,6 +34,11 @@ def route_speed_forecast(spark: SparkSession, data_dir: str, split: str = TEST_F
     return forecasts
 
 
+def route_speed_outlook(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """How fast each route should run in the coming quarter of an hour, beside its usual speed."""
+    return speed_forecast.outlook(moving_rows(tables.bus_history(spark, data_dir)), now)
+
+
 def arrival_time_prediction(
     spark: SparkSession, data_dir: str, split: str = TEST_FROM
 ) -> DataFrame:

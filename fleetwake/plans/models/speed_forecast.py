@@ -36,17 +36,39 @@ def backtest(
     moving: DataFrame, split: datetime | str, report_path: str
 ) -> tuple[DataFrame, Quality]:
     """Learn from the periods before ``split`` and forecast each later one from its own past."""
-    periods = materialize(
+    held_out = _forecast(_route_periods(moving), period_number(instant(split), _PERIOD_S))
+    quality = mean_absolute_error(held_out, "actual_speed", "forecast_speed", "route_mean")
+    quality.report(moving.sparkSession, report_path)
+    return held_out.select("route_id", "time", "actual_speed", "forecast_speed"), quality
+
+
+def outlook(moving: DataFrame, now: datetime | str) -> DataFrame:
+    """Each known route's forecast for the period that holds ``now``, beside its usual speed.
+
+    Only the periods before that one are learned from.
+    """
+    target = period_number(instant(now), _PERIOD_S)
+    past = _route_periods(moving).where(F.col("period") < target)
+    coming = past.select("route_id", target.alias("period"), F.lit(True).alias("is_example"))
+    forecasts = _forecast(past.unionByName(coming.distinct(), allowMissingColumns=True), target)
+    usual_speed = F.round("usual", 3).alias("usual_speed")
+    return forecasts.select("route_id", "time", "forecast_speed", usual_speed)
+
+
+def _route_periods(moving: DataFrame) -> DataFrame:
+    return (
         moving.where(F.col("route_id").isNotNull())
         .groupBy("route_id", period_number("event_time", _PERIOD_S).alias("period"))
         .agg(F.count("*").alias("pings"), F.avg("speed").alias("actual_speed"))
-        .withColumn("time", F.timestamp_seconds(F.col("period") * _PERIOD_S))
-        .withColumns(
-            {
-                "slot": hour_slot("time"),
-                "is_early": F.col("period") < period_number(instant(split), _PERIOD_S),
-                "is_example": F.col("pings") >= _MIN_PINGS,
-            }
+        .withColumn("is_example", F.col("pings") >= _MIN_PINGS)
+    )
+
+
+def _forecast(periods: DataFrame, first_period: Column) -> DataFrame:
+    """The examples from ``first_period`` on, with a ``forecast_speed`` fitted on those before."""
+    periods = materialize(
+        periods.withColumn("time", F.timestamp_seconds(F.col("period") * _PERIOD_S)).withColumns(
+            {"slot": hour_slot("time"), "is_early": F.col("period") < first_period}
         )
     )
     compared = materialize(_with_usual_speed(periods))
@@ -58,11 +80,7 @@ def backtest(
     )
     forecast = F.col("usual") * (1 + _fit_correction(examples.where("is_early")))
     plausible = F.least(F.greatest(forecast, F.lit(MIN_MOVING_KMH)), F.lit(MAX_PLAUSIBLE_KMH))
-    held_out = examples.where("NOT is_early").withColumn("forecast_speed", F.round(plausible, 3))
-
-    quality = mean_absolute_error(held_out, "actual_speed", "forecast_speed", "route_mean")
-    quality.report(moving.sparkSession, report_path)
-    return held_out.select("route_id", "time", "actual_speed", "forecast_speed"), quality
+    return examples.where("NOT is_early").withColumn("forecast_speed", F.round(plausible, 3))
 
 
 def _shrunk_mean(value: Column, weight: Column, neutral: float) -> Column:

@@ -145,3 +145,15 @@ def test_risk_is_the_probability_that_the_regression_gives(spark):
     own = model.regression.transform(delay_risk._hashed(traits, model.regression.numFeatures))
     expected = [row.probability[1] for row in own.orderBy("id").select("probability").collect()]
     assert column(model.score(labelled), "risk", "id") == pytest.approx(expected, rel=1e-12)
+
+
+def test_the_outlook_is_what_the_backtest_forecasts_for_that_period(history, tmp_path):
+    now, moving = "2024-01-09 08:00:00", moving_rows(history)
+    tested, _ = speed_forecast.backtest(moving, now, str(tmp_path))
+    expected = records(tested.where(F.col("time") == instant(now)))
+    outlook = {row["route_id"]: row for row in records(speed_forecast.outlook(moving, now))}
+    assert 3 < len(expected) < len(outlook)
+    for row in expected:
+        coming = outlook[row["route_id"]]
+        assert coming["time"] == row["time"]
+        assert coming["forecast_speed"] == pytest.approx(row["forecast_speed"], abs=0.001)
