@@ -1,6 +1,7 @@
 """Held-out accuracy, repeatability, and that no model looks at what it is asked to predict."""
 
 import json
+import statistics
 
 import pandas as pd
 import pytest
@@ -147,8 +148,10 @@ def test_risk_is_the_probability_that_the_regression_gives(spark):
     assert column(model.score(labelled), "risk", "id") == pytest.approx(expected, rel=1e-12)
 
 
-def test_the_outlook_is_what_the_backtest_forecasts_for_that_period(history, tmp_path):
-    now, moving = "2024-01-09 08:00:00", moving_rows(history)
+def test_the_outlook_is_what_the_backtest_forecasts_for_the_busiest_period(history, tmp_path):
+    moving = moving_rows(history)
+    held_out, _ = speed_forecast.backtest(moving, TEST_FROM, str(tmp_path))
+    now = statistics.mode(column(held_out, "time"))
     tested, _ = speed_forecast.backtest(moving, now, str(tmp_path))
     expected = records(tested.where(F.col("time") == instant(now)))
     outlook = {row["route_id"]: row for row in records(speed_forecast.outlook(moving, now))}
