@@ -4,64 +4,52 @@ Follows Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Lo
 (2018): every pass removes a constant share of the nodes on average, even along long chains.
 """
 
-import itertools
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.workspace import materialize
+from fleetwake.workspace import materialize, materialize_counted
 
 
-def connected_components(edges: DataFrame, finish_at: int = 200_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` linked to another by ``edges(a, b)``, the least node of its ``component``.
 
-    Spark contracts the graph until it counts at most ``finish_at`` edges, a few megabytes,
-    which one task then finishes.
+    The graph is contracted by joins and partial aggregates until no edge is left, so no task ever
+    holds a component or the neighbours of a node.
     """
+    edges, remaining = materialize_counted(edges.select("a", "b").where("a != b"))
+    if not remaining:
+        return edges.toDF("node", "component")
     mergers = []
-    for salt in itertools.count():
-        edges = materialize(edges.where("a != b"))
-        if edges.count() <= finish_at:
-            break
-        mergers.append(materialize(_merge_neighbours(edges, salt)))
-        edges = _contract(edges, mergers[-1])
+    while remaining:
+        mergers.append(materialize(_pick_leaders(edges, salt=len(mergers))))
+        edges, remaining = materialize_counted(_contract(edges, mergers[-1]))
 
-    remainder = edges.withColumn("_all", F.lit(True)).groupBy("_all")
-    labels = remainder.applyInArrow(_label_remainder, "node long, component long")
+    labels = mergers.pop()
     for merger in reversed(mergers):
-        labels = merger.join(labels.withColumnRenamed("node", "merged"), "merged", "left").select(
-            "node", F.coalesce("component", "merged").alias("component")
+        labels = merger.join(labels.toDF("leader", "later_leader"), "leader", "left").select(
+            "node", F.coalesce("later_leader", "leader").alias("leader")
         )
-    return labels
+    least = labels.groupBy("leader").agg(F.min("node").alias("component"))
+    return labels.join(least, "leader").select("node", "component")
+
+
+def _pick_leaders(edges: DataFrame, salt: int) -> DataFrame:
+    """Each ``node`` with its ``leader``: the node within two steps that drew the lowest lot."""
 
+    def lowest(candidates: DataFrame) -> DataFrame:
+        lot = F.xxhash64("leader", F.lit(salt))
+        return candidates.groupBy("node").agg(F.min_by("leader", lot).alias("leader"))
 
-def _merge_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    """Map each ``node`` to the least of the nodes that picked the same leader, as ``merged``."""
-    in_reach = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
-    lot = F.xxhash64("candidate", F.lit(salt))
-    picks = in_reach.groupBy("node").agg(F.min_by("candidate", lot).alias("leader"))
-    groups = picks.groupBy("leader").agg(F.min("node").alias("merged"))
-    return picks.join(groups, "leader").select("node", "merged")
+    steps = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    nearby = lowest(edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, leader)"))
+    return lowest(steps.join(nearby.toDF("neighbour", "leader"), "neighbour"))
 
 
 def _contract(edges: DataFrame, merger: DataFrame) -> DataFrame:
     return (
         edges.join(merger.toDF("a", "new_a"), "a")
         .join(merger.toDF("b", "new_b"), "b")
+        .where("new_a != new_b")
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
-
-
-def _label_remainder(edges: pa.Table) -> pa.Table:
-    ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
-    nodes, places = np.unique(ends, return_inverse=True)
-    a, b = np.split(places, 2)
-    root = np.arange(len(nodes))
-    while not np.array_equal(root[a], root[b]):
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-    return pa.table({"node": nodes, "component": nodes[root]})

@@ -4,7 +4,7 @@ import functools
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -42,6 +42,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple:
+    """Materialize ``rows``, and return them followed by aggregates taken in the same pass."""
+    observation = Observation()
+    named = [measure.alias(str(place)) for place, measure in enumerate(measures)]
+    rows = materialize(rows.observe(observation, *named))
+    return rows, *(observation.get[str(place)] for place in range(len(measures)))
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``rows``, and return them with their number."""
+    return materialize_measured(rows, F.count("*"))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize one side of a join, and mark it for broadcast if it is measured to be small.
 
@@ -49,6 +62,5 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     and it overlooks exploded rows. A side that is too large is therefore marked for a shuffle
     join, in which Spark splits hot keys.
     """
-    rows = materialize(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return rows.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+    rows, size = materialize_measured(rows, F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return rows.hint("broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "merge")

@@ -10,14 +10,13 @@ from tests.support.brute_force import components
 from tests.support.rows import frame
 
 
-@pytest.mark.parametrize("finish_at", [0, 40, 10_000])
-def test_components_of_chains_stars_and_scraps(spark, finish_at):
+def test_components_of_chains_stars_and_scraps(spark):
     rng = random.Random(5)
     edges = [(n, n + 1) for n in range(120)] + [(500, leaf) for leaf in range(400, 460)]
     edges += [(rng.randrange(-90, -1), rng.randrange(-90, -1)) for _ in range(50)]
     edges += [(3, 4), (9, 9)]
     table = frame(spark, [{"a": a, "b": b} for a, b in edges], "a long, b long")
-    found = connected_components(table, finish_at).collect()
+    found = connected_components(table).collect()
     assert sorted(found) == sorted(components([(a, b) for a, b in edges if a != b]).items())
 
 
