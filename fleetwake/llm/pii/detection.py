@@ -87,6 +87,12 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(char, 36)) for char in iban[4:] + iban[:4])) % 97
 
 
+def luhn_digit(digits: str) -> str:
+    """The check digit that completes a card number."""
+    weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(digits)))
+    return str(-sum(product // 10 + product % 10 for product in weighted) % 10)
+
+
 def find_mentions(texts: pa.Array) -> Iterator[list[Mention]]:
     """The mentions in each whole text, in order and without overlap; none in a null text."""
     cues = [*(cue for _, cue, _ in _SHAPES), _PERSON_CUE]
@@ -108,12 +114,23 @@ def _canonical(kind: str, written: str) -> str:
     return characters.lower() if kind == "ipv6" else characters
 
 
+def _adds_up(kind: str, value: str) -> bool:
+    """Check digits tell card and account numbers from serial numbers of the same shape."""
+    match kind:
+        case "card":
+            return value[-1] == luhn_digit(value[:-1])
+        case "iban":
+            return iban_remainder(value) == 1
+        case _:
+            return True
+
+
 def _take(text: str, pattern: regex.Pattern, kind: str, mentions: list[Mention]) -> str:
     """Add what ``pattern`` finds to ``mentions``, and blot it out for the patterns that follow."""
 
     def blot(match: regex.Match) -> str:
         value = _canonical(kind, match[0])
-        if not value or kind == "iban" and iban_remainder(value) != 1:
+        if not value or not _adds_up(kind, value):
             return match[0]
         mentions.append(Mention(*match.span(), kind, value))
         return "\n" * len(match[0])

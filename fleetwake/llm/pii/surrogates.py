@@ -6,13 +6,22 @@ import string
 import unicodedata
 from random import Random
 
-from fleetwake.llm.pii.detection import iban_remainder
+from fleetwake.llm.pii.detection import iban_remainder, luhn_digit
 from fleetwake.llm.pii.names import FAMILY, FEMALE, MALE, NAME_KINDS, SCRIPTS
 
 # After so many collisions a surrogate grows by one part, so that no format can run out of values.
 _TRIES_PER_NAME, _TRIES_PER_FORMAT = 3, 16
 _OCTETS_BY_DIGITS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 224)}
 
+# Digits, and the everyday Latin, Cyrillic and Greek letters.
+_ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    "абвгдежзийклмнопрстуфхцчшщыьэюя",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+)
+_HEX_ALPHABETS = (string.digits, "abcdef")
+
 
 def propose(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """A candidate surrogate for the ``value`` of a mention; it cannot be foreseen without the key."""
@@ -58,12 +67,6 @@ def spell(kind: str, surrogate: str, written: str) -> str:
     return "".join([*(next(fresh) if old.isalnum() else old for old in written), *fresh])
 
 
-def luhn_digit(digits: str) -> str:
-    """The check digit that completes a card number."""
-    weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(digits)))
-    return str(-sum(product // 10 + product % 10 for product in weighted) % 10)
-
-
 def _keyed(key: bytes, *parts: object) -> Random:
     return Random(hmac.digest(key, "\0".join(map(str, parts)).encode(), "sha256"))
 
@@ -73,13 +76,12 @@ def _script_and_category(char: str) -> tuple[str, str]:
 
 
 def _alphabet(char: str, keep_hex: bool) -> str:
-    """The characters that may stand for ``char``: nearby ones of its script, case and category."""
+    """What may stand for ``char``: its alphabet, or else nearby characters of its script and case."""
     if not char.isalnum():
         return char
-    letters = 6 if keep_hex else 26
-    for plain in (string.digits, string.ascii_lowercase[:letters], string.ascii_uppercase[:letters]):
-        if char in plain:
-            return plain
+    for lower in _HEX_ALPHABETS if keep_hex else _ALPHABETS:
+        if char.lower() in lower:
+            return lower.upper() if char.isupper() else lower
     row = ord(char) // 32 * 32
     own = _script_and_category(char)
     return "".join(c for c in map(chr, range(row, row + 32)) if _script_and_category(c) == own)

@@ -9,9 +9,9 @@ import pytest
 
 from fleetwake.llm import queries
 from fleetwake.llm.pii import names
-from fleetwake.llm.pii.detection import find_mentions, iban_remainder
+from fleetwake.llm.pii.detection import find_mentions, iban_remainder, luhn_digit
 from fleetwake.llm.pii.replacement import assign_surrogates, replace_personal_data
-from fleetwake.llm.pii.surrogates import luhn_digit, propose, spell
+from fleetwake.llm.pii.surrogates import propose, spell
 from tests.llm.corpus import doc, documents, odd_documents, prose
 from tests.support.rows import frame, records
 
@@ -31,6 +31,10 @@ def shape(text):
     return re.sub("[0-9]", "9", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text)))
 
 
+def is_serial_number(value):
+    return value.isdecimal() and (value[0] not in "23456" or value[-1] != luhn_digit(value[:-1]))
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
@@ -45,6 +49,7 @@ def shape(text):
         ("Frau Dr. Imke Voß", [("female_name", "Imke"), ("family_name", "Voß")]),
         ("Иван Петров", [("male_name", "Иван"), ("family_name", "Петров")]),
         ("CC BY-NC 4.0, v1.2.3.4.5, 999.1.1.1, 2024-01-05 12:30:45, a@b, Mark the Text", []),
+        ("Order 4111111111111112, or 4111 1111 1111 1113", []),
         ("The secret: patience. DE00 3704 0044 0532 0130 0X", []),
     ],
 )
@@ -124,6 +129,6 @@ def test_the_query_changes_exactly_the_documents_with_personal_data(spark, sampl
     after = records(queries.pseudonymised_documents(spark, sample_dir), "doc_id")
     assert sum(row["n_replaced"] for row in after) > 50
     for old, new in zip(before, after, strict=True):
-        values = private.findall(old["text"])
+        values = [value for value in private.findall(old["text"]) if not is_serial_number(value)]
         assert (old["text"] == new["text"]) == (not values)
         assert not any(value in new["text"] for value in values)
