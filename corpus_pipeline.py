@@ -30,10 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources: a document comes as often as it is drawn, which may be not at all."""
-    # Wrapped up, the documents keep even columns that are named like those of a draw.
-    wrapped = docs.select("doc_id", "source", F.struct("*").alias("document"))
-    tokens = mixing.word_count(F.col("document.text"))
-    return mixing.mix_sources(wrapped, tokens).select("document.*")
+    return mixing.draw_documents(docs, tokens=mixing.word_count(F.col("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

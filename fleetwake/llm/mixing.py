@@ -70,34 +70,76 @@ def mix_sources(
     Gives a row per draw: the columns of ``docs``; ``n_tokens``; the ``epoch`` from 0; a ``position``
     from 0 to 1, whose order interleaves the sources evenly; ``source_weight``, ``source_budget`` and
     ``exponent``. These replace columns of the same names. A null source is a source like any other,
-    a repeated row is two documents, and a row without an id is placed by its other values.
+    rows with one id all count and are drawn together, and a row without an id goes by its size.
     Documents without tokens, such as null and empty texts, are never drawn; no rows give no rows.
     """
-    # Wrapped in a struct, a null source joins like any other.
-    origin = F.struct("source").alias("origin")
-    layout = docs.groupBy(origin).agg(F.ceil(F.sqrt(F.count("*"))).alias("blocks"))
-    name = F.coalesce(F.col("doc_id").cast("string"), F.to_json(F.struct("*")))
-    lot = F.xxhash64(F.lit(seed), name).alias("lot")
-    counted = docs.withColumn("n_tokens", F.greatest(tokens.cast("long"), F.lit(0)))
-    rows = (
-        counted.drop(*_ADDED_COLUMNS)
-        .select(origin, lot, "n_tokens", F.struct("*").dropFields("n_tokens").alias("row"))
-        .join(broadcast_if_small(layout), "origin")
+    counted = docs.withColumn("n_tokens", _size(tokens)).drop(*_ADDED_COLUMNS)
+    rows = counted.select(
+        _origin(), _lot(seed), "n_tokens", F.struct("*").dropFields("n_tokens").alias("row")
+    )
+    return _draws(rows, target, seed).select("row.*", "n_tokens", *_ADDED_COLUMNS)
+
+
+def draw_documents(
+    docs: DataFrame, tokens: Column, target: MixTarget = MixTarget(), seed: int = 0
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, each as often as ``mix_sources`` draws it.
+
+    The draws are worked out on sizes alone and boiled down to each source's last one. A document
+    can tell by itself whether its turn comes before that, so the texts are not shuffled.
+    """
+    rows = docs.select("doc_id", "source", _size(tokens).alias("n_tokens"), F.struct("*").alias("row"))
+    rows = rows.select(_origin(), _lot(seed), "n_tokens", "row")
+    turn = F.struct("epoch", _block_lot(seed).alias("block_lot"), "block", "lot")
+    draws = _draws(materialize(rows.drop("row")), target, seed)
+    last_turns = draws.groupBy("origin", "blocks").agg(F.max(turn).alias("last_turn"))
+    return (
+        rows.where("n_tokens > 0")
+        .join(broadcast_if_small(last_turns), "origin")
         .withColumn("block", F.pmod("lot", "blocks"))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), "last_turn.epoch")))
+        .where(turn <= F.col("last_turn"))
+        .select("row.*")
     )
+
+
+def _origin() -> Column:
+    """Wrapped in a struct, a null source joins like any other."""
+    return F.struct("source").alias("origin")
+
+
+def _size(tokens: Column) -> Column:
+    return F.greatest(tokens.cast("long"), F.lit(0))
+
+
+def _lot(seed: int) -> Column:
+    name = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("size "), "n_tokens"))
+    return F.xxhash64(F.lit(seed), name).alias("lot")
+
+
+def _block_lot(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "origin", "epoch", "block")
+
+
+def _draws(rows: DataFrame, target: MixTarget, seed: int) -> DataFrame:
+    """Each of ``rows(origin, lot, n_tokens)`` once for every epoch in which the budget reaches it."""
+    layout = rows.groupBy("origin").agg(F.ceil(F.sqrt(F.count("*"))).alias("blocks"))
+    rows = rows.join(broadcast_if_small(layout), "origin").withColumn("block", F.pmod("lot", "blocks"))
     blocks = materialize(
         rows.groupBy("origin", "block").agg(F.sum("n_tokens").alias("size")).where("size > 0")
     )
     visits = _permute_blocks(blocks, _source_budgets(blocks, target), seed)
 
-    in_block = Window.partitionBy("origin", "block").orderBy("lot", "n_tokens")
-    start = F.col("block_start") + F.col("offset")
+    by_lot = Window.partitionBy("origin", "block").orderBy("lot")
+    spent = {
+        "offset": _sum_before("n_tokens", by_lot.orderBy("lot", "n_tokens")),
+        "end_of_lot": F.sum("n_tokens").over(by_lot),
+    }
     return (
-        rows.withColumn("offset", _sum_before("n_tokens", in_block))
+        rows.withColumns(spent)
         .join(broadcast_if_small(visits), ["origin", "block"])
-        .where((F.col("n_tokens") > 0) & (start + F.col("n_tokens") <= F.col("source_budget")))
-        .withColumn("position", start / F.col("source_budget"))
-        .select("row.*", "n_tokens", *_ADDED_COLUMNS)
+        .where("n_tokens > 0 AND block_start + end_of_lot <= source_budget")
+        .withColumn("position", F.expr("(block_start + offset) / source_budget"))
     )
 
 
@@ -120,8 +162,7 @@ def _source_budgets(blocks: DataFrame, target: MixTarget) -> DataFrame:
 def _permute_blocks(blocks: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     """Each visit to a block within its source's budget, with the tokens spent before it."""
     last_epoch = F.expr("(source_budget - 1) div source_size").cast("int")
-    lot = F.xxhash64(F.lit(seed), "origin", "epoch", "block")
-    in_epoch = Window.partitionBy("origin", "epoch").orderBy(lot, "block")
+    in_epoch = Window.partitionBy("origin", "epoch").orderBy(_block_lot(seed), "block")
     spent = F.col("epoch") * F.col("source_size") + _sum_before("size", in_epoch)
     return (
         blocks.join(budgets.where("source_budget > 0"), "origin")

@@ -11,7 +11,7 @@ from fleetwake.llm import exact_dedup, knn_join, language_id, mixing, packing, q
 from fleetwake.llm.pii.replacement import replace_personal_data
 from fleetwake.llm.warc import reader, writer
 from fleetwake.sources.tables import path_of
-from fleetwake.workspace import new_folder
+from fleetwake.workspace import materialize, new_folder
 
 # Spark hides the value of a setting with "secret" in its name from its logs.
 SURROGATE_KEY_SETTING = "spark.fleetwake.surrogates.secret"
@@ -63,7 +63,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of a mix as large as the corpus, with its sources weighed more evenly."""
     docs = read_table(spark, data_dir, "documents")
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("n_tokens"))
-    return mixing.mix_sources(sized, tokens=F.col("n_tokens"))
+    return mixing.mix_sources(materialize(sized), tokens=F.col("n_tokens"))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwake.llm import queries
-from fleetwake.llm.mixing import MixTarget, choose_exponent, mix_sources, word_count
+from fleetwake.llm.mixing import MixTarget, choose_exponent, draw_documents, mix_sources, word_count
 from tests.llm.corpus import doc, documents, odd_documents, prose
 from tests.support.compare import assert_same_rows
 from tests.support.rows import records
@@ -83,8 +83,20 @@ def test_odd_rows_are_drawn_once_unless_they_have_no_tokens(spark):
     assert (draws[1]["n_tokens"], draws[1]["epoch"], draws[1]["block"]) == (80_000, 0, "extra")
 
 
+@pytest.mark.parametrize("target", [MixTarget(), MixTarget(0.8, size=0.3), MixTarget(1, 9, size=2)])
+def test_whole_documents_are_drawn_alike_without_being_shuffled(spark, capsys, target):
+    docs = documents(spark, [*ROWS, *(row for row in odd_documents() if row["doc_id"] != 9006)])
+    drawn = draw_documents(docs, word_count(F.col("text")), target)
+    drawn.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert drawn.columns == docs.columns
+    assert {row["epoch"] for row in records(drawn)} == {"extra"}
+    assert_same_rows(drawn.select("doc_id", "text"), mix(docs, target).select("doc_id", "text"))
+
+
 def test_no_documents_give_no_draws(spark):
     assert mix(documents(spark, [])).count() == 0
+    assert draw_documents(documents(spark, []), word_count(F.col("text"))).count() == 0
 
 
 def test_the_query_runs_no_python_on_the_executors(spark, sample_dir, capsys):
