@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.workspace import broadcast_if_small, materialize
+from fleetwake.workspace import broadcast_if_small, materialize_measured
 
 
 def identity() -> Column:
@@ -17,13 +17,16 @@ def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     Only the rows to drop are joined, so while they are few the texts are not shuffled. Of rows
     with the same id and text, one stays if any of them is kept.
     """
-    contested = materialize(
+    contested, any_repeated = materialize_measured(
         verdicts.groupBy("identity")
         .agg(F.bool_or("kept").alias("some_kept"), F.bool_and("kept").alias("all_kept"))
-        .where("NOT all_kept")
+        .where("NOT all_kept"),
+        F.bool_or("some_kept"),
     )
-    repeated = broadcast_if_small(contested.where("some_kept").select("identity"))
     rows = docs.select(identity(), F.struct("*").alias("row"))
-    untouched = rows.join(broadcast_if_small(contested.select("identity")), "identity", "left_anti")
-    thinned = rows.join(repeated, "identity", "left_semi").dropDuplicates(["identity"])
-    return untouched.union(thinned).select("row.*")
+    staying = rows.join(broadcast_if_small(contested.select("identity")), "identity", "left_anti")
+    if any_repeated:
+        repeated = broadcast_if_small(contested.where("some_kept").select("identity"))
+        once_each = rows.join(repeated, "identity", "left_semi").dropDuplicates(["identity"])
+        staying = staying.union(once_each)
+    return staying.select("row.*")
