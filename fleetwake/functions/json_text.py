@@ -6,13 +6,14 @@ helpers close those gaps, and clean input is still parsed only once.
 """
 
 import functools
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetwake.schemas import BOOLEAN, STRING, VARIANT, record
+from fleetwake.schemas import STRING, VARIANT, extended, record
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -28,28 +29,38 @@ _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _NUMBER_MARK = "\ufdd0"
 _STRING_MARK = "\ufdd1"
 
+# A text could imitate any envelope that it can foresee, so the envelope's key is drawn by lot.
+_SEAL = f"s{secrets.token_hex(8)}"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing ``value`` once however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
 
 
-def _parse_whole(text: Column, schema: T.DataType) -> Column:
-    """Parse ``text`` inside an envelope, whose end is reached only if nothing trails the value."""
-    envelope = record(values=T.ArrayType(schema), closed=BOOLEAN, flaw=STRING)
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+def _parse_whole(text: Column, schema: T.StructType | T.MapType) -> Column:
+    """Parse an array of ``text`` and a seal, which comes second only if the text is one value."""
+    element = extended(schema, **{_SEAL: STRING}) if isinstance(schema, T.StructType) else schema
+    envelope = record(**{_SEAL: T.ArrayType(element)}, flaw=STRING)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
     return F.from_json(wrapped, envelope, _STRICT)
 
 
 def _is_flawless(envelope: Column) -> Column:
-    return envelope.flaw.isNull() & envelope.closed & (F.size(envelope["values"]) == 1)
+    values = envelope[_SEAL]
+    return envelope.flaw.isNull() & (F.size(values) == 2) & F.get(values, 1)[_SEAL].isNotNull()
+
+
+def _content(envelope: Column, schema: T.StructType | T.MapType) -> Column:
+    value = F.get(envelope[_SEAL], 0)
+    return value.dropFields(_SEAL) if isinstance(schema, T.StructType) else value
 
 
-def read_exact(text: Column, schema: T.DataType) -> Column:
+def read_exact(text: Column, schema: T.StructType | T.MapType) -> Column:
     """``text`` as ``schema``; null unless it is well formed and every value fits its type."""
     return let(
         _parse_whole(text, schema),
-        lambda envelope: F.when(_is_flawless(envelope), F.get(envelope["values"], 0)),
+        lambda envelope: F.when(_is_flawless(envelope), _content(envelope, schema)),
     )
 
 
@@ -76,22 +87,16 @@ def _object_steps(
 ) -> tuple[Column, Column]:
     """A quick parse, and the choice between its value and that of a careful second one."""
     text, envelope = F.col(column), F.col("_envelope")
-    value = F.get(envelope["values"], 0)
-    is_final = _is_flawless(envelope)
-    for key in verbatim:
-        is_final &= _is_as_written(text, key, value[key])
-    careful = _parse_whole(quote_numbers(text, verbatim), schema) if verbatim else envelope
-    choice = F.when(is_final, value).when(is_object(text), F.get(careful["values"], 0))
+    is_final, careful = _is_flawless(envelope), envelope
+    if verbatim:
+        is_final &= ~text.rlike(rf'"(?:{"|".join(verbatim)})"\s*+:\s*+[-\d]')
+        careful = _parse_whole(quote_numbers(text, verbatim), schema)
+    choice = F.when(is_final, _content(envelope, schema)).when(
+        is_object(text), let(careful, lambda parsed: _content(parsed, schema))
+    )
     return _parse_whole(text, schema), choice
 
 
-def _is_as_written(text: Column, key: str, value: Column) -> Column:
-    """Whether ``value`` is nothing that a number is rewritten to, or stands quoted in ``text``."""
-    is_suspect = value.contains(".") | value.contains("Infinity") | (value == "0")
-    spaced, tight = (F.concat(F.lit(f'"{key}":{gap}"'), value, F.lit('"')) for gap in (" ", ""))
-    return value.isNull() | ~is_suspect | text.contains(spaced) | text.contains(tight)
-
-
 def quote_numbers(text: Column, keys: Sequence[str]) -> Column:
     """Put quotes around bare numbers under the given keys, so that they are read as written."""
     names = "|".join(keys)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 DECIMAL_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _FEED_TIME_PATTERN = r"\A(?!0000)\d{8} \d\d?:\d\d?\z"
-_ISO_TIME_PATTERN = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_ISO_MINUTE_PATTERN = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_ISO_TIME_PATTERN = rf"{_ISO_MINUTE_PATTERN}:\d\d(?:\.\d+)?"
+_OFFSET_PATTERN = r"(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def is_finite(number: Column | str) -> Column:
@@ -41,8 +43,12 @@ def parse_feed_time(text: Column, time_zone: str) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """An ISO 8601 time with optional fraction; in UTC unless it names an offset."""
-    zoned = F.when(text.rlike(rf"{_ISO_TIME_PATTERN}\z"), F.concat(text, F.lit("Z"))).when(
-        text.rlike(rf"{_ISO_TIME_PATTERN}(?:Z|[+-]\d\d:\d\d)\z"), text
+    """An ISO 8601 time with optional seconds and fraction; in UTC unless it names an offset."""
+    with_seconds = F.regexp_replace(text, _ISO_MINUTE_PATTERN, "$0:00")
+    zoned = (
+        F.when(text.rlike(rf"{_ISO_TIME_PATTERN}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_ISO_TIME_PATTERN + _OFFSET_PATTERN), text)
+        .when(text.rlike(rf"{_ISO_MINUTE_PATTERN}\z"), F.concat(with_seconds, F.lit("Z")))
+        .when(text.rlike(_ISO_MINUTE_PATTERN + _OFFSET_PATTERN), with_seconds)
     )
     return zoned.try_cast("timestamp_ltz")

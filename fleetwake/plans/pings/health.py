@@ -21,18 +21,21 @@ def field_census(messages: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
     )
-    parent = F.col("parent")
 
     def entry(path: Column, field: Column) -> Column:
         return F.struct(path.alias("field_path"), field.json_type.alias("json_type"))
 
-    children = F.transform(
-        skeleton_fields(F.when(parent.json_type == "object", parent.value).otherwise("{}")),
-        lambda child: entry(F.concat_ws(".", parent["name"], child["name"]), child),
-    )
+    def with_children(parent: Column) -> Column:
+        children = F.transform(
+            skeleton_fields(F.when(parent.json_type == "object", parent.value).otherwise("{}")),
+            lambda child: entry(F.concat_ws(".", parent["name"], child["name"]), child),
+        )
+        return F.concat(F.array(entry(parent["name"], parent)), children)
+
+    # A key with a dot in it can spell the same path as a nested one.
+    entries = F.flatten(F.transform(skeleton_fields(skeleton(F.col("layout"))), with_children))
     return (
-        layouts.withColumn("parent", F.explode(skeleton_fields(skeleton(F.col("layout")))))
-        .select("*", F.inline(F.concat(F.array(entry(parent["name"], parent)), children)))
+        layouts.select("*", F.inline(F.array_distinct(entries)))
         .groupBy("field_path", "json_type")
         .agg(
             F.sum("messages").alias("messages"),
