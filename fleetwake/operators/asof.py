@@ -4,15 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.config import DAY, HOUR
-from fleetwake.functions.clock import MICROS, period_number
+from fleetwake.functions.clock import period_number
 from fleetwake.operators.sequences import with_next
-
-# Bucket widths in microseconds: an hour, about three months, about five centuries.
-_FAN_OUT = 2048
-_WIDTHS = [float(HOUR * MICROS * _FAN_OUT**level) for level in range(3)]
-
-# The range of timestamps, in microseconds.
-_EARLIEST, _LATEST = -(2**63), 2**63 - 1
+from fleetwake.workspace import broadcast_if_small
 
 
 def with_valid_to(versions: DataFrame) -> DataFrame:
@@ -22,47 +16,32 @@ def with_valid_to(versions: DataFrame) -> DataFrame:
     return linked.withColumn("valid_to", F.col("next.valid_from")).drop("next")
 
 
-def asof_join(rows: DataFrame, time: Column | str, versions: DataFrame, name: str) -> DataFrame:
+def asof_join(rows: DataFrame, time: str, versions: DataFrame, name: str) -> DataFrame:
     """Add, as the struct ``name``, the latest of ``versions`` whose ``valid_from`` <= ``time``.
 
     It is null before the first version and where ``time`` is null. No row is lost or multiplied.
 
-    The versions are turned into spans that cover all time. Each span is filed under the buckets
-    it touches, at the finest width that keeps them few, and each row looks into its one bucket
-    per width. That makes a hash join of a range join, so Spark can broadcast a timeline that it
-    finds small enough, and ``rows`` are then never shuffled.
+    Each version is filed under the hours in which it was in force, as far as ``rows`` reach, which
+    makes a hash join of a range join. While those are measured to be few, ``rows`` are not
+    shuffled. Their times are read twice.
     """
-    first, last, width = F.col("_first"), F.col("_last"), F.col("_width")
-    fitting = [F.when(last / size - first / size <= _FAN_OUT, size) for size in _WIDTHS]
-    filed = (
-        _spans(versions, name)
-        .withColumn("_width", F.coalesce(*fitting))
-        .withColumn("_bucket", F.explode(F.sequence(F.floor(first / width), F.floor(last / width))))
-    )
-    micros = F.coalesce(F.unix_micros(time), F.lit(_EARLIEST))
-    return (
-        rows.withColumn("_width", F.explode(F.lit(_WIDTHS)))
-        .withColumn("_bucket", F.floor(micros / width))
-        .join(filed, ["_width", "_bucket"])
-        .where(micros.between(first, last))
-        .select(*rows.columns, name)
-    )
-
-
-def _spans(versions: DataFrame, name: str) -> DataFrame:
-    """Each version's ``_first`` and ``_last`` microsecond; a null version precedes all."""
-    starts = versions.select(
-        F.unix_micros("valid_from").alias("_first"), F.struct(*versions.columns).alias(name)
-    )
-    beginning = versions.sparkSession.range(1, numPartitions=1).select(
-        F.lit(_EARLIEST).alias("_first")
-    )
-    linked = with_next(
-        starts.unionByName(beginning, allowMissingColumns=True),
-        keys=[],
-        order="_first",
-        block=F.floor(F.col("_first") / (DAY * MICROS)),
-        columns=["_first"],
+    hour, start_hour = period_number(time, HOUR), period_number("valid_from", HOUR)
+    first, last = _hours_to_file(rows.select(hour), versions.select(start_hour))
+    since, until = F.greatest(start_hour, first), F.least(period_number("valid_to", HOUR), last)
+    filed = with_valid_to(versions).select(
+        F.explode(F.when(since <= until, F.sequence(since, until))).alias("_hour"),
+        F.struct(*versions.columns).alias(name),
+        F.col("valid_to").alias("_end"),
     )
-    last = F.coalesce(F.col("next._first") - 1, F.lit(_LATEST))
-    return linked.select(name, "_first", last.alias("_last"))
+    has_begun = F.col(name).valid_from <= F.col(time)
+    has_ended = (F.col("_end") <= F.col(time)).eqNullSafe(True)
+    in_force = (F.least(hour, last) == F.col("_hour")) & has_begun & ~has_ended
+    return rows.join(broadcast_if_small(filed), in_force, "left").drop("_hour", "_end")
+
+
+def _hours_to_file(row_hours: DataFrame, start_hours: DataFrame) -> tuple[Column, Column]:
+    """From the rows' first hour to their last, or to the one after which nothing changes."""
+    both = row_hours.toDF("asked").unionByName(start_hours.toDF("begun"), allowMissingColumns=True)
+    hours = both.selectExpr("min(asked)", "greatest(min(asked), least(max(asked), max(begun)))")
+    first, last = (F.lit(hour).cast("long") for hour in hours.first())
+    return first, last

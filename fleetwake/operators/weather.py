@@ -61,7 +61,7 @@ def weather_or_fallback(condition: Column | str, temperature: Column | str) -> d
     }
 
 
-def with_weather(rows: DataFrame, time: Column | str, timeline: DataFrame) -> DataFrame:
+def with_weather(rows: DataFrame, time: str, timeline: DataFrame) -> DataFrame:
     """Add the weather in force at ``time``, however old, or the fallback if there is none yet.
 
     The new columns are ``fetch_id``, ``fetched_at``, ``weather_condition``, ``temperature`` and

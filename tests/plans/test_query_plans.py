@@ -6,6 +6,8 @@ import pytest
 
 from fleetwake import workspace
 from fleetwake.catalog import named_queries
+from fleetwake.operators import weather
+from fleetwake.sources import tables
 from tests.support.compare import assert_same_rows, stated_result
 
 QUERIES = named_queries()
@@ -78,3 +80,18 @@ def test_a_side_too_large_to_broadcast_is_shuffled(spark, sample_dir, plan_of, m
     monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 100)
     assert "Broadcast" not in plan_of(name)
     assert_same_rows(QUERIES[name](spark, sample_dir), stated_result(name, sample_dir))
+
+
+@pytest.mark.parametrize(("limit", "join"), [(2**25, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_the_weather_is_joined_on_one_hourly_key(spark, sample_dir, capsys, monkeypatch, limit, join):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", limit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    polls = tables.vehicle_responses(session, sample_dir)
+    timeline = weather.observations(tables.weather_responses(session, sample_dir))
+    joined = weather.with_weather(polls, "polled_at", timeline)
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "Generate" not in plan
+    assert re.search(rf"{join} \[.*polled_at.* / 3600.*\], \[_hour#\d+L\], LeftOuter", plan)
+    assert joined.count() == polls.count()
