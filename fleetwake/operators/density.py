@@ -22,7 +22,7 @@ _LATER_CELLS_IN_REACH = [(y, x) for y in range(3) for x in range(-2, 3) if (y, x
 
 # Undecided cells are split this many ways along each axis, down to a few nanometres.
 _FAN_OUT = 16
-_MAX_LEVELS = 9
+_LEVELS = 9
 
 _POSITION = ["latitude", "longitude"]
 
@@ -93,6 +93,7 @@ def _links(core: DataFrame, cells: DataFrame, side_m: float, radius_m: float) ->
 
     Two patches are linked if their rims come within reach, and are not if their bounding boxes
     stay out of it. The few pairs that remain are split into smaller patches and asked again.
+    Patches that cannot get smaller are settled site by site.
     """
     offsets = ", ".join(f"struct({y} AS dy, {x} AS dx)" for y, x in _LATER_CELLS_IN_REACH)
     pairs = (
@@ -105,7 +106,7 @@ def _links(core: DataFrame, cells: DataFrame, side_m: float, radius_m: float) ->
     may_touch = _box_gap_m(*rims) <= radius_m
     touch = _rims_touch(*rims, radius_m).alias("linked")
     links = []
-    for _ in range(_MAX_LEVELS):
+    for level in range(1, _LEVELS + 1):
         graded = materialize(
             pairs.where(may_touch).select("a", "b", "a_y", "a_x", "b_y", "b_x", touch)
         )
@@ -115,12 +116,26 @@ def _links(core: DataFrame, cells: DataFrame, side_m: float, radius_m: float) ->
             break
         nodes = undecided.select(F.explode(F.array("a", "b")).alias("node"))
         contested = core.join(cells.join(nodes, "node", "left_semi"), ["y", "x"], "left_semi")
-        side_m /= _FAN_OUT
-        patches = _patches(contested, side_m).drop("node")
-        pairs = _split(_split(undecided, patches, "a"), patches, "b")
+        if level == _LEVELS:
+            links.append(_linked_by_sites(undecided, contested, side_m, radius_m))
+        else:
+            side_m /= _FAN_OUT
+            patches = _patches(contested, side_m).drop("node")
+            pairs = _split(_split(undecided, patches, "a"), patches, "b")
     return functools.reduce(DataFrame.union, links)
 
 
+def _linked_by_sites(
+    pairs: DataFrame, sites: DataFrame, side_m: float, radius_m: float
+) -> DataFrame:
+    """Those pairs of patches of which some two sites are in reach of each other."""
+    for end in "ab":
+        own = sites.select(*grid_cell(side_m), here()).toDF(f"{end}_y", f"{end}_x", f"{end}_site")
+        pairs = pairs.join(own, [f"{end}_y", f"{end}_x"])
+    in_reach = planar_distance_m(F.col("a_site"), F.col("b_site")) <= radius_m
+    return pairs.where(in_reach).select("a", "b").distinct()
+
+
 def _split(pairs: DataFrame, patches: DataFrame, end: str) -> DataFrame:
     """Replace the patch at one end of each pair by the smaller ``patches`` inside it."""
     parent = {f"{end}_{axis}": F.floor(F.col(axis) / _FAN_OUT) for axis in "yx"}

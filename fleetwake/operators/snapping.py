@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from fleetwake.config import CITY_PLANE
 from fleetwake.functions.geo import here, project_on_segment
+from fleetwake.functions.json_text import let
 from fleetwake.operators.fixes import LINE
 from fleetwake.operators.neighbours import grid_cell
-from fleetwake.workspace import broadcast_if_small
+from fleetwake.workspace import broadcast_if_small, materialize
 
 _CELL_M = 50.0
-_CELL_DIAGONAL_M = _CELL_M * math.sqrt(2) + 0.01
+# Shortlists are narrowed from squares of so many cells across down to the single cell.
+_SQUARE_WIDTHS = (512, 16, 1)
 _LINE_CELL = [*LINE, "_y", "_x"]
 
 
@@ -26,7 +28,8 @@ def place_on_lines(rows: DataFrame, vertices: DataFrame) -> DataFrame:
     point in it. The map bounds that table, so ``rows`` are read twice but rarely shuffled.
     """
     in_cells = rows.withColumns(dict(zip(("_y", "_x"), grid_cell(_CELL_M))))
-    shortlists = _shortlists(in_cells.select(*_LINE_CELL).distinct(), _segments(vertices))
+    cells = materialize(in_cells.select(*_LINE_CELL).distinct())
+    shortlists = _shortlists(cells, _segments(vertices))
 
     shortlist, start, end = F.col("_shortlist"), F.col("_segment.start"), F.col("_segment.end")
     ranked = F.transform(shortlist, lambda segment: _ranked(here(), segment))
@@ -42,7 +45,7 @@ def place_on_lines(rows: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def _segments(vertices: DataFrame) -> DataFrame:
-    """Each ``segment`` of each line. A line has at most a thousand vertices."""
+    """Each ``segment`` of each line."""
     line = Window.partitionBy(*LINE)
     vertex = F.struct("along_m", "latitude", "longitude")
     segment = F.struct(
@@ -54,21 +57,37 @@ def _segments(vertices: DataFrame) -> DataFrame:
 
 
 def _shortlists(cells: DataFrame, segments: DataFrame) -> DataFrame:
-    """Per cell, the segments at most one diagonal farther from its centre than the nearest."""
+    """Each cell's ``_shortlist``. A square tries only those of the larger square around it."""
+    known = segments.groupBy(*LINE).agg(F.collect_list("segment").alias("_shortlist"))
+    keys = LINE
+    for width, outer_width in zip(_SQUARE_WIDTHS, (None, *_SQUARE_WIDTHS)):
+        squares = cells.select(*LINE, *_zoomed_out(width)).toDF(*_LINE_CELL).distinct()
+        if outer_width:
+            squares = squares.withColumn("_outer", F.array(*_zoomed_out(outer_width // width)))
+            known = known.select(*LINE, F.array("_y", "_x").alias("_outer"), "_shortlist")
+            keys = [*LINE, "_outer"]
+        narrowed = _narrowed(F.col("_shortlist"), width * _CELL_M).alias("_shortlist")
+        known = squares.join(known, keys).select(*_LINE_CELL, narrowed)
+    return known
+
+
+def _zoomed_out(factor: int) -> list[Column]:
+    return [F.floor(F.col(axis) / factor) for axis in ("_y", "_x")]
+
+
+def _narrowed(segments: Column, side_m: float) -> Column:
+    """The segments at most one diagonal farther from a square's centre than the nearest."""
     centre = F.struct(
-        ((F.col("_y") + 0.5) * _CELL_M / CITY_PLANE.metres_per_degree_lat).alias("latitude"),
-        ((F.col("_x") + 0.5) * _CELL_M / CITY_PLANE.metres_per_degree_lon).alias("longitude"),
-    )
-    _, offset_m = project_on_segment(centre, F.col("segment.start"), F.col("segment.end"))
-    return (
-        cells.join(segments, LINE)
-        .withColumn("offset_m", offset_m)
-        .withColumn("least_m", F.min("offset_m").over(Window.partitionBy(*_LINE_CELL)))
-        .where(F.col("offset_m") <= F.col("least_m") + _CELL_DIAGONAL_M)
-        .groupBy(*_LINE_CELL)
-        .agg(F.collect_list("segment").alias("_shortlist"))
+        ((F.col("_y") + 0.5) * side_m / CITY_PLANE.metres_per_degree_lat).alias("latitude"),
+        ((F.col("_x") + 0.5) * side_m / CITY_PLANE.metres_per_degree_lon).alias("longitude"),
     )
 
+    def near_enough(ranked: Column) -> Column:
+        reach_m = F.array_min(ranked.offset_m) + side_m * math.sqrt(2) + 0.01
+        return let(reach_m, lambda most: F.filter(ranked, lambda one: one.offset_m <= most).segment)
+
+    return let(F.transform(segments, lambda segment: _ranked(centre, segment)), near_enough)
+
 
 def _ranked(place: Column, segment: Column) -> Column:
     """A struct that sorts segments by their distance from ``place``, then along the line."""

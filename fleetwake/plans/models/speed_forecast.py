@@ -125,7 +125,7 @@ def _recent_deviation(periods: DataFrame, keys: Sequence[str], name: str) -> Dat
 def _fit_correction(training: DataFrame) -> Column:
     """The expected deviation, as a weighted sum of the recent ones."""
     size = training.count()
-    if size <= 2 * len(_DEVIATIONS):
+    if not size:
         return F.lit(0.0)
     learner = LinearRegression(labelCol="deviation", solver="normal", regParam=_RIDGE / size)
     model = learner.fit(training.withColumn("features", array_to_vector(F.array(*_DEVIATIONS))))

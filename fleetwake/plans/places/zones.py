@@ -1,7 +1,5 @@
 """Traffic through the geofences: volumes, headways at junctions and journeys between terminals."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from fleetwake.config import HOUR, MAX_TRIP_GAP_S
 from fleetwake.functions.clock import period_start, seconds_between, utc_date
 from fleetwake.functions.geo import inside
 from fleetwake.operators.boxes import BOUNDS, points_in_boxes, well_formed
-from fleetwake.operators.fixes import LINE, with_adjacent_fix
+from fleetwake.operators.fixes import LINE, trip_runs, with_adjacent_fix
 from fleetwake.operators.percentiles import exact_percentiles
 from fleetwake.operators.sequences import time_block, with_previous
 from fleetwake.operators.traffic import per_vehicle, traffic_measures
@@ -92,51 +90,34 @@ def headways(fixes: DataFrame, zones: DataFrame) -> DataFrame:
     return linked.select(*columns, headway_s.alias("headway_s"))
 
 
-def rider_waits(waits: DataFrame, max_headway_s: int = HOUR) -> DataFrame:
+def rider_waits(waits: DataFrame, break_s: int = HOUR) -> DataFrame:
     """From ``headways``, how long a rider who turns up at random waits, per zone, line and date.
 
     More riders turn up in long gaps, so uneven spacing raises the mean wait above half the mean
-    headway. That ``excess_wait_s`` is what bunching costs. Longer gaps are breaks in service.
+    headway. That ``excess_wait_s`` is what bunching costs. Every headway counts, however long;
+    ``service_breaks`` says how many of them were over ``break_s``.
     """
     headway_s = F.col("headway_s")
     mean_wait_s = F.try_divide(F.sum(headway_s * headway_s), 2 * F.sum(headway_s))
     return (
-        waits.where(headway_s <= max_headway_s)
+        waits.where(headway_s.isNotNull())
         .groupBy("zone_id", *LINE, utc_date("event_time").alias("event_date"))
         .agg(
             F.count("*").alias("headways"),
             F.avg(headway_s).alias("mean_headway_s"),
             mean_wait_s.alias("mean_wait_s"),
             (mean_wait_s - F.avg(headway_s) / 2).alias("excess_wait_s"),
+            F.count_if(headway_s > break_s).alias("service_breaks"),
+            F.max(headway_s).alias("longest_headway_s"),
         )
     )
 
 
-def legs(
-    fixes: DataFrame, zones: DataFrame, max_travel_s: int, columns: Sequence[str] = ()
-) -> DataFrame:
-    """Each move from a vehicle's last fix in one zone to its first in the next, as ``travel_s``.
-
-    Where zones overlap, a fix belongs to the lowest id. A leg carries the ``columns`` of its last
-    fix, and in ``previous`` those of its first.
-    """
-    calls = (
-        points_in_boxes(fixes, zones)
-        .groupBy("event_time", "vehicle_id", *columns)
-        .agg(F.min("zone_id").alias("to_zone_id"))
-    )
-    return (
-        with_adjacent_fix(calls, max_travel_s, ["to_zone_id", *columns])
-        .withColumn("from_zone_id", F.col("previous.to_zone_id"))
-        .where("from_zone_id != to_zone_id")
-        .withColumn("travel_s", seconds_between("previous.event_time", "event_time"))
-    )
-
-
 def flows(fixes: DataFrame, terminals: DataFrame, max_travel_s: int = 2 * HOUR) -> DataFrame:
     """Journeys and their running times per pair of terminals, by direction, whatever the route."""
+    calls = _calls(fixes, terminals, "vehicle_id")
     return (
-        legs(fixes, terminals, max_travel_s)
+        _legs(with_adjacent_fix(calls, max_travel_s, ["to_zone_id"]))
         .groupBy("from_zone_id", "to_zone_id")
         .agg(
             F.count("*").alias("journeys"),
@@ -147,20 +128,40 @@ def flows(fixes: DataFrame, terminals: DataFrame, max_travel_s: int = 2 * HOUR)
     )
 
 
-def running_times(
-    fixes: DataFrame, junctions: DataFrame, max_travel_s: int = HOUR // 2
-) -> DataFrame:
+def running_times(fixes: DataFrame, junctions: DataFrame) -> DataFrame:
     """How long each line takes from one junction to the next: the figures behind a timetable.
 
-    ``median_s`` is the usual running time, and ``p85_s`` one that 17 buses of 20 can keep.
+    Every leg within one trip counts, however slow. ``median_s`` is the usual running time, and
+    ``p85_s`` one that 17 buses of 20 can keep.
     """
-    on_one_line = legs(fixes, junctions, max_travel_s, LINE).where(
-        "previous.route_id = route_id AND previous.direction_id = direction_id"
+    needed = fixes.select("id", "vehicle_id", "event_time", *LINE, "latitude", "longitude")
+    on_trips = trip_runs(["id"]).label(needed).withColumn("trip", F.col("run.first.id"))
+    linked = with_previous(
+        _calls(on_trips.dropna(subset=LINE), junctions, "trip", *LINE),
+        keys=["trip"],
+        order=["event_time"],
+        block=time_block("event_time"),
+        columns=["event_time", "to_zone_id"],
     )
     return exact_percentiles(
-        on_one_line,
+        materialize(_legs(linked).drop("previous")),
         [*LINE, "from_zone_id", "to_zone_id"],
         "travel_s",
         {"median_s": 50, "p85_s": 85},
         count_as="legs",
     )
+
+
+def _calls(fixes: DataFrame, zones: DataFrame, *keys: str) -> DataFrame:
+    """The fixes in a zone, with its ``to_zone_id``. Where zones overlap, the lowest id counts."""
+    in_zones = points_in_boxes(fixes, zones)
+    return in_zones.groupBy("event_time", *keys).agg(F.min("zone_id").alias("to_zone_id"))
+
+
+def _legs(linked_calls: DataFrame) -> DataFrame:
+    """Each move from the last fix in one zone to the first in the next, with its ``travel_s``."""
+    return (
+        linked_calls.withColumn("from_zone_id", F.col("previous.to_zone_id"))
+        .where("from_zone_id != to_zone_id")
+        .withColumn("travel_s", seconds_between("previous.event_time", "event_time"))
+    )

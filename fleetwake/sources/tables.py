@@ -4,11 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetwake import schemas
-from fleetwake.sources import storage
-
-# Compressed JSON that is worth a task of its own, and that a scan splits without help.
-_JSON_BYTES_PER_TASK = 128 * 1024
-_SCAN_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
 def path_of(data_dir: str, name: str) -> str:
@@ -20,21 +15,6 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _read_for_parsing(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table of JSON text so that parsing it uses every core.
-
-    JSON compresses so well that a scan of one task can hold many seconds of parsing. Tables
-    that small are spread by their first column; larger ones are never shuffled.
-    """
-    rows = _read(spark, path, schema)
-    cores = spark.sparkContext.defaultParallelism
-    size = storage.size_in_bytes(spark, path)
-    tasks = min(cores, size // _JSON_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * _SCAN_BYTES_PER_TASK:
-        return rows
-    return rows.repartition(tasks, schema.names[0])
-
-
 def vehicle_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed answers of the vehicle feed, one row per poll."""
     return _read(spark, path_of(data_dir, "vehicle_responses"), schemas.VEHICLE_RESPONSES)
@@ -47,7 +27,7 @@ def weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ping_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dump of the message topic, one row per raw ping message."""
-    return _read_for_parsing(spark, path_of(data_dir, "ping_messages"), schemas.MESSAGES)
+    return _read(spark, path_of(data_dir, "ping_messages"), schemas.MESSAGES)
 
 
 def bus_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,9 @@ def test_nearest_neighbours_in_crowds_and_in_the_open(spark, crowd):
     )
 
 
-def test_density_clusters_equal_textbook_dbscan(spark):
+@pytest.mark.parametrize("levels", [1, 9])
+def test_density_clusters_equal_textbook_dbscan(spark, monkeypatch, levels):
+    monkeypatch.setattr("fleetwake.operators.density._LEVELS", levels)
     rng = random.Random(9)
     places = [place(-500, -500)] * 50 + [place(-700, 0)] * 4 + scatter(rng, 350, 400)
     # Pairs of diagonal streaks that are just in and just out of reach of each other.

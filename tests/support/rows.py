@@ -113,3 +113,13 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
 def data_files(folder: Path | str) -> set[Path]:
     """The current Parquet files under a folder. Spark names every file it writes anew."""
     return {file for file in Path(folder).rglob("*.parquet") if PREVIOUS_VERSIONS not in file.parts}
+
+
+def history(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """History rows with the given fields, numbered in the given order."""
+    return frame(spark, [history_row(n) | row for n, row in enumerate(rows)], schemas.HISTORY)
+
+
+def tuples(rows: DataFrame, *names: str) -> list[tuple]:
+    """The named columns of the rows, sorted by them."""
+    return [tuple(row.values()) for row in records(rows.select(*names), *names)]
