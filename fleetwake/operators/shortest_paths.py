@@ -1,52 +1,30 @@
-"""Least costs to a set of goals in a graph whose links are mostly local."""
+"""Least costs to a set of goals, by relaxing a frontier with joins."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.workspace import materialize
+from fleetwake.workspace import materialize_counted, materialize_measured
 
 
 def least_costs(links: DataFrame, goals: DataFrame) -> DataFrame:
     """For each ``node`` that can reach one of ``goals(node)``, the least ``total`` cost.
 
-    ``links(source, target, cost, region)`` are one-way, with costs that are not negative.
-    ``region`` groups nearby sources, and one task must be able to hold a region's links.
-    They are read in every pass, so they should be materialized.
-
-    In each pass, every region that has something to gain relaxes its own links until nothing
-    changes. So the passes count the region borders that a best path crosses, not its hops.
+    ``links(source, target, cost)`` are one-way, with costs that are not negative. They are read in
+    every pass, so they should be materialized. In each pass the nodes whose total has just improved
+    make offers to those that lead to them, until nothing improves, however long the paths are.
     """
-    best = materialize(goals.select("node", F.lit(0.0).alias("total")).distinct())
-    while True:
-        priced = links.join(best.toDF("target", "target_total"), "target", "left")
-        offer = F.col("cost") + F.col("target_total")
-        gaining = materialize(
-            priced.join(best.toDF("source", "source_total"), "source", "left")
-            .where(offer < F.coalesce("source_total", F.lit(float("inf"))))
-            .select("region")
-            .distinct()
-        )
-        if gaining.isEmpty():
-            return best
-        relaxed = (
-            priced.join(gaining, "region", "left_semi")
-            .groupBy("region")
-            .applyInArrow(_relax_region, "node long, total double")
+    best, frontier_size = materialize_counted(
+        goals.selectExpr("node", "0D AS total", "true AS improved").distinct()
+    )
+    while frontier_size:
+        frontier = best.where("improved").selectExpr("node AS target", "total")
+        offers = links.join(frontier, "target").selectExpr("source AS node", "total + cost AS offer")
+        known, offered = F.min("total"), F.min("offer")
+        improved = F.coalesce(offered < known, known.isNull())
+        best, frontier_size = materialize_measured(
+            best.unionByName(offers, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.least(known, offered).alias("total"), improved.alias("improved")),
+            F.count_if("improved"),
         )
-        best = materialize(best.union(relaxed).groupBy("node").agg(F.min("total").alias("total")))
-
-
-def _relax_region(links: pa.Table) -> pa.Table:
-    """Bellman-Ford over one region's links, starting from the totals known for their targets."""
-    ends = np.concatenate([links["source"].to_numpy(), links["target"].to_numpy()])
-    nodes, places = np.unique(ends, return_inverse=True)
-    source, target = np.split(places, 2)
-    cost = links["cost"].to_numpy()
-    total = np.full(len(nodes), np.inf)
-    total[target] = links["target_total"].fill_null(np.inf).to_numpy()
-    while (better := (offer := cost + total[target]) < total[source]).any():
-        np.minimum.at(total, source[better], offer[better])
-    reached = np.isfinite(total)
-    return pa.table({"node": nodes[reached], "total": total[reached]})
+    return best.drop("improved")

@@ -10,20 +10,17 @@ from fleetwake.operators.shortest_paths import least_costs
 from fleetwake.workspace import materialize
 
 
-def travel_times_to_downtown(fixes: DataFrame, region_cells: int = 128) -> DataFrame:
+def travel_times_to_downtown(fixes: DataFrame) -> DataFrame:
     """The least riding time from each map cell to one flagged as downtown; changing buses is free.
 
-    Each observed move between two cells is a one-way link that costs its mean duration. Paths are
-    searched in square regions ``region_cells`` wide, so the map bounds what a task holds.
+    Each observed move between two cells is a one-way link that costs its mean duration.
     """
     origin = map_cell(F.col("previous"))
     is_driven = F.col("step_kmh") <= MAX_PLAUSIBLE_KMH
-    region = cell_number(*[F.floor(axis / region_cells) for axis in origin.values()])
     moves = materialize(
         with_step(fixes)
         .groupBy(
             F.when(is_driven, cell_number(**origin)).alias("source"),
-            F.when(is_driven, region).alias("region"),
             cell_number(**map_cell()).alias("target"),
         )
         .agg(F.avg("step_s").alias("cost"), F.bool_or("is_delayed").alias("ends_downtown"))

@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from fleetwake.operators.components import connected_components
 from fleetwake.operators.shortest_paths import least_costs
 from tests.support.brute_force import components
@@ -20,8 +18,7 @@ def test_components_of_chains_stars_and_scraps(spark):
     assert sorted(found) == sorted(components([(a, b) for a, b in edges if a != b]).items())
 
 
-@pytest.mark.parametrize("region_size", [25, 1000])
-def test_least_costs_follow_one_way_links_across_regions(spark, region_size):
+def test_least_costs_follow_one_way_links_along_paths_of_any_length(spark):
     rng = random.Random(6)
     links = {(n + 1, n): 1.0 for n in range(70)} | {(80, 81): 1.0, (0, 82): 1.0, (5, 4): 0.0}
     links |= {(rng.randrange(70), rng.randrange(70)): rng.uniform(5, 60) for _ in range(25)}
@@ -32,11 +29,11 @@ def test_least_costs_follow_one_way_links_across_regions(spark, region_size):
                 expected[source] = min(expected.get(source, 1e9), cost + expected[target])
 
     rows = [
-        {"source": source, "target": target, "cost": cost, "region": source // region_size}
+        {"source": source, "target": target, "cost": cost}
         for (source, target), cost in links.items()
     ]
     found = least_costs(
-        frame(spark, rows, "source long, target long, cost double, region long"),
+        frame(spark, rows, "source long, target long, cost double"),
         frame(spark, [{"node": 0}, {"node": 0}, {"node": 99}], "node long"),
     )
     assert sorted(found.collect()) == sorted(expected.items())
