@@ -1,5 +1,7 @@
 """Places found in the data instead of drawn by hand: jams, stops, slow spots and radio shadows."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from fleetwake.operators.centres import find_centres
 from fleetwake.operators.components import connected_components
 from fleetwake.operators.density import density_clusters
 from fleetwake.operators.fixes import LINE, with_adjacent_fix, with_step
-from fleetwake.workspace import materialize
+from fleetwake.workspace import materialize, materialize_counted, materialize_measured
 
 # The steps in hour, row and column from a cell-hour to the later ones that it touches.
 _TOUCHING = ((0, 0, 1), (0, 1, -1), (0, 1, 0), (0, 1, 1), (1, 0, 0))
@@ -80,25 +82,44 @@ def dead_zones(
     min_silence_s: int = 3 * MINUTE,
     max_silence_s: int = 30 * MINUTE,
     min_vehicles: int = 2,
+    false_alarm: float = 0.01,
 ) -> DataFrame:
-    """The map cells in which buses lose contact, with the share of their fixes that did.
+    """The map cells in which buses lose contact more often than chance can explain.
 
     A *dropout* is a fix after which a bus falls silent and then comes back on the same line; a
-    longer silence is a break in service. One vehicle alone points to its radio, not to the place.
+    longer silence is a break in service. A cell's ``expected_dropouts`` follow from the fleet's
+    rate, or from its visitors' own rates if that gives more, so faulty units do not make a zone.
+    By a Chernoff bound, the chance that any cell is listed wrongly is at most ``false_alarm``.
     """
     silence_s = seconds_between("event_time", "next.event_time")
     is_dropout = silence_s >= min_silence_s
-    return (
+    visits, fleet_rate = materialize_measured(
         with_adjacent_fix(fixes.where(~at_origin()), max_silence_s, LINE, ahead=True)
         .where("next.route_id = route_id AND next.direction_id = direction_id")
         .withColumns(map_cell())
-        .groupBy("cell_y", "cell_x")
+        .groupBy("cell_y", "cell_x", "vehicle_id")
         .agg(
             F.count("*").alias("fixes"),
             F.count_if(is_dropout).alias("dropouts"),
-            F.count_distinct(F.when(is_dropout, F.col("vehicle_id"))).alias("vehicles"),
-            F.avg(F.when(is_dropout, silence_s)).alias("avg_silence_s"),
+            F.sum(F.when(is_dropout, silence_s)).alias("silence_s"),
+        ),
+        F.sum("dropouts") / F.sum("fixes"),
+    )
+    own_rates = visits.groupBy("vehicle_id").agg((F.sum("dropouts") / F.sum("fixes")).alias("rate"))
+    by_visitors, by_fleet = F.sum(F.expr("fixes * rate")), F.sum("fixes") * (fleet_rate or 0.0)
+    cells, cell_count = materialize_counted(
+        visits.join(own_rates, "vehicle_id")
+        .groupBy("cell_y", "cell_x")
+        .agg(
+            F.sum("fixes").alias("fixes"),
+            F.sum("dropouts").alias("dropouts"),
+            F.count_if(F.col("dropouts") > 0).alias("vehicles"),
+            F.try_divide(F.sum("silence_s"), F.sum("dropouts")).alias("avg_silence_s"),
+            (F.sum("dropouts") / F.sum("fixes")).alias("dropout_share"),
+            F.greatest(by_visitors, by_fleet).alias("expected_dropouts"),
         )
-        .where(F.col("vehicles") >= min_vehicles)
-        .withColumn("dropout_share", F.col("dropouts") / F.col("fixes"))
     )
+    seen, expected = F.col("dropouts"), F.col("expected_dropouts")
+    surprise = F.when(seen > expected, seen * F.log(seen / expected) - (seen - expected))
+    is_significant = surprise >= math.log(max(cell_count, 1) / false_alarm)
+    return cells.where(is_significant & (F.col("vehicles") >= min_vehicles))

@@ -79,7 +79,7 @@ def slow_spot_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_dead_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places where several buses lost contact in the middle of a trip."""
+    """The places where buses lose contact more often than chance or faulty units can explain."""
     return discovery.dead_zones(_fixes(spark, data_dir))
 
 

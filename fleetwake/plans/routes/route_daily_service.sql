@@ -11,12 +11,12 @@ WITH service AS (
     FROM service
     GROUP BY ALL
 ), trip_minutes AS (
-    SELECT route_id, event_date, start_time,
+    SELECT route_id, start_time,
         unnest(generate_series(date_trunc('minute', start_time), end_time, INTERVAL 1 MINUTE))
             AS minute_time
     FROM service
 ), peaks AS (
-    SELECT route_id, event_date, minute_time, count(*) AS under_way
+    SELECT route_id, minute_time::DATE AS event_date, minute_time, count(*) AS under_way
     FROM trip_minutes
     WHERE minute_time >= start_time
     GROUP BY route_id, event_date, minute_time

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.config import FALLBACK_CONDITION, HOUR, MINUTE
+from fleetwake.config import DAY, FALLBACK_CONDITION, HOUR, MINUTE
 from fleetwake.functions.clock import MICROS, period_number, seconds_between, utc_date
 from fleetwake.operators.fixes import gap_s, is_service_trip, trip_runs
 from fleetwake.operators.percentiles import exact_percentiles
@@ -55,8 +55,8 @@ def trip_reliability(fixes: DataFrame) -> DataFrame:
 def daily_service(fixes: DataFrame) -> DataFrame:
     """What each route delivered per day, going by the service trips that started on it.
 
-    ``peak_vehicles`` is the most of those trips under way at one whole minute, first reached at
-    ``peak_at``. It is the number of buses that the route needs.
+    ``peak_vehicles`` is the most trips under way at one whole minute of the day, also counting
+    those from the day before. It is first reached at ``peak_at``, and is what the route needs.
     """
     route_day = ["route_id", "event_date"]
     trips = materialize(
@@ -80,7 +80,20 @@ def daily_service(fixes: DataFrame) -> DataFrame:
         (F.sum(seconds_between("start_time", "end_time")) / HOUR).alias("service_hours"),
         (F.sum("length") / 1000).alias("distance_km"),
     )
-    return totals.join(_peak_overlap(trips, route_day), route_day)
+    return totals.join(_peak_overlap(_cut_at_midnight(trips), route_day), route_day)
+
+
+def _cut_at_midnight(trips: DataFrame) -> DataFrame:
+    days = F.sequence(period_number("start_time", DAY), period_number("end_time", DAY))
+    first = F.timestamp_seconds(F.col("day") * DAY)
+    last = F.timestamp_micros((F.col("day") + 1) * DAY * MICROS - 1)
+    return trips.withColumn("day", F.explode(days)).withColumns(
+        {
+            "event_date": utc_date(first),
+            "start_time": F.greatest("start_time", first),
+            "end_time": F.least("end_time", last),
+        }
+    )
 
 
 def _peak_overlap(trips: DataFrame, keys: list[str]) -> DataFrame:

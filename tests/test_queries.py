@@ -16,6 +16,8 @@ CATALOGUE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encodi
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if sql_specs.has_statement(name)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
+# These tables have no radio shadow; test_discovery.py plants one.
+MAY_FIND_NOTHING = {"signal_dead_zones"}
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +45,7 @@ def result_of(spark, request) -> Iterator[Callable[[str, str], pa.Table]]:
 @pytest.mark.parametrize("name", STATED)
 def test_query_returns_what_its_sql_states(result_of, request, name, tables):
     expected = stated_result(name, request.getfixturevalue(tables))
-    assert expected.num_rows > 0
+    assert expected.num_rows > 0 or name in MAY_FIND_NOTHING
     assert_same_rows(result_of(name, tables), expected)
 
 
