@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.operators.fixes import bare_fixes, distinct_fixes
 from fleetwake.operators.jumps import filter_jumps
-from fleetwake.plans.tracks import drawing, episodes, motion
+from fleetwake.plans.tracks import drawing, episodes, motion, untangling
 from fleetwake.sources import tables
 from fleetwake.workspace import new_folder
 
@@ -65,3 +65,8 @@ def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_day_track_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's daily path, exported as one line geometry."""
     return drawing.export_day_tracks(_bare_fixes(spark, data_dir), new_folder(spark, "tracks"))
+
+
+def shared_id_track_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position on a track of its own bus, so that ids shared by several give usable speeds."""
+    return untangling.split_tracks(tables.bus_history(spark, data_dir))
