@@ -24,6 +24,7 @@ from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
 from fleetwake.plans.tracks.drawing import export_day_tracks
 from fleetwake.session import build_session
 from fleetwake.sources import storage, stores
+from fleetwake.sources.dashboard_view import DashboardView
 from fleetwake.sources.database import SETTINGS_PREFIX, HistoryDatabase
 from fleetwake.sources.dated_table import SCHEMA_FILE, DatedTable
 from fleetwake.sources.kafka import KafkaTopic
@@ -31,8 +32,9 @@ from fleetwake.sources.load_folder import LoadFolder
 from fleetwake.sources.stores import ProcessorStores
 from fleetwake.streaming import events, panels, scoring, sessions, stalls, weather_join
 from fleetwake.streaming.job import StreamJob
-from fleetwake.streaming.processor import processor, status_updater
+from fleetwake.streaming.processor import last_fix_table, processor, status_updater
 from fleetwake.streaming.publisher import publisher
+from fleetwake.streaming.system import DEFAULT_FLUSH_INTERVAL, LiveSystem, live_system
 
 # The jobs that follow the message topic into one store: how to open the store, and the job.
 FOLLOWERS = {
@@ -59,22 +61,32 @@ Options = argparse.Namespace
 def publish(spark: SparkSession, options: Options) -> None:
     """Turn landed vehicle responses into ping messages."""
     responses = LoadFolder(spark, options.responses, schemas.VEHICLE_RESPONSES).stream()
-    topic = _topic(spark, options.topic)
-    _run(publisher(responses, options.weather, topic, options.checkpoint, options.routes), options)
+    topic, routes = _topic(spark, options.topic), options.routes
+    job = publisher(responses, options.weather, topic, options.checkpoint, routes, options.heartbeats)
+    _run(job, options)
 
 
 def process(spark: SparkSession, options: Options) -> None:
     """Process ping messages into the history, the live status and the quarantine."""
-    database = _database(spark, options)
-    into = ProcessorStores(
-        database.create_if_absent() if database else stores.history_table(spark, options.history),
-        stores.status_table(spark, options.status),
-        stores.quarantine_table(spark, options.quarantine),
-    )
-    source = _topic(spark, options.topic).stream()
+    source, into = _topic(spark, options.topic).stream(), _processor_stores(spark, options)
     _run(processor(source, into, options.checkpoint, _rules(options)), options)
 
 
+def run_live(spark: SparkSession, options: Options) -> None:
+    """Run the publisher and the processor together, from landed responses to the stores."""
+    system = live_system(
+        LoadFolder(spark, options.responses, schemas.VEHICLE_RESPONSES).stream(),
+        options.weather,
+        _topic(spark, options.topic),
+        _processor_stores(spark, options),
+        options.checkpoint,
+        options.routes,
+        _rules(options),
+        options.flush_every,
+    )
+    _run(system, options)
+
+
 def follow(spark: SparkSession, options: Options) -> None:
     """Keep one live table current from the ping messages."""
     open_store, define_job = FOLLOWERS[options.job]
@@ -146,9 +158,21 @@ def append_backlog(spark: SparkSession, options: Options) -> None:
 
 
 def recover_rejects(spark: SparkSession, options: Options) -> None:
-    """Process into the history table the quarantined messages that can be mended."""
-    quarantine = stores.quarantine_table(spark, _existing(spark, options.quarantine))
-    mending.recover(quarantine, _stored_history(spark, options), _rules(options))
+    """Replay the quarantined messages that can be mended into the history and the live status."""
+    into = ProcessorStores(
+        _stored_history(spark, options),
+        stores.status_table(spark, options.status),
+        stores.quarantine_table(spark, _existing(spark, options.quarantine)),
+    )
+    last_fixes = last_fix_table(spark, options.checkpoint) if options.checkpoint else None
+    effects = mending.replay_quarantine(into, _rules(options), last_fixes)
+    effects.groupBy("replay_effect").count().show()
+
+
+def load_dashboards(spark: SparkSession, options: Options) -> None:
+    """Load history rows into the database, under the table and column names that dashboards use."""
+    view = DashboardView.over(_configured_database(spark)).create_if_absent()
+    loading.load_database(_read(spark, options.rows, schemas.HISTORY), view.stored, options.refused)
 
 
 def merge_files(spark: SparkSession, options: Options) -> None:
@@ -253,15 +277,26 @@ def _stored_history(spark: SparkSession, options: Options) -> DatedTable:
 
 def _database(spark: SparkSession, options: Options) -> HistoryDatabase | None:
     """The configured database, if the options ask for it in place of a history folder."""
-    if options.history != "database":
-        return None
+    return _configured_database(spark) if options.history == "database" else None
+
+
+def _configured_database(spark: SparkSession) -> HistoryDatabase:
     database = HistoryDatabase.configured(spark)
     if database is None:
         raise SystemExit(f"Set {SETTINGS_PREFIX}url to keep the history in a database.")
     return database
 
 
-def _topic(spark: SparkSession, address: str) -> LoadFolder | KafkaTopic:
+def _processor_stores(spark: SparkSession, options: Options) -> ProcessorStores:
+    database = _database(spark, options)
+    return ProcessorStores(
+        database.create_if_absent() if database else stores.history_table(spark, options.history),
+        stores.status_table(spark, options.status),
+        stores.quarantine_table(spark, options.quarantine),
+    )
+
+
+def _topic(spark: SparkSession, address: str) -> stores.Topic:
     if address.startswith("kafka://"):
         return KafkaTopic.at(spark, address)
     return stores.message_folder(spark, address)
@@ -271,7 +306,7 @@ def _rules(options: Options) -> PingRules:
     return PingRules(time_zone=options.time_zone)
 
 
-def _run(job: StreamJob, options: Options) -> None:
+def _run(job: StreamJob | LiveSystem, options: Options) -> None:
     if options.once:
         job.catch_up()
     else:
@@ -325,7 +360,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=True)
         return command
 
-    add(publish, ["responses", "weather"], topic, live, routes)
+    published = add(publish, ["responses", "weather"], topic, live, routes)
+    published.add_argument("--heartbeats", help="where polls are recorded, if not in the checkpoint")
+    whole = add(
+        run_live, ["responses", "weather", "status", "quarantine"], history, topic, live, routes, zone
+    )
+    whole.add_argument("--flush-every", default=DEFAULT_FLUSH_INTERVAL, help="between store writes")
     add(process, ["status", "quarantine"], history, topic, live, zone)
     add(follow, ["output"], topic, live, zone).add_argument("job", choices=FOLLOWERS)
     add(join_weather, ["responses", "weather", "output"], live, routes)
@@ -336,7 +376,9 @@ def _parser() -> argparse.ArgumentParser:
     add(rebuild, ["responses", "weather", "output"], routes, zone)
     add(load_history, ["rows", "history", "refused"])
     add(append_backlog, ["messages", "history", "quarantine"], zone)
-    add(recover_rejects, ["quarantine", "history"], zone)
+    add(load_dashboards, ["rows", "refused"])
+    recovered = add(recover_rejects, ["quarantine", "history", "status"], zone)
+    recovered.add_argument("--checkpoint", help="that of the stopped processor, to keep it in step")
     add(merge_files, ["history"])
     add(compact, ["history", "output"])
     add(repair_weather, ["history", "weather", "log"])

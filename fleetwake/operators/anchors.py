@@ -112,11 +112,12 @@ def _scan_until_settled(
     is_busy = F.col("vid").isin([row.vid for row in busy])
     lane = F.when(is_busy, balanced_block(pings.where(is_busy), "seq", lanes)).otherwise(0)
     in_lanes = pings.withColumn("lane", lane)
-    scanned = materialize(scan(in_lanes, first_leads))
-    while not (leads := materialize(_corrected_leads(scanned.where(is_busy)))).isEmpty():
+    first_scan = materialize(scan(in_lanes, first_leads))
+    scanned = first_scan.where(is_busy)
+    while not (leads := materialize(_corrected_leads(scanned))).isEmpty():
         rescanned = scan(in_lanes.where(is_busy).join(leads, _LANE, "left_semi"), leads)
         scanned = materialize(scanned.join(leads, _LANE, "left_anti").unionByName(rescanned))
-    return scanned
+    return first_scan.where(~is_busy).unionByName(scanned)
 
 
 def _corrected_leads(scanned: DataFrame) -> DataFrame:

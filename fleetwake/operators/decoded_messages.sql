@@ -4,7 +4,7 @@ WITH documents AS (
     SELECT *,
         CASE WHEN json_valid(msg_value) AND regexp_matches(msg_value, '^\s*\{')
             THEN regexp_replace(
-                msg_value, '("(?:vid|tmstmp|lat|lon|rt|rtdir|des)"\s*:\s*)(-?\d[\d.eE+-]*)',
+                msg_value, '("(?:vid|tmstmp|lat|lon|rt|rtdir|des|prdctdn)"\s*:\s*)(-?\d[\d.eE+-]*)',
                 '\1"\2"', 'g')
         END AS doc
     FROM topic

@@ -18,30 +18,35 @@ LAST_FIX = record(vid=STRING, seq=BIGINT, event_time=TIMESTAMP, latitude=DOUBLE,
 _CARRIED = LAST_FIX.names[1:]
 
 
-def last_fixes_of(pings: DataFrame, *within: str) -> DataFrame:
-    """The ``LAST_FIX`` of each vehicle, or of each vehicle ``within`` further groups."""
-    groups = pings.groupBy("vid", *within)
-    return groups.agg(*[F.max_by(name, "seq").alias(name) for name in _CARRIED])
+def last_fixes_of(pings: DataFrame) -> DataFrame:
+    """The ``LAST_FIX`` of each vehicle."""
+    return pings.groupBy("vid").agg(*[F.max_by(name, "seq").alias(name) for name in _CARRIED])
 
 
-def with_previous_ping(pings: DataFrame, last_fixes: DataFrame | None = None) -> DataFrame:
-    """Add ``previous``: the fix that the vehicle reported just before, in arrival order.
+def with_previous_ping(
+    pings: DataFrame, last_fixes: DataFrame | None = None, block: Column | None = None
+) -> DataFrame:
+    """Add ``previous``, the fix that the vehicle reported just before, and mark its ``is_newest``.
 
-    Late and repeated pings count like any other, and ``last_fixes`` precede them all. A vehicle's
-    pings are ordered in blocks of ``seq``, each of which is handed the fix that ended the block
-    before. Reads ``pings`` several times, so they should be persisted or materialized.
+    The order is that of arrival: late and repeated pings count like any other, and ``last_fixes``
+    precede them all. A vehicle's pings are ordered in blocks of ``seq``, and only the first and last
+    of each meet the other blocks. Unless a ``block`` is given, ``pings`` are read twice.
     """
-    fix = F.struct(*_CARRIED)
-    blocked = pings.withColumn("_block", balanced_block(pings, "seq"))
-    handovers = _preceded_by(last_fixes, last_fixes_of(blocked, "_block")).select(
-        "vid", "_block", F.lag(fix).over(Window.partitionBy("vid").orderBy("_block")).alias("_from")
+    fix, order = F.struct(*_CARRIED), F.col("seq")
+    in_block = Window.partitionBy("vid", "_block").orderBy(order)
+    across_blocks = Window.partitionBy("vid").orderBy("_block", order)
+    blocked = pings.withColumn("_block", balanced_block(pings, "seq") if block is None else block)
+    local = blocked.withColumns(
+        {"previous": F.lag(fix).over(in_block), "is_newest": F.lead(order).over(in_block).isNull()}
     )
-    in_block = Window.partitionBy("vid", "_block").orderBy("seq")
-    return (
-        blocked.withColumn("previous", F.lag(fix).over(in_block))
-        .join(handovers, ["vid", "_block"], "left")
-        .select(*pings.columns, F.coalesce("previous", "_from").alias("previous"))
+    at_border = F.col("previous").isNull() | F.col("is_newest")
+    mended = _preceded_by(last_fixes, local.where(at_border)).withColumns(
+        {
+            "previous": F.coalesce("previous", F.lag(fix).over(across_blocks)),
+            "is_newest": F.lead(order).over(across_blocks).isNull(),
+        }
     )
+    return local.where(~at_border).unionByName(mended.where("_block >= 0")).drop("_block")
 
 
 def _preceded_by(last_fixes: DataFrame | None, blocked: DataFrame) -> DataFrame:
@@ -72,10 +77,13 @@ def measure(linked: DataFrame, rules: PingRules = DEFAULT_RULES) -> DataFrame:
 
 
 def enrich(
-    pings: DataFrame, last_fixes: DataFrame | None = None, rules: PingRules = DEFAULT_RULES
+    pings: DataFrame,
+    last_fixes: DataFrame | None = None,
+    rules: PingRules = DEFAULT_RULES,
+    block: Column | None = None,
 ) -> DataFrame:
     """Every ping with its speed and risk flag; see ``with_previous_ping`` and ``measure``."""
-    return measure(with_previous_ping(pings, last_fixes), rules)
+    return measure(with_previous_ping(pings, last_fixes, block), rules)
 
 
 def enrich_newest(

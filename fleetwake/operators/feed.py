@@ -1,16 +1,25 @@
 """From landed vehicle responses to raw pings, and on to keyed JSON messages."""
 
 import functools
+import itertools
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fleetwake.config import PUBLISHED_ROUTES
 from fleetwake.functions.clock import iso_text
-from fleetwake.functions.json_text import let, object_texts, quote_numbers, read_exact, read_path
-from fleetwake.operators.sequences import balanced_block, with_position
+from fleetwake.functions.json_text import (
+    is_object,
+    let,
+    object_texts,
+    quote_numbers,
+    read_exact,
+    read_path,
+)
+from fleetwake.operators.sequences import Blocks, measured_blocks, spreading_blocks
 from fleetwake.operators.weather import with_weather
 from fleetwake.schemas import STRING, record
 from fleetwake.workspace import materialize
@@ -21,8 +30,8 @@ PING_FIELDS = ("vid", "tmstmp", "lat", "lon", "rt", "rtdir", "des")
 
 RAW_PING = record(**dict.fromkeys(PING_FIELDS, STRING))
 
-# Each poll is given this many arrival numbers. A body that needs more would be gigabytes long.
-_MAX_PINGS_PER_POLL = 2**24
+# Fewer polls than this are not worth a task of their own.
+POLLS_PER_TASK = 400
 
 
 def distinct_polls(responses: DataFrame) -> DataFrame:
@@ -62,45 +71,105 @@ def on_routes(pings: DataFrame, routes: Sequence[str] = PUBLISHED_ROUTES) -> Dat
     return pings.where(F.col("rt").isin(*routes))
 
 
-def compose_messages(
-    polls: DataFrame,
+def outcome(pings: Column) -> Column:
+    """How the poll of a response row ended, given its ``reported_pings``."""
+    return (
+        F.when(F.col("http_status").isNull(), "no_response")
+        .when(F.col("http_status") != 200, "http_error")
+        .when(F.exists(pings, lambda ping: ping.isNotNull()), "ok")
+        .when(is_object(F.col("body")), "no_vehicles")
+        .otherwise("malformed")
+    )
+
+
+def prepare_polls(
+    responses: DataFrame,
     weather_timeline: DataFrame,
-    routes: Sequence[str] = PUBLISHED_ROUTES,
-    last_seq: int = 0,
-    only: DataFrame | None = None,
+    routes: Sequence[str],
+    blocks: Blocks,
+    published: DataFrame | None = None,
 ) -> DataFrame:
-    """One message per ping on ``routes`` in the distinct ``polls``.
-
-    ``msg_value`` is the feed's own JSON object, unknown fields included, followed by the
-    ``weather`` in force at the poll and ``timestamp_produced``. ``msg_key`` is the vehicle id, or
-    the poll's epoch second for a ping without one. ``seq`` ascends from ``last_seq``, with gaps,
-    by poll and then by place in the poll. ``received_at`` is the time of the poll, so that
-    publishing again gives the same messages.
+    """Each poll once, unless it was ``published``, with its ``outcome`` and ``records`` on ``routes``.
 
-    ``only``, a materialized table of distinct ``poll_id`` values, narrows the polls to those.
+    Each of the ``blocks`` of poll ids becomes one partition, in order. That one shuffle serves to
+    drop the copies, to spread the parsing and to number the messages.
     """
-    answered = polls.where(F.col("http_status") == 200)
-    ids = materialize(answered.select("poll_id")) if only is None else only.select("poll_id")
-    turns = with_position(ids, order=["poll_id"], block=balanced_block(ids, "poll_id"), name="turn")
-    pings = (
-        with_weather(answered.join(turns, "poll_id"), "polled_at", weather_timeline)
-        .withColumn("additions", _added_fields())
-        .select("*", F.posexplode(_pings_with_texts()).alias("array_index", "item"))
-        .select("*", "item.text", "item.ping.vid", "item.ping.rt")
+    body = F.when(F.col("http_status") == 200, F.col("body"))
+    polls = with_weather(responses, "polled_at", weather_timeline).withColumns(
+        {"body": body, "is_new": F.lit(True)}
     )
-    place = F.when(F.col("array_index") < _MAX_PINGS_PER_POLL, F.col("array_index")).otherwise(
-        F.raise_error(f"A response holds more than {_MAX_PINGS_PER_POLL} pings.")
+    if published is not None:
+        polls = polls.unionByName(published.select("poll_id"), allowMissingColumns=True)
+    in_order = Window.partitionBy("block").orderBy("poll_id", "is_new")
+    is_copy = F.lag("poll_id").over(in_order).eqNullSafe(F.col("poll_id"))
+    return (
+        polls.withColumn("block", blocks.number)
+        .repartitionById(blocks.count, "block")
+        .withColumn("is_copy", is_copy)
+        .where("is_new AND NOT is_copy")
+        .select("block", "poll_id", "poller_id", "polled_at", *_contents(tuple(routes)))
+        .withColumn("before", F.sum("records").over(in_order.orderBy("poll_id")) - F.col("records"))
     )
-    return on_routes(pings, routes).select(
-        (F.col("turn") * _MAX_PINGS_PER_POLL + place + last_seq).alias("seq"),
-        F.coalesce("vid", F.unix_seconds("polled_at").cast("string")).alias("msg_key"),
-        _merge_objects(F.col("text"), F.col("additions")).alias("msg_value"),
+
+
+def tally(prepared: DataFrame) -> list[Row]:
+    """The ``polls`` and ``records`` of each ``block`` and ``outcome`` of ``prepare_polls``."""
+    totals = F.count("*").alias("polls"), F.sum("records").alias("records")
+    return prepared.groupBy("block", "outcome").agg(*totals).collect()
+
+
+def messages_of(prepared: DataFrame, tallies: Sequence[Row], last_seq: int = 0) -> DataFrame:
+    """One message per record of ``prepare_polls``, given their ``tally``.
+
+    ``msg_value`` is the feed's own JSON object, unknown fields included, followed by the
+    ``weather`` in force at the poll and ``timestamp_produced``. ``msg_key`` is the vehicle id, or
+    the poll's epoch second for a ping without one. ``seq`` counts on from ``last_seq``, by poll and
+    then by place in the poll. ``received_at`` is the time of the poll, so that publishing again
+    gives the same messages.
+    """
+    sizes = Counter()
+    for row in tallies:
+        sizes[row.block] += row.records
+    starts = itertools.accumulate(map(sizes.__getitem__, range(max(sizes, default=0))), initial=1)
+    start = F.expr(f"array({', '.join(f'{last_seq + start}L' for start in starts)})[block]")
+    return prepared.select("*", F.posexplode("pings").alias("place", "ping")).select(
+        (start + F.col("before") + F.col("place")).alias("seq"),
+        F.coalesce("ping.vid", F.unix_seconds("polled_at").cast("string")).alias("msg_key"),
+        _merge_objects(F.col("ping.text"), F.col("additions")).alias("msg_value"),
         F.col("polled_at").alias("received_at"),
         "poll_id",
-        "array_index",
+        "ping.array_index",
     )
 
 
+def compose_messages(
+    responses: DataFrame, weather_timeline: DataFrame, routes: Sequence[str] = PUBLISHED_ROUTES
+) -> DataFrame:
+    """The ``messages_of`` all polls in ``responses``, as one batch."""
+    spread = spreading_blocks(responses.sparkSession)
+    blocks = measured_blocks(responses, "poll_id", lambda polls: min(spread, polls // POLLS_PER_TASK))
+    prepared = materialize(prepare_polls(responses, weather_timeline, routes, blocks))
+    return messages_of(prepared, tally(prepared))
+
+
+@functools.cache
+def _contents(routes: tuple[str, ...]) -> tuple[Column, Column]:
+    """A poll's ``additions``, and its ``outcome``, ``records`` and ``pings`` from a single parse."""
+
+    def summarise(items: Column) -> Column:
+        def entry(item: Column, place: Column) -> Column:
+            fields = place.alias("array_index"), item.ping.vid.alias("vid"), item.text.alias("text")
+            return F.when(item.ping.rt.isin(*routes), F.struct(*fields))
+
+        def summary(pings: Column) -> Column:
+            records = F.coalesce(F.array_size(pings), F.lit(0)).cast("long")
+            return F.struct(outcome(items.ping).alias("outcome"), records.alias("records"), pings.alias("pings"))
+
+        return let(F.array_compact(F.transform(items, entry)), summary)
+
+    return _added_fields().alias("additions"), F.inline(F.array(let(_pings_with_texts(), summarise)))
+
+
 @functools.cache
 def _added_fields() -> Column:
     """What the publisher adds to each ping of a poll, as the text of a JSON object."""

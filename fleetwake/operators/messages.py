@@ -1,6 +1,7 @@
 """Decoding and validation of ping messages. The steps work on streams too."""
 
 import functools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +23,21 @@ _MESSAGE_VALUE = extended(
 )
 
 
-def decode(messages: DataFrame, time_zone: str = "UTC") -> DataFrame:
+def decode(messages: DataFrame, time_zone: str = "UTC", extra: Sequence[str] = ()) -> DataFrame:
     """Add to every message the fields of its ``msg_value`` and its ``fault``, null if it is valid.
 
     The feed's fields are kept as the text they were written in, beside the typed
     ``event_time``, ``latitude`` and ``longitude``. The weather and ``produced_at`` are optional:
     where they are unreadable they are null and the message stays valid. ``time_zone`` is that of
-    the feed's clock.
+    the feed's clock. The ``extra`` fields are read too, as text.
     """
+    schema = extended(_MESSAGE_VALUE, **dict.fromkeys(extra, STRING))
     # Filters are not pushed through a generator, which would parse the text again for each.
     return (
-        with_object(messages, "_value", "msg_value", _MESSAGE_VALUE, verbatim=PING_FIELDS)
+        with_object(messages, "_value", "msg_value", schema, verbatim=(*PING_FIELDS, *extra))
         .withColumn("_typed", _typed_fields(time_zone))
         .select(*messages.columns, F.inline_outer("_typed"))
-        .select("*", *_derived_fields())
+        .select("*", *_derived_fields(), *(f"_value.{name}" for name in extra))
         .drop("_value")
     )
 
@@ -43,35 +45,43 @@ def decode(messages: DataFrame, time_zone: str = "UTC") -> DataFrame:
 @functools.cache
 def _typed_fields(time_zone: str) -> Column:
     value = F.col("_value")
-    return F.array(
-        F.struct(
-            value,
-            parse_feed_time(value.tmstmp, time_zone).alias("event_time"),
-            parse_decimal(value.lat).alias("latitude"),
-            parse_decimal(value.lon).alias("longitude"),
-        )
-    )
+    typed = _parsed(value.tmstmp, value.lat, value.lon, time_zone)
+    return F.array(F.struct(value, *(column.alias(name) for name, column in typed.items())))
+
+
+def _parsed(tmstmp: Column, lat: Column, lon: Column, time_zone: str) -> dict[str, Column]:
+    return {
+        "event_time": parse_feed_time(tmstmp, time_zone),
+        "latitude": parse_decimal(lat),
+        "longitude": parse_decimal(lon),
+    }
+
+
+def _fault(is_malformed: Column, vid: Column) -> Column:
+    lacks_position = F.isnull("latitude") | F.isnull("longitude")
+    checks = is_malformed, vid.isNull(), lacks_position, F.isnull("event_time")
+    return F.coalesce(*map(F.when, checks, FAULTS))
 
 
 @functools.cache
 def _derived_fields() -> tuple[Column, ...]:
     value = F.col("_value")
-    checks = (
-        value.isNull(),
-        value.vid.isNull(),
-        F.col("latitude").isNull() | F.col("longitude").isNull(),
-        F.col("event_time").isNull(),
-    )
     condition = text_at(F.col("msg_value"), ["weather", "condition"], value.weather.condition)
     return (
         *[value[name].alias(name) for name in (*PING_FIELDS, "timestamp_produced")],
         condition.alias("weather_condition"),
         *[value.weather[name].alias(name) for name in ("temperature", "wind_speed")],
         parse_iso_time(value.timestamp_produced).alias("produced_at"),
-        F.coalesce(*map(F.when, checks, FAULTS)).alias("fault"),
+        _fault(value.isNull(), value.vid).alias("fault"),
     )
 
 
+def revalidate(decoded: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Judge decoded messages again, after the text of their ``tmstmp``, ``lat`` or ``lon`` changed."""
+    typed = decoded.withColumns(_parsed(F.col("tmstmp"), F.col("lat"), F.col("lon"), time_zone))
+    return typed.withColumn("fault", _fault(F.col("fault") == FAULTS[0], F.col("vid")))
+
+
 def slim(decoded: DataFrame) -> DataFrame:
     """Decoded messages without the text that no store needs, for keeping them between steps."""
     is_rejected = F.col("fault").isNotNull() | too_long()

@@ -7,8 +7,8 @@ inside each block, and then mend only the block borders.
 A ``block`` is a non-null integer expression that never decreases along the order.
 """
 
-import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,14 @@ BLOCK_S = 4 * HOUR
 
 # A search among more ranges would outgrow what the JVM compiles to machine code.
 _MAX_MEASURED_RANGES = 32
-_SAMPLE_ROWS = 2000
+_QUANTILES = 512
+
+
+class Blocks(NamedTuple):
+    """The ``number`` of each row's block, which lies from 0 to just below ``count``."""
+
+    number: Column
+    count: int
 
 
 def time_block(time: Column | str) -> Column:
@@ -31,12 +38,21 @@ def time_block(time: Column | str) -> Column:
 def even_bounds(rows: DataFrame, column: str, parts: int) -> list[int]:
     """The ascending bounds of up to ``parts`` about equally full ranges of an integer column.
 
-    They are read off a small sample. They only share out work, and never affect a result.
+    They are approximate. They only share out work, and never affect a result.
     """
-    values = rows.select(column)
-    share = min(1.0, _SAMPLE_ROWS / max(values.count(), 1))
-    sample = sorted(row[0] for row in values.sample(share, seed=0).collect()) or [0]
-    return sorted({sample[(len(sample) - 1) * step // parts] for step in range(parts + 1)})
+    return _bounds(_measure(rows, column)[1], parts)
+
+
+def _measure(rows: DataFrame, column: str) -> tuple[int, list[int]]:
+    """The number of rows and evenly spaced quantiles of a column, in one pass."""
+    shares = ", ".join(f"{step / _QUANTILES}D" for step in range(_QUANTILES + 1))
+    spread = f"percentile_approx({column}, array({shares}), {2 * _QUANTILES})"
+    total, quantiles = rows.selectExpr("count(*)", spread).first()
+    return total, quantiles or [0]
+
+
+def _bounds(quantiles: Sequence[int], parts: int) -> list[int]:
+    return sorted({quantiles[(len(quantiles) - 1) * step // parts] for step in range(parts + 1)})
 
 
 def range_number(column: str, bounds: Sequence[int], splits: int = 1) -> Column:
@@ -67,15 +83,21 @@ def spreading_blocks(spark: SparkSession) -> int:
     return max(partitions, 4 * spark.sparkContext.defaultParallelism)
 
 
-def balanced_block(rows: DataFrame, column: str, blocks: int | None = None) -> Column:
-    """Blocks, numbered from 0, that split ``rows`` about evenly along an integer column.
+def measured_blocks(rows: DataFrame, column: str, wanted: Callable[[int], int]) -> Blocks:
+    """Up to ``wanted(number of rows)`` blocks that split ``rows`` evenly along an integer column.
 
     Arrival numbers have gaps of any size, so the blocks are measured, which scans that column.
-    By default there are enough of them to spread one key over the whole cluster.
     """
-    blocks = blocks or spreading_blocks(rows.sparkSession)
+    total, quantiles = _measure(rows, column)
+    blocks = max(wanted(total), 1)
     ranges = min(blocks, _MAX_MEASURED_RANGES)
-    return range_number(column, even_bounds(rows, column, ranges), blocks // ranges)
+    bounds, splits = _bounds(quantiles, ranges), blocks // ranges
+    return Blocks(range_number(column, bounds, splits), max(len(bounds) - 1, 1) * splits)
+
+
+def balanced_block(rows: DataFrame, column: str, blocks: int | None = None) -> Column:
+    """The number among ``measured_blocks``; by default enough to spread a key over the cluster."""
+    return measured_blocks(rows, column, lambda _: blocks or spreading_blocks(rows.sparkSession)).number
 
 
 def first_rows(
@@ -166,12 +188,11 @@ def with_adjacent(
     )
 
 
-def with_position(rows: DataFrame, *, order: Sequence[str], block: Column, name: str) -> DataFrame:
-    """Number all rows from 1 along ``order``. Blocks must count from 0. Reads ``rows`` twice."""
-    blocked = rows.withColumn("_block", block)
-    sizes = dict(blocked.groupBy("_block").count().collect())
-    earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    offsets = itertools.accumulate(earlier_sizes, initial=0)
-    offset = F.expr(f"array({', '.join(f'{before}L' for before in offsets)})[_block]")
-    place = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
-    return blocked.withColumn(name, offset + place).drop("_block")
+def with_place(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """Number each key's rows from 1 along an integer column. Reads ``rows`` three times."""
+    blocked = rows.withColumn("_block", balanced_block(rows, order))
+    before = F.sum("count").over(Window.partitionBy(key).orderBy("_block")) - F.col("count")
+    offsets = blocked.groupBy(key, "_block").count().select(key, "_block", before.alias("_before"))
+    in_block = F.row_number().over(Window.partitionBy(key, "_block").orderBy(order))
+    place = (F.col("_before") + in_block).alias(name)
+    return blocked.join(offsets, [key, "_block"]).select(*rows.columns, place)

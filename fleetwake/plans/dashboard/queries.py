@@ -1,13 +1,19 @@
 """The dashboard's queries over the history of a data folder."""
 
+import functools
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwake.functions.clock import as_utc
 from fleetwake.operators.fixes import distinct_fixes
 from fleetwake.plans.dashboard import map_layers, panels
+from fleetwake.plans.history.loading import load_database
 from fleetwake.sources import tables
+from fleetwake.sources.dashboard_view import TIME_COLUMN, DashboardView
+from fleetwake.sources.database import HistoryDatabase
+from fleetwake.workspace import new_folder
 
 # The range and the clock, in UTC, that the dashboard opens with.
 RANGE_START = "2024-01-04 00:05:00"
@@ -55,3 +61,33 @@ def speed_heatmap_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_point_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair, repeatable sample of 500 positions per route."""
     return map_layers.point_sample(tables.bus_history(spark, data_dir))
+
+
+def dashboard_database_view(
+    spark: SparkSession,
+    data_dir: str,
+    now: str = NOW,
+    start: str = RANGE_START,
+    end: str = RANGE_END,
+    map_start: str | None = None,
+    map_end: str | None = None,
+) -> DataFrame:
+    """The three panels, stacked, served from a database under the names that dashboards use."""
+    database = HistoryDatabase.configured(spark) or HistoryDatabase.embedded(spark)
+    view = DashboardView.over(database).create_if_absent()
+    load_database(tables.bus_history(spark, data_dir), view.stored, new_folder(spark, "refused"))
+
+    history = view.read().withColumnRenamed(TIME_COLUMN, "event_time")
+    map_range = map_start or as_utc(now) - timedelta(hours=1), map_end or now
+    served = {
+        "route_speed_5m": panels.route_speeds(history, start, end),
+        "recent_positions": panels.recent_positions(history, *map_range, now),
+        "geometry_track": panels.geometry_track(history, start, end),
+    }
+    named = (
+        rows.withColumnRenamed(TIME_COLUMN, "time").withColumn("panel", F.lit(name))
+        for name, rows in served.items()
+    )
+    stacked = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    texts = ["route_id", "vehicle_id", "geom", "weather_condition"]
+    return stacked.select("panel", "time", *texts, "latitude", "longitude", "speed", "avg_speed")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetwake.config import PUBLISHED_ROUTES
 from fleetwake.functions.clock import period_number
-from fleetwake.functions.json_text import is_object, let
-from fleetwake.operators.feed import reported_pings
+from fleetwake.functions.json_text import let
+from fleetwake.operators.feed import outcome, reported_pings
 from fleetwake.operators.runs import Runs
 
 _POLL_BLOCK_S = 900
@@ -18,16 +18,10 @@ def poll_outcomes(polls: DataFrame, routes: Sequence[str] = PUBLISHED_ROUTES) ->
     """Each poll's ``outcome``, and how many ``records`` it held on ``routes``, valid or not."""
 
     def summarise(pings: Column) -> Column:
-        outcome = (
-            F.when(F.col("http_status").isNull(), "no_response")
-            .when(F.col("http_status") != 200, "http_error")
-            .when(F.exists(pings, lambda ping: ping.isNotNull()), "ok")
-            .when(is_object(F.col("body")), "no_vehicles")
-            .otherwise("malformed")
-        )
         records = F.array_size(F.filter(pings, lambda ping: ping.rt.isin(*routes)))
         return F.struct(
-            outcome.alias("outcome"), F.coalesce(records, F.lit(0)).cast("long").alias("records")
+            outcome(pings).alias("outcome"),
+            F.coalesce(records, F.lit(0)).cast("long").alias("records"),
         )
 
     summary = let(reported_pings(), summarise)

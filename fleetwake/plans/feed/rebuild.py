@@ -11,7 +11,7 @@ from fleetwake.functions.clock import period_start
 from fleetwake.operators import enrichment, feed, messages, weather
 from fleetwake.sources import storage, stores
 from fleetwake.sources.stores import ProcessorStores
-from fleetwake.workspace import materialize
+from fleetwake.workspace import materialize, persisted
 
 _TAG = "rebuilt"
 
@@ -29,9 +29,8 @@ def rebuild_from_responses(
     place of what an earlier run wrote there.
     """
     spark = vehicle_responses.sparkSession
-    composed = feed.compose_messages(
-        feed.distinct_polls(vehicle_responses), weather.observations(weather_responses), routes
-    )
+    timeline = materialize(weather.observations(weather_responses))
+    composed = feed.compose_messages(vehicle_responses, timeline, routes)
     with storage.replacing(spark, output_dir) as draft:
         topic = stores.message_folder(spark, f"{draft}/messages")
         topic.add(composed, _TAG)
@@ -51,12 +50,10 @@ def rebuild_from_responses(
 
 def _process(topic: DataFrame, into: ProcessorStores, rules: PingRules) -> None:
     decoded = materialize(messages.slim(messages.decode(topic, rules.time_zone)))
-    pings = messages.valid(decoded)
-    enriched = enrichment.enrich(pings, rules=rules)
-    newest = enrichment.enrich_newest(pings, rules=rules)
-    concurrently(
-        topic.sparkSession,
-        lambda: into.history.append(enrichment.history_rows(enriched)),
-        lambda: into.status.upsert(enrichment.status_rows(newest), _TAG),
-        lambda: into.quarantine.append(messages.rejected(decoded)),
-    )
+    with persisted(enrichment.enrich(messages.valid(decoded), rules=rules)) as enriched:
+        concurrently(
+            topic.sparkSession,
+            lambda: into.history.append(enrichment.history_rows(enriched)),
+            lambda: into.status.upsert(enrichment.status_rows(enriched.where("is_newest")), _TAG),
+            lambda: into.quarantine.append(messages.rejected(decoded)),
+        )

@@ -3,32 +3,18 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.clock import instant, seconds_between
 from fleetwake.functions.geo import GLOBE, cell_number, inside, map_cell
-from fleetwake.operators.enrichment import is_live
 from fleetwake.operators.fixes import LINE, service_trip_fixes
 from fleetwake.operators.percentiles import exact_percentiles
-from fleetwake.operators.sequences import first_rows
 from fleetwake.plans.models.features import hour_slot, weather_kind
 from fleetwake.plans.models.quality import Quality, mean_absolute_error
-from fleetwake.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, record
+from fleetwake.schemas import BIGINT, DOUBLE, INT, STRING, record
 from fleetwake.workspace import materialize
 
-ARRIVAL = record(
-    vid=STRING,
-    route_id=STRING,
-    direction_id=STRING,
-    des=STRING,
-    event_time=TIMESTAMP,
-    predicted_s=DOUBLE,
-    due_at=TIMESTAMP,
-    seq=BIGINT,
-    written_at=TIMESTAMP,
-)
-
 # A null cell stands for the whole line, and a null route for the whole fleet.
 _MEDIANS = record(route_id=STRING, direction_id=STRING, cell=BIGINT, median_s=DOUBLE)
 _PACES = record(slot=INT, weather=STRING, pace=DOUBLE)
@@ -65,13 +51,18 @@ class ArrivalModel:
         paces.write.parquet(f"{self.path}/paces")
 
     def predict(self, fixes: DataFrame) -> DataFrame:
-        """Add ``predicted_s``, from nothing but each fix's own line, place, time and weather."""
+        """Add ``predicted_s``, from nothing but each fix's own line, place, time and weather.
+
+        ``basis`` says whose median it builds on: that of the ``cell``, ``line`` or ``fleet``.
+        """
+        basis = F.when(F.isnotnull("median_s"), "cell").when(F.isnotnull("line_s"), "line")
         paces = self.spark.read.schema(_PACES).parquet(f"{self.path}/paces")
         predicted = F.round(F.col("typical_s") * F.coalesce("pace", F.lit(1.0)), 3)
         return (
             self._with_typical_time(fixes)
             .join(paces, ["slot", "weather"], "left")
-            .select(*fixes.columns, predicted.alias("predicted_s"))
+            .withColumns({"predicted_s": predicted, "basis": basis.otherwise("fleet")})
+            .select(*fixes.columns, "predicted_s", "basis")
         )
 
     def fleet_median_s(self) -> float:
@@ -103,24 +94,6 @@ def training_examples(fixes: DataFrame) -> DataFrame:
     )
 
 
-def next_arrivals(model: ArrivalModel, pings: DataFrame) -> DataFrame:
-    """Per vehicle, an ``ARRIVAL``: when it should finish its trip, going by its last ping."""
-    names = {"rt": "route_id", "rtdir": "direction_id", "received_at": "written_at"}
-    newest = first_rows(pings, ["vid"], [F.desc("seq")]).withColumnsRenamed(names)
-    due_at = F.timestamp_seconds(F.unix_seconds("event_time") + F.round("predicted_s"))
-    return model.predict(newest).withColumn("due_at", due_at).select(*ARRIVAL.names)
-
-
-def still_live(arrivals: DataFrame, now: Column) -> DataFrame:
-    """The arrivals to show at ``now``. They expire like the status entries of their pings."""
-    return arrivals.where(is_live(now)).drop("seq", "written_at")
-
-
-def arrival_board(model: ArrivalModel, pings: DataFrame, now: Column) -> DataFrame:
-    """When each bus that is live at ``now`` should finish its trip."""
-    return still_live(next_arrivals(model, pings), now)
-
-
 def train_and_test(
     fixes: DataFrame, split: datetime | str, model_path: str
 ) -> tuple[DataFrame, Quality]:

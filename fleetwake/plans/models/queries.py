@@ -7,7 +7,14 @@ from fleetwake.operators.fixes import LINE, distinct_fixes, moving_rows, service
 from fleetwake.operators.messages import last_arrival, pings_of
 from fleetwake.operators.snapping import place_on_lines
 from fleetwake.plans.dashboard.queries import NOW
-from fleetwake.plans.models import arrival_times, delay_risk, route_shapes, speed_forecast
+from fleetwake.plans.models import (
+    arrival_board,
+    arrival_times,
+    delay_risk,
+    route_recognition,
+    route_shapes,
+    speed_forecast,
+)
 from fleetwake.plans.models.abnormal_trips import flag_trips
 from fleetwake.sources import tables
 from fleetwake.workspace import materialize, new_folder
@@ -53,7 +60,17 @@ def live_arrival_board(spark: SparkSession, data_dir: str) -> DataFrame:
     model = arrival_times.ArrivalModel(spark, new_folder(spark, "arrival-model"))
     model.fit(arrival_times.training_examples(distinct_fixes(tables.bus_history(spark, data_dir))))
     topic = tables.ping_messages(spark, data_dir)
-    return arrival_times.arrival_board(model, pings_of(topic), last_arrival(topic))
+    arrivals = arrival_board.next_arrivals(model, pings_of(topic))
+    return arrival_board.still_live(arrivals, last_arrival(topic))
+
+
+def track_route_recognition(
+    spark: SparkSession, data_dir: str, split: str = TEST_FROM
+) -> DataFrame:
+    """The route and direction that its track suggests, for every held-out or unlabelled fix."""
+    fixes = distinct_fixes(tables.bus_history(spark, data_dir))
+    inferred, _ = route_recognition.train_and_test(fixes, split, new_folder(spark, "route-model"))
+    return inferred
 
 
 def route_centre_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,42 +1,108 @@
 """Win back quarantined messages whose only fault is the way a value was written."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake import schemas
 from fleetwake.config import DEFAULT_RULES, PingRules
 from fleetwake.operators import enrichment, messages
+from fleetwake.operators.sequences import first_rows
+from fleetwake.sources import storage
 from fleetwake.sources.dated_table import DatedTable
-from fleetwake.workspace import materialize
+from fleetwake.sources.keyed_table import KeyedTable
+from fleetwake.sources.stores import ProcessorStores
+from fleetwake.workspace import broadcast_if_small, materialize, materialize_counted
 
 # The slips that have only one reading: a decimal comma, and a time with seconds.
-_REWRITES = {
-    r'("(?:lat|lon)"\s*:\s*"[+-]?\d{1,3}),(\d+")': "$1.$2",
-    r'("tmstmp"\s*:\s*"\d{8} \d\d?:\d\d?):[0-5]\d"': '$1"',
-}
+_DECIMAL_COMMA = (r"\A([+-]?\d+),(\d+)\z", "$1.$2")
+_SECONDS = (r"\A(\d{8} \d\d?:\d\d?):[0-5]\d\z", "$1")
+_REWRITES = {"lat": _DECIMAL_COMMA, "lon": _DECIMAL_COMMA, "tmstmp": _SECONDS}
+
+
+def held_pings(quarantined: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """The quarantined messages that are valid pings, be it only because they are ``mended``.
+
+    The others among them are held for their length alone. A ping keeps its ``seq`` and ``reason``.
+    """
+    rewritten = {name: F.regexp_replace(name, *rewrite) for name, rewrite in _REWRITES.items()}
+    decoded = messages.decode(quarantined, time_zone).withColumn("mended", F.isnotnull("fault"))
+    return messages.valid(messages.revalidate(decoded.withColumns(rewritten), time_zone))
+
 
+def replay_quarantine(
+    into: ProcessorStores, rules: PingRules = DEFAULT_RULES, last_fixes: KeyedTable | None = None
+) -> DataFrame:
+    """Leave the Parquet stores as if the messages that can be mended had been sent that way.
 
-def mend(quarantined: DataFrame) -> DataFrame:
-    """The quarantined messages that the history takes once rewritten, with their old ``reason``.
+    They enter the history under their own ``seq``, the ping after each is measured from it, and the
+    status follows, as do the ``last_fixes`` of the processor, which must be stopped. The quarantine
+    lets go of them last, so a run that fails can be repeated, and a second run changes nothing.
 
-    Only the faulty values change. A message keeps its ``seq``, and so its place in the history.
+    Returns the ``id`` of each changed row with its ``replay_effect``: inserted or corrected.
     """
-    text = F.col("msg_value")
-    for pattern, replacement in _REWRITES.items():
-        text = F.regexp_replace(text, pattern, replacement)
+    for table in (into.history, into.quarantine):
+        storage.finish_replacing(table.spark, table.path)
+    held = materialize(held_pings(into.quarantine.read(), rules.time_zone))
+    speeds = materialize(_new_speeds(held, into.history.read(), rules))
+    recovered = held.where("mended").join(speeds.select("seq", "velocity_kmh", "high_delay_risk"), "seq")
+    inserted, any_inserted = materialize_counted(enrichment.history_rows(recovered))
+
+    effects = _merge_into_history(into.history, inserted, speeds.where("velocity_kmh != speed"))
+    corrections = speeds.select(enrichment.status_key("vid").alias("status_key"), "seq", "velocity_kmh")
+    entries = into.status.read().join(corrections, ["status_key", "seq"], "left")
+    entries = entries.withColumn("velocity", F.coalesce("velocity_kmh", "velocity"))
+    _keep_newest(into.status, entries, enrichment.status_rows(recovered))
+    if last_fixes is not None:
+        _keep_newest(last_fixes, last_fixes.read(), recovered)
+    if any_inserted:
+        released = broadcast_if_small(inserted.selectExpr("id AS seq"))
+        into.quarantine.replace(into.quarantine.read().join(released, "seq", "left_anti"))
+    return effects
+
+
+def _new_speeds(held: DataFrame, history: DataFrame, rules: PingRules) -> DataFrame:
+    """The mended pings and those that follow one, measured anew, with any stored ``speed``.
+
+    A ping that is held for its length has no history row, but is a link in its vehicle's chain.
+    """
+    mended = broadcast_if_small(held.where("mended").select("seq", "mended"))
+    vehicles = broadcast_if_small(held.where("mended").select("vid").distinct())
+    stored = (
+        history.withColumnsRenamed({"vehicle_id": "vid", "id": "seq"})
+        .join(vehicles, "vid", "left_semi")
+        .join(mended, "seq", "left_anti")
+        .select(*enrichment.LAST_FIX.names, "speed")
+    )
+    unstored = held.select(*enrichment.LAST_FIX.names, "mended")
+    chains = materialize(stored.unionByName(unstored, allowMissingColumns=True))
     return (
-        messages.decode(quarantined.withColumn("msg_value", text))
-        .where(F.col("fault").isNull() & ~messages.too_long())
-        .select(*schemas.QUARANTINE.names)
+        enrichment.enrich(chains, rules=rules)
+        .join(mended.toDF("prev_seq", "follows_mended"), "prev_seq", "left")
+        .where("mended OR follows_mended")
     )
 
 
-def recover(quarantine: DatedTable, history: DatedTable, rules: PingRules = DEFAULT_RULES) -> None:
-    """Append the messages that can be mended to the history, once each. The quarantine keeps them.
+def _merge_into_history(history: DatedTable, inserted: DataFrame, corrected: DataFrame) -> DataFrame:
+    changes, any_changed = materialize_counted(
+        inserted.selectExpr("id", "event_time", "speed AS new_speed", "'inserted' AS replay_effect").union(
+            corrected.selectExpr("seq", "event_time", "velocity_kmh", "'corrected'")
+        )
+    )
+    if any_changed:
+        stored = (
+            history.read_dates_of(changes)
+            .join(broadcast_if_small(changes.drop("event_time")), "id", "left")
+            .where("replay_effect IS DISTINCT FROM 'inserted'")
+            .withColumn("speed", F.coalesce("new_speed", "speed"))
+        )
+        history.replace_dates(stored.unionByName(inserted, allowMissingColumns=True))
+    return changes.select("id", "replay_effect")
 
-    Their vehicles have moved on since, so like any late ping they get a speed of 0.
-    """
-    pings = messages.pings_of(mend(quarantine.read()), rules.time_zone)
-    late = pings.withColumn("previous", F.lit(None).cast(enrichment.LAST_FIX))
-    rows = materialize(enrichment.history_rows(enrichment.measure(late, rules)))
-    history.append(rows, skip_stored=True)
+
+def _keep_newest(table: KeyedTable, stored: DataFrame, recovered: DataFrame) -> None:
+    columns = table.schema.names
+    both = stored.select(*columns).union(recovered.select(*columns))
+    newest = materialize(first_rows(both, table.key, [F.desc("seq")]))
+    if not newest.exceptAll(table.read()).isEmpty():
+        table.replace(newest, f"replay-{uuid.uuid4().hex}")

@@ -1,9 +1,10 @@
 """Batch queries over the dumped message topic of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwake.operators import enrichment, messages
-from fleetwake.plans.pings import health, mending
+from fleetwake.plans.pings import countdowns, health, mending
 from fleetwake.sources import stores, tables
 from fleetwake.workspace import materialize, new_folder
 
@@ -42,7 +43,7 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def recoverable_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected messages that only had a decimal comma or added seconds, as typed pings."""
     rejects = messages.rejected(messages.decode(tables.ping_messages(spark, data_dir)))
-    pings = messages.pings_of(mending.mend(rejects))
+    pings = mending.held_pings(rejects).where(F.col("mended") & ~messages.too_long())
     return pings.select("seq", "reason", "vid", "event_time", "latitude", "longitude")
 
 
@@ -86,3 +87,10 @@ def publish_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old positions are when they reach the topic, per hour and route."""
     pings = messages.pings_of(tables.ping_messages(spark, data_dir))
     return health.lag_percentiles(pings)
+
+
+def feed_countdown_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's own arrival countdowns were off, by route and minutes promised."""
+    topic = tables.ping_messages(spark, data_dir)
+    decoded = messages.decode(topic, extra=[countdowns.COUNTDOWN_FIELD])
+    return countdowns.countdown_errors(messages.valid(decoded))

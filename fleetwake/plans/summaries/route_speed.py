@@ -1,6 +1,7 @@
 """A stored five-minute speed summary per route, kept current without rereading the history."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,6 @@ class RouteSpeedSummary:
         combine = {"pings": F.sum, "speeds": F.sum, "speed_sum": F.sum, "last_id": F.max}
         self._table.accumulate(changes, combine, tag)
 
-    @property
+    @cached_property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path, _TOTALS, _KEY)
+        return KeyedTable(self.spark, self.path, _TOTALS, _KEY, time_column="time")

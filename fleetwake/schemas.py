@@ -35,6 +35,10 @@ MESSAGES = record(seq=BIGINT, msg_key=STRING, msg_value=STRING, received_at=TIME
 # The publisher also notes where in the feed each message came from.
 PUBLISHED_MESSAGES = extended(MESSAGES, poll_id=BIGINT, array_index=INT)
 
+HEARTBEATS = record(
+    poll_id=BIGINT, poller_id=BIGINT, polled_at=TIMESTAMP, outcome=STRING, records=BIGINT
+)
+
 QUARANTINE = extended(MESSAGES, reason=STRING)
 
 HISTORY = record(

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -105,19 +105,29 @@ class HistoryDatabase:
 
     def create_if_absent(self) -> "HistoryDatabase":
         """Create the table with its primary key, which Spark's own writer cannot declare."""
+        self.define(self.table_definition())
+        return self
+
+    def define(self, statement: str) -> None:
+        """Run a statement that creates a table, view or index, unless that exists already."""
         with closing(self._connect()) as connection:
             try:
-                connection.createStatement().executeUpdate(self.table_definition())
+                connection.createStatement().executeUpdate(statement)
             except Py4JJavaError as error:
                 if error.java_exception.getSQLState() not in _TABLE_EXISTS:
                     raise
-        return self
 
-    def read(self) -> DataFrame:
+    def has_type(self, name: str) -> bool:
+        """Whether the database knows a column type of this lower-case name."""
+        with closing(self._connect()) as connection:
+            types = connection.getMetaData().getTypeInfo()
+            return name in [types.getString(1).lower() for _ in iter(types.next, False)]
+
+    def read(self, columns: Sequence[str] = tuple(schemas.HISTORY.names)) -> DataFrame:
         """All rows, fetched over several connections. Filters are passed on to the database."""
         bounds = f'SELECT MIN("id") AS low, MAX("id") AS high FROM {self.table}'
         low, high = self._reader().option("query", bounds).load().first()
-        return self._read_split(low or 0, high or 0)
+        return self._read_split(low or 0, high or 0).select(*columns)
 
     def read_between(self, start: datetime | str, end: datetime | str) -> DataFrame:
         """The rows from ``start`` to ``end`` inclusive."""
@@ -140,6 +150,10 @@ class HistoryDatabase:
                 _log.warning("Inserting into %s failed; trying again.", self.table, exc_info=True)
                 time.sleep(self.retry_pause_s * 2**attempt)
 
+    def append_batch(self, rows: DataFrame, may_be_replay: bool) -> None:
+        """Insert the rows of a micro-batch, without those that a replay finds already stored."""
+        self.append(rows, skip_stored=may_be_replay)
+
     def _insert(self, rows: DataFrame) -> None:
         writer = rows.select(*schemas.HISTORY.names).write.options(
             batchsize=INSERT_BATCH_ROWS, numPartitions=self.connections

@@ -113,6 +113,12 @@ class DatedTable:
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.save(self.path, mode="append")
 
+    def append_batch(self, rows: DataFrame, may_be_replay: bool) -> None:
+        """Add the rows of a micro-batch. Replayed rows keep their times, so only those dates are opened."""
+        if may_be_replay and self._dates():
+            rows = rows.join(self.read_dates_of(rows).select(*self.key), list(self.key), "left_anti")
+        self.append(rows)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be read from this table, its only content."""
         with storage.replacing(self.spark, self.path, all_of=DATE_COLUMN) as draft:
@@ -150,8 +156,8 @@ class DatedTable:
         """The first and last microsecond of ``rows`` on each date that the table has too."""
         date = F.coalesce(utc_date(self.time_column).cast("string"), F.lit(_NULL_DATE))
         micros = F.unix_micros(self.time_column)
-        spans = rows.groupBy(date).agg(F.min(micros), F.max(micros)).collect()
         stored = set(self._dates())
+        spans = rows.groupBy(date).agg(F.min(micros), F.max(micros)).collect() if stored else []
         return {date: (first, last) for date, first, last in spans if date in stored}
 
     def _read_dates(self, dates: Iterable[str]) -> DataFrame:

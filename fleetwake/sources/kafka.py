@@ -7,20 +7,29 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwake.schemas import BIGINT, BINARY, INT, TIMESTAMP, record
+from fleetwake.sources.load_folder import LoadFolder
+
 DEFAULT_TOPIC = "raw_bus_locations"
 
 # Offsets are interleaved into one arrival number, which allows this many partitions.
 MAX_PARTITIONS = 4096
 
+# Messages beyond this many wait for the next micro-batch, unless the options say otherwise.
+_BATCH_MESSAGES_PER_CORE = 500_000
+
+RECORDS = record(key=BINARY, value=BINARY, partition=INT, offset=BIGINT, timestamp=TIMESTAMP)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Where the topic lives; ``options`` go to Spark's connector unchanged."""
+    """Where the topic lives; ``options`` go to the data source ``connector`` unchanged."""
 
     spark: SparkSession
     bootstrap_servers: str
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     @classmethod
     def at(cls, spark: SparkSession, address: str) -> "KafkaTopic":
@@ -31,18 +40,61 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         """The topic's messages, from its beginning unless a checkpoint knows better."""
-        reader = self.spark.readStream.format("kafka").option("startingOffsets", "earliest")
-        return messages_from_records(reader.options(subscribe=self.name, **self._settings()).load())
+        reader = self.spark.readStream.format(self.connector).options(
+            subscribe=self.name,
+            startingOffsets="earliest",
+            maxOffsetsPerTrigger=_BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism,
+        )
+        return messages_from_records(reader.options(**self._settings()).load())
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send messages, at least once each."""
-        writer = records_from_messages(messages).write.format("kafka")
+    def publish(self, messages: DataFrame, tag: str) -> None:
+        """Send messages, at least once each: a broker does not know a batch again by its tag."""
+        writer = records_from_messages(messages).write.format(self.connector).mode("append")
         writer.options(topic=self.name, **self._settings()).save()
 
+    def last_seq(self) -> int:
+        """Always 0, as the broker numbers the messages itself."""
+        return 0
+
     def _settings(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
 
+@dataclass(frozen=True)
+class RecordFolder:
+    """A partitioned topic without a broker: a folder of Kafka records, each stored exactly once.
+
+    A key always goes to the same partition. Offsets ascend with gaps, as in a compacted topic.
+    """
+
+    spark: SparkSession
+    path: str
+    partitions: int = 8
+
+    def stream(self) -> DataFrame:
+        """The topic's messages, from its beginning unless a checkpoint knows better."""
+        return messages_from_records(self._folder.stream())
+
+    def publish(self, messages: DataFrame, tag: str) -> None:
+        """Add a batch of messages, unless one with this tag has been added before."""
+        records = messages.select(
+            F.col("msg_key").cast("binary").alias("key"),
+            F.col("msg_value").cast("binary").alias("value"),
+            F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("partition"),
+            F.col("seq").alias("offset"),
+            F.col("received_at").alias("timestamp"),
+        )
+        self._folder.add(records, tag)
+
+    def last_seq(self) -> int:
+        """The number after which the next messages must follow."""
+        return self._folder.last_value("offset")
+
+    @property
+    def _folder(self) -> LoadFolder:
+        return LoadFolder(self.spark, self.path, RECORDS)
+
+
 def messages_from_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages. ``seq`` is unique, and ascends within each key's partition."""
     partition = F.when(F.col("partition") < MAX_PARTITIONS, F.col("partition")).otherwise(
@@ -57,7 +109,11 @@ def messages_from_records(records: DataFrame) -> DataFrame:
 
 
 def records_from_messages(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka records. Kafka keeps a key's order only if one sender has all of it."""
+    """Messages as Kafka records.
+
+    Kafka keeps a key's order only if one sender has all of it, so a task gets a key's whole share
+    of a micro-batch. The size of the batch bounds that.
+    """
     return (
         messages.repartition("msg_key")
         .sortWithinPartitions("seq")

@@ -1,28 +1,51 @@
 """Upserts on plain Parquet, for stores that hold one current row per key."""
 
-import functools
-import itertools
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import json
+import re
+import uuid
+from collections import deque
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
+from functools import cached_property
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetwake.sources.load_folder import Load, LoadFolder
+from fleetwake.functions.clock import utc_date
+from fleetwake.operators.sequences import first_rows
+from fleetwake.schemas import BIGINT, extended
+from fleetwake.sources import storage
 from fleetwake.workspace import broadcast_if_small, materialize
 
-_SNAPSHOT = ".snapshot"
+_VERSIONS = "_versions"
+_LOAD_NAME = re.compile(r"(\d{12})-[0-9a-f]{32}")
+
+# Fewer loads than this are cheaper to read side by side than to merge.
+_LOADS_PER_MERGE = 4
+
+# For each date, or "" in a table without dates, its loads with their bytes, oldest first.
+_Loads = dict[str, dict[str, int]]
+
+
+class _Version(NamedTuple):
+    number: int
+    tags: list[str]
+    loads: _Loads
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per ``key``, changed by tagged upserts that take effect at most once.
 
-    An upsert writes only its own rows, except that every ``snapshot_every``-th writes the whole
-    table, so a reader merges at most that many loads. Nothing is changed in place, so readers
-    never see half an upsert. The latest upsert of a key wins, or, if a ``version`` column is
-    named, the row that first brought the greatest version.
+    An upsert writes its own rows as a load, and then a small file that lists the current loads, so
+    readers never see half of it. Loads are merged only with loads of about their size, and only on
+    the dates of ``time_column``, a part of the key, that the upsert touched. The latest upsert of a
+    key wins, or, if a ``version`` column is named, the row that first brought the greatest version.
+
+    One job writes at a time. What it wrote itself is removed ``kept_versions`` upserts after it was
+    superseded; what earlier runs left behind is listed by ``superseded_paths``.
     """
 
     spark: SparkSession
@@ -30,43 +53,60 @@ class KeyedTable:
     schema: StructType
     key: tuple[str, ...]
     version: str | None = None
-    snapshot_every: int = 16
+    time_column: str | None = None
+    kept_versions: int = 60
+    _retiring: deque = field(default_factory=deque, init=False, repr=False, compare=False)
 
     def tags(self) -> list[str]:
-        """The tags of the upserts so far, oldest first."""
-        return [_tag_of(load) for load in self._folder.loads()]
+        """The tags of the last ``kept_versions`` upserts, oldest first."""
+        return self._current().tags
 
-    def read(self, before: str | None = None, where: Column | str = "true") -> DataFrame:
-        """The current rows, or the rows as they stood before the upsert tagged ``before``.
+    def read(self, before: str | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before the upsert tagged ``before``."""
+        loads = self._current(before).loads
+        return self._merged(self._scan(loads), loads)
 
-        ``where`` is applied in the scans, so once it holds for a key it must go on holding.
+    def read_dates_of(self, rows: DataFrame, where: Column | str = "true") -> DataFrame:
+        """The current rows of those dates on which ``rows`` have their ``time_column``.
+
+        ``where`` is applied in the scan, so once it holds for a key it must go on holding.
         """
-        loads = itertools.takewhile(lambda load: _tag_of(load) != before, self._folder.loads())
-        current = _since_last_snapshot(list(loads))
-        if len(current) <= 1:
-            return self._folder.read(current).where(where)
-        return self._merge([self._folder.read([load]).where(where) for load in current])
+        loads = self._on_dates_of(rows, self._current().loads)
+        return self._merged(self._scan(loads).where(where), loads)
+
+    def read_keys_of(self, rows: DataFrame, before: str | None = None) -> DataFrame:
+        """``read`` for the keys in ``rows``. Other dates are not opened, and other keys not shuffled."""
+        loads = self._on_dates_of(rows, self._current(before).loads)
+        stored = self._scan(loads)
+        if loads:
+            keys = broadcast_if_small(rows.select(F.struct(*self.key).alias("_key")).distinct())
+            stored = stored.join(keys, F.struct(*self.key) == F.col("_key"), "left_semi")
+        return self._merged(stored, loads)
 
     def upsert(self, rows: DataFrame, tag: str) -> None:
-        """Insert or replace by key. ``rows`` hold a key at most once; a known tag does nothing."""
-        loads = self._folder.loads()
-        if any(_tag_of(load) == tag for load in loads):
+        """Insert or replace by key. ``rows`` hold a key at most once; a recent tag does nothing."""
+        current = self._current()
+        if tag in current.tags:
             return
-        current = _since_last_snapshot(loads)
-        if 0 < len(current) < self.snapshot_every:
-            self._folder.add(rows, tag)
-        else:
-            layers = [self._folder.read([load]) for load in current]
-            whole = self._merge([*layers, rows.select(*self.schema.names)]) if layers else rows
-            self._folder.add(whole, tag + _SNAPSHOT)
+        added = self._write(rows.withColumn("_upsert", F.lit(current.number + 1)), current)
+        touched = {date: current.loads.get(date, {}) | load for date, load in added.items()}
+        due = {date: alike for date, loads in touched.items() if (alike := _due_for_merging(loads))}
+        merged = self._write(self._winners(self._scan(due)), current) if due else {}
+        for date, alike in due.items():
+            rest = {name: size for name, size in touched[date].items() if name not in alike}
+            touched[date] = rest | merged[date]
+        self._commit(current, tag, current.loads | touched, added)
+
+    def replace(self, rows: DataFrame, tag: str) -> None:
+        """Make ``rows``, which may be read from this table, its only content."""
+        current = self._current()
+        loads = self._write(rows.withColumn("_upsert", F.lit(current.number + 1)), current)
+        self._commit(current, tag, loads, loads)
 
     def accumulate(
         self, changes: DataFrame, combine: Mapping[str, Callable[[str], Column]], tag: str
     ) -> None:
-        """Fold ``changes`` into the stored rows of their keys, with one aggregate per column.
-
-        Other stored rows are dropped in the scans, so the shuffles do not grow with the table.
-        """
+        """Fold ``changes`` into the stored rows of their keys, with one aggregate per column."""
 
         def fold(rows: DataFrame) -> DataFrame:
             totals = [aggregate(name).alias(name) for name, aggregate in combine.items()]
@@ -75,41 +115,101 @@ class KeyedTable:
         totals = fold(changes)
         if self.tags():
             fresh = materialize(totals)
-            totals = fold(self._read_keys_of(fresh).unionByName(fresh))
+            totals = fold(self.read_keys_of(fresh).unionByName(fresh))
         self.upsert(totals, tag)
 
     def superseded_paths(self) -> list[str]:
-        """Folders that neither readers nor a repeat of the last upsert need, for housekeeping."""
-        earlier = self._folder.loads()[:-1]
-        return [load.path for load in earlier[: len(earlier) - len(_since_last_snapshot(earlier))]]
-
-    @property
-    def _folder(self) -> LoadFolder:
-        return LoadFolder(self.spark, self.path, self.schema)
-
-    def _read_keys_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``rows``. Loads are narrowed before they are merged."""
-        keys = broadcast_if_small(rows.select(F.struct(*self.key).alias("_key")))
-        is_wanted = F.struct(*self.key) == F.col("_key")
-        layers = [self._folder.read([load]) for load in _since_last_snapshot(self._folder.loads())]
-        return self._merge([layer.join(keys, is_wanted, "left_semi") for layer in layers])
-
-    def _merge(self, layers: list[DataFrame]) -> DataFrame:
-        numbered = [layer.withColumn("_layer", F.lit(place)) for place, layer in enumerate(layers)]
-        precedence = [F.desc(self.version), "_layer"] if self.version else [F.desc("_layer")]
-        rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(*precedence))
-        return (
-            functools.reduce(DataFrame.unionByName, numbered)
-            .withColumn("_rank", rank)
-            .where("_rank = 1")
-            .drop("_layer", "_rank")
-        )
-
-
-def _tag_of(load: Load) -> str:
-    return load.tag.removesuffix(_SNAPSHOT)
-
-
-def _since_last_snapshot(loads: list[Load]) -> list[Load]:
-    snapshots = [place for place, load in enumerate(loads) if load.tag.endswith(_SNAPSHOT)]
-    return loads[max(snapshots, default=0) :]
+        """What neither readers nor a repeat of the last upsert need, for housekeeping."""
+        numbers = self._numbers()
+        needed = set().union(*(self._paths_of(self._version(number)) for number in numbers[-2:]))
+        names = map(_LOAD_NAME.fullmatch, storage.child_names(self.spark, self.path))
+        newest = max(numbers, default=-1)
+        loads = (f"{self.path}/{name[0]}" for name in names if name and int(name[1]) <= newest)
+        return sorted({*loads, *map(self._file_of, numbers)} - needed)
+
+    @cached_property
+    def _own_files(self) -> storage.OwnFiles:
+        return storage.OwnFiles(self.spark)
+
+    def _numbers(self) -> list[int]:
+        names = storage.child_names(self.spark, f"{self.path}/{_VERSIONS}")
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
+    def _file_of(self, number: int) -> str:
+        return f"{self.path}/{_VERSIONS}/{number:012d}.json"
+
+    def _folder_of(self, load: str, date: str) -> str:
+        return f"{self.path}/{load}/date={date}" if date else f"{self.path}/{load}"
+
+    def _paths_of(self, version: _Version) -> set[str]:
+        loads = {self._folder_of(name, "") for names in version.loads.values() for name in names}
+        return loads | {self._file_of(version.number)}
+
+    def _version(self, number: int) -> _Version:
+        if not number:
+            return _Version(0, [], {})
+        return _Version(**json.loads(storage.read_text(self.spark, self._file_of(number))))
+
+    def _current(self, before: str | None = None) -> _Version:
+        newest = self._version(max(self._numbers(), default=0))
+        if before not in newest.tags:
+            return newest
+        return self._version(newest.number - len(newest.tags) + newest.tags.index(before))
+
+    def _commit(self, old: _Version, tag: str, loads: _Loads, added: _Loads) -> None:
+        new = _Version(old.number + 1, [*old.tags, tag][-self.kept_versions :], loads)
+        text = json.dumps(new._asdict())
+        if storage.write_once(self.spark, self._file_of(new.number), text) != text:
+            raise RuntimeError(f"Another job is writing to {self.path}.")
+        self._own_files.note(self._file_of(new.number))
+        in_use = self._paths_of(old) | self._paths_of(new._replace(loads=added))
+        self._retiring.append(in_use - self._paths_of(new))
+        if len(self._retiring) > self.kept_versions:
+            self._own_files.remove(self._retiring.popleft())
+
+    def _write(self, rows: DataFrame, current: _Version) -> _Loads:
+        name = f"{current.number + 1:012d}-{uuid.uuid4().hex}"
+        folder, dates = self._folder_of(name, ""), [""]
+        rows = rows.select(*self.schema.names, F.col("_upsert").cast("long"))
+        if self.time_column:
+            rows.withColumn("date", self._date()).write.parquet(folder, partitionBy="date")
+            children = storage.child_names(self.spark, folder)
+            dates = [child.removeprefix("date=") for child in children if child.startswith("date=")]
+        else:
+            rows.write.parquet(folder)
+        self._own_files.note(folder)
+        return {
+            date: {name: storage.size_in_bytes(self.spark, self._folder_of(name, date))}
+            for date in dates
+        }
+
+    def _date(self) -> Column:
+        return F.coalesce(utc_date(self.time_column).cast("string"), F.lit("unknown"))
+
+    def _on_dates_of(self, rows: DataFrame, loads: _Loads) -> _Loads:
+        if not (self.time_column and loads):
+            return loads
+        dates = rows.select(self._date()).distinct().collect()
+        return {date: loads[date] for [date] in dates if date in loads}
+
+    def _scan(self, loads: Mapping[str, Iterable[str]]) -> DataFrame:
+        folders = [self._folder_of(name, date) for date, names in loads.items() for name in names]
+        return storage.read_folders(self.spark, folders, extended(self.schema, _upsert=BIGINT))
+
+    def _winners(self, stored: DataFrame) -> DataFrame:
+        precedence = [F.desc(self.version), "_upsert"] if self.version else [F.desc("_upsert")]
+        return first_rows(stored, self.key, precedence)
+
+    def _merged(self, stored: DataFrame, loads: _Loads) -> DataFrame:
+        may_repeat_keys = any(len(names) > 1 for names in loads.values())
+        return (self._winners(stored) if may_repeat_keys else stored).drop("_upsert")
+
+
+def _due_for_merging(loads: dict[str, int]) -> dict[str, int]:
+    """The newest loads, as far back as none is over twice the size of those after it, if enough."""
+    alike: dict[str, int] = {}
+    for name, size in reversed(loads.items()):
+        if alike and size > 2 * sum(alike.values()):
+            break
+        alike[name] = size
+    return alike if len(alike) >= _LOADS_PER_MERGE else {}

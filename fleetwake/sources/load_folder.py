@@ -6,12 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwake.sources import storage
 
 _LOAD_NAME = re.compile(r"(\d{12})-(.+)")
 
+# A micro-batch is cached uncompressed, which takes many times its size in Parquet.
+_BATCH_BYTES_PER_CORE = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Load:
@@ -28,6 +32,9 @@ class LoadFolder:
 
     A load is written under a name that readers skip and then renamed, so the file system must
     rename folders atomically, as HDFS and POSIX ones do. One job writes at a time.
+
+    A stream takes the loads in order, and the partitions of each load in order. So if rows have an
+    order, their partitions must follow it.
     """
 
     spark: SparkSession
@@ -51,6 +58,7 @@ class LoadFolder:
         """Make a folder of finished Parquet files the next load."""
         loads = self.loads()
         number = loads[-1].number + 1 if loads else 0
+        storage.stamp_in_order(self.spark, written_folder)
         storage.make_folder(self.spark, self.path)
         storage.rename(self.spark, written_folder, f"{self.path}/{number:012d}-{tag}")
 
@@ -63,8 +71,15 @@ class LoadFolder:
         """The rows of the newest load."""
         return self.read(self.loads()[-1:])
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream. A micro-batch holds all the loads that are new, each whole."""
+    def last_value(self, ascending: str) -> int:
+        """The greatest value of a column that ascends from load to load; 0 if there are no rows."""
+        newest_first = (self.read([load]) for load in reversed(self.loads()))
+        greatest = (rows.agg(F.max(ascending)).first()[0] for rows in newest_first)
+        return next((value for value in greatest if value is not None), 0)
+
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The rows as a stream. Files beyond ``batch_bytes`` wait for the next micro-batch."""
         storage.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self.path)
+        batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(self.path)

@@ -1,11 +1,8 @@
-"""The few folder operations that the stores need, on any file system that Spark can reach.
-
-None of them deletes anything.
-"""
+"""The few folder operations that the stores need, on any file system that Spark can reach."""
 
 import time
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -68,15 +65,46 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}.")
 
 
+class OwnFiles:
+    """Remembers what this run has written, and removes nothing else."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._written: set[str] = set()
+
+    def note(self, path: str) -> None:
+        """Record a file or folder that the caller has just created."""
+        self._written.add(path)
+
+    def remove(self, paths: Iterable[str]) -> None:
+        """Remove those of ``paths`` that were noted."""
+        for path in self._written.intersection(paths):
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+            self._written.remove(path)
+
+
+def stamp_in_order(spark: SparkSession, folder: str) -> None:
+    """Give the Parquet files of a folder distinct modification times, in the order of their names."""
+    for name in child_names(spark, folder):
+        if name.endswith(".parquet"):
+            time.sleep(0.001)
+            file_system, location = _locate(spark, f"{folder}/{name}")
+            file_system.setTimes(location, time.time_ns() // 1_000_000, -1)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a short text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as reader:
+        return bytes(reader.readAllBytes()).decode()
+
+
 def write_once(spark: SparkSession, path: str, text: str) -> str:
     """Store a short text unless the file exists, and return what the file then holds."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
-        reader = file_system.open(location)
-        try:
-            return bytes(reader.readAllBytes()).decode()
-        finally:
-            reader.close()
+        return read_text(spark, path)
     draft = f"{path}.draft"
     writer = file_system.create(_locate(spark, draft)[1])
     try:

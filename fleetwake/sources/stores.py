@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake import schemas
 from fleetwake.sources import storage
 from fleetwake.sources.database import HistoryDatabase
 from fleetwake.sources.dated_table import DatedTable
+from fleetwake.sources.kafka import KafkaTopic, RecordFolder
 from fleetwake.sources.keyed_table import KeyedTable
 from fleetwake.sources.load_folder import LoadFolder
 
@@ -23,17 +24,34 @@ def quarantine_table(spark: SparkSession, path: str) -> DatedTable:
 
 
 def status_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The latest entry of each vehicle.
+    """The latest entry of each vehicle."""
+    return KeyedTable(spark, path, schemas.STATUS, ("status_key",), "seq")
 
-    Nearly every running bus changes in every batch, so each upsert rewrites the table and
-    readers get a plain scan.
-    """
-    return KeyedTable(spark, path, schemas.STATUS, ("status_key",), "seq", snapshot_every=1)
+
+def heartbeat_table(spark: SparkSession, path: str) -> DatedTable:
+    """The publisher's record of every poll that it has seen, created if it is absent."""
+    key = ("poll_id", "polled_at")
+    return DatedTable(spark, path, schemas.HEARTBEATS, "polled_at", key).create_if_absent()
+
+
+class MessageFolder(LoadFolder):
+    """A topic kept as a folder of ping messages, which gets each of them exactly once."""
+
+    def publish(self, messages: DataFrame, tag: str) -> None:
+        """Add a batch of messages, unless one with this tag has been added before."""
+        self.add(messages, tag)
+
+    def last_seq(self) -> int:
+        """The number after which the next messages must follow."""
+        return self.last_value("seq")
+
+
+def message_folder(spark: SparkSession, path: str) -> MessageFolder:
+    """The folder topic at ``path``."""
+    return MessageFolder(spark, path, schemas.PUBLISHED_MESSAGES)
 
 
-def message_folder(spark: SparkSession, path: str) -> LoadFolder:
-    """A folder of ping messages that stands in for the topic."""
-    return LoadFolder(spark, path, schemas.PUBLISHED_MESSAGES)
+Topic = MessageFolder | KafkaTopic | RecordFolder
 
 
 def superseded_paths(spark: SparkSession, path: str) -> list[str]:

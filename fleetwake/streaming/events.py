@@ -10,8 +10,9 @@ from fleetwake.operators import enrichment, messages
 from fleetwake.operators.sequences import first_rows
 from fleetwake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, extended, record
 from fleetwake.sources.dated_table import DatedTable
-from fleetwake.streaming.job import MicroBatch, StreamJob, persisted
+from fleetwake.streaming.job import MicroBatch, StreamJob
 from fleetwake.streaming.processor import last_fix_table
+from fleetwake.workspace import persisted
 
 _EVENT = record(seq=BIGINT, vid=STRING, rt=STRING, event_time=TIMESTAMP)
 _REPORTS = extended(_EVENT, latitude=DOUBLE, longitude=DOUBLE)
@@ -55,11 +56,12 @@ def geofence_watcher(
     transition = F.when(is_inside, "enter").otherwise("exit")
 
     def watch(batch: MicroBatch) -> None:
-        linked = enrichment.with_previous_ping(batch.rows, last_fixes.read(before=batch.tag))
+        earlier = last_fixes.read_keys_of(batch.rows, before=batch.tag)
+        linked = enrichment.with_previous_ping(batch.rows, earlier)
         events = linked.where(crossed).withColumn("transition", transition)
         concurrently(
             source.sparkSession,
-            lambda: transitions.append(events, skip_stored=batch.may_be_replay),
+            lambda: transitions.append_batch(events, batch.may_be_replay),
             lambda: last_fixes.upsert(enrichment.last_fixes_of(batch.rows), batch.tag),
         )
 

@@ -3,14 +3,15 @@
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetwake.operators.sequences import Blocks, measured_blocks, spreading_blocks
 from fleetwake.sources import storage
+from fleetwake.workspace import persisted
 
 # What a micro-batch caches is short-lived: not worth compressing, and often small enough for few
 # tasks. Each stream has a session of its own, so these settings reach nothing else.
@@ -33,6 +34,20 @@ class MicroBatch:
     rows: DataFrame
     tag: str
     may_be_replay: bool
+    max_tasks: int
+
+    def plan_ahead(self, order: str, rows_per_task: int) -> Blocks:
+        """Measure the batch, cut it into blocks along ``order``, and give its shuffles as many tasks.
+
+        Spark then need not stop after every shuffle to plan again, which is most of what a small
+        batch costs. It no longer splits hot join keys either, so the step must spread them itself.
+        """
+        self.rows.sparkSession.conf.set("spark.sql.adaptive.enabled", False)
+        blocks = measured_blocks(
+            self.rows, order, lambda total: min(self.max_tasks, total // rows_per_task)
+        )
+        self.rows.sparkSession.conf.set("spark.sql.shuffle.partitions", blocks.count)
+        return blocks
 
 
 @dataclass(frozen=True)
@@ -66,7 +81,7 @@ class StreamJob:
                 if self.output_mode != "append":
                     # An aggregation saves its state only when read, which a replay may not do.
                     rows.count()
-                self.step(MicroBatch(rows, f"{stream_id}-{batch_id}", may_be_replay=is_first))
+                self.step(MicroBatch(rows, f"{stream_id}-{batch_id}", is_first, spreading_blocks(spark)))
             is_first = False
             seconds = time.monotonic() - started
             _log.info("Stored batch %d of %s in %.1f s.", batch_id, self.checkpoint, seconds)
@@ -76,12 +91,3 @@ class StreamJob:
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.checkpoint}/progress")
         )
-
-
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. They are recomputed if an executor is lost."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

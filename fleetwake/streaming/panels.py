@@ -18,8 +18,9 @@ from fleetwake.schemas import BIGINT, STRING, TIMESTAMP, record
 from fleetwake.sources.dated_table import DatedTable
 from fleetwake.sources.keyed_table import KeyedTable
 from fleetwake.sources.load_folder import LoadFolder
-from fleetwake.streaming.job import MicroBatch, StreamJob, persisted
+from fleetwake.streaming.job import MicroBatch, StreamJob
 from fleetwake.streaming.processor import last_fix_table
+from fleetwake.workspace import persisted
 
 _REJECT_COUNTS = record(time=TIMESTAMP, messages=BIGINT, **dict.fromkeys(messages.FAULTS, BIGINT))
 _PRESENCE = record(seq=BIGINT, period=TIMESTAMP, vid=STRING, rt=STRING, pings=BIGINT)
@@ -29,7 +30,7 @@ _BUSIEST_CELLS = record(cell_y=BIGINT, cell_x=BIGINT, pings=BIGINT, total_pings=
 
 def reject_rate_table(spark: SparkSession, path: str) -> KeyedTable:
     """Message and fault counts per period of arrival; read them with ``reject_rates``."""
-    return KeyedTable(spark, path, _REJECT_COUNTS, ("time",))
+    return KeyedTable(spark, path, _REJECT_COUNTS, ("time",), time_column="time")
 
 
 def reject_rates(counts: KeyedTable) -> DataFrame:
@@ -40,7 +41,7 @@ def reject_rates(counts: KeyedTable) -> DataFrame:
 
 def occupancy_table(spark: SparkSession, path: str) -> KeyedTable:
     """Pings, vehicles and routes in the risk zone per sliding window."""
-    return KeyedTable(spark, path, _OCCUPANCY, ("window_start",))
+    return KeyedTable(spark, path, _OCCUPANCY, ("window_start",), time_column="window_start")
 
 
 def ranking_folder(spark: SparkSession, path: str) -> LoadFolder:
@@ -55,7 +56,8 @@ def route_speed_updater(
     last_fixes = last_fix_table(source.sparkSession, checkpoint)
 
     def update(batch: MicroBatch) -> None:
-        enriched = enrichment.enrich(batch.rows, last_fixes.read(before=batch.tag), rules)
+        earlier = last_fixes.read_keys_of(batch.rows, before=batch.tag)
+        enriched = enrichment.enrich(batch.rows, earlier, rules)
         rows = enriched.withColumnsRenamed({"seq": "id", "rt": "route_id", "velocity_kmh": "speed"})
         concurrently(
             source.sparkSession,
@@ -105,7 +107,7 @@ def occupancy_counter(
         presence = batch.rows.groupBy("period", "vid", "rt").agg(
             F.min("seq").alias("seq"), F.count("*").alias("pings")
         )
-        log.append(presence, skip_stored=batch.may_be_replay)
+        log.append_batch(presence, batch.may_be_replay)
         with persisted(batch.rows.select(window).distinct()) as touched:
             periods = f"explode(sequence(window.start, window.end, INTERVAL {slide})) AS period"
             counts = (

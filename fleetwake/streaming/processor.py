@@ -8,6 +8,10 @@ from fleetwake.operators import enrichment, messages
 from fleetwake.sources.keyed_table import KeyedTable
 from fleetwake.sources.stores import ProcessorStores
 from fleetwake.streaming.job import MicroBatch, StreamJob
+from fleetwake.workspace import persisted
+
+# Fewer decoded messages than this are not worth a task of their own.
+_MESSAGES_PER_TASK = 10_000
 
 
 def last_fix_table(spark: SparkSession, checkpoint: str) -> KeyedTable:
@@ -15,7 +19,7 @@ def last_fix_table(spark: SparkSession, checkpoint: str) -> KeyedTable:
 
     A batch reads it as it stood before the batch's own tag, so a replay comes out the same.
     """
-    return KeyedTable(spark, f"{checkpoint}/fixes", enrichment.LAST_FIX, ("vid",), snapshot_every=1)
+    return KeyedTable(spark, f"{checkpoint}/fixes", enrichment.LAST_FIX, ("vid",))
 
 
 def processor(
@@ -30,17 +34,21 @@ def processor(
     last_fixes = last_fix_table(spark, checkpoint)
 
     def process(batch: MicroBatch) -> None:
-        pings, earlier = messages.valid(batch.rows), last_fixes.read(before=batch.tag)
-        history = enrichment.history_rows(enrichment.enrich(pings, earlier, rules))
-        status = enrichment.status_rows(enrichment.enrich_newest(pings, earlier, rules))
-        rejects = messages.rejected(batch.rows)
-        concurrently(
-            spark,
-            lambda: into.history.append(history, skip_stored=batch.may_be_replay),
-            lambda: into.status.upsert(status, batch.tag),
-            lambda: into.quarantine.append(rejects, skip_stored=batch.may_be_replay),
-            lambda: last_fixes.upsert(enrichment.last_fixes_of(pings), batch.tag),
-        )
+        blocks = batch.plan_ahead("seq", _MESSAGES_PER_TASK)
+        pings, rejects = messages.valid(batch.rows), messages.rejected(batch.rows)
+
+        def store_pings() -> None:
+            earlier = last_fixes.read_keys_of(pings, before=batch.tag)
+            with persisted(enrichment.enrich(pings, earlier, rules, blocks.number)) as enriched:
+                history, newest = enrichment.history_rows(enriched), enriched.where("is_newest")
+                concurrently(
+                    spark,
+                    lambda: into.history.append_batch(history, batch.may_be_replay),
+                    lambda: into.status.upsert(enrichment.status_rows(newest), batch.tag),
+                    lambda: last_fixes.upsert(newest, batch.tag),
+                )
+
+        concurrently(spark, store_pings, lambda: into.quarantine.append_batch(rejects, batch.may_be_replay))
 
     return StreamJob(messages.slim(messages.decode(source, rules.time_zone)), process, checkpoint)
 
@@ -53,12 +61,13 @@ def status_updater(
     last_fixes = last_fix_table(spark, checkpoint)
 
     def update(batch: MicroBatch) -> None:
-        newest = enrichment.enrich_newest(batch.rows, last_fixes.read(before=batch.tag), rules)
-        concurrently(
-            spark,
-            lambda: status.upsert(enrichment.status_rows(newest), batch.tag),
-            lambda: last_fixes.upsert(enrichment.last_fixes_of(batch.rows), batch.tag),
-        )
+        earlier = last_fixes.read_keys_of(batch.rows, before=batch.tag)
+        with persisted(enrichment.enrich_newest(batch.rows, earlier, rules)) as newest:
+            concurrently(
+                spark,
+                lambda: status.upsert(enrichment.status_rows(newest), batch.tag),
+                lambda: last_fixes.upsert(newest, batch.tag),
+            )
 
     pings = messages.pings_of(source, rules.time_zone)
     needed = pings.select(*enrichment.LAST_FIX.names, "rt", "des", "tmstmp", "received_at")

@@ -1,58 +1,70 @@
 """The publisher: landed vehicle responses in, keyed ping messages with their weather out."""
 
+import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from fleetwake import schemas
 from fleetwake.config import PUBLISHED_ROUTES
 from fleetwake.operators import feed, weather
-from fleetwake.sources import storage
-from fleetwake.sources.dated_table import DatedTable
-from fleetwake.sources.kafka import KafkaTopic
-from fleetwake.sources.load_folder import LoadFolder
+from fleetwake.sources import storage, stores
 from fleetwake.streaming.job import MicroBatch, StreamJob
-from fleetwake.workspace import materialize
+from fleetwake.workspace import materialize, persisted
 
-_PUBLISHED_POLLS = schemas.record(poll_id=schemas.BIGINT, polled_at=schemas.TIMESTAMP)
+_log = logging.getLogger(__name__)
 
 
 def publisher(
     responses: DataFrame,
     weather_path: str,
-    topic: LoadFolder | KafkaTopic,
+    topic: stores.Topic,
     checkpoint: str,
     routes: Sequence[str] = PUBLISHED_ROUTES,
+    heartbeat_path: str | None = None,
 ) -> StreamJob:
     """Publish one message per ping on ``routes`` from a stream of vehicle responses.
 
-    A poll is published once, however much later a copy of it lands. Every micro-batch sees the
-    weather responses that have landed at ``weather_path`` by then. A message folder gets each
-    message exactly once; Kafka may get a batch again after a failure.
+    Every poll, failed and empty ones too, leaves a heartbeat in the table at ``heartbeat_path``, by
+    default in the checkpoint. That table is also the job's memory: a poll is published once, however
+    much later a copy of it lands. One that lands late follows those already published.
+
+    Every micro-batch sees the weather responses that have landed at ``weather_path`` by then. A
+    folder gets each message exactly once; Kafka may get a batch again after a failure.
     """
     spark = responses.sparkSession
-    published = DatedTable(
-        spark, f"{checkpoint}/polls", _PUBLISHED_POLLS, "polled_at", ("poll_id", "polled_at")
-    ).create_if_absent()
+    heartbeats = stores.heartbeat_table(spark, heartbeat_path or f"{checkpoint}/heartbeats")
     current_timeline = _timeline_reader(spark, weather_path)
+    last_seq = 0
 
     def publish(batch: MicroBatch) -> None:
-        unpublished = published.missing(batch.rows.select(*published.key))
-        fresh = materialize(unpublished.distinct())
-        last_seq = 0 if isinstance(topic, KafkaTopic) else _last_seq(topic)
-        messages = feed.compose_messages(
-            feed.distinct_polls(batch.rows), current_timeline(), routes, last_seq, only=fresh
-        )
-        if isinstance(topic, KafkaTopic):
-            topic.publish(messages)
-        else:
-            topic.add(messages, batch.tag)
-        published.append(fresh)
+        nonlocal last_seq
+        if batch.may_be_replay:
+            last_seq = topic.last_seq()
+        blocks = batch.plan_ahead("poll_id", feed.POLLS_PER_TASK)
+        published = heartbeats.read_times_of(batch.rows)
+        polls = feed.prepare_polls(batch.rows, current_timeline(), routes, blocks, published)
+        with persisted(polls):
+            tallies = feed.tally(polls)
+            topic.publish(feed.messages_of(polls, tallies, last_seq), batch.tag)
+            heartbeats.append(polls)
+        last_seq += sum(row.records for row in tallies)
+        _log_heartbeat(tallies)
 
     return StreamJob(responses, publish, checkpoint)
 
 
+def _log_heartbeat(tallies: Sequence[Row]) -> None:
+    """Log how the polls of a batch ended; as a warning if there were some and all failed."""
+    polls = Counter()
+    for row in tallies:
+        polls[row.outcome] += row.polls
+    level = logging.WARNING if polls and "ok" not in polls else logging.INFO
+    records = sum(row.records for row in tallies)
+    _log.log(level, "Published %d messages. Polls by outcome: %s", records, dict(polls))
+
+
 def _timeline_reader(spark: SparkSession, weather_path: str) -> Callable[[], DataFrame]:
     """Gives the landed weather as a timeline, which is parsed again only when its files change."""
     parsed_files, timeline = None, None
@@ -66,8 +78,3 @@ def _timeline_reader(spark: SparkSession, weather_path: str) -> Callable[[], Dat
         return timeline
 
     return read
-
-
-def _last_seq(topic: LoadFolder) -> int:
-    greatest = (topic.read([load]).agg(F.max("seq")).first()[0] for load in reversed(topic.loads()))
-    return next((seq for seq in greatest if seq is not None), 0)

@@ -4,18 +4,23 @@ from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwake.operators import enrichment, messages
 from fleetwake.operators.fixes import distinct_fixes
-from fleetwake.plans.models import arrival_times, delay_risk
+from fleetwake.operators.sequences import with_place
+from fleetwake.plans.models import arrival_board, arrival_times, delay_risk
+from fleetwake.plans.pings import mending
 from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
 from fleetwake.sources import stores, tables
+from fleetwake.sources.kafka import RecordFolder
 from fleetwake.sources.stores import ProcessorStores
 from fleetwake.streaming import events, panels, recovery, scoring, sessions, stalls, weather_join
 from fleetwake.streaming.job import StreamJob
 from fleetwake.streaming.processor import processor, status_updater
 from fleetwake.streaming.publisher import publisher
 from fleetwake.streaming.replay import Replay, run_to_end
+from fleetwake.streaming.system import DEFAULT_FLUSH_INTERVAL, live_system
 from fleetwake.workspace import new_folder
 
 Store = TypeVar("Store")
@@ -32,6 +37,11 @@ def _replay_messages(
     return store
 
 
+def _marked_history(into: ProcessorStores) -> DataFrame:
+    in_status = into.status.read().selectExpr("seq AS id", "true AS in_status")
+    return into.history.read().join(in_status, "id", "left").fillna({"in_status": False})
+
+
 def feed_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the publisher makes of the landed responses, read back and decoded."""
     replay = Replay(tables.vehicle_responses(spark, data_dir), "poll_id")
@@ -58,9 +68,53 @@ def feed_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ping_processor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that the processor writes, marking the rows that are also in the live status."""
     into = ProcessorStores.under(spark, new_folder(spark, "stores"))
-    _replay_messages(spark, data_dir, processor, into)
-    in_status = into.status.read().selectExpr("seq AS id", "true AS in_status")
-    return into.history.read().join(in_status, "id", "left").fillna({"in_status": False})
+    return _marked_history(_replay_messages(spark, data_dir, processor, into))
+
+
+def feed_to_stores_stream(
+    spark: SparkSession, data_dir: str, partitions: int = 8, flush_every: str = DEFAULT_FLUSH_INTERVAL
+) -> DataFrame:
+    """Each vehicle's history, numbered, after the publisher and the processor have run together."""
+    replay = Replay(tables.vehicle_responses(spark, data_dir), "poll_id")
+    into = ProcessorStores.under(spark, new_folder(spark, "stores"))
+    system = live_system(
+        replay.stream(),
+        tables.path_of(data_dir, "weather_responses"),
+        RecordFolder(spark, new_folder(spark, "topic"), partitions),
+        into,
+        new_folder(spark, "checkpoint"),
+        flush_every=flush_every,
+    )
+    run_to_end(system, replay)
+    numbered = with_place(_marked_history(into).drop("geom"), "vehicle_id", "id", "ping_no")
+    first = ["vehicle_id", "ping_no"]
+    return numbered.select(*first, *numbered.drop("id", *first).columns)
+
+
+def stream_poll_heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every poll ended, as recorded by a publisher that was stopped and resumed on the way."""
+    replay = Replay(tables.vehicle_responses(spark, data_dir), "poll_id")
+    heartbeat_path = new_folder(spark, "heartbeats")
+    job = publisher(
+        replay.stream(),
+        tables.path_of(data_dir, "weather_responses"),
+        stores.message_folder(spark, new_folder(spark, "topic")),
+        new_folder(spark, "checkpoint"),
+        heartbeat_path=heartbeat_path,
+    )
+    replay.land_next()
+    job.catch_up()
+    run_to_end(job, replay)
+    return stores.heartbeat_table(spark, heartbeat_path).read()
+
+
+def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processor's history after mended messages have been replayed from its quarantine."""
+    into = ProcessorStores.under(spark, new_folder(spark, "stores"))
+    effects = mending.replay_quarantine(_replay_messages(spark, data_dir, processor, into))
+    shown = ["id", "vehicle_id", "event_time", "latitude", "longitude", "geom", "speed", "in_status"]
+    effect = F.coalesce("replay_effect", F.lit("kept")).alias("replay_effect")
+    return _marked_history(into).join(effects, "id", "left").select(*shown, effect)
 
 
 def ping_processor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,4 +219,4 @@ def stream_arrival_board(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = scoring.arrival_table(spark, new_folder(spark, "arrivals"))
     checkpoint = new_folder(spark, "checkpoint")
     run_to_end(scoring.arrival_predictor(replay.stream(), model.path, arrivals, checkpoint), replay)
-    return arrival_times.still_live(arrivals.read(), messages.last_arrival(topic))
+    return arrival_board.still_live(arrivals.read(), messages.last_arrival(topic))

@@ -1,18 +1,19 @@
 """Play a stored table back as a stream, to backfill a streaming job or to rehearse it."""
 
-import math
 from collections import deque
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetwake.operators.sequences import balanced_block
+from fleetwake.operators.sequences import measured_blocks
 from fleetwake.sources import storage
 from fleetwake.sources.load_folder import LoadFolder
 from fleetwake.streaming.job import StreamJob
+from fleetwake.streaming.system import LiveSystem
 from fleetwake.workspace import new_folder
 
-# Even a small replay has a first batch, a last one and one between them.
-_MIN_LOADS = 3
+# A micro-batch takes whole files, so they must stay small however large the table is.
+_ROWS_PER_FILE = 250_000
 
 # A scan cannot split a row group, and parsing even a small one keeps a core busy for a while.
 _ROW_GROUP_BYTES = 1024 * 1024
@@ -21,11 +22,13 @@ _ROW_GROUP_BYTES = 1024 * 1024
 class Replay:
     """All rows of a table, unchanged, cut into loads that land in ascending ``order``."""
 
-    def __init__(self, rows: DataFrame, order: str, rows_per_load: int = 1_000_000_000):
+    def __init__(self, rows: DataFrame, order: str, loads: int = 3):
         spark = rows.sparkSession
-        loads = max(math.ceil(rows.count() / rows_per_load), _MIN_LOADS)
+        fewest_files = loads * spark.sparkContext.defaultParallelism
+        files = measured_blocks(rows, order, lambda total: max(fewest_files, total // _ROWS_PER_FILE))
         root = new_folder(spark, "replay")
-        numbered = rows.withColumn("load", balanced_block(rows, order, loads))
+        in_order = rows.repartitionById(files.count, files.number)
+        numbered = in_order.withColumn("load", F.floor(files.number * loads / files.count))
         writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.partitionBy("load").parquet(f"{root}/waiting")
         written = set(storage.child_names(spark, f"{root}/waiting"))
@@ -33,9 +36,9 @@ class Replay:
         self._waiting = deque(f"{root}/waiting/{name}" for name in names if name in written)
         self._landed = LoadFolder(spark, f"{root}/landed", rows.schema)
 
-    def stream(self) -> DataFrame:
-        """The rows that have landed, as a stream."""
-        return self._landed.stream()
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The rows that have landed, as a stream of micro-batches of at most ``batch_bytes``."""
+        return self._landed.stream(batch_bytes)
 
     def land_next(self) -> bool:
         """Let the next load land; false if none is left."""
@@ -45,8 +48,8 @@ class Replay:
         return True
 
 
-def run_to_end(job: StreamJob, *replays: Replay) -> None:
-    """Run ``job`` over the remaining loads, with one load of each replay per micro-batch."""
+def run_to_end(job: StreamJob | LiveSystem, *replays: Replay) -> None:
+    """Run ``job`` over the remaining loads, letting one load of each replay land at a time."""
 
     def land_next() -> bool:
         return any([replay.land_next() for replay in replays])

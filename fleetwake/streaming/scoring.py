@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fleetwake.config import DEFAULT_RULES, PingRules
 from fleetwake.functions.geo import inside
 from fleetwake.operators import messages
-from fleetwake.plans.models.arrival_times import ARRIVAL, ArrivalModel, next_arrivals
+from fleetwake.plans.models.arrival_board import ARRIVAL, next_arrivals
+from fleetwake.plans.models.arrival_times import ArrivalModel
 from fleetwake.plans.models.delay_risk import DelayRiskModel
 from fleetwake.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, record
 from fleetwake.sources.dated_table import DatedTable
@@ -25,7 +26,7 @@ def score_table(spark: SparkSession, path: str) -> DatedTable:
 
 def arrival_table(spark: SparkSession, path: str) -> KeyedTable:
     """The latest predicted arrival of each vehicle."""
-    return KeyedTable(spark, path, ARRIVAL, ("vid",), "seq", snapshot_every=1)
+    return KeyedTable(spark, path, ARRIVAL, ("vid",), "seq")
 
 
 def risk_scorer(
@@ -44,7 +45,7 @@ def risk_scorer(
     scored = DelayRiskModel.load(model_path).score(pings)
 
     def store(batch: MicroBatch) -> None:
-        scores.append(batch.rows, skip_stored=batch.may_be_replay)
+        scores.append_batch(batch.rows, batch.may_be_replay)
 
     rows = scored.withColumn("high_delay_risk", F.col("is_delayed")).select(*_SCORES.names)
     return StreamJob(rows, store, checkpoint)
@@ -57,11 +58,12 @@ def arrival_predictor(
     checkpoint: str,
     rules: PingRules = DEFAULT_RULES,
 ) -> StreamJob:
-    """Keep each vehicle's predicted arrival current. Only its last ping of a batch is scored."""
+    """Keep each vehicle's predicted arrival current. It is scored once for each batch that it is in."""
     model = ArrivalModel(source.sparkSession, model_path)
 
     def predict(batch: MicroBatch) -> None:
-        arrivals.upsert(next_arrivals(model, batch.rows), batch.tag)
+        earlier = arrivals.read_keys_of(batch.rows, before=batch.tag)
+        arrivals.upsert(next_arrivals(model, batch.rows, earlier), batch.tag)
 
     inputs = ["rt", "rtdir", "event_time", "latitude", "longitude", "weather_condition"]
     pings = messages.pings_of(source, rules.time_zone)

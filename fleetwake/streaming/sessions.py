@@ -4,24 +4,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.config import DEFAULT_RULES, STATUS_TTL_S, PingRules
-from fleetwake.functions.clock import MICROS, period_number
+from fleetwake.functions.clock import MICROS, period_number, utc_date
 from fleetwake.operators import messages
 from fleetwake.schemas import BIGINT, STRING, TIMESTAMP, record
 from fleetwake.sources.keyed_table import KeyedTable
 from fleetwake.streaming.job import MicroBatch, StreamJob
 
-# A session that a late message has joined to an earlier one stays behind with no pings.
+# A session is stored in one piece for each date of its pings, so a batch opens only its own dates.
+# A piece that a late message has joined to an earlier one stays behind with no pings.
 _SESSIONS = record(vid=STRING, started_at=TIMESTAMP, expires_at=TIMESTAMP, pings=BIGINT)
 
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored sessions; read them with ``sessions_at``."""
-    return KeyedTable(spark, path, _SESSIONS, ("vid", "started_at"))
+    return KeyedTable(spark, path, _SESSIONS, ("vid", "started_at"), time_column="started_at")
 
 
 def sessions_at(sessions: KeyedTable, now: Column) -> DataFrame:
     """All sessions, and whether each had ``expired`` by ``now``."""
-    return sessions.read().where("pings > 0").withColumn("expired", F.col("expires_at") <= now)
+    pieces = _with_session(sessions.read().where("pings > 0"), ["vid"], ["started_at"])
+    whole = _united(pieces.withColumn("started_at", F.col("session")))
+    return whole.withColumn("expired", F.col("expires_at") <= now)
 
 
 def session_tracker(
@@ -38,7 +41,8 @@ def session_tracker(
 
     def track(batch: MicroBatch) -> None:
         # Pings in one period as long as the time to live always share a session.
-        fragments = batch.rows.groupBy("vid", period_number("received_at", ttl_s)).agg(
+        period = period_number("received_at", ttl_s), utc_date("received_at")
+        fragments = batch.rows.groupBy("vid", *period).agg(
             F.min("received_at").alias("started_at"),
             F.timestamp_micros(F.unix_micros(F.max("received_at")) + ttl_s * MICROS).alias(
                 "expires_at"
@@ -47,7 +51,10 @@ def session_tracker(
         )
         earliest = batch.rows.agg(F.min(F.unix_micros("received_at"))).first()[0]
         if earliest is not None:
-            in_reach = sessions.read(where=f"expires_at > timestamp_micros({earliest})")
+            in_reach = sessions.read_dates_of(
+                batch.rows.withColumnRenamed("received_at", "started_at"),
+                where=f"expires_at > timestamp_micros({earliest})",
+            )
             changes = _merge(in_reach.where("pings > 0"), fragments.select(*_SESSIONS.names))
             sessions.upsert(changes, batch.tag)
 
@@ -55,22 +62,31 @@ def session_tracker(
     return StreamJob(pings.select("vid", "received_at"), track, checkpoint)
 
 
-def _merge(stored: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Unite overlapping spans. A vehicle has at most two per time to live, however busy it is."""
-    in_order = Window.partitionBy("vid").orderBy("started_at", "is_stored")
+def _with_session(spans: DataFrame, keys: list[Column | str], order: list[str]) -> DataFrame:
+    """Add where each chain of overlapping spans starts, as ``session``.
+
+    A vehicle has at most two spans per time to live, however busy it is.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(*order)
     alive_until = F.max("expires_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    start, is_stored = F.col("started_at"), F.col("is_stored")
-    spans = (
-        stored.withColumn("is_stored", F.lit(True))
-        .unionByName(fragments.withColumn("is_stored", F.lit(False)))
-        .withColumn("opens", ~(start < alive_until).eqNullSafe(True))
-        .withColumn("session", F.max(F.when(F.col("opens"), start)).over(in_order))
+    start = F.col("started_at")
+    marked = spans.withColumn("opens", ~(start < alive_until).eqNullSafe(True))
+    return marked.withColumn("session", F.max(F.when(F.col("opens"), start)).over(in_order))
+
+
+def _united(spans: DataFrame) -> DataFrame:
+    totals = F.max("expires_at").alias("expires_at"), F.sum("pings").alias("pings")
+    return spans.groupBy("vid", "started_at").agg(*totals)
+
+
+def _merge(stored: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The pieces that change when ``fragments`` join the ``stored`` ones of their dates."""
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        fragments.withColumn("is_stored", F.lit(False))
     )
+    dated = both.withColumn("date", utc_date("started_at"))
+    spans = _with_session(dated, ["vid", "date"], ["started_at", "is_stored"])
     credit = F.struct(F.col("session").alias("started_at"), "pings")
-    reset = F.struct(start, F.lit(0).cast("long").alias("pings"))
-    entries = F.when(is_stored, F.array(credit, reset)).otherwise(F.array(credit))
-    return (
-        spans.select("vid", "expires_at", F.inline(entries))
-        .groupBy("vid", "started_at")
-        .agg(F.max("expires_at").alias("expires_at"), F.sum("pings").alias("pings"))
-    )
+    reset = F.struct("started_at", F.lit(0).cast("long").alias("pings"))
+    entries = F.when(F.col("is_stored"), F.array(credit, reset)).otherwise(F.array(credit))
+    return _united(spans.select("vid", "expires_at", F.inline(entries)))

@@ -40,17 +40,18 @@ def stall_watcher(
     The alert names the stall's anchor: the message with which the vehicle reached its spot.
     """
     spark = source.sparkSession
-    anchors = KeyedTable(spark, f"{checkpoint}/anchors", ANCHORED_PING, ("vid",), snapshot_every=1)
+    anchors = KeyedTable(spark, f"{checkpoint}/anchors", ANCHORED_PING, ("vid",))
     times = {
         "alerted_at": F.timestamp_micros("received"),
         "stalled_since": F.timestamp_micros("since"),
     }
 
     def watch(batch: MicroBatch) -> None:
-        stalls, states = find_stalls(batch.rows, anchors.read(before=batch.tag), stall, rules.plane)
+        earlier = anchors.read_keys_of(batch.rows, before=batch.tag)
+        stalls, states = find_stalls(batch.rows, earlier, stall, rules.plane)
         concurrently(
             spark,
-            lambda: alerts.append(stalls.withColumns(times), skip_stored=batch.may_be_replay),
+            lambda: alerts.append_batch(stalls.withColumns(times), batch.may_be_replay),
             lambda: anchors.upsert(states, batch.tag),
         )
 

@@ -17,7 +17,8 @@ from fleetwake.schemas import BIGINT, STRING, TIMESTAMP, record
 from fleetwake.sources.dated_table import DATE_COLUMN, DatedTable
 from fleetwake.sources.keyed_table import KeyedTable
 from fleetwake.sources.load_folder import LoadFolder
-from fleetwake.streaming.job import MicroBatch, StreamJob, persisted
+from fleetwake.streaming.job import MicroBatch, StreamJob
+from fleetwake.workspace import persisted
 
 _TALLIES = record(poll_id=BIGINT, polled_at=TIMESTAMP, rt=STRING, pings=BIGINT)
 _SERVICE = record(
@@ -48,7 +49,7 @@ def weather_joiner(
         spark, f"{checkpoint}/tallies", _TALLIES, "polled_at", ("poll_id", "polled_at", "rt")
     ).create_if_absent()
     timeline = KeyedTable(
-        spark, f"{checkpoint}/timeline", weather.TIMELINE, ("valid_from",), "fetch_id", 1
+        spark, f"{checkpoint}/timeline", weather.TIMELINE, ("valid_from",), "fetch_id"
     )
 
     def join(batch: MicroBatch) -> None:

@@ -112,9 +112,10 @@ def test_blocks_are_balanced_however_the_numbers_are_spread(spark):
     assert max(sizes.values()) < 4000
 
 
-def test_positions_count_through_all_blocks(spark, rows):
-    every_other_block = 2 * F.floor((F.col("n") + 300) / 50)
-    numbered = sequences.with_position(
-        frame(spark, rows, SCHEMA), order=["n", "key"], block=every_other_block, name="place"
-    )
-    assert column(numbered, "place", "n", "key") == list(range(1, len(rows) + 1))
+@pytest.mark.parametrize("size", [0, 1, 5, 9000])
+def test_measured_blocks_follow_the_number_of_rows(spark, size):
+    numbers = spark.range(size)
+    blocks = sequences.measured_blocks(numbers, "id", lambda total: total // 100)
+    assert blocks.count == (64 if size == 9000 else 1)
+    used = set(column(numbers.select(blocks.number.alias("block")), "block"))
+    assert used == set(range(min(size, blocks.count)))

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from fleetwake import schemas, sql_specs
 from fleetwake.functions.clock import instant
-from fleetwake.operators import messages
 from fleetwake.operators.fixes import distinct_fixes, moving_rows
 from fleetwake.plans.models import arrival_times, delay_risk, speed_forecast
 from fleetwake.plans.models.queries import TEST_FROM
 from fleetwake.sources import tables
 from tests.support.brute_force import area_under_roc
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.rows import at, column, frame, history_row, message, ping, place, records
+from tests.support.rows import column, frame, history_row, place, records
 
 
 @pytest.fixture(scope="module")
@@ -108,33 +107,6 @@ def test_arrival_times_beat_the_median(spark, history, sample_dir, tmp_path):
     assert column(saved.predict(stranger), "predicted_s") == [saved.fleet_median_s()]
 
 
-def test_the_arrival_board_lists_live_buses_by_their_last_ping(spark, tmp_path):
-    stops = [(vehicle, minute) for vehicle in "abc" for minute in range(11)]
-    rows = [
-        history_row(n, vehicle, event_time=at(minute), **place(400 * minute, 0))
-        for n, (vehicle, minute) in enumerate(stops)
-    ]
-    model = arrival_times.ArrivalModel(spark, str(tmp_path))
-    model.fit(arrival_times.training_examples(frame(spark, rows, schemas.HISTORY)))
-
-    def report(seq, vid, minute, north_m, **fields):
-        lat, lon = place(north_m, 0).values()
-        return message(seq, ping(vid, minute, lat=lat, lon=lon, **fields), at(minute))
-
-    sent = [
-        report(1, "silent", 55, 0),
-        report(2, "running", 59, 800),
-        report(3, "running", 60, 1200),
-        report(4, "unknown route", 60, 0, rt=None),
-        report(5, "off the globe", 60, 1e300),
-    ]
-    pings = messages.pings_of(frame(spark, sent, schemas.MESSAGES))
-    board = records(arrival_times.arrival_board(model, pings, instant(at(60))))
-    assert {row["vid"]: row["due_at"] for row in board} == {
-        "running": at(67), "unknown route": at(65), "off the globe": at(65)
-    }
-
-
 def test_risk_is_the_probability_that_the_regression_gives(spark):
     rows = [
         history_row(n, speed=3.0 + n % 13, route_id=[None, "9", ""][n % 3], **place(300 * n, 0))

@@ -1,5 +1,3 @@
-import itertools
-import re
 from pathlib import Path
 
 import pytest
@@ -7,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fleetwake import schemas
 from fleetwake.sources import stores
-from fleetwake.sources.keyed_table import KeyedTable
 from fleetwake.sources.load_folder import LoadFolder
 from fleetwake.sources.storage import PREVIOUS_VERSIONS
 from tests.support.rows import at, column, data_files, frame, history_row, records
@@ -56,6 +53,16 @@ def test_appending_can_skip_stored_keys(spark, history):
     assert column(history.read(), "id") == [0, 1, 2, 3, 4]
 
 
+def test_a_replayed_batch_opens_only_its_own_dates(spark, history):
+    for file in data_files(history.path):
+        if "2024-01-06" not in str(file):
+            # Made-up content that would fail the append if it were read.
+            file.write_text("not parquet")
+    replayed = [history_row(row_id, event_time=at(days=1)) for row_id in (1, 9)]
+    history.append_batch(frame(spark, replayed, schemas.HISTORY), may_be_replay=True)
+    assert column(history.read_between(at(days=1), at(days=1)), "id") == [1, 9]
+
+
 def test_files_staged_by_a_killed_job_never_enter_the_table(spark, history):
     rows = frame(spark, [history_row(4)], schemas.HISTORY)
     rows.write.parquet(f"{history.path}/_temporary/0/task_1_0000_m_000000/event_date=2024-01-05")
@@ -121,31 +128,6 @@ def test_a_load_is_invisible_until_it_is_complete(spark, tmp_path):
     assert stores.superseded_paths(spark, folder.path) == []
 
 
-@pytest.mark.parametrize(("snapshot_every", "superseded"), [(1, 2), (2, 2), (16, 0)])
-def test_upserts_take_effect_once_and_in_order(spark, tmp_path, snapshot_every, superseded):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ("key",), snapshot_every=snapshot_every)
-    assert table.read().count() == 0
-    for tag, values in [("1", {"a": 1, "b": 1}), ("2", {"a": 0}), ("2", {"a": 9}), ("3", {"c": 3})]:
-        table.upsert(pairs(spark, **values), tag)
-    table.accumulate(pairs(spark, b=10, d=4), {"n": F.sum}, "4")
-    assert sorted(table.read().collect()) == [("a", 0), ("b", 11), ("c", 3), ("d", 4)]
-    assert sorted(table.read(before="3").collect()) == [("a", 0), ("b", 1)]
-    assert table.tags() == ["1", "2", "3", "4"]
-    assert len(table.superseded_paths()) == superseded
-    assert stores.superseded_paths(spark, table.path) == table.superseded_paths()
-
-
-def test_accumulating_drops_untouched_rows_before_any_shuffle(spark, tmp_path, monkeypatch, capsys):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ("key",))
-    table.upsert(pairs(spark, a=1, b=1), "1")
-    table.upsert(pairs(spark, a=2), "2")
-    monkeypatch.setattr(KeyedTable, "upsert", lambda self, rows, tag: rows.explain())
-    table.accumulate(pairs(spark, b=10), {"n": F.sum}, "3")
-    steps = re.findall(r"Exchange hash|BroadcastHashJoin|FileScan", capsys.readouterr().out)
-    above_scans = [step for step, below in itertools.pairwise(steps) if below == "FileScan"]
-    assert above_scans == ["BroadcastHashJoin"] * 2
-
-
 def test_a_status_entry_yields_only_to_a_greater_seq(spark, tmp_path):
     def entries(route, **seqs):
         rows = [{"status_key": key, "seq": seq, "route": route} for key, seq in seqs.items()]

@@ -9,7 +9,15 @@ import math
 import random
 from datetime import datetime, timedelta, timezone
 
-from tests.support.rows import history_row, message, ping, place, vehicle_response, weather_response
+from tests.support.rows import (
+    at,
+    history_row,
+    message,
+    ping,
+    place,
+    vehicle_response,
+    weather_response,
+)
 
 NAN, INF = math.nan, math.inf
 GAPS_S = [60] * 24 + [0, 0, 0.5, 17.25, 120, 180, 299, 300, 301, 599, 600, 601]
@@ -141,7 +149,19 @@ def _messages(rng: random.Random, history: list[dict]) -> list[dict]:
         seq += rng.choice([1, 1, 1, 40])
         rows.append(message(seq, text, time + timedelta(seconds=delay)))
     assert {row["seq"] for row in rows} & {row["id"] for row in history}
-    return rows + [row | {"seq": 10**15 + row["seq"]} for row in rng.sample(rows, 30)]
+    resent = [row | {"seq": 10**15 + row["seq"]} for row in rng.sample(rows, 30)]
+    return rows + resent + _counted_down_trip(seq + 1)
+
+
+def _counted_down_trip(first_seq: int) -> list[dict]:
+    """A trip with countdowns of every kind, then its turn and two reports that can be mended."""
+    promises = ["9", 7, "007", 5.0, "DLY", " 3", "1000", None, "DUE"]
+    reports = [{"prdctdn": promise} for promise in promises] + [{"rtdir": "Southbound"}]
+    reports += [{"lat": "41,8750"}, {}, {"tmstmp": "20240105 11:12:30", "lat": "41.8800"}]
+    return [
+        message(first_seq + minute, ping("counted", minute, **fields), at(minute))
+        for minute, fields in enumerate(reports)
+    ]
 
 
 def _status(rng: random.Random, history: list[dict], messages: list[dict]) -> list[dict]:

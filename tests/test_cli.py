@@ -104,7 +104,7 @@ def test_mended_rejects_enter_the_history_once(spark, tmp_path, run, read):
     frame(spark, sent, schemas.MESSAGES).write.parquet(str(tmp_path / "messages"))
     run("append-backlog --messages @messages --history @history --quarantine @quarantine")
     for _ in range(2):
-        run("recover-rejects --quarantine @quarantine --history @history")
+        run("recover-rejects --quarantine @quarantine --history @history --status @status")
     run("merge-files --history @history")
     stored = records(read("history").select("id", "event_time", "geom"), "id")
     assert [tuple(row.values()) for row in stored] == [
