@@ -4,6 +4,7 @@ The masks follow Pagh, "Locality-sensitive Hashing without False Negatives" (201
 within the radius agree on all bits of at least one mask, so no link is missed.
 """
 
+import functools
 import itertools
 from collections.abc import Iterator
 
@@ -16,15 +17,17 @@ from pyspark.sql import functions as F
 from fleetwake.llm.survivors import identity, survivors
 from fleetwake.llm.text import as_bytes, in_slices
 from fleetwake.operators.components import connected_components
-from fleetwake.workspace import broadcast_if_small, materialize
+from fleetwake.workspace import broadcast_if_small, materialize, materialize_counted
 
 _BITS = 64
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 65_535
+# So many fingerprints of a full bucket are enough to tell that it is full.
+_WITNESSES = 64
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """Group ``docs(doc_id, text)`` by chains of fingerprints that differ in at most ``radius`` bits.
+    """Group ``docs(doc_id, text)`` by chains of fingerprints at most ``radius`` bits apart.
 
     Gives a row for each input row: ``doc_id``, its ``fingerprint`` in hex, the smallest id of its
     group as ``component_id``, ``kept`` for exactly one row with that id, and the ``identity`` for
@@ -74,51 +77,76 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
     return F.arrow_udf(simhash, "long")(text)
 
 
-def covering_masks(radius: int) -> list[int]:
-    """Signed 64-bit masks such that any ``radius`` bits all lie outside at least one of them.
+def covering_masks(radius: int, agreed: int = 0) -> list[int]:
+    """Signed masks that hold the bits ``agreed``; any ``radius`` other bits all lie outside one.
 
-    Each bit is given a non-zero vector over GF(2) of ``radius + 1`` dimensions, and each non-zero
-    vector makes the mask of the bits with which its product is odd. ``radius`` vectors cannot span
-    that space, so some vector is orthogonal to them all.
+    Each other bit is given a non-zero vector over GF(2) of ``radius + 1`` dimensions, and each
+    non-zero vector makes the mask of the bits with which its product is odd. ``radius`` vectors
+    cannot span that space, so some vector is orthogonal to them all.
     """
-    vectors = range(1, 2 ** (radius + 1))
-    of_bit = list(itertools.islice(itertools.cycle(vectors), _BITS))
-    return [_packed([(own & vector).bit_count() % 2 for own in of_bit]) for vector in vectors]
+    # In this order even a few bits span the space, and every mask gets about half of them.
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=lambda v: (~v.bit_count() % 2, v.bit_count()))
+    dealt = itertools.cycle(vectors)
+    of_bit = [None if agreed >> bit & 1 else next(dealt) for bit in range(_BITS)]
+    return [
+        _packed([own is None or (own & vector).bit_count() % 2 for own in of_bit])
+        for vector in vectors
+    ]
+
 
+def covering_buckets(nodes: DataFrame, radius: int, bucket_size: int) -> DataFrame:
+    """File each of ``nodes(node)`` under several ``bucket`` keys, so that close ones share one.
 
-def spanning_links(nodes: DataFrame, radius: int, block_size: int = 512) -> DataFrame:
+    A bucket of over about ``bucket_size`` is covered again on the bits in which its members can
+    still differ. That halves those bits, so at radius 4 the third covering leaves at most 256
+    members, however alike the corpus is. Sizes are estimated, as they only share out the work.
+    """
+    one_in = max(1, bucket_size // _WITNESSES)
+    is_witness = F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0
+    is_crowded = F.col("count") > max(bucket_size // one_in, 2**radius)
+    # Two buckets can be covered by the same finer mask, so a key also names its parent.
+    bucket = F.xxhash64("bucket", "mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket")
+    each_mask = F.explode(F.array_distinct(F.col("masks").cast("array<long>"))).alias("mask")
+
+    @F.arrow_udf("array<long>")
+    def finer_masks(masks: pa.Array) -> pa.Array:
+        encoded = masks.dictionary_encode()
+        finer = [covering_masks(radius, mask) for mask in encoded.dictionary.to_pylist()]
+        return pa.array(finer, pa.list_(pa.int64())).take(encoded.indices)
+
+    pending = nodes.withColumns({"bucket": F.lit(0), "masks": F.lit(covering_masks(radius))})
+    settled = []
+    while True:
+        entries = pending.select("bucket", each_mask, "node").select(bucket, "mask", "node")
+        crowded, any_crowded = materialize_counted(
+            entries.where(is_witness).groupBy("bucket", "mask").count().where(is_crowded)
+        )
+        if not any_crowded:
+            return functools.reduce(DataFrame.union, settled, entries).drop("mask")
+        finer = broadcast_if_small(crowded.withColumn("masks", finer_masks("mask")))
+        settled.append(entries.join(finer, ["bucket", "mask"], "left_anti"))
+        pending = entries.join(finer, ["bucket", "mask"])
+
+
+def spanning_links(nodes: DataFrame, radius: int, bucket_size: int = 4096) -> DataFrame:
     """Edges ``(a, b)`` that connect distinct ``nodes(node)`` just as all close pairs would.
 
-    A bucket of more than ``block_size`` fingerprints is cut into blocks, and each two of its blocks
-    meet in a tile of their own. Tasks emit spanning forests, never the pairs that they compared.
+    Tasks emit spanning forests of their buckets, never the pairs that they compared.
     """
-    keys = [
-        F.xxhash64(F.lit(table), F.col("node").bitwiseAND(F.lit(mask)))
-        for table, mask in enumerate(covering_masks(radius))
-    ]
-    entries = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-
-    blocks = F.coalesce("blocks", F.lit(1))
-    own = F.pmod(F.xxhash64("node"), blocks)
-    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    tiles = (
-        entries.join(broadcast_if_small(sizes.where("blocks > 1")), "bucket", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .where((blocks == 1) | (own != F.col("other")))
-        .select(tile.alias("tile"), "node")
-        .repartition("tile")
-        .groupBy("tile")
+    buckets = (
+        covering_buckets(nodes, radius, bucket_size)
+        .repartition("bucket")
+        .groupBy("bucket")
         .agg(F.collect_list("node").alias("nodes"))
         .where(F.size("nodes") > 1)
     )
 
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some_tiles in in_slices(batch["nodes"]):
-                yield _spanning_forest(some_tiles, radius)
+            for some_buckets in in_slices(batch["nodes"]):
+                yield _spanning_forest(some_buckets, radius)
 
-    return tiles.select("nodes").mapInArrow(forests, "a long, b long")
+    return buckets.select("nodes").mapInArrow(forests, "a long, b long")
 
 
 def _packed(bits: list[int] | np.ndarray) -> int:
@@ -138,16 +166,16 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return _packed(2 * votes > total)
 
 
-def _spanning_forest(tiles: pa.ListArray, radius: int) -> pa.RecordBatch:
-    """Compare each fingerprint with those after it in its tile, one distance in the list at a time."""
-    listed = tiles.flatten().to_numpy()
-    lengths = tiles.value_lengths().to_numpy()
-    tile_end = np.repeat(lengths.cumsum(), lengths)
+def _spanning_forest(buckets: pa.ListArray, radius: int) -> pa.RecordBatch:
+    """Compare each fingerprint with those after it in its bucket, one gap in the list at a time."""
+    listed = buckets.flatten().to_numpy()
+    lengths = buckets.value_lengths().to_numpy()
+    bucket_end = np.repeat(lengths.cumsum(), lengths)
     nodes, node_at = np.unique(listed, return_inverse=True)
     bits, root = listed.view(np.uint64), np.arange(len(nodes))
     places = np.arange(len(listed))
     for gap in range(1, lengths.max(initial=0)):
-        places = places[places + gap < tile_end[places]]
+        places = places[places + gap < bucket_end[places]]
         close = places[np.bitwise_count(bits[places] ^ bits[places + gap]) <= radius]
         a, b = node_at[close], node_at[close + gap]
         while not np.array_equal(root[a], root[b]):

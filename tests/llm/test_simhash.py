@@ -48,16 +48,41 @@ def test_any_bits_within_the_radius_all_lie_outside_some_mask(radius):
     assert np.bitwise_count(masks).min() >= 32
 
 
-@pytest.mark.parametrize("block_size", [8, 512])
-def test_links_connect_what_all_pairs_would_also_in_crowded_buckets(spark, block_size):
+def test_three_coverings_leave_at_most_eight_bits_open():
+    masks = {0}
+    for _ in range(3):
+        masks = {finer for mask in masks for finer in simhash.covering_masks(4, mask)}
+    assert min((mask % 2**64).bit_count() for mask in masks) >= 56
+
+
+@pytest.fixture(scope="module")
+def clustered_values():
     rng = np.random.default_rng(3)
     values = set(rng.integers(-(2**63), 2**63, 50).tolist())
-    for centre in list(values)[:2]:
+    for centre, (weak_bits, flips) in zip(list(values), [(26, 5), (26, 5), (63, 2), (40, 3)]):
         for _ in range(200):
-            values.add(centre ^ sum(1 << int(bit) for bit in rng.choice(26, 5, replace=False)))
-    nodes = frame(spark, [{"node": value} for value in values], "node long")
-    links = [tuple(row) for row in simhash.spanning_links(nodes, 4, block_size).collect()]
-    assert components(links + [(v, v) for v in values]) == components(close_pairs(values, 4))
+            flipped = rng.choice(weak_bits, flips, replace=False)
+            values.add(centre ^ sum(1 << int(bit) for bit in flipped))
+    return values
+
+
+@pytest.mark.parametrize("bucket_size", [8, 512])
+def test_links_connect_what_all_pairs_would_also_in_crowded_buckets(
+    spark, clustered_values, bucket_size
+):
+    nodes = frame(spark, [{"node": value} for value in clustered_values], "node long")
+    links = [tuple(row) for row in simhash.spanning_links(nodes, 4, bucket_size).collect()]
+    loops = [(value, value) for value in clustered_values]
+    assert components(links + loops) == components(close_pairs(clustered_values, 4))
+
+
+def test_crowded_buckets_are_split_and_every_close_pair_still_shares_one(spark, clustered_values):
+    nodes = frame(spark, [{"node": value} for value in clustered_values], "node long")
+    assert simhash.covering_buckets(nodes, 4, 4096).toPandas().bucket.value_counts().max() > 32
+    entries = simhash.covering_buckets(nodes, 4, 16).toPandas()
+    assert entries.bucket.value_counts().max() <= 16
+    buckets_of = entries.groupby("node").bucket.agg(set).to_dict()
+    assert all(buckets_of[a] & buckets_of[b] for a, b in close_pairs(clustered_values, 4))
 
 
 def test_near_copies_short_texts_and_odd_rows(spark):
