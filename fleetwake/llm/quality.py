@@ -1,7 +1,8 @@
 """Document quality from the text itself and from the place where it was found.
 
-A logistic regression over measures of a text's form gives each document's evidence. Its prior is the
-share of good documents in its section of its host, shrunk towards the host and the whole corpus.
+A logistic regression over measures of a text's form gives each document's evidence. Its prior is
+the share of good documents in its section of its host, shrunk towards the host and the whole
+corpus.
 """
 
 import math
@@ -47,9 +48,10 @@ def score_quality(
     min_score: float = 0.5,
     training_rows: int = 200_000,
 ) -> DataFrame:
-    """Score each row of ``docs(doc_id, text)``, learning from ``labels(doc_id, quality)`` of 0 or 1.
+    """Score ``docs(doc_id, text)``, learning from ``labels(doc_id, quality)`` of 0 or 1.
 
-    ``host`` and ``section``, a leading part of the path, say where a document was found. The text
+    ``host`` and ``section``, a leading part of the path, say where a document was found;
+    ``host_of`` and ``section_of`` take them from a URL. The text
     classifier is fitted on a hashed sample of at most ``training_rows`` labelled documents. The
     rates of hosts and sections count every document: by its label, or else by its ``text_score``.
 

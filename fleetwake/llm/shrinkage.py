@@ -1,19 +1,20 @@
 """Empirical-Bayes rates for nested groups, such as the hosts of a domain or the folders of a host.
 
-A group's rate has a beta prior. Its mean is what the parent's posterior says without the group's own
-rows, so no row counts twice. Its strength is estimated for each level from how alike the rows of one
-group are. A sparse group therefore stays near its parent, and a large one speaks for itself.
+A group's rate has a beta prior. Its mean is what the parent's posterior says without the group's
+own rows, so no row counts twice. Its strength is the one under which the counts of all groups of
+the level are likeliest. A sparse group therefore stays near its parent, and a large one speaks for
+itself.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.workspace import broadcast_if_small, materialize_measured
+from fleetwake.workspace import broadcast_if_small, materialize, materialize_measured
 
-# A prior is worth between so many rows, however alike or unlike the groups turn out to be.
-_WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1000.0
+# How many rows a prior may be worth: from 2 to 1,024, in steps of about a fifth.
+_STRENGTHS = [2 ** (quarter / 4) for quarter in range(4, 41)]
 
 
 def nested_posteriors(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
@@ -23,10 +24,9 @@ def nested_posteriors(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
     mean as ``<level>_rate``. ``outcome`` lies from 0 to 1, or is null if it is not known. A group
     without known outcomes gets its prior, and ``trials`` counts the known ones.
     """
-    sums = {"trials": F.count("outcome"), "hits": F.sum("outcome")}
-    sums["squares"] = F.sum(F.col("outcome") ** 2)
+    sums = {"trials": F.count("outcome"), "hits": F.zeroifnull(F.sum("outcome"))}
     finest, trials, hits = materialize_measured(
-        rows.groupBy(*levels).agg(*(F.coalesce(v, F.lit(0)).alias(k) for k, v in sums.items())),
+        rows.groupBy(*levels).agg(*(total.alias(name) for name, total in sums.items())),
         F.sum("trials"),
         F.sum("hits"),
     )
@@ -42,26 +42,41 @@ def nested_posteriors(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
             groups = groups.withColumns(overall)
         else:
             groups = groups.join(broadcast_if_small(parents.drop(*sums)), list(levels[:depth]))
-        parents = _shrink(groups).withColumn(f"{level}_rate", F.expr("alpha / (alpha + beta)"))
-    return parents.drop("hits", "squares")
+        parents = _shrink(materialize(groups))
+        parents = parents.withColumn(f"{level}_rate", F.expr("alpha / (alpha + beta)"))
+    return parents.drop("hits")
 
 
 def _shrink(groups: DataFrame) -> DataFrame:
     """Turn the parent's ``alpha`` and ``beta`` on each group into the group's own."""
-    trials, hits, squares = F.col("trials"), F.col("hits"), F.col("squares")
+    trials, hits, strength = F.col("trials"), F.col("hits"), F.col("strength")
     mean = (F.col("alpha") - hits) / (F.col("alpha") + F.col("beta") - trials)
-
-    # By the method of moments, two rows of one group correlate by 1 / (strength + 1). Dividing by
-    # the group's size keeps the pairs of one huge group from outweighing all others.
-    own_squares = squares - 2 * mean * hits + trials * mean**2
-    pair_products = (hits - trials * mean) ** 2 - own_squares
-    groups, covariance, variance = materialize_measured(
-        groups,
-        F.sum(F.when(trials > 1, pair_products / trials)),
-        F.sum(F.when(trials > 1, (trials - 1) * mean * (1 - mean))),
+    beta_binomial = (
+        _log_rising(strength * mean, hits)
+        + _log_rising(strength * (1 - mean), trials - hits)
+        - _log_rising(strength, trials)
+    )
+    # Single rows are equally likely under any strength. If there are only those, all are pooled.
+    likeliest = (
+        groups.where(trials > 1)
+        .withColumn("strength", F.explode(F.lit(_STRENGTHS)))
+        .groupBy("strength")
+        .agg(F.sum(beta_binomial).alias("log_likelihood"))
+        .orderBy(F.desc("log_likelihood"), F.desc("strength"))
+        .first()
     )
-    strength = variance / covariance - 1 if (covariance or 0) > 0 else _STRONGEST_PRIOR
-    strength = min(max(strength, _WEAKEST_PRIOR), _STRONGEST_PRIOR)
+    best = likeliest.strength if likeliest else _STRENGTHS[-1]
     return groups.withColumns(
-        {"alpha": strength * mean + hits, "beta": strength * (1 - mean) + trials - hits}
+        {"alpha": best * mean + hits, "beta": best * (1 - mean) + trials - hits}
     )
+
+
+def _log_rising(start: Column, count: Column) -> Column:
+    """ln Γ(start + count) - ln Γ(start), by Stirling's series taken three steps further up."""
+
+    def log_gamma_but_for_a_constant(x: Column) -> Column:
+        z = x + 3
+        series = (z - 0.5) * F.log(z) - z + 1 / (12 * z) - 1 / (360 * z**3)
+        return series - F.log(x * (x + 1) * (x + 2))
+
+    return log_gamma_but_for_a_constant(start + count) - log_gamma_but_for_a_constant(start)

@@ -38,6 +38,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 2), F.lit(""))
 
 
+def section_of(url: Column, depth: int = 1) -> Column:
+    """The first ``depth`` folders of the path, such as ``/blog/``."""
+    return F.regexp_extract(path_of(url), f"^/(?:[^/]*+/){{0,{depth}}}", 0)
+
+
 def host_reputations(
     pages: DataFrame,
     outcomes: DataFrame,
@@ -48,8 +53,9 @@ def host_reputations(
 
     The labelled outcomes are shrunk from host to registered ``domain`` to public ``suffix``, so an
     unseen host inherits what is known of those above it. ``bad_rate`` is the posterior mean, and
-    ``bad_rate_low`` lies ``deviations`` posterior standard deviations below it. A user name, port or
-    final dot does not make another site. Null outcomes count for nothing, repeated ones each time.
+    ``bad_rate_low`` lies ``deviations`` posterior standard deviations below it. A user name, port
+    or final dot does not make another site. Null outcomes count for nothing, repeated ones each
+    time.
     """
     host = host_of(F.col("url")).alias("host")
     labelled = outcomes.select(host, F.col("is_bad").cast("double").alias("outcome"))
@@ -71,10 +77,10 @@ def judge_urls(
 ) -> DataFrame:
     """A ``verdict`` for each row of ``pages(page_id, url)``, given ``host_reputations``.
 
-    The longest ``rule`` that fits decides, and of equally long ones the first. Without a rule, a page
-    is blocked if even the lower bound of its host's bad rate exceeds ``max_bad_rate``. A URL that is
-    null or has no ``://`` has an empty ``host`` and ``path``. Null ids and repeated rows are carried
-    along, other columns are ignored, and no rows give no rows.
+    The longest ``rule`` that fits decides, and of equally long ones the first. Without a rule, a
+    page is blocked if even the lower bound of its host's bad rate exceeds ``max_bad_rate``. A URL
+    that is null or has no ``://`` has an empty ``host`` and ``path``. Null ids and repeated rows
+    are carried along, other columns are ignored, and no rows give no rows.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [

@@ -3,14 +3,19 @@ from pyspark.sql import functions as F
 
 from fleetwake.llm import queries
 from fleetwake.llm.quality import score_quality
+from fleetwake.llm.url_filter import host_of, section_of
 from tests.llm.corpus import doc, documents, odd_documents, prose
 from tests.support.brute_force import area_under_roc
 from tests.support.rows import frame, records
 
 
 def score(spark, rows, labels, **options):
-    labels = frame(spark, [{"doc_id": n, "quality": q} for n, q in labels], "doc_id long, quality int")
-    scored = score_quality(documents(spark, rows), labels, F.col("source"), F.col("lang"), **options)
+    labels = frame(
+        spark, [{"doc_id": n, "quality": q} for n, q in labels], "doc_id long, quality int"
+    )
+    scored = score_quality(
+        documents(spark, rows), labels, F.col("source"), F.col("lang"), **options
+    )
     return records(scored, "doc_id")
 
 
@@ -30,6 +35,19 @@ def test_where_the_text_says_nothing_its_host_and_section_decide(spark):
     assert scores[2] == pytest.approx(0.5, abs=0.01)
 
 
+def test_a_url_gives_the_host_and_the_section(spark):
+    # The hosts are made up for the test.
+    urls = [
+        "https://A.example/blog/2024/post?x=/y/", "http://a.example/post", "http://b.example", None
+    ]
+    docs = documents(spark, [doc(n, prose(n), source=url) for n, url in enumerate(urls)])
+    labels, url = frame(spark, [], "doc_id long, quality int"), F.col("source")
+    scored = records(score_quality(docs, labels, host_of(url), section_of(url)), "doc_id")
+    assert [(row["host"], row["section"]) for row in scored] == [
+        ("a.example", "/blog/"), ("a.example", "/"), ("b.example", ""), ("", "")
+    ]
+
+
 def test_odd_rows_are_all_scored_and_blank_texts_go(spark):
     labels = [(9001, 1), (9005, 1), (9005, 1), (9006, None), (9007, 1), (None, 0), (9010, 0)]
     scored = score(spark, odd_documents(), labels)
@@ -49,7 +67,9 @@ def test_without_labels_nothing_is_held_against_a_text(spark):
 def test_held_out_labels_are_predicted(spark, sample_dir, training_rows):
     docs, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     place = F.col("source"), F.col("lang")
-    scored = score_quality(docs, labels.where("doc_id % 3 > 0"), *place, training_rows=training_rows)
+    scored = score_quality(
+        docs, labels.where("doc_id % 3 > 0"), *place, training_rows=training_rows
+    )
     held_out = scored.join(labels.where("doc_id % 3 = 0"), "doc_id").toPandas()
     is_good = held_out.quality == 1
     assert area_under_roc(is_good, held_out.quality_score) > 0.9

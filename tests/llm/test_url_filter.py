@@ -8,7 +8,9 @@ from fleetwake.llm.url_filter import Rule, host_reputations, judge_urls
 from tests.llm.corpus import with_clashing_columns
 from tests.support.rows import frame, records
 
-RULES = [Rule("block", "net", "/"), Rule("allow", "a.net", "/en/"), Rule("allow", "spam.co.uk", "/ok")]
+RULES = [
+    Rule("block", "net", "/"), Rule("allow", "a.net", "/en/"), Rule("allow", "spam.co.uk", "/ok")
+]
 
 
 def judge(spark, urls, reviewed=()):
@@ -63,7 +65,9 @@ def test_shrinking_finds_the_true_prior_and_beats_both_raw_and_pooled_rates(spar
     rates, sizes = rng.beta(3, 7, 600), rng.integers(1, 30, 600)
     outcomes = [rng.random(size) < rate for rate, size in zip(rates, sizes)]
     rows = [{"site": n, "outcome": float(x)} for n, own in enumerate(outcomes) for x in own]
-    found = records(nested_posteriors(frame(spark, rows, "site int, outcome double"), ["site"]), "site")
+    found = records(
+        nested_posteriors(frame(spark, rows, "site int, outcome double"), ["site"]), "site"
+    )
     assert found[0]["alpha"] + found[0]["beta"] - sizes[0] == pytest.approx(3 + 7, rel=0.2)
 
     def error(estimates):
