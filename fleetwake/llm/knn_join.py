@@ -5,7 +5,8 @@ Follows Lu, Shen, Chen and Ooi, "Efficient Processing of k Nearest Neighbor Join
 neighbours of a group of queries can lie, and a vector is sent only to the groups it could serve.
 
 The bounds need a metric, so they are taken on a sphere. Queries are scaled onto it and the other
-vectors are lifted onto it by one more coordinate, which makes the nearest the highest inner product.
+vectors are lifted onto it by one more coordinate, which makes the nearest the highest inner
+product.
 """
 
 import math
@@ -23,6 +24,8 @@ from fleetwake.workspace import materialize, materialize_measured
 _LONG_LIMIT, _DOUBLE_LIMIT = 2.0**63 - 2.0**20, 2.0**52
 # Bounds are widened by far more than their rounding error, so that ties are never cut off.
 _SLACK = 1e-5
+# The pivots are chosen from a sample this many times their number. They affect only the work.
+_CANDIDATES_PER_PIVOT = 8
 _QUERIES_AT_ONCE = 256
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 _ROUTES = pa.schema(
@@ -51,9 +54,10 @@ def top_inner_products(
     """The ``k`` best of ``vectors`` for each of ``queries``, both ``(vec_id, vector)`` of integers.
 
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id, and no
-    query finds its own id. Short vectors are filled up with zeros. Of rows with one id, the greatest
-    vector counts. Rows take no part if the id, the vector or a component is null, or if the vector's
-    product with itself would overflow a long. Other columns are ignored; an empty side gives no rows.
+    query finds its own id. Short vectors are filled up with zeros. Of rows with one id, the
+    greatest vector counts. Rows take no part if the id, the vector or a component is null, or if
+    the vector's product with itself would overflow a long. Other columns are ignored; an empty side
+    gives no rows.
     """
     asking, offered = route_to_tiles(queries, vectors, k, tiling)
 
@@ -72,14 +76,15 @@ def top_inner_products(
 def route_to_tiles(
     queries: DataFrame, vectors: DataFrame, k: int, tiling: Tiling
 ) -> tuple[DataFrame, DataFrame]:
-    """Copies of both sides by ``group`` and ``slice``, such that each query meets its ``k`` best."""
+    """Copies of both sides by ``group`` and ``slice``, so that each query meets its best."""
     vectors, count, width, longest = materialize_measured(
         _usable(vectors), F.count("*"), F.max(F.size("vector")), F.max(_squared_length())
     )
     radius = math.sqrt(longest or 1)
-    drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(min(tiling.max_pivots, math.isqrt(count)))
+    wanted = min(tiling.max_pivots, math.isqrt(count))
+    drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(wanted * _CANDIDATES_PER_PIVOT)
     sample = _matrix(drawn.toArrow()["vector"].combine_chunks(), width or 0)
-    pivots = np.unique(_on_sphere(sample if count else np.zeros((1, 0)), radius), axis=0)
+    pivots = _spread_out(_on_sphere(sample if count else np.zeros((1, 0)), radius), wanted)
 
     queries = materialize(_with_cell(_usable(queries), pivots, radius=None))
     vectors = materialize(_with_cell(vectors, pivots, radius))
@@ -143,6 +148,15 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt((2 - 2 * points @ pivots.T).clip(0))
 
 
+def _spread_out(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` different points, each farthest from those before, to miss no cluster."""
+    chosen, gaps = [0], _distances(points, points[0])
+    while len(chosen) < count and gaps.max() > _SLACK:
+        chosen.append(gaps.argmax())
+        gaps = np.minimum(gaps, _distances(points, points[chosen[-1]]))
+    return points[chosen]
+
+
 def _with_cell(rows: DataFrame, pivots: np.ndarray, radius: float | None) -> DataFrame:
     """Add the nearest pivot as ``cell``, and the ``distance`` to it."""
 
@@ -176,9 +190,9 @@ def _plan_routes(
 ) -> pa.Table:
     """Apply the triangle inequality to the distances ``between`` pivots and the cell summaries.
 
-    The queries of neighbouring cells form one group, and those of a crowded cell several ``groups``.
-    They need the vectors of a ``cell`` that are at least ``min_distance`` from its pivot, and these
-    are shared out over ``slices``.
+    The queries of neighbouring cells form one group, and those of a crowded cell several
+    ``groups``. They need the vectors of a ``cell`` that are at least ``min_distance`` from its
+    pivot, and these are shared out over ``slices``.
     """
     (query_counts, query_radii), (vector_counts, vector_radii) = query_cells, vector_cells
     # Every query of a cell has k vectors besides itself within this distance.

@@ -37,7 +37,9 @@ def test_clustered_vectors_are_sent_only_to_the_groups_that_need_them(spark):
     offered = dict(enumerate((points + rng.integers(-9, 9, points.shape)).tolist()))
     asking = {n: vector for n, vector in offered.items() if n % 20 == 0}
     assert_exact(spark, asking, offered, 5)
-    _, sent = route_to_tiles(table(spark, asking.items()), table(spark, offered.items()), 5, SMALL_TILES)
+    _, sent = route_to_tiles(
+        table(spark, asking.items()), table(spark, offered.items()), 5, SMALL_TILES
+    )
     assert sent.count() < 0.3 * len(offered) * sent.select("group").distinct().count()
 
 
@@ -55,7 +57,9 @@ def test_scores_are_exact_beyond_what_a_double_holds(spark):
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    rows = [(1, [1]), (1, [1]), (2, [1]), (2, [3]), (3, None), (4, [None]), (None, [9]), (5, [2**40])]
+    rows = [
+        (1, [1]), (1, [1]), (2, [1]), (2, [3]), (3, None), (4, [None]), (None, [9]), (5, [2**40])
+    ]
     found = top_inner_products(table(spark, rows), table(spark, rows), 5).collect()
     assert sorted(map(tuple, found)) == [(1, 1, 2, 3), (2, 1, 1, 3)]
 
