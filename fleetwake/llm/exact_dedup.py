@@ -69,7 +69,7 @@ class Snapshot:
         )
 
     def matches(self, batch: DataFrame, texts: DataFrame, rows: int) -> DataFrame:
-        """Each ``digest`` of ``texts(key, digest, identity)`` with the ``stored`` equal document."""
+        """Each ``digest`` of ``texts(key, digest, identity)`` with its ``stored`` equal."""
         positives = broadcast_if_small(self.positives(texts, rows))
         suspects = (
             batch.select(identity(), "text")

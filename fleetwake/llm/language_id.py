@@ -43,7 +43,7 @@ def fit_languages(
     min_share: float = 2e-6,
     max_entries: int = 5_000_000,
 ) -> LanguageModel:
-    """Count the words and n-grams of all of ``examples(text, lang)``; rows with a null teach nothing.
+    """Count the words and n-grams of ``examples(text, lang)``; rows with a null teach nothing.
 
     Anything rarer than ``min_share`` in a language scores as if it had that share, and needs no
     entry. That bounds the model at ``1 / min_share`` entries per language and feature length. It is
@@ -113,7 +113,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_ngrams(words: DataFrame, longest: int) -> DataFrame:
-    """Count the n-grams of each distinct word, set between spaces, as often as the word occurred."""
+    """Count the n-grams of each distinct word, set between spaces, as often as it occurred."""
     letters = F.split(F.concat(F.lit(" "), "feature", F.lit(" ")), "")
     from_here = [F.get("letters", F.col("start") + step) for step in range(longest)]
     by_length = F.array(*(F.concat(*from_here[:length]) for length in range(1, longest + 1)))

@@ -67,11 +67,12 @@ def mix_sources(
     goes through the blocks in a new order, and the last stops before the first document that would
     overspend. So a window holds one block or one source's block totals, never a source's rows.
 
-    Gives a row per draw: the columns of ``docs``; ``n_tokens``; the ``epoch`` from 0; a ``position``
-    from 0 to 1, whose order interleaves the sources evenly; ``source_weight``, ``source_budget`` and
-    ``exponent``. These replace columns of the same names. A null source is a source like any other,
-    rows with one id all count and are drawn together, and a row without an id goes by its size.
-    Documents without tokens, such as null and empty texts, are never drawn; no rows give no rows.
+    Gives a row per draw: the columns of ``docs``; ``n_tokens``; the ``epoch`` from 0; a
+    ``position`` from 0 to 1, whose order interleaves the sources evenly; ``source_weight``,
+    ``source_budget`` and ``exponent``. These replace columns of the same names. A null source is a
+    source like any other, rows with one id all count and are drawn together, and a row without an
+    id goes by its size. Documents without tokens, such as null and empty texts, are never drawn; no
+    rows give no rows.
     """
     counted = docs.withColumn("n_tokens", _size(tokens)).drop(*_ADDED_COLUMNS)
     rows = counted.select(
@@ -88,7 +89,9 @@ def draw_documents(
     The draws are worked out on sizes alone and boiled down to each source's last one. A document
     can tell by itself whether its turn comes before that, so the texts are not shuffled.
     """
-    rows = docs.select("doc_id", "source", _size(tokens).alias("n_tokens"), F.struct("*").alias("row"))
+    rows = docs.select(
+        "doc_id", "source", _size(tokens).alias("n_tokens"), F.struct("*").alias("row")
+    )
     rows = rows.select(_origin(), _lot(seed), "n_tokens", "row")
     turn = F.struct("epoch", _block_lot(seed).alias("block_lot"), "block", "lot")
     draws = _draws(materialize(rows.drop("row")), target, seed)
@@ -122,9 +125,10 @@ def _block_lot(seed: int) -> Column:
 
 
 def _draws(rows: DataFrame, target: MixTarget, seed: int) -> DataFrame:
-    """Each of ``rows(origin, lot, n_tokens)`` once for every epoch in which the budget reaches it."""
+    """Each of ``rows(origin, lot, n_tokens)`` for every epoch in which the budget reaches it."""
     layout = rows.groupBy("origin").agg(F.ceil(F.sqrt(F.count("*"))).alias("blocks"))
-    rows = rows.join(broadcast_if_small(layout), "origin").withColumn("block", F.pmod("lot", "blocks"))
+    rows = rows.join(broadcast_if_small(layout), "origin")
+    rows = rows.withColumn("block", F.pmod("lot", "blocks"))
     blocks = materialize(
         rows.groupBy("origin", "block").agg(F.sum("n_tokens").alias("size")).where("size > 0")
     )

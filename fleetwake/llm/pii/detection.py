@@ -1,4 +1,4 @@
-"""Finding personal data: identifiers by their shape, and people by a title or a known given name."""
+"""Finding personal data: identifiers by their shape, people by a title or a known given name."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from fleetwake.llm.text import as_strings
 
 
 class Mention(NamedTuple):
-    """Characters ``start`` up to ``end`` of a text; all spellings of an entity have one ``value``."""
+    """Characters ``start`` up to ``end`` of a text; an entity's spellings share a ``value``."""
 
     start: int
     end: int
@@ -66,7 +66,8 @@ _SHAPES = (
         r"\+[0-9]|[0-9]{4}",
         r"(?<![\w+])\+(?:[17]|[0-9]{3}(?=[ .(-])|[0-9]{2})[ .-]?\(?\K[0-9]"
         r"(?:[ .()-]{0,2}[0-9]){6,11}(?![0-9])"
-        rf"|{_BEFORE}(?:\(\K[0-9]{{3}}\) ?|(?:1-\K)?[0-9]{{3}}[.-])[0-9]{{3}}[ .-][0-9]{{4}}{_AFTER}",
+        rf"|{_BEFORE}(?:\(\K[0-9]{{3}}\) ?|(?:1-\K)?[0-9]{{3}}[.-])"
+        rf"[0-9]{{3}}[ .-][0-9]{{4}}{_AFTER}",
     ),
 )
 _PATTERNS = [regex.compile(pattern) for _, _, pattern in _SHAPES]

@@ -24,7 +24,7 @@ _HEX_ALPHABETS = (string.digits, "abcdef")
 
 
 def propose(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """A candidate surrogate for the ``value`` of a mention; it cannot be foreseen without the key."""
+    """A candidate surrogate for a mention's ``value``; it cannot be foreseen without the key."""
     draw = _keyed(key, kind, value, attempt)
     if kind in NAME_KINDS:
         return _name(draw, kind, value, parts=1 + attempt // _TRIES_PER_NAME)
@@ -76,7 +76,7 @@ def _script_and_category(char: str) -> tuple[str, str]:
 
 
 def _alphabet(char: str, keep_hex: bool) -> str:
-    """What may stand for ``char``: its alphabet, or else nearby characters of its script and case."""
+    """What may stand for ``char``: its alphabet, or nearby characters of its script and case."""
     if not char.isalnum():
         return char
     for lower in _HEX_ALPHABETS if keep_hex else _ALPHABETS:

@@ -29,7 +29,7 @@ def is_held_out() -> Column:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text with surrogates for its personal data. Set the key before publishing the result."""
+    """Every text with surrogates for its personal data. Set the key before sharing the result."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return replace_personal_data(docs, key.encode())

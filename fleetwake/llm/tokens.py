@@ -29,7 +29,9 @@ def load_encoding(rank_file: bytes) -> tiktoken.Encoding:
     """The tokenizer for the contents of a ``.tiktoken`` file, without special tokens."""
     lines = map(bytes.split, rank_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def token_count(text: Column, vocabulary: str | Path | None = None) -> Column:

@@ -53,7 +53,8 @@ def unframe_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], b
 
 def frame_response(payload: bytes, chunk_bytes: int) -> bytes:
     """An HTTP response that sends ``payload`` in chunks."""
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked"
+    fields = b"Content-Type: text/html; charset=utf-8", b"Transfer-Encoding: chunked"
+    head = CRLF.join([b"HTTP/1.1 200 OK", *fields])
     chunks = [payload[at : at + chunk_bytes] for at in range(0, len(payload), chunk_bytes)]
     framed = (b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
     return b"".join([head, BLANK_LINE, *framed])

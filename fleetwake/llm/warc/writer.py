@@ -5,11 +5,12 @@ import string
 import urllib.parse
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.llm.text import in_slices
@@ -20,6 +21,7 @@ from fleetwake.workspace import broadcast_if_small
 # The name that the WARC standard gives to revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _TERMINATOR = b"\0"
+_RENAMES_AT_ONCE = 16
 
 
 class ArchiveLayout(NamedTuple):
@@ -43,9 +45,10 @@ def write_archives(
     """Write a record for each row of ``pages(page_id, url, html)`` into an unused folder.
 
     Of pages with equal payloads, the one with the smallest id is a response and the others revisit
-    it. A long response is cut into segments, which may end up in different files. A null ``html`` is
-    empty, a null ``url`` is ``about:blank``, and a null id sorts last and is left out of the header.
-    A repeated row gives the same record twice. Other columns are ignored; no rows give no records.
+    it. A long response is cut into segments, which may end up in different files. A null ``html``
+    is empty, a null ``url`` is ``about:blank``, and a null id sorts last and is left out of the
+    header. A repeated row gives the same record twice. Other columns are ignored; no rows give no
+    records.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(
@@ -71,14 +74,20 @@ def write_archives(
     members = rows.join(broadcast_if_small(originals), "content", "left").mapInArrow(
         compress, "member binary"
     )
-    # Spark's text writer passes bytes through, and commits each file once however often it is tried.
+    # Spark's text writer passes bytes through, and commits a file once however often it is tried.
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", max(1, layout.file_bytes // layout.segment_bytes))
     writer.text(folder, compression="none", lineSep=_TERMINATOR.decode())
-    for name in storage.child_names(pages.sparkSession, folder):
-        if name.endswith(".txt"):
-            archive = f"{folder}/{name.removesuffix('.txt')}.warc.gz"
-            storage.rename(pages.sparkSession, f"{folder}/{name}", archive)
+    _name_as_archives(pages.sparkSession, folder)
+
+
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    def rename(name: str) -> None:
+        storage.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+
+    written = [name for name in storage.child_names(spark, folder) if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, written))
 
 
 def _member(record: bytes) -> bytes:
@@ -102,7 +111,12 @@ def _target(page: dict) -> str:
 
 
 def _records(
-    date: str, layout: ArchiveLayout, content: str, page: dict, payload: bytes, original: dict | None
+    date: str,
+    layout: ArchiveLayout,
+    content: str,
+    page: dict,
+    payload: bytes,
+    original: dict | None,
 ) -> Iterator[bytes]:
     shared = {"WARC-Date": date, "WARC-Target-URI": _target(page)}
     fields = {

@@ -54,7 +54,8 @@ def by_brute_force(text):
             if known:
                 explained += 1
                 for lang in SYLLABLES:
-                    totals[lang] += sum(math.log(share(lang, length, f)) for f in known) / len(known)
+                    logs = [math.log(share(lang, length, feature)) for feature in known]
+                    totals[lang] += sum(logs) / len(known)
                 break
     best = max(SYLLABLES, key=totals.__getitem__)
     posterior = 1 / sum(math.exp(totals[lang] - totals[best]) for lang in SYLLABLES)

@@ -91,13 +91,17 @@ def test_odd_rows_are_all_accounted_for(spark):
 
 def test_counting_words_apart_equals_encoding_the_whole_text(spark, tmp_path):
     # A made-up vocabulary in which runs of white space merge, as they do in those made for code.
-    pieces = [bytes([n]) for n in range(256)] + [b"  ", b" a", b"\n ", b"'s", b"\xa0 ", b"ab", b" ."]
+    pieces = [bytes([n]) for n in range(256)] + [
+        b"  ", b" a", b"\n ", b"'s", b"\xa0 ", b"ab", b" ."
+    ]
     ranks = b"\n".join(b"%b %d" % (base64.b64encode(piece), n) for n, piece in enumerate(pieces))
     (tmp_path / "ranks").write_bytes(ranks)
     rng = random.Random(8)
     texts = ["".join(rng.choices("ab's1.  \n\u00a0é🚌", k=rng.randrange(30))) for _ in range(500)]
     docs = documents(spark, map(doc, range(500), texts))
-    counted = docs.select("doc_id", tokens.token_count(F.col("text"), tmp_path / "ranks").alias("n"))
+    counted = docs.select(
+        "doc_id", tokens.token_count(F.col("text"), tmp_path / "ranks").alias("n")
+    )
     encoding = tokens.load_encoding(ranks)
     assert column(counted, "n", "doc_id") == [len(encoding.encode_ordinary(text)) for text in texts]
 

@@ -43,7 +43,10 @@ def is_serial_number(value):
         ("+49 30 5550123, 414.555.0134", [("phone", "30 5550123"), ("phone", "414.555.0134")]),
         ("4111 1111 1111 1111 12", [("card", "4111 1111 1111 1111")]),
         ("DE89 3704 0044 0532 0130 00", [("iban", "DE89 3704 0044 0532 0130 00")]),
-        ("078-05-1120 at 2001:db8::7", [("social_security", "078-05-1120"), ("ipv6", "2001:db8::7")]),
+        (
+            "078-05-1120 at 2001:db8::7",
+            [("social_security", "078-05-1120"), ("ipv6", "2001:db8::7")],
+        ),
         ('token = "00ff00ff" password=hunter22', [("secret", "00ff00ff"), ("secret", "hunter22")]),
         ("Ask Mr. O'Neil. O'Neil knows.", [("family_name", "O'Neil")] * 2),
         ("Frau Dr. Imke Voß", [("female_name", "Imke"), ("family_name", "Voß")]),
@@ -66,7 +69,9 @@ def test_surrogates_keep_format_and_check_digits():
         assert (shape(iban), iban_remainder(iban)) == (shape("GB82WEST12345698765432"), 1)
         address = propose(KEY, "ipv4", "10.0.3.255", attempt)
         assert shape(str(ipaddress.ip_address(address))) == "99.9.9.999"
-        email = spell("email", propose(KEY, "email", "jo.7@x.example.org", attempt), "Jo.7@X.example.org")
+        email = spell(
+            "email", propose(KEY, "email", "jo.7@x.example.org", attempt), "Jo.7@X.example.org"
+        )
         assert shape(email) == shape("Jo.7@X.example.org")
         assert re.fullmatch("[а-я]{4}@[а-я]{5}.рф", propose(KEY, "email", "иван@почта.рф", attempt))
 
@@ -83,7 +88,9 @@ def test_names_keep_gender_and_script():
 def test_crowded_formats_still_give_distinct_surrogates_that_are_nobodys_value(spark):
     entities = [("ipv4", f"{n // 81 + 1}.{n // 9 % 9 + 1}.{n % 9 + 1}.1") for n in range(729)]
     entities += [(names.FEMALE, name) for name in names.SCRIPTS["GREEK"].female]
-    rows = frame(spark, [{"kind": k, "value": v} for k, v in entities * 2], "kind string, value string")
+    rows = frame(
+        spark, [{"kind": k, "value": v} for k, v in entities * 2], "kind string, value string"
+    )
     assigned = assign_surrogates(rows, KEY).collect()
     assert sorted(row[:2] for row in assigned) == sorted(entities)
     surrogates = {row.surrogate for row in assigned}

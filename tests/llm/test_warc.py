@@ -5,8 +5,6 @@ import gzip
 import hashlib
 import random
 
-import pytest
-
 from fleetwake.llm import queries
 from fleetwake.llm.warc import framing, reader, writer
 from tests.llm.corpus import prose, with_clashing_columns
