@@ -7,14 +7,15 @@ Follows Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Lo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.workspace import materialize, materialize_counted
+from fleetwake.workspace import broadcast_if_small, materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` linked to another by ``edges(a, b)``, the least node of its ``component``.
 
     The graph is contracted by joins and partial aggregates until no edge is left, so no task ever
-    holds a component or the neighbours of a node.
+    holds a component or the neighbours of a node. Aggregates are written down before they are
+    joined back, because only then can Spark broadcast them or split the rows of a hub.
     """
     edges, remaining = materialize_counted(edges.select("a", "b").where("a != b"))
     if not remaining:
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.coalesce("later_leader", "leader").alias("leader")
         )
     least = labels.groupBy("leader").agg(F.min("node").alias("component"))
-    return labels.join(least, "leader").select("node", "component")
+    return labels.join(broadcast_if_small(least), "leader").select("node", "component")
 
 
 def _pick_leaders(edges: DataFrame, salt: int) -> DataFrame:
@@ -42,7 +43,7 @@ def _pick_leaders(edges: DataFrame, salt: int) -> DataFrame:
 
     steps = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     nearby = lowest(edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, leader)"))
-    return lowest(steps.join(nearby.toDF("neighbour", "leader"), "neighbour"))
+    return lowest(steps.join(broadcast_if_small(nearby.toDF("neighbour", "leader")), "neighbour"))
 
 
 def _contract(edges: DataFrame, merger: DataFrame) -> DataFrame:
