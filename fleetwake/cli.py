@@ -62,7 +62,9 @@ def publish(spark: SparkSession, options: Options) -> None:
     """Turn landed vehicle responses into ping messages."""
     responses = LoadFolder(spark, options.responses, schemas.VEHICLE_RESPONSES).stream()
     topic, routes = _topic(spark, options.topic), options.routes
-    job = publisher(responses, options.weather, topic, options.checkpoint, routes, options.heartbeats)
+    job = publisher(
+        responses, options.weather, topic, options.checkpoint, routes, options.heartbeats
+    )
     _run(job, options)
 
 
@@ -361,9 +363,13 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     published = add(publish, ["responses", "weather"], topic, live, routes)
-    published.add_argument("--heartbeats", help="where polls are recorded, if not in the checkpoint")
+    published.add_argument(
+        "--heartbeats", help="where polls are recorded, if not in the checkpoint"
+    )
     whole = add(
-        run_live, ["responses", "weather", "status", "quarantine"], history, topic, live, routes, zone
+        run_live, [
+            "responses", "weather", "status", "quarantine"
+        ], history, topic, live, routes, zone
     )
     whole.add_argument("--flush-every", default=DEFAULT_FLUSH_INTERVAL, help="between store writes")
     add(process, ["status", "quarantine"], history, topic, live, zone)

@@ -29,8 +29,8 @@ def with_previous_ping(
     """Add ``previous``, the fix that the vehicle reported just before, and mark its ``is_newest``.
 
     The order is that of arrival: late and repeated pings count like any other, and ``last_fixes``
-    precede them all. A vehicle's pings are ordered in blocks of ``seq``, and only the first and last
-    of each meet the other blocks. Unless a ``block`` is given, ``pings`` are read twice.
+    precede them all. A vehicle's pings are ordered in blocks of ``seq``, and only the first and
+    last of each meet the other blocks. Unless a ``block`` is given, ``pings`` are read twice.
     """
     fix, order = F.struct(*_CARRIED), F.col("seq")
     in_block = Window.partitionBy("vid", "_block").orderBy(order)

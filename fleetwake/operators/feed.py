@@ -89,7 +89,7 @@ def prepare_polls(
     blocks: Blocks,
     published: DataFrame | None = None,
 ) -> DataFrame:
-    """Each poll once, unless it was ``published``, with its ``outcome`` and ``records`` on ``routes``.
+    """Each poll not yet ``published``, once, with its ``outcome`` and ``records`` on ``routes``.
 
     Each of the ``blocks`` of poll ids becomes one partition, in order. That one shuffle serves to
     drop the copies, to spread the parsing and to number the messages.
@@ -147,14 +147,16 @@ def compose_messages(
 ) -> DataFrame:
     """The ``messages_of`` all polls in ``responses``, as one batch."""
     spread = spreading_blocks(responses.sparkSession)
-    blocks = measured_blocks(responses, "poll_id", lambda polls: min(spread, polls // POLLS_PER_TASK))
+    blocks = measured_blocks(
+        responses, "poll_id", lambda polls: min(spread, polls // POLLS_PER_TASK)
+    )
     prepared = materialize(prepare_polls(responses, weather_timeline, routes, blocks))
     return messages_of(prepared, tally(prepared))
 
 
 @functools.cache
 def _contents(routes: tuple[str, ...]) -> tuple[Column, Column]:
-    """A poll's ``additions``, and its ``outcome``, ``records`` and ``pings`` from a single parse."""
+    """A poll's ``additions``, and from one parse its ``outcome``, ``records`` and ``pings``."""
 
     def summarise(items: Column) -> Column:
         def entry(item: Column, place: Column) -> Column:
@@ -163,11 +165,14 @@ def _contents(routes: tuple[str, ...]) -> tuple[Column, Column]:
 
         def summary(pings: Column) -> Column:
             records = F.coalesce(F.array_size(pings), F.lit(0)).cast("long")
-            return F.struct(outcome(items.ping).alias("outcome"), records.alias("records"), pings.alias("pings"))
+            return F.struct(
+                outcome(items.ping).alias("outcome"), records.alias("records"), pings.alias("pings")
+            )
 
         return let(F.array_compact(F.transform(items, entry)), summary)
 
-    return _added_fields().alias("additions"), F.inline(F.array(let(_pings_with_texts(), summarise)))
+    contents = let(_pings_with_texts(), summarise)
+    return _added_fields().alias("additions"), F.inline(F.array(contents))
 
 
 @functools.cache

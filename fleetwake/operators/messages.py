@@ -77,7 +77,7 @@ def _derived_fields() -> tuple[Column, ...]:
 
 
 def revalidate(decoded: DataFrame, time_zone: str = "UTC") -> DataFrame:
-    """Judge decoded messages again, after the text of their ``tmstmp``, ``lat`` or ``lon`` changed."""
+    """Judge decoded messages again, after their ``tmstmp``, ``lat`` or ``lon`` changed."""
     typed = decoded.withColumns(_parsed(F.col("tmstmp"), F.col("lat"), F.col("lon"), time_zone))
     return typed.withColumn("fault", _fault(F.col("fault") == FAULTS[0], F.col("vid")))
 

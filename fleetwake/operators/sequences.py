@@ -97,7 +97,8 @@ def measured_blocks(rows: DataFrame, column: str, wanted: Callable[[int], int])
 
 def balanced_block(rows: DataFrame, column: str, blocks: int | None = None) -> Column:
     """The number among ``measured_blocks``; by default enough to spread a key over the cluster."""
-    return measured_blocks(rows, column, lambda _: blocks or spreading_blocks(rows.sparkSession)).number
+    wanted = blocks or spreading_blocks(rows.sparkSession)
+    return measured_blocks(rows, column, lambda _: wanted).number
 
 
 def first_rows(

@@ -18,7 +18,9 @@ def least_costs(links: DataFrame, goals: DataFrame) -> DataFrame:
     )
     while frontier_size:
         frontier = best.where("improved").selectExpr("node AS target", "total")
-        offers = links.join(frontier, "target").selectExpr("source AS node", "total + cost AS offer")
+        offers = links.join(frontier, "target").selectExpr(
+            "source AS node", "total + cost AS offer"
+        )
         known, offered = F.min("total"), F.min("offer")
         improved = F.coalesce(offered < known, known.isNull())
         best, frontier_size = materialize_measured(

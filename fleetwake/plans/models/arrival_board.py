@@ -59,7 +59,9 @@ def next_arrivals(
     """
     newest = F.col("recent")[0]
     fresh = F.filter(
-        "recent", lambda ping: seconds_between(ping.event_time, newest.received_at) <= MAX_TRIP_GAP_S
+        "recent", lambda ping: seconds_between(
+            ping.event_time, newest.received_at
+        ) <= MAX_TRIP_GAP_S
     )
     position = F.get("positions", 0)
     known = (
@@ -91,7 +93,9 @@ def next_arrivals(
         model.predict(known)
         .withColumn("predicted_s", F.when(obstacle.isNull(), F.col("predicted_s")))
         .withColumn("basis", F.coalesce(obstacle, "basis"))
-        .withColumn("due_at", F.expr("timestamp_seconds(unix_seconds(event_time) + round(predicted_s))"))
+        .withColumn(
+            "due_at", F.expr("timestamp_seconds(unix_seconds(event_time) + round(predicted_s))")
+        )
         .select(*ARRIVAL.names)
     )
 
@@ -108,7 +112,9 @@ def _recent_pings(pings: DataFrame, earlier: DataFrame | None) -> DataFrame:
     is_timely = age_s <= MAX_TRIP_GAP_S
     rows = (
         pings.withColumn(
-            "event_time", F.when(is_clock_right, F.col("event_time")).otherwise(F.col("received_at"))
+            "event_time", F.when(is_clock_right, F.col("event_time")).otherwise(
+                F.col("received_at")
+            )
         )
         .withColumn("has_line", is_timely & F.isnotnull("rt") & F.isnotnull("rtdir"))
         .withColumn("has_position", is_timely & inside(GLOBE) & ~at_origin())

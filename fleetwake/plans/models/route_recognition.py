@@ -36,7 +36,7 @@ _DIRECTION_REACHES_S = (MINUTE, 3 * MINUTE)
 
 @dataclass(frozen=True)
 class RouteModel:
-    """The votes of each place and the commonest line, stored at ``path``. The map bounds its size."""
+    """The votes of each place and the commonest line, at ``path``. The map bounds its size."""
 
     spark: SparkSession
     path: str
@@ -101,7 +101,9 @@ class RouteModel:
     def _with_ballot(self, fixes: DataFrame) -> DataFrame:
         """Add the ``ballot`` of each fix's cell and heading, or failing that of its cell."""
         ballots = self.spark.read.schema(_BALLOTS).parquet(f"{self.path}/ballots")
-        of_cell = ballots.where(F.col("heading") == _ANY_HEADING).selectExpr("cell", "ballot AS rough")
+        of_cell = ballots.where(F.col("heading") == _ANY_HEADING).selectExpr(
+            "cell", "ballot AS rough"
+        )
         return (
             fixes.join(broadcast_if_small(ballots), ["cell", "heading"], "left")
             .join(broadcast_if_small(of_cell), "cell", "left")

@@ -21,15 +21,20 @@ def countdown_errors(pings: DataFrame) -> DataFrame:
     minutes = F.when(text == "DUE", 0).when(text.rlike(r"\A[0-9]{1,3}\z"), text.try_cast("int"))
     names = {"seq": "id", "vid": "vehicle_id", "rt": "route_id", "rtdir": "direction_id"}
     reports = pings.withColumnsRenamed(names).select(
-        "id", "vehicle_id", *LINE, "event_time", "latitude", "longitude", minutes.alias("countdown_min")
+        "id", "vehicle_id", *LINE, "event_time", "latitude", "longitude", minutes.alias(
+            "countdown_min"
+        )
     )
     last, following = F.col("run.last"), F.col("run.following")
-    has_turned = (following.route_id == last.route_id) & (following.direction_id != last.direction_id)
+    on_same_route = following.route_id == last.route_id
+    has_turned = on_same_route & (following.direction_id != last.direction_id)
     remaining_s = F.unix_seconds(last.event_time) - F.unix_seconds("event_time")
     keys = ["rt", "countdown_min"]
     errors = materialize(
         service_trip_fixes(distinct_fixes(reports), ["countdown_min"])
-        .where(has_turned & (gap_s(last, following) <= MAX_TRIP_GAP_S) & F.isnotnull("countdown_min"))
+        .where(
+            has_turned & (gap_s(last, following) <= MAX_TRIP_GAP_S) & F.isnotnull("countdown_min")
+        )
         .withColumn("error_s", remaining_s - F.col("countdown_min") * MINUTE)
         .selectExpr("route_id AS rt", "countdown_min", "error_s", "abs(error_s) AS abs_error_s")
     )

@@ -45,11 +45,15 @@ def replay_quarantine(
         storage.finish_replacing(table.spark, table.path)
     held = materialize(held_pings(into.quarantine.read(), rules.time_zone))
     speeds = materialize(_new_speeds(held, into.history.read(), rules))
-    recovered = held.where("mended").join(speeds.select("seq", "velocity_kmh", "high_delay_risk"), "seq")
+    recovered = held.where("mended").join(
+        speeds.select("seq", "velocity_kmh", "high_delay_risk"), "seq"
+    )
     inserted, any_inserted = materialize_counted(enrichment.history_rows(recovered))
 
     effects = _merge_into_history(into.history, inserted, speeds.where("velocity_kmh != speed"))
-    corrections = speeds.select(enrichment.status_key("vid").alias("status_key"), "seq", "velocity_kmh")
+    corrections = speeds.select(
+        enrichment.status_key("vid").alias("status_key"), "seq", "velocity_kmh"
+    )
     entries = into.status.read().join(corrections, ["status_key", "seq"], "left")
     entries = entries.withColumn("velocity", F.coalesce("velocity_kmh", "velocity"))
     _keep_newest(into.status, entries, enrichment.status_rows(recovered))
@@ -83,11 +87,13 @@ def _new_speeds(held: DataFrame, history: DataFrame, rules: PingRules) -> DataFr
     )
 
 
-def _merge_into_history(history: DatedTable, inserted: DataFrame, corrected: DataFrame) -> DataFrame:
+def _merge_into_history(
+    history: DatedTable, inserted: DataFrame, corrected: DataFrame
+) -> DataFrame:
+    insertions = inserted.selectExpr("id", "event_time", "speed", "'inserted'")
+    corrections = corrected.selectExpr("seq", "event_time", "velocity_kmh", "'corrected'")
     changes, any_changed = materialize_counted(
-        inserted.selectExpr("id", "event_time", "speed AS new_speed", "'inserted' AS replay_effect").union(
-            corrected.selectExpr("seq", "event_time", "velocity_kmh", "'corrected'")
-        )
+        insertions.union(corrections).toDF("id", "event_time", "new_speed", "replay_effect")
     )
     if any_changed:
         stored = (

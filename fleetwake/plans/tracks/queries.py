@@ -68,5 +68,5 @@ def vehicle_day_track_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_id_track_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every position on a track of its own bus, so that ids shared by several give usable speeds."""
+    """Every position on a track of its own bus, so that shared ids give usable speeds."""
     return untangling.split_tracks(tables.bus_history(spark, data_dir))

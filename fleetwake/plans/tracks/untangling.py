@@ -103,5 +103,9 @@ def _assign(batch: pa.RecordBatch, ends: dict[int, _Report]) -> pa.RecordBatch:
         ends[track], place = row_at(stop - 1), stop
 
     speed = np.divide(metres, seconds, out=np.zeros(len(batch)), where=seconds > 0) * 3.6
-    found = {"track_id": tracks, "prev_id": pa.array(previous, mask=tracks == rows.id), "speed_kmh": speed}
+    found = {
+        "track_id": tracks,
+        "prev_id": pa.array(previous, mask=tracks == rows.id),
+        "speed_kmh": speed,
+    }
     return pa.record_batch({"id": batch["id"], "vehicle_id": batch["vehicle_id"], **found})

@@ -114,9 +114,10 @@ class DatedTable:
         writer.save(self.path, mode="append")
 
     def append_batch(self, rows: DataFrame, may_be_replay: bool) -> None:
-        """Add the rows of a micro-batch. Replayed rows keep their times, so only those dates are opened."""
+        """Add a micro-batch. Replayed rows keep their times, so only their dates are opened."""
         if may_be_replay and self._dates():
-            rows = rows.join(self.read_dates_of(rows).select(*self.key), list(self.key), "left_anti")
+            stored = self.read_dates_of(rows).select(*self.key)
+            rows = rows.join(stored, list(self.key), "left_anti")
         self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:

@@ -40,10 +40,11 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         """The topic's messages, from its beginning unless a checkpoint knows better."""
+        cores = self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.format(self.connector).options(
             subscribe=self.name,
             startingOffsets="earliest",
-            maxOffsetsPerTrigger=_BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism,
+            maxOffsetsPerTrigger=_BATCH_MESSAGES_PER_CORE * cores,
         )
         return messages_from_records(reader.options(**self._settings()).load())
 

@@ -75,7 +75,7 @@ class KeyedTable:
         return self._merged(self._scan(loads).where(where), loads)
 
     def read_keys_of(self, rows: DataFrame, before: str | None = None) -> DataFrame:
-        """``read`` for the keys in ``rows``. Other dates are not opened, and other keys not shuffled."""
+        """``read`` for the keys in ``rows``. It opens no other date and shuffles no other key."""
         loads = self._on_dates_of(rows, self._current(before).loads)
         stored = self._scan(loads)
         if loads:

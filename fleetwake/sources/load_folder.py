@@ -80,6 +80,6 @@ class LoadFolder:
     def stream(self, batch_bytes: int | None = None) -> DataFrame:
         """The rows as a stream. Files beyond ``batch_bytes`` wait for the next micro-batch."""
         storage.make_folder(self.spark, self.path)
-        batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(self.path)
+        limit = batch_bytes or _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", limit)
+        return reader.parquet(self.path, recursiveFileLookup=True)

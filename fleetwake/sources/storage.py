@@ -85,7 +85,7 @@ class OwnFiles:
 
 
 def stamp_in_order(spark: SparkSession, folder: str) -> None:
-    """Give the Parquet files of a folder distinct modification times, in the order of their names."""
+    """Give a folder's Parquet files distinct modification times, in the order of their names."""
     for name in child_names(spark, folder):
         if name.endswith(".parquet"):
             time.sleep(0.001)

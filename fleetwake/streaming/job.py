@@ -37,7 +37,7 @@ class MicroBatch:
     max_tasks: int
 
     def plan_ahead(self, order: str, rows_per_task: int) -> Blocks:
-        """Measure the batch, cut it into blocks along ``order``, and give its shuffles as many tasks.
+        """Cut the batch into measured blocks along ``order``, and give its shuffles as many tasks.
 
         Spark then need not stop after every shuffle to plan again, which is most of what a small
         batch costs. It no longer splits hot join keys either, so the step must spread them itself.
@@ -81,7 +81,8 @@ class StreamJob:
                 if self.output_mode != "append":
                     # An aggregation saves its state only when read, which a replay may not do.
                     rows.count()
-                self.step(MicroBatch(rows, f"{stream_id}-{batch_id}", is_first, spreading_blocks(spark)))
+                tag = f"{stream_id}-{batch_id}"
+                self.step(MicroBatch(rows, tag, is_first, spreading_blocks(spark)))
             is_first = False
             seconds = time.monotonic() - started
             _log.info("Stored batch %d of %s in %.1f s.", batch_id, self.checkpoint, seconds)

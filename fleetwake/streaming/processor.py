@@ -48,7 +48,9 @@ def processor(
                     lambda: last_fixes.upsert(newest, batch.tag),
                 )
 
-        concurrently(spark, store_pings, lambda: into.quarantine.append_batch(rejects, batch.may_be_replay))
+        concurrently(
+            spark, store_pings, lambda: into.quarantine.append_batch(rejects, batch.may_be_replay)
+        )
 
     return StreamJob(messages.slim(messages.decode(source, rules.time_zone)), process, checkpoint)
 

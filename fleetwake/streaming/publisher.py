@@ -27,8 +27,8 @@ def publisher(
     """Publish one message per ping on ``routes`` from a stream of vehicle responses.
 
     Every poll, failed and empty ones too, leaves a heartbeat in the table at ``heartbeat_path``, by
-    default in the checkpoint. That table is also the job's memory: a poll is published once, however
-    much later a copy of it lands. One that lands late follows those already published.
+    default in the checkpoint. That table is also the job's memory: a poll is published once,
+    however much later a copy of it lands. One that lands late follows those already published.
 
     Every micro-batch sees the weather responses that have landed at ``weather_path`` by then. A
     folder gets each message exactly once; Kafka may get a batch again after a failure.

@@ -72,7 +72,10 @@ def ping_processor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_stores_stream(
-    spark: SparkSession, data_dir: str, partitions: int = 8, flush_every: str = DEFAULT_FLUSH_INTERVAL
+    spark: SparkSession,
+    data_dir: str,
+    partitions: int = 8,
+    flush_every: str = DEFAULT_FLUSH_INTERVAL,
 ) -> DataFrame:
     """Each vehicle's history, numbered, after the publisher and the processor have run together."""
     replay = Replay(tables.vehicle_responses(spark, data_dir), "poll_id")
@@ -112,7 +115,9 @@ def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processor's history after mended messages have been replayed from its quarantine."""
     into = ProcessorStores.under(spark, new_folder(spark, "stores"))
     effects = mending.replay_quarantine(_replay_messages(spark, data_dir, processor, into))
-    shown = ["id", "vehicle_id", "event_time", "latitude", "longitude", "geom", "speed", "in_status"]
+    shown = [
+        "id", "vehicle_id", "event_time", "latitude", "longitude", "geom", "speed", "in_status"
+    ]
     effect = F.coalesce("replay_effect", F.lit("kept")).alias("replay_effect")
     return _marked_history(into).join(effects, "id", "left").select(*shown, effect)
 

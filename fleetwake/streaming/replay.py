@@ -25,7 +25,9 @@ class Replay:
     def __init__(self, rows: DataFrame, order: str, loads: int = 3):
         spark = rows.sparkSession
         fewest_files = loads * spark.sparkContext.defaultParallelism
-        files = measured_blocks(rows, order, lambda total: max(fewest_files, total // _ROWS_PER_FILE))
+        files = measured_blocks(
+            rows, order, lambda total: max(fewest_files, total // _ROWS_PER_FILE)
+        )
         root = new_folder(spark, "replay")
         in_order = rows.repartitionById(files.count, files.number)
         numbered = in_order.withColumn("load", F.floor(files.number * loads / files.count))

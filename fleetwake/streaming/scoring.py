@@ -58,7 +58,7 @@ def arrival_predictor(
     checkpoint: str,
     rules: PingRules = DEFAULT_RULES,
 ) -> StreamJob:
-    """Keep each vehicle's predicted arrival current. It is scored once for each batch that it is in."""
+    """Keep each vehicle's predicted arrival current. It is scored once per batch."""
     model = ArrivalModel(source.sparkSession, model_path)
 
     def predict(batch: MicroBatch) -> None:

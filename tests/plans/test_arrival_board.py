@@ -57,7 +57,9 @@ def test_a_time_is_shown_only_with_what_it_rests_on(spark, tmp_path):
     }
 
 
-def test_boards_of_earlier_moments_agree_with_the_arrivals_that_followed(spark, tmp_path, sample_dir):
+def test_boards_of_earlier_moments_agree_with_the_arrivals_that_followed(
+    spark, tmp_path, sample_dir
+):
     model = ArrivalModel(spark, str(tmp_path))
     model.fit(training_examples(distinct_fixes(tables.bus_history(spark, sample_dir))))
     pings = materialize(messages.pings_of(tables.ping_messages(spark, sample_dir)))

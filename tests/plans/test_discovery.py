@@ -28,5 +28,7 @@ def test_dropouts_that_can_happen_anywhere_make_no_zone(spark, fixes_per_bus):
 
 @pytest.mark.parametrize("fixes_per_bus", [300, 5000])
 def test_a_shadow_is_found_and_the_route_of_two_faulty_units_is_not(spark, fixes_per_bus):
-    fixes = shuttling(spark, fixes_per_bus, lambda bus, cell: 0.3 if bus < 2 or cell == 16 else 0.02)
+    fixes = shuttling(
+        spark, fixes_per_bus, lambda bus, cell: 0.3 if bus < 2 or cell == 16 else 0.02
+    )
     assert column(dead_zones(fixes), "cell_y") == [16]

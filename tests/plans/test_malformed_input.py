@@ -38,14 +38,17 @@ def test_nothing_may_follow_a_message(spark):
 
 
 def test_nothing_may_follow_a_vehicle_response(spark):
-    polls = frame(spark, with_tails(lambda n: vehicle_response(n, [ping()])), schemas.VEHICLE_RESPONSES)
+    polls = frame(
+        spark, with_tails(lambda n: vehicle_response(n, [ping()])), schemas.VEHICLE_RESPONSES
+    )
     assert column(poll_outcomes(polls), "outcome", "poll_id") == ["ok"] + ["malformed"] * 6
     assert column(feed.flatten(polls), "poll_id") == [0]
 
 
 def test_nothing_may_follow_a_weather_response(spark):
     rows = with_tails(lambda n: weather_response(n, "Rain", at(n)))
-    assert column(weather.observations(frame(spark, rows, schemas.WEATHER_RESPONSES)), "fetch_id") == [0]
+    timeline = weather.observations(frame(spark, rows, schemas.WEATHER_RESPONSES))
+    assert column(timeline, "fetch_id") == [0]
 
 
 def test_a_bare_number_is_kept_as_written_beside_a_nested_lookalike(spark):
@@ -54,7 +57,9 @@ def test_a_bare_number_is_kept_as_written_beside_a_nested_lookalike(spark):
 
 
 def test_a_dotted_key_and_a_nested_one_count_as_one_field(spark):
-    census = field_census(topic(spark, ['{"weather.condition": "a", "weather": {"condition": "b"}}']))
+    census = field_census(
+        topic(spark, ['{"weather.condition": "a", "weather": {"condition": "b"}}'])
+    )
     assert tuples(census, "field_path", "messages") == [("weather", 1), ("weather.condition", 1)]
 
 

@@ -83,7 +83,9 @@ def test_a_side_too_large_to_broadcast_is_shuffled(spark, sample_dir, plan_of, m
 
 
 @pytest.mark.parametrize(("limit", "join"), [(2**25, "BroadcastHashJoin"), (0, "SortMergeJoin")])
-def test_the_weather_is_joined_on_one_hourly_key(spark, sample_dir, capsys, monkeypatch, limit, join):
+def test_the_weather_is_joined_on_one_hourly_key(
+    spark, sample_dir, capsys, monkeypatch, limit, join
+):
     monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", limit)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -17,7 +17,9 @@ def test_held_out_lines_are_recognised_without_looking_at_their_labels(spark, tm
     assert quality.model == right.count() / labelled.count() > 0.85
 
     is_held_out = F.col("event_time") >= instant(TEST_FROM)
-    wrongly_signed = fixes.withColumn("route_id", F.when(is_held_out, "9").otherwise(F.col("route_id")))
+    wrongly_signed = fixes.withColumn(
+        "route_id", F.when(is_held_out, "9").otherwise(F.col("route_id"))
+    )
     again, _ = train_and_test(wrongly_signed.repartition(3), TEST_FROM, str(tmp_path / "misled"))
     assert_same_rows(again.drop("unlabelled"), inferred.drop("unlabelled"))
 

@@ -85,7 +85,9 @@ def test_bottlenecks_rank_by_median_then_pings_then_cell(spark):
 
 
 def test_a_stored_null_is_not_a_subtotal_and_vehicles_count_once(spark):
-    rows = pings("9", 0, 10, 0, is_delayed=True) + pings("9", 0, 30, direction_id=None, is_delayed=None)
+    rows = pings("9", 0, 10, 0, is_delayed=True) + pings(
+        "9", 0, 30, direction_id=None, is_delayed=None
+    )
     totals = service.service_rollup(history(spark, rows)).where("rollup_level < 2")
     assert tuples(totals, "rollup_level", *totals.columns[3:]) == [
         (0, "Northbound", 2, 1, 10, 1),
@@ -116,4 +118,6 @@ def test_a_bus_from_the_day_before_counts_towards_the_peak(spark):
 def test_trips_overlap_at_a_shared_minute_and_the_first_peak_is_named(spark):
     rows = trip("a", 0, 10) + trip("b", 11, 21) + trip("c", 21, 26) + trip("a", 26, 31)
     day = service.daily_service(history(spark, rows))
-    assert tuples(day, *day.columns[2:]) == [(4, 3, at(0), at(31), 0.5, pytest.approx(3), 2, at(21))]
+    assert tuples(day, *day.columns[2:]) == [
+        (4, 3, at(0), at(31), 0.5, pytest.approx(3), 2, at(21))
+    ]

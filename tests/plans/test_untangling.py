@@ -36,7 +36,9 @@ def test_tracks_are_those_of_a_plain_scan_across_batch_borders(spark, request, d
 
 def test_reach_includes_its_limits_and_ties_go_to_the_older_track(spark):
     reports = [(0, 0), (0, 600), (0, 300), (60, 700), (660, 800), (1261, 800), (1261, 1100.002)]
-    rows = [{"event_time": at(seconds=seconds), **place(north_m, 0)} for seconds, north_m in reports]
+    rows = [
+        {"event_time": at(seconds=seconds), **place(north_m, 0)} for seconds, north_m in reports
+    ]
     assert tuples(split_tracks(history(spark, rows)), "id", "track_id", "prev_id") == [
         (0, 0, None), (1, 1, None), (2, 0, 0), (3, 1, 1), (4, 1, 3), (5, 5, None), (6, 6, None)
     ]

@@ -86,6 +86,8 @@ def test_a_forty_minute_leg_counts_and_a_leg_between_two_trips_does_not(spark, f
     for minutes in (2, 3, 4, 5, 6):
         rows += [fix(f"bus {minutes}", 0, 1), fix(f"bus {minutes}", minutes, 2.5)]
     rows += [fix("silent", 0, 1), fix("silent", 10, 2, seconds=1)]
-    rows += [fix("turned", 0, 1), fix("turned", 1, NOWHERE, direction_id="Back"), fix("turned", 2, 2)]
+    rows += [
+        fix("turned", 0, 1), fix("turned", 1, NOWHERE, direction_id="Back"), fix("turned", 2, 2)
+    ]
     times = zones.running_times(history(spark, rows), fences)
     assert tuples(times, *times.columns[2:]) == [(1, 2, 6, 240, 2400)]

@@ -20,7 +20,7 @@ from tests.support.rows import (
     at,
     column,
     data_files,
-    frame,
+    land,
     message,
     ping,
     place,
@@ -31,10 +31,6 @@ from tests.support.rows import (
 )
 
 
-def land(folder, *rows):
-    folder.add(frame(folder.spark, rows, folder.schema).coalesce(1), str(len(folder.loads())))
-
-
 @pytest.fixture
 def topic(spark, tmp_path):
     return stores.message_folder(spark, str(tmp_path / "topic"))

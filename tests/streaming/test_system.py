@@ -16,13 +16,13 @@ from fleetwake.streaming.processor import last_fix_table, processor
 from fleetwake.streaming.publisher import publisher
 from fleetwake.streaming.replay import Replay
 from fleetwake.streaming.system import live_system
-from tests.streaming.test_jobs import land
 from tests.support.compare import assert_same_rows, stated_result
 from tests.support.fake_broker import fake_connector
 from tests.support.rows import (
     at,
     column,
     data_files,
+    land,
     message,
     ping,
     tuples,
@@ -72,7 +72,9 @@ def test_messages_pass_through_the_kafka_connector(spark, tmp_path, polls, weath
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
-def test_either_stream_may_fail_or_run_alone(spark, tmp_path, polls, weather_path, into, partitions):
+def test_either_stream_may_fail_or_run_alone(
+    spark, tmp_path, polls, weather_path, into, partitions
+):
     topic = RecordFolder(spark, str(tmp_path / "topic"), partitions)
     system = live_system(polls.stream(), weather_path, topic, into, str(tmp_path / "state"))
 
@@ -100,7 +102,9 @@ def test_a_backlog_of_ten_loads_takes_several_batches(spark, tmp_path, sample_di
     assert_same_rows(into.history.read(), stated_result("processed_history", sample_dir))
 
 
-def test_the_files_of_a_published_batch_follow_the_order_of_its_messages(spark, tmp_path, sample_dir):
+def test_the_files_of_a_published_batch_follow_the_order_of_its_messages(
+    spark, tmp_path, sample_dir
+):
     replay = Replay(tables.vehicle_responses(spark, sample_dir), "poll_id", loads=1)
     replay.land_next()
     topic = stores.message_folder(spark, str(tmp_path / "topic"))
@@ -111,11 +115,14 @@ def test_the_files_of_a_published_batch_follow_the_order_of_its_messages(spark,
     assert column(stamped, "seq", "stamp", "seq") == list(range(1, stamped.count() + 1))
 
 
-def test_a_batch_of_failed_polls_is_stored_and_warned_of(spark, tmp_path, polls, weather_path, caplog):
+def test_a_batch_of_failed_polls_is_stored_and_warned_of(
+    spark, tmp_path, polls, weather_path, caplog
+):
     land(polls, vehicle_response(1, [], http_status=503), vehicle_response(2, []))
     topic, path = stores.message_folder(spark, str(tmp_path / "topic")), str(tmp_path / "beats")
+    job = publisher(polls.stream(), weather_path, topic, str(tmp_path / "state"), ["9"], path)
     with caplog.at_level(logging.WARNING, "fleetwake"):
-        publisher(polls.stream(), weather_path, topic, str(tmp_path / "state"), ["9"], path).catch_up()
+        job.catch_up()
     assert "Published 0 messages" in caplog.text
     assert tuples(stores.heartbeat_table(spark, path).read(), "poll_id", "outcome", "records") == [
         (1, "http_error", 0), (2, "no_vehicles", 0)

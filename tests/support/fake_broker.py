@@ -35,12 +35,17 @@ def fake_connector() -> type[DataSource]:
             return {"next": 0}
 
         def read(self, start):
-            records = list(self.readBetweenOffsets(start, {"next": start["next"] + self.batch_size}))
+            records = list(
+                self.readBetweenOffsets(start, {"next": start["next"] + self.batch_size})
+            )
             return iter(records), {"next": start["next"] + len(records)}
 
         def readBetweenOffsets(self, start, end):
-            sent = (pair for file in sorted(self.folder.iterdir()) for pair in json.loads(file.read_text()))
-            records = [(key.encode(), value.encode(), 3, n, None) for n, (key, value) in enumerate(sent)]
+            files = sorted(self.folder.iterdir())
+            sent = (pair for file in files for pair in json.loads(file.read_text()))
+            records = [
+                (key.encode(), value.encode(), 3, n, None) for n, (key, value) in enumerate(sent)
+            ]
             return iter(records[start["next"] : end["next"]])
 
     class FakeKafka(DataSource):

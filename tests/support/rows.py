@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetwake import schemas
+from fleetwake.sources.load_folder import LoadFolder
 from fleetwake.sources.storage import PREVIOUS_VERSIONS
 
 SCHEMAS = {
@@ -123,3 +124,8 @@ def history(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
 def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     """The named columns of the rows, sorted by them."""
     return [tuple(row.values()) for row in records(rows.select(*names), *names)]
+
+
+def land(folder: LoadFolder, *rows: dict) -> None:
+    """Add the rows to a folder as its next load."""
+    folder.add(frame(folder.spark, rows, folder.schema).coalesce(1), str(len(folder.loads())))
