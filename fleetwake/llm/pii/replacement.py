@@ -1,7 +1,5 @@
 """Replacing each entity with one surrogate of its own throughout a corpus."""
 
-import itertools
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +7,7 @@ from pyspark.sql import functions as F
 from fleetwake.llm.pii.detection import find_mentions
 from fleetwake.llm.pii.surrogates import propose, spell
 from fleetwake.llm.text import as_strings
-from fleetwake.workspace import materialize, materialize_counted
+from fleetwake.workspace import broadcast_if_small, materialize, materialize_counted
 
 _ENTITY = ["kind", "value"]
 _SPAN_FIELDS = [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]
@@ -20,14 +18,14 @@ _MENTIONS = "array<struct<start: int, end: int, kind: string, value: string>>"
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with surrogates in ``text``, their ``spans`` in the new text, and ``n_replaced``.
 
-    Names, e-mail and IP addresses, secrets, and phone, card, account and social security numbers are
-    replaced. An entity has the same surrogate wherever and however it is written. No two entities
-    share one, and none is a real value from anywhere in the corpus. The result depends only on the
-    secret ``key`` and on the set of entities.
+    Names, e-mail and IP addresses, secrets, and phone, card, account and social security numbers
+    are replaced. An entity has the same surrogate wherever and however it is written. No two
+    entities share one, and none is a real value from anywhere in the corpus. The result depends
+    only on the secret ``key`` and on the set of entities.
 
-    Every row comes back, repeated ones too, and no id is needed. A text without findings, be it null
-    or empty, is unchanged and never shuffled. Other columns are carried along, unless they are named
-    like the two new ones. The shared folder holds real values while the job runs.
+    Every row comes back, repeated ones too, and no id is needed. A text without findings, be it
+    null or empty, is unchanged and never shuffled. Other columns are carried along, unless they are
+    named like the two new ones. The shared folder holds real values while the job runs.
     """
     if not key:
         raise ValueError("The key must not be empty.")
@@ -43,14 +41,20 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     entities = F.transform("mentions", lambda mention: mention.dropFields("start", "end"))
     uses = affected.select("number", F.inline(F.array_distinct(entities)))
+    # A first proposal can be made again on the spot, so only the exceptions have to be looked up.
+    exceptions = assign_surrogates(uses, key).where("attempt > 0")
     glossaries = (
-        uses.join(assign_surrogates(uses, key).hint("merge"), _ENTITY)
+        uses.join(broadcast_if_small(exceptions), _ENTITY)
         .groupBy("number")
         .agg(F.collect_list(F.struct(*_ENTITY, "surrogate")).alias("glossary"))
     )
-    rewrite = F.arrow_udf(_rewrite, f"text string, spans {_SPANS}")
+
+    @F.arrow_udf(f"text string, spans {_SPANS}")
+    def rewrite(texts: pa.Array, mention_lists: pa.Array, own_glossaries: pa.Array) -> pa.Array:
+        return _rewrite(key, texts, mention_lists, own_glossaries)
+
     rewritten = (
-        affected.join(glossaries.hint("merge"), "number")
+        affected.join(broadcast_if_small(glossaries), "number", "left")
         .withColumn("new", rewrite("row.text", "mentions", "glossary"))
         .select(F.col("row").withField("text", F.col("new.text")).alias("row"), "new.spans")
     )
@@ -60,34 +64,40 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """A different ``surrogate`` for each distinct row of ``entities(kind, value)``.
+    """For each distinct row of ``entities(kind, value)``, an ``attempt`` and its own ``surrogate``.
 
-    In each pass every waiting entity proposes one. A proposal fails if it is a real value or was
-    given out before, and of equal proposals only the first entity's holds. The rest try again.
+    A proposal fails if it is a real value or was given out before, and of equal proposals only one
+    holds. Entities that are left over propose twice as many in the next pass, so even a format
+    whose values are nearly used up takes few passes.
     """
     waiting = real = materialize(entities.select(*_ENTITY).distinct())
-    assigned = real.withColumn("surrogate", F.col("value")).limit(0)
-    for attempt in itertools.count():
+    assigned = real.withColumns({"attempt": F.lit(0), "surrogate": F.col("value")}).limit(0)
+    attempts = range(1)
+    while True:
         taken = assigned.select("surrogate").union(real.select("value"))
         winners = materialize(
-            waiting.withColumn("surrogate", _proposal(key, attempt))
-            .join(taken, "surrogate", "left_anti")
+            waiting.withColumn("attempt", F.explode(F.lit(list(attempts))))
+            .withColumn("surrogate", _proposal(key))
             .groupBy("surrogate")
-            .agg(F.min(F.struct(*_ENTITY)).alias("entity"))
-            .select("entity.*", "surrogate")
+            .agg(F.min(F.struct("attempt", *_ENTITY)).alias("claim"))
+            .join(taken, "surrogate", "left_anti")
+            .groupBy("claim.kind", "claim.value")
+            .agg(F.min(F.struct("claim.attempt", "surrogate")).alias("earliest"))
+            .select(*_ENTITY, "earliest.*")
         )
         assigned = assigned.union(winners)
         waiting, left = materialize_counted(waiting.join(winners, _ENTITY, "left_anti"))
         if not left:
             return assigned
+        attempts = range(attempts.stop, attempts.stop + 2 * len(attempts))
 
 
-def _proposal(key: bytes, attempt: int) -> Column:
-    def invent(kinds: pa.Array, values: pa.Array) -> pa.Array:
-        entities = zip(kinds.to_pylist(), values.to_pylist())
-        return pa.array((propose(key, *entity, attempt) for entity in entities), pa.string())
+def _proposal(key: bytes) -> Column:
+    def invent(kinds: pa.Array, values: pa.Array, attempts: pa.Array) -> pa.Array:
+        tries = zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist())
+        return pa.array((propose(key, *one_try) for one_try in tries), pa.string())
 
-    return F.arrow_udf(invent, "string")(*_ENTITY)
+    return F.arrow_udf(invent, "string")(*_ENTITY, "attempt")
 
 
 def _detect(texts: pa.Array) -> pa.Array:
@@ -95,13 +105,17 @@ def _detect(texts: pa.Array) -> pa.Array:
     return pa.array(find_mentions(texts), pa.list_(mention))
 
 
-def _rewrite(texts: pa.Array, mention_lists: pa.Array, glossaries: pa.Array) -> pa.Array:
+def _rewrite(
+    key: bytes, texts: pa.Array, mention_lists: pa.Array, glossaries: pa.Array
+) -> pa.Array:
     results = []
     for text, mentions, glossary in zip(as_strings(texts), mention_lists, glossaries):
-        surrogates = {(kind, value): new for kind, value, new in map(dict.values, glossary.as_py())}
+        entries = map(dict.values, glossary.as_py() or ())
+        exceptions = {(kind, value): surrogate for kind, value, surrogate in entries}
         pieces, spans, read, written = [], [], 0, 0
         for start, end, kind, value in map(dict.values, mentions.as_py()):
-            replacement = spell(kind, surrogates[kind, value], text[start:end])
+            surrogate = exceptions.get((kind, value)) or propose(key, kind, value)
+            replacement = spell(kind, surrogate, text[start:end])
             pieces += [text[read:start], replacement]
             written += start - read + len(replacement)
             spans.append((written - len(replacement), written, kind))
