@@ -66,7 +66,9 @@ def test_boards_of_earlier_moments_agree_with_the_arrivals_that_followed(
     # With the half hour in its id, a vehicle gets a row for the end of each.
     half_hour = F.floor(F.unix_seconds("received_at") / 1800)
     boards = next_arrivals(model, pings.withColumn("vid", F.concat_ws("@", "vid", half_hour)))
-    boards = materialize(boards.withColumn("vehicle_id", F.substring_index("vid", "@", 1)))
+    end = F.timestamp_seconds((F.substring_index("vid", "@", -1).cast("long") + 1) * 1800)
+    vehicle = F.substring_index("vid", "@", 1)
+    boards = materialize(still_live(boards, end).withColumn("vehicle_id", vehicle))
     assert boards.where("basis = 'shared_id' AND vehicle_id != '0'").count() < 0.01 * boards.count()
 
     names = {"seq": "id", "vid": "vehicle_id", "rt": "route_id", "rtdir": "direction_id"}
