@@ -51,17 +51,15 @@ def _is_flawless(envelope: Column) -> Column:
     return envelope.flaw.isNull() & (F.size(values) == 2) & F.get(values, 1)[_SEAL].isNotNull()
 
 
-def _content(envelope: Column, schema: T.StructType | T.MapType) -> Column:
-    value = F.get(envelope[_SEAL], 0)
-    return value.dropFields(_SEAL) if isinstance(schema, T.StructType) else value
-
-
 def read_exact(text: Column, schema: T.StructType | T.MapType) -> Column:
     """``text`` as ``schema``; null unless it is well formed and every value fits its type."""
-    return let(
-        _parse_whole(text, schema),
-        lambda envelope: F.when(_is_flawless(envelope), _content(envelope, schema)),
-    )
+
+    def content(envelope: Column) -> Column:
+        value = F.get(envelope[_SEAL], 0)
+        unsealed = value.dropFields(_SEAL) if isinstance(schema, T.StructType) else value
+        return F.when(_is_flawless(envelope), unsealed)
+
+    return let(_parse_whole(text, schema), content)
 
 
 def is_object(text: Column) -> Column:
@@ -75,7 +73,7 @@ def with_object(
     """Add as ``name`` the JSON object in the column ``text``, or null if it is none.
 
     Fields of another type become null. A number under one of the ``verbatim`` keys, which must be
-    string fields, is read as written.
+    string fields, is read as written. The struct ends in a spare field that is always null.
     """
     envelope, value = _object_steps(text, schema, tuple(verbatim))
     return rows.withColumn("_envelope", envelope).withColumn(name, value).drop("_envelope")
@@ -89,11 +87,11 @@ def _object_steps(
     text, envelope = F.col(column), F.col("_envelope")
     is_final, careful = _is_flawless(envelope), envelope
     if verbatim:
-        is_final &= ~text.rlike(rf'"(?:{"|".join(verbatim)})"\s*+:\s*+[-\d]')
+        # Starting at the colon scans fastest. White space before one takes the careful way too.
+        is_final &= ~text.rlike(rf':(?=\s*+[-\d])(?<=(?:"(?:{"|".join(verbatim)})"|\s):)')
         careful = _parse_whole(quote_numbers(text, verbatim), schema)
-    choice = F.when(is_final, _content(envelope, schema)).when(
-        is_object(text), let(careful, lambda parsed: _content(parsed, schema))
-    )
+    quickly, carefully = (F.get(parsed[_SEAL], 0) for parsed in (envelope, careful))
+    choice = F.when(is_final, quickly).when(is_object(text), carefully)
     return _parse_whole(text, schema), choice
 
 

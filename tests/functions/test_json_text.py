@@ -106,10 +106,11 @@ def test_census_counts_the_last_value_of_each_key_two_levels_deep(spark, texts):
     names = {Number: "number", str: "string", bool: "boolean", dict: "object", list: "array"}
     expected = Counter()
     for document in filter(lambda value: isinstance(value, dict), map(parse, texts)):
+        fields = [*document.items()]
         for key, value in document.items():
-            expected[key, names.get(type(value), "null")] += 1
-            for child, item in value.items() if isinstance(value, dict) else ():
-                expected[f"{key}.{child}", names.get(type(item), "null")] += 1
+            if isinstance(value, dict):
+                fields += [(f"{key}.{child}", item) for child, item in value.items()]
+        expected.update({(path, names.get(type(value), "null")) for path, value in fields})
 
     messages = frame(spark, map(message, range(len(texts)), texts), schemas.MESSAGES)
     census = records(field_census(messages))

@@ -112,7 +112,8 @@ def test_mended_rejects_enter_the_history_once(spark, tmp_path, run, read):
         (1, at(2), "SRID=4326;POINT(-87.6 41.8700)"),
         (5, at(5), "SRID=4326;POINT(-87.6300 41.8700)"),
     ]
-    assert column(read("history"), "speed") == [0.0] * 3
+    # 2,610 m in two minutes, and then 555 m in five from the ping that is too long to be stored.
+    assert column(read("history"), "speed", "id") == [0.0, 78.29, 6.66]
 
 
 def test_a_mistyped_history_path_is_refused_and_not_created(tmp_path, run):
