@@ -35,7 +35,7 @@ def publisher(
     """
     spark = responses.sparkSession
     heartbeats = stores.heartbeat_table(spark, heartbeat_path or f"{checkpoint}/heartbeats")
-    current_timeline = _timeline_reader(spark, weather_path)
+    current_timeline = _timeline_reader(weather_path)
     last_seq = 0
 
     def publish(batch: MicroBatch) -> None:
@@ -44,7 +44,8 @@ def publisher(
             last_seq = topic.last_seq()
         blocks = batch.plan_ahead("poll_id", feed.POLLS_PER_TASK)
         published = heartbeats.read_times_of(batch.rows)
-        polls = feed.prepare_polls(batch.rows, current_timeline(), routes, blocks, published)
+        timeline = current_timeline(batch.rows.sparkSession)
+        polls = feed.prepare_polls(batch.rows, timeline, routes, blocks, published)
         with persisted(polls):
             tallies = feed.tally(polls)
             topic.publish(feed.messages_of(polls, tallies, last_seq), batch.tag)
@@ -65,11 +66,11 @@ def _log_heartbeat(tallies: Sequence[Row]) -> None:
     _log.log(level, "Published %d messages. Polls by outcome: %s", records, dict(polls))
 
 
-def _timeline_reader(spark: SparkSession, weather_path: str) -> Callable[[], DataFrame]:
+def _timeline_reader(weather_path: str) -> Callable[[SparkSession], DataFrame]:
     """Gives the landed weather as a timeline, which is parsed again only when its files change."""
     parsed_files, timeline = None, None
 
-    def read() -> DataFrame:
+    def read(spark: SparkSession) -> DataFrame:
         nonlocal parsed_files, timeline
         landed = storage.read_folders(spark, [weather_path], schemas.WEATHER_RESPONSES)
         files = set(landed.inputFiles())
