@@ -9,22 +9,26 @@ from pyspark.sql import functions as F
 
 from fleetwake.llm import exact_dedup, language_id, mixing, packing, simhash
 from fleetwake.llm.queries import is_held_out, read_table
+from fleetwake.llm.text import use_small_batches
 from fleetwake.workspace import new_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no letters, or are not clearly in a language that was learned."""
+    use_small_batches(spark)
     model = language_id.fit_languages(docs.where(~is_held_out()))
     return language_id.keep_identified(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the document with the largest id."""
+    use_small_batches(spark)
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of close fingerprints, keep the document with the smallest id."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
@@ -35,6 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in a sequence, never two draws of one document in the same."""
+    use_small_batches(spark)
     return packing.pack_documents(docs)
 
 

@@ -6,12 +6,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Work on a text takes some tens of bytes for each of its own, so tasks take this much at a time.
 _SLICE_BYTES = 4 * 1024 * 1024
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the session hand rows to Python a little at a time, which changes no result.
+
+    Workers are reused and keep what their largest batch took, so over a chain of operators the
+    default size adds up to hundreds of megabytes a core.
+    """
+    spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with A to Z in lower case and every other character as it is."""
