@@ -46,7 +46,7 @@ FOLLOWERS = {
     "route-speeds": (RouteSpeedSummary, panels.route_speed_updater),
     "occupancy": (panels.occupancy_table, panels.occupancy_counter),
     "reject-rates": (panels.reject_rate_table, panels.reject_monitor),
-    "busiest-cells": (panels.ranking_folder, panels.busiest_cell_tracker),
+    "busiest-cells": (panels.ranking_table, panels.busiest_cell_tracker),
 }
 
 PANELS = {
@@ -101,7 +101,7 @@ def join_weather(spark: SparkSession, options: Options) -> None:
     job = weather_join.weather_joiner(
         LoadFolder(spark, options.responses, schemas.VEHICLE_RESPONSES).stream(),
         LoadFolder(spark, options.weather, schemas.WEATHER_RESPONSES).stream(),
-        weather_join.service_folder(spark, options.output),
+        weather_join.service_table(spark, options.output),
         options.checkpoint,
         options.routes,
     )
@@ -366,11 +366,8 @@ def _parser() -> argparse.ArgumentParser:
     published.add_argument(
         "--heartbeats", help="where polls are recorded, if not in the checkpoint"
     )
-    whole = add(
-        run_live, [
-            "responses", "weather", "status", "quarantine"
-        ], history, topic, live, routes, zone
-    )
+    folders = ["responses", "weather", "status", "quarantine"]
+    whole = add(run_live, folders, history, topic, live, routes, zone)
     whole.add_argument("--flush-every", default=DEFAULT_FLUSH_INTERVAL, help="between store writes")
     add(process, ["status", "quarantine"], history, topic, live, zone)
     add(follow, ["output"], topic, live, zone).add_argument("job", choices=FOLLOWERS)

@@ -58,11 +58,11 @@ def next_arrivals(
     Where the bus's clock is ahead or has been reset, the time of receipt stands in for it.
     """
     newest = F.col("recent")[0]
-    fresh = F.filter(
-        "recent", lambda ping: seconds_between(
-            ping.event_time, newest.received_at
-        ) <= MAX_TRIP_GAP_S
-    )
+
+    def is_fresh(ping: Column) -> Column:
+        return seconds_between(ping.event_time, newest.received_at) <= MAX_TRIP_GAP_S
+
+    fresh = F.filter("recent", is_fresh)
     position = F.get("positions", 0)
     known = (
         _recent_pings(pings, earlier)
@@ -89,13 +89,12 @@ def next_arrivals(
         .when(F.isnull("event_time"), "no_position")
         .when(F.col("basis") == "fleet", "unknown_line")
     )
+    due_at = F.timestamp_seconds(F.unix_seconds("event_time") + F.round("predicted_s"))
     return (
         model.predict(known)
         .withColumn("predicted_s", F.when(obstacle.isNull(), F.col("predicted_s")))
         .withColumn("basis", F.coalesce(obstacle, "basis"))
-        .withColumn(
-            "due_at", F.expr("timestamp_seconds(unix_seconds(event_time) + round(predicted_s))")
-        )
+        .withColumn("due_at", due_at)
         .select(*ARRIVAL.names)
     )
 
@@ -110,12 +109,9 @@ def _recent_pings(pings: DataFrame, earlier: DataFrame | None) -> DataFrame:
     age_s = seconds_between("event_time", "received_at")
     is_clock_right = age_s.between(-MAX_TRIP_GAP_S, DAY)
     is_timely = age_s <= MAX_TRIP_GAP_S
+    true_time = F.when(is_clock_right, F.col("event_time")).otherwise(F.col("received_at"))
     rows = (
-        pings.withColumn(
-            "event_time", F.when(is_clock_right, F.col("event_time")).otherwise(
-                F.col("received_at")
-            )
-        )
+        pings.withColumn("event_time", true_time)
         .withColumn("has_line", is_timely & F.isnotnull("rt") & F.isnotnull("rtdir"))
         .withColumn("has_position", is_timely & inside(GLOBE) & ~at_origin())
         .select("vid", *_RECENT_PING.names)

@@ -20,11 +20,8 @@ def countdown_errors(pings: DataFrame) -> DataFrame:
     text = F.col(COUNTDOWN_FIELD)
     minutes = F.when(text == "DUE", 0).when(text.rlike(r"\A[0-9]{1,3}\z"), text.try_cast("int"))
     names = {"seq": "id", "vid": "vehicle_id", "rt": "route_id", "rtdir": "direction_id"}
-    reports = pings.withColumnsRenamed(names).select(
-        "id", "vehicle_id", *LINE, "event_time", "latitude", "longitude", minutes.alias(
-            "countdown_min"
-        )
-    )
+    fix = ["id", "vehicle_id", *LINE, "event_time", "latitude", "longitude"]
+    reports = pings.withColumnsRenamed(names).select(*fix, minutes.alias("countdown_min"))
     last, following = F.col("run.last"), F.col("run.following")
     on_same_route = following.route_id == last.route_id
     has_turned = on_same_route & (following.direction_id != last.direction_id)

@@ -100,8 +100,9 @@ class KeyedTable:
     def replace(self, rows: DataFrame, tag: str) -> None:
         """Make ``rows``, which may be read from this table, its only content."""
         current = self._current()
-        loads = self._write(rows.withColumn("_upsert", F.lit(current.number + 1)), current)
-        self._commit(current, tag, loads, loads)
+        if tag not in current.tags:
+            loads = self._write(rows.withColumn("_upsert", F.lit(current.number + 1)), current)
+            self._commit(current, tag, loads, loads)
 
     def accumulate(
         self, changes: DataFrame, combine: Mapping[str, Callable[[str], Column]], tag: str
@@ -178,6 +179,8 @@ class KeyedTable:
         else:
             rows.write.parquet(folder)
         self._own_files.note(folder)
+        if not dates:
+            self._own_files.remove([folder])
         return {
             date: {name: storage.size_in_bytes(self.spark, self._folder_of(name, date))}
             for date in dates

@@ -67,10 +67,6 @@ class LoadFolder:
         paths = [load.path for load in (self.loads() if loads is None else loads)]
         return storage.read_folders(self.spark, paths, self.schema)
 
-    def read_latest(self) -> DataFrame:
-        """The rows of the newest load."""
-        return self.read(self.loads()[-1:])
-
     def last_value(self, ascending: str) -> int:
         """The greatest value of a column that ascends from load to load; 0 if there are no rows."""
         newest_first = (self.read([load]) for load in reversed(self.loads()))

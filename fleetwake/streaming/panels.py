@@ -17,7 +17,6 @@ from fleetwake.plans.summaries.route_speed import RouteSpeedSummary
 from fleetwake.schemas import BIGINT, STRING, TIMESTAMP, record
 from fleetwake.sources.dated_table import DatedTable
 from fleetwake.sources.keyed_table import KeyedTable
-from fleetwake.sources.load_folder import LoadFolder
 from fleetwake.streaming.job import MicroBatch, StreamJob
 from fleetwake.streaming.processor import last_fix_table
 from fleetwake.workspace import persisted
@@ -44,9 +43,9 @@ def occupancy_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _OCCUPANCY, ("window_start",), time_column="window_start")
 
 
-def ranking_folder(spark: SparkSession, path: str) -> LoadFolder:
-    """Successive lists of the busiest map cells; the latest load is the current one."""
-    return LoadFolder(spark, path, _BUSIEST_CELLS)
+def ranking_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The busiest map cells so far."""
+    return KeyedTable(spark, path, _BUSIEST_CELLS, ("cell_y", "cell_x"))
 
 
 def route_speed_updater(
@@ -133,7 +132,7 @@ def occupancy_counter(
 
 def busiest_cell_tracker(
     source: DataFrame,
-    rankings: LoadFolder,
+    rankings: KeyedTable,
     checkpoint: str,
     rules: PingRules = DEFAULT_RULES,
     min_share: float = 0.005,
@@ -161,5 +160,5 @@ def busiest_cell_tracker(
         .withColumns(numbered_cell(F.col("cell")))
     )
     return StreamJob(
-        busiest, lambda batch: rankings.add(batch.rows, batch.tag), checkpoint, "complete"
+        busiest, lambda batch: rankings.replace(batch.rows, batch.tag), checkpoint, "complete"
     )

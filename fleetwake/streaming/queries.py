@@ -185,20 +185,20 @@ def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_busiest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map cells that draw at least one ping in two hundred."""
-    rankings = panels.ranking_folder(spark, new_folder(spark, "busiest-cells"))
-    return _replay_messages(spark, data_dir, panels.busiest_cell_tracker, rankings).read_latest()
+    rankings = panels.ranking_table(spark, new_folder(spark, "busiest-cells"))
+    return _replay_messages(spark, data_dir, panels.busiest_cell_tracker, rankings).read()
 
 
 def stream_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pings per weather observation and route, with both feeds read as streams."""
     polls = Replay(tables.vehicle_responses(spark, data_dir), "poll_id")
     fetches = Replay(tables.weather_responses(spark, data_dir), "fetch_id")
-    service = weather_join.service_folder(spark, new_folder(spark, "service"))
+    service = weather_join.service_table(spark, new_folder(spark, "service"))
     job = weather_join.weather_joiner(
         polls.stream(), fetches.stream(), service, new_folder(spark, "checkpoint")
     )
     run_to_end(job, polls, fetches)
-    return service.read_latest().drop("fetched_at")
+    return service.read().drop("fetched_at")
 
 
 def stream_delay_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from fleetwake.operators import feed, weather
 from fleetwake.schemas import BIGINT, STRING, TIMESTAMP, record
 from fleetwake.sources.dated_table import DATE_COLUMN, DatedTable
 from fleetwake.sources.keyed_table import KeyedTable
-from fleetwake.sources.load_folder import LoadFolder
 from fleetwake.streaming.job import MicroBatch, StreamJob
 from fleetwake.workspace import persisted
 
@@ -31,15 +30,15 @@ _SERVICE = record(
 )
 
 
-def service_folder(spark: SparkSession, path: str) -> LoadFolder:
-    """Successive tables of pings per observation and route; the latest load is the current one."""
-    return LoadFolder(spark, path, _SERVICE)
+def service_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Pings per observation and route."""
+    return KeyedTable(spark, path, _SERVICE, ("fetch_id", "rt"))
 
 
 def weather_joiner(
     vehicle_responses: DataFrame,
     weather_responses: DataFrame,
-    service: LoadFolder,
+    service: KeyedTable,
     checkpoint: str,
     routes: Sequence[str] = PUBLISHED_ROUTES,
 ) -> StreamJob:
@@ -59,7 +58,7 @@ def weather_joiner(
             tallies.append(counted, skip_stored=True)
         fetches = batch.rows.where(F.col("fetch_id").isNotNull())
         timeline.upsert(weather.observations(fetches), batch.tag)
-        service.add(_rejoin(batch.rows, tallies, timeline.read(), service.read_latest()), batch.tag)
+        service.replace(_rejoin(batch.rows, tallies, timeline.read(), service.read()), batch.tag)
 
     both = vehicle_responses.unionByName(weather_responses, allowMissingColumns=True)
     return StreamJob(both, join, checkpoint)

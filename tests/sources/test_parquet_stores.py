@@ -124,7 +124,7 @@ def test_a_load_is_invisible_until_it_is_complete(spark, tmp_path):
     folder.add(pairs(spark, b=2), "second")
     folder.add(pairs(spark, c=3), "second")
     assert dict(folder.read().collect()) == {"a": 1, "b": 2}
-    assert dict(folder.read_latest().collect()) == {"b": 2}
+    assert folder.last_value("n") == 2
     assert stores.superseded_paths(spark, folder.path) == []
 
 

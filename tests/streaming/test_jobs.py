@@ -104,12 +104,12 @@ def test_a_job_leaves_the_callers_settings_alone(spark, topic, checkpoint):
 
 
 def test_weather_that_lands_late_takes_over_its_pings(spark, tmp_path, polls, fetches, checkpoint):
-    service = weather_join.service_folder(spark, str(tmp_path / "service"))
+    service = weather_join.service_table(spark, str(tmp_path / "service"))
     job = weather_join.weather_joiner(polls.stream(), fetches.stream(), service, checkpoint)
 
     def pings_by_condition():
         job.catch_up()
-        return dict(service.read_latest().select("weather_condition", "pings").collect())
+        return dict(service.read().select("weather_condition", "pings").collect())
 
     responses = [vehicle_response(n, [ping()] * n, at(10 * n)) for n in (1, 2, 4)]
     land(polls, *responses)

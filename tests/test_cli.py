@@ -143,3 +143,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.new_folder(SimpleNamespace(sparkContext=context, conf={}), "job")
+
+
+def test_one_command_runs_both_streams(run, read):
+    run(
+        "run-live --responses @polls --weather @weather --topic @topic --history @history"
+        " --status @status --quarantine @quarantine --checkpoint @state --once"
+    )
+    assert column(read("history"), "speed", "id") == [0, 33.3, 0]
