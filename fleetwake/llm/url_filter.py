@@ -1,11 +1,13 @@
 """Allowing or blocking pages by their URL: by hand-written rules first, else by host reputation."""
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.llm.beta_quantiles import beta_quantile
 from fleetwake.llm.shrinkage import nested_posteriors
 from fleetwake.llm.text import ascii_lower
 from fleetwake.workspace import broadcast_if_small
@@ -43,31 +45,36 @@ def section_of(url: Column, depth: int = 1) -> Column:
     return F.regexp_extract(path_of(url), f"^/(?:[^/]*+/){{0,{depth}}}", 0)
 
 
+def parse_suffix_list(text: str) -> list[str]:
+    """The rules in a file of the Public Suffix List's format, each in Unicode and in Punycode."""
+    rules = [words[0] for words in map(str.split, text.splitlines()) if words]
+    rules = [rule for rule in rules if not rule.startswith("//")]
+    return sorted({*rules, *map(_punycode, rules)})
+
+
 def host_reputations(
     pages: DataFrame,
     outcomes: DataFrame,
-    deviations: float = 1.645,
+    confidence: float = 0.95,
     suffixes: Collection[str] = COMPOUND_SUFFIXES,
 ) -> DataFrame:
     """How often the pages of each ``host`` in ``pages(url)`` or ``outcomes(url, is_bad)`` are bad.
 
     The labelled outcomes are shrunk from host to registered ``domain`` to public ``suffix``, so an
     unseen host inherits what is known of those above it. ``bad_rate`` is the posterior mean, and
-    ``bad_rate_low`` lies ``deviations`` posterior standard deviations below it. A user name, port
+    the rate exceeds ``bad_rate_low`` with posterior probability ``confidence``. A user name, port
     or final dot does not make another site. Null outcomes count for nothing, repeated ones each
-    time.
+    time. ``suffixes`` may have wildcards and exceptions, as those of ``parse_suffix_list`` do.
     """
     host = host_of(F.col("url")).alias("host")
     labelled = outcomes.select(host, F.col("is_bad").cast("double").alias("outcome"))
     rows = labelled.unionByName(pages.select(host).distinct(), allowMissingColumns=True)
     rows = _with_levels(rows, suffixes)
-    rate = F.col("site_rate")
-    deviation = F.sqrt(rate * (1 - rate) / (F.col("alpha") + F.col("beta") + 1))
     sites = nested_posteriors(rows, _LEVELS).select(
         *_LEVELS,
         F.col("trials").alias("labelled_pages"),
-        rate.alias("bad_rate"),
-        F.greatest(rate - deviations * deviation, F.lit(0.0)).alias("bad_rate_low"),
+        F.col("site_rate").alias("bad_rate"),
+        beta_quantile(F.col("alpha"), F.col("beta"), 1 - confidence).alias("bad_rate_low"),
     )
     return rows.select("host", "site").distinct().join(sites, "site").drop("site")
 
@@ -111,12 +118,7 @@ def _with_levels(rows: DataFrame, suffixes: Collection[str]) -> DataFrame:
     """Add the ``site``, ``domain`` and ``suffix`` of ``host``. An IP address is its own domain."""
     site = F.col("site")
     is_address = site.rlike(r"^([\d.]+|\[.*\])$")
-    label_counts = {suffix.count(".") + 1 for suffix in suffixes}
-    listed = [
-        F.when(F.substring_index(site, ".", -count).isin(*suffixes), count)
-        for count in sorted(label_counts, reverse=True)
-    ]
-    suffix_labels = F.coalesce(*listed, F.lit(1))
+    suffix_labels = _suffix_labels(site, suffixes)
 
     def last(labels: Column) -> Column:
         return F.call_function("substring_index", site, F.lit("."), -labels)
@@ -127,3 +129,31 @@ def _with_levels(rows: DataFrame, suffixes: Collection[str]) -> DataFrame:
             "suffix": F.when(is_address, "").otherwise(last(suffix_labels)),
         }
     )
+
+
+def _suffix_labels(site: Column, suffixes: Collection[str]) -> Column:
+    """How many labels the public suffix has: by an exception, or else by the longest rule."""
+    alike = defaultdict(list)
+    for rule in suffixes:
+        name = rule.lstrip("!*.")
+        alike[rule.removesuffix(name), name.count(".") + 1].append(name)
+
+    excepted, listed = [], [F.lit(1)]
+    for (mark, labels), names in alike.items():
+        ending = F.substring_index(site, ".", -labels)
+        if mark == "!":
+            excepted.append(F.when(ending.isin(names), labels - 1))
+        elif mark == "*.":
+            listed.append(F.when(ending.isin(names) & (ending != site), labels + 1))
+        else:
+            listed.append(F.when(ending.isin(names), labels))
+    return F.coalesce(*excepted, F.array_max(F.array(*listed)))
+
+
+def _punycode(rule: str) -> str:
+    name = rule.removeprefix("!")
+    labels = (
+        label if label.isascii() else f"xn--{label.encode('punycode').decode()}"
+        for label in name.split(".")
+    )
+    return rule.removesuffix(name) + ".".join(labels)

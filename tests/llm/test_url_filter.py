@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from fleetwake.llm.shrinkage import nested_posteriors
-from fleetwake.llm.url_filter import Rule, host_reputations, judge_urls
+from fleetwake.llm.url_filter import Rule, host_reputations, judge_urls, parse_suffix_list
 from tests.llm.corpus import with_clashing_columns
 from tests.support.rows import frame, records
 
@@ -56,6 +56,23 @@ def test_hosts_inherit_from_their_domain_until_their_own_pages_say_otherwise(spa
     assert all(0 <= row["bad_rate_low"] < row["bad_rate"] < 1 for row in found)
 
 
+def test_a_suffix_list_may_have_wildcards_exceptions_and_other_scripts(spark):
+    suffixes = parse_suffix_list("// a comment\n\nco.uk and more\n*.town.jp\n!hall.town.jp\n公司.cn")
+    levels = {
+        "a.b.co.uk": ("b.co.uk", "co.uk"),
+        "a.b.ward.town.jp": ("b.ward.town.jp", "ward.town.jp"),
+        "a.hall.town.jp": ("hall.town.jp", "town.jp"),
+        "town.jp": ("town.jp", "jp"),
+        "a.b.公司.cn": ("b.公司.cn", "公司.cn"),
+        "a.b.xn--55qx5d.cn": ("b.xn--55qx5d.cn", "xn--55qx5d.cn"),
+        "a.b.unlisted": ("b.unlisted", "unlisted"),
+    }
+    rows = [{"url": f"http://{host}/", "is_bad": None} for host in levels]
+    pages = frame(spark, rows, "url string, is_bad boolean")
+    found = host_reputations(pages, pages, suffixes=suffixes).collect()
+    assert {row.host: (row.domain, row.suffix) for row in found} == levels
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert judge(spark, []) == []
 
