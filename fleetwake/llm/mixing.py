@@ -65,20 +65,23 @@ def mix_sources(
 
     A source's documents are hashed into blocks, about as many as a block has documents. Each epoch
     goes through the blocks in a new order, and the last stops before the first document that would
-    overspend. So a window holds one block or one source's block totals, never a source's rows.
+    overspend. Sizes are first summed by id, so a window holds the ids of one block or the block
+    totals of one source, never the rows of a source or of an id.
 
     Gives a row per draw: the columns of ``docs``; ``n_tokens``; the ``epoch`` from 0; a
     ``position`` from 0 to 1, whose order interleaves the sources evenly; ``source_weight``,
     ``source_budget`` and ``exponent``. These replace columns of the same names. A null source is a
-    source like any other, rows with one id all count and are drawn together, and a row without an
-    id goes by its size. Documents without tokens, such as null and empty texts, are never drawn; no
-    rows give no rows.
+    source like any other, rows with one id all count and are drawn together at one position, and a
+    row without an id goes by its size. Documents without tokens, such as null and empty texts, are
+    never drawn; no rows give no rows.
     """
     counted = docs.withColumn("n_tokens", _size(tokens)).drop(*_ADDED_COLUMNS)
     rows = counted.select(
         _origin(), _lot(seed), "n_tokens", F.struct("*").dropFields("n_tokens").alias("row")
     )
-    return _draws(rows, target, seed).select("row.*", "n_tokens", *_ADDED_COLUMNS)
+    draws = materialize(_draws(rows, target, seed).select("origin", "lot", *_ADDED_COLUMNS))
+    drawn = rows.where("n_tokens > 0").join(draws.hint("merge"), ["origin", "lot"])
+    return drawn.select("row.*", "n_tokens", *_ADDED_COLUMNS)
 
 
 def draw_documents(
@@ -94,7 +97,7 @@ def draw_documents(
     )
     rows = rows.select(_origin(), _lot(seed), "n_tokens", "row")
     turn = F.struct("epoch", _block_lot(seed).alias("block_lot"), "block", "lot")
-    draws = _draws(materialize(rows.drop("row")), target, seed)
+    draws = _draws(rows, target, seed)
     last_turns = draws.groupBy("origin", "blocks").agg(F.max(turn).alias("last_turn"))
     return (
         rows.where("n_tokens > 0")
@@ -125,24 +128,20 @@ def _block_lot(seed: int) -> Column:
 
 
 def _draws(rows: DataFrame, target: MixTarget, seed: int) -> DataFrame:
-    """Each of ``rows(origin, lot, n_tokens)`` for every epoch in which the budget reaches it."""
-    layout = rows.groupBy("origin").agg(F.ceil(F.sqrt(F.count("*"))).alias("blocks"))
-    rows = rows.join(broadcast_if_small(layout), "origin")
-    rows = rows.withColumn("block", F.pmod("lot", "blocks"))
-    blocks = materialize(
-        rows.groupBy("origin", "block").agg(F.sum("n_tokens").alias("size")).where("size > 0")
-    )
+    """Each lot of ``rows(origin, lot, n_tokens)`` for every epoch whose budget reaches it."""
+    summed = rows.groupBy("origin", "lot").agg(F.sum("n_tokens").alias("size"))
+    lots = materialize(summed.where("size > 0"))
+    layout = lots.groupBy("origin").agg(F.ceil(F.sqrt(F.count("*"))).alias("blocks"))
+    lots = lots.join(broadcast_if_small(layout), "origin")
+    lots = lots.withColumn("block", F.pmod("lot", "blocks"))
+    blocks = materialize(lots.groupBy("origin", "block").agg(F.sum("size").alias("size")))
     visits = _permute_blocks(blocks, _source_budgets(blocks, target), seed)
 
     by_lot = Window.partitionBy("origin", "block").orderBy("lot")
-    spent = {
-        "offset": _sum_before("n_tokens", by_lot.orderBy("lot", "n_tokens")),
-        "end_of_lot": F.sum("n_tokens").over(by_lot),
-    }
     return (
-        rows.withColumns(spent)
+        lots.withColumn("offset", _sum_before("size", by_lot))
         .join(broadcast_if_small(visits), ["origin", "block"])
-        .where("n_tokens > 0 AND block_start + end_of_lot <= source_budget")
+        .where("block_start + offset + size <= source_budget")
         .withColumn("position", F.expr("(block_start + offset) / source_budget"))
     )
 

@@ -94,6 +94,12 @@ def test_whole_documents_are_drawn_alike_without_being_shuffled(spark, capsys, t
     assert_same_rows(drawn.select("doc_id", "text"), mix(docs, target).select("doc_id", "text"))
 
 
+def test_an_id_in_a_third_of_the_rows_is_drawn_whole_at_one_position(spark):
+    docs = documents(spark, [*ROWS, *[doc(-1, "again and again")] * 525])
+    draws = records(mix(docs, MixTarget(entropy=0, size=2)).where("doc_id = -1"))
+    assert list(Counter((row["epoch"], row["position"]) for row in draws).values()) == [525, 525]
+
+
 def test_no_documents_give_no_draws(spark):
     assert mix(documents(spark, [])).count() == 0
     assert draw_documents(documents(spark, []), word_count(F.col("text"))).count() == 0
