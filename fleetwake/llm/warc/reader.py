@@ -5,12 +5,12 @@ from collections.abc import Iterator
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.llm.text import as_bytes
 from fleetwake.llm.warc.framing import BLANK_LINE, payload_digest, unframe_message, unframe_records
-from fleetwake.workspace import materialize
+from fleetwake.workspace import broadcast_if_small, materialize
 
 _BATCH_BYTES = 4 * 1024 * 1024
 _BATCH_RECORDS = 4096
@@ -54,36 +54,32 @@ def reassemble(records: DataFrame) -> DataFrame:
 
     That is ``ok``, or else the block is null and it is ``truncated``, ``missing_segment`` or
     ``length_mismatch``. A segment that was stored several times counts once. Only segmented records
-    are shuffled, and a task holds one of them at a time.
+    are shuffled. They are verified by their numbers and lengths first, so blocks are gathered only
+    where they make up exactly one whole record, however many segments name the same origin.
     """
     is_segment = F.col("segment_number").isNotNull()
     whole = records.where(~is_segment).withColumn(
         "status", F.when(F.isnull("block"), "truncated").otherwise("ok")
     )
     copy = F.struct("block", "total_length", F.struct(*_DESCRIPTION).alias("description"))
-    segments = (
+    segments = materialize(
         records.where(is_segment)
         .groupBy(F.coalesce("origin_id", "record_id").alias("record_id"), "segment_number")
         .agg(F.max(copy).alias("copy"))
         .select("record_id", "segment_number", "copy.*")
     )
-    has_all = (
-        (F.min("segment_number") == 1)
-        & (F.max("segment_number") == F.count("*"))
-        & F.max_by("total_length", "segment_number").isNotNull()
-    )
-    status = (
-        F.when(~has_all, "missing_segment")
-        .when(F.count("block") < F.count("*"), "truncated")
-        .when(F.sum(F.length("block")) != F.max("total_length"), "length_mismatch")
-        .otherwise("ok")
-    )
+    description = F.min_by("description", "segment_number").alias("description")
+    verdicts = segments.groupBy("record_id").agg(description, _segments_status().alias("status"))
+    faulty = materialize(verdicts.where("status != 'ok'"))
+    faulty_ids = broadcast_if_small(faulty.select(F.col("record_id").alias("faulty_id")))
+
     in_order = F.array_sort(F.collect_list(F.struct("segment_number", "block")))["block"]
     joined = F.array_join(in_order.cast("array<string>"), "").cast("binary")
-    mended = segments.groupBy("record_id").agg(
-        F.min_by("description", "segment_number").alias("description"),
-        F.when(status == "ok", joined).alias("block"),
-        status.alias("status"),
+    mended = (
+        segments.join(faulty_ids, F.expr("record_id <=> faulty_id"), "left_anti")
+        .groupBy("record_id")
+        .agg(description, joined.alias("block"), F.lit("ok").alias("status"))
+        .unionByName(faulty, allowMissingColumns=True)
     )
     return whole.select("record_id", *_DESCRIPTION, "block", "status").union(
         mended.select("record_id", "description.*", "block", "status")
@@ -142,6 +138,21 @@ def list_captures(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _segments_status() -> Column:
+    """An aggregate over the distinct segments of one record."""
+    has_all = (
+        (F.min("segment_number") == 1)
+        & (F.max("segment_number") == F.count("*"))
+        & F.max_by("total_length", "segment_number").isNotNull()
+    )
+    return (
+        F.when(~has_all, "missing_segment")
+        .when(F.count("block") < F.count("*"), "truncated")
+        .when(F.sum(F.length("block")) != F.max("total_length"), "length_mismatch")
+        .otherwise("ok")
+    )
+
+
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = itertools.chain.from_iterable(
         zip(batch["file"].to_numpy(), as_bytes(batch["value"])) for batch in batches
