@@ -77,6 +77,12 @@ class DatedTable:
         rows = self._read_dates(date for date in self._dates() if first <= date <= last)
         return rows.where(F.col(self.time_column).between(instant(start), instant(end)))
 
+    def read_from(self, start: datetime | str) -> DataFrame:
+        """The rows from ``start`` on, without listing the files of earlier dates."""
+        first = as_utc(start).date().isoformat()
+        rows = self._read_dates(date for date in self._dates() if first <= date != _NULL_DATE)
+        return rows.where(F.col(self.time_column) >= instant(start))
+
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those dates on which ``rows`` have their ``time_column``."""
         return self._read_dates(self._stored_spans_of(rows))

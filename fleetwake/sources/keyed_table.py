@@ -6,6 +6,7 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
 
@@ -13,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetwake.functions.clock import utc_date
+from fleetwake.functions.clock import as_utc, instant, utc_date
 from fleetwake.operators.sequences import first_rows
 from fleetwake.schemas import BIGINT, extended
 from fleetwake.sources import storage
 from fleetwake.workspace import broadcast_if_small, materialize
 
 _VERSIONS = "_versions"
+_NO_DATE = "unknown"
 _LOAD_NAME = re.compile(r"(\d{12})-[0-9a-f]{32}")
 
 # Fewer loads than this are cheaper to read side by side than to merge.
@@ -104,6 +106,22 @@ class KeyedTable:
             loads = self._write(rows.withColumn("_upsert", F.lit(current.number + 1)), current)
             self._commit(current, tag, loads, loads)
 
+    def replace_from(self, start: datetime, rows: DataFrame, tag: str) -> None:
+        """Make ``rows`` all that the table holds from ``start`` on; none may lie before it.
+
+        Rows of earlier dates or without a time are neither read nor written.
+        """
+        current, first = self._current(), as_utc(start).date().isoformat()
+        if tag in current.tags:
+            return
+        dated = current.loads.items()
+        untouched = {date: loads for date, loads in dated if date < first or date == _NO_DATE}
+        cut = {date: loads for date, loads in dated if date == first}
+        before = self._merged(self._scan(cut), cut).where(F.col(self.time_column) < instant(start))
+        rows = before.unionByName(rows.select(*self.schema.names))
+        added = self._write(rows.withColumn("_upsert", F.lit(current.number + 1)), current)
+        self._commit(current, tag, untouched | added, added)
+
     def accumulate(
         self, changes: DataFrame, combine: Mapping[str, Callable[[str], Column]], tag: str
     ) -> None:
@@ -187,7 +205,7 @@ class KeyedTable:
         }
 
     def _date(self) -> Column:
-        return F.coalesce(utc_date(self.time_column).cast("string"), F.lit("unknown"))
+        return F.coalesce(utc_date(self.time_column).cast("string"), F.lit(_NO_DATE))
 
     def _on_dates_of(self, rows: DataFrame, loads: _Loads) -> _Loads:
         if not (self.time_column and loads):

@@ -2,19 +2,19 @@
 
 An observation stays in force for an unknown time and may land after the polls it covers, so no
 watermark could close such a join. Instead both feeds are boiled down and logged, and each batch
-joins them again from the earliest moment that it can have changed.
+joins them again, and rewrites the result, only from the earliest moment that it can have changed.
 """
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.config import PUBLISHED_ROUTES
-from fleetwake.functions.clock import utc_date
 from fleetwake.operators import feed, weather
 from fleetwake.schemas import BIGINT, STRING, TIMESTAMP, record
-from fleetwake.sources.dated_table import DATE_COLUMN, DatedTable
+from fleetwake.sources.dated_table import DatedTable
 from fleetwake.sources.keyed_table import KeyedTable
 from fleetwake.streaming.job import MicroBatch, StreamJob
 from fleetwake.workspace import persisted
@@ -32,7 +32,8 @@ _SERVICE = record(
 
 def service_table(spark: SparkSession, path: str) -> KeyedTable:
     """Pings per observation and route."""
-    return KeyedTable(spark, path, _SERVICE, ("fetch_id", "rt"))
+    key = ("fetch_id", "fetched_at", "rt")
+    return KeyedTable(spark, path, _SERVICE, key, time_column="fetched_at")
 
 
 def weather_joiner(
@@ -58,28 +59,24 @@ def weather_joiner(
             tallies.append(counted, skip_stored=True)
         fetches = batch.rows.where(F.col("fetch_id").isNotNull())
         timeline.upsert(weather.observations(fetches), batch.tag)
-        service.replace(_rejoin(batch.rows, tallies, timeline.read(), service.read()), batch.tag)
+        observed = timeline.read()
+        if since := _last_observation_before(batch.rows, observed):
+            service.replace_from(since, _service(tallies.read_from(since), observed), batch.tag)
+        else:
+            service.replace(_service(tallies.read(), observed), batch.tag)
 
     both = vehicle_responses.unionByName(weather_responses, allowMissingColumns=True)
     return StreamJob(both, join, checkpoint)
 
 
-def _rejoin(
-    arrivals: DataFrame, tallies: DatedTable, timeline: DataFrame, earlier: DataFrame
-) -> DataFrame:
-    """``earlier`` up to the last observation before all ``arrivals``, and a new join from there."""
+def _last_observation_before(arrivals: DataFrame, timeline: DataFrame) -> datetime | None:
+    """The service under observations before this one is as it was without ``arrivals``."""
     first_change = arrivals.agg(F.min(F.coalesce("polled_at", "fetched_at"))).scalar()
     unchanged = timeline.where(F.col("valid_from") < first_change)
-    since_micros = unchanged.agg(F.max(F.unix_micros("valid_from"))).first()[0]
-    if since_micros is None:
-        return _service(tallies.read(), timeline)
-
-    since = F.timestamp_micros(F.lit(since_micros))
-    recent = tallies.scan().where(
-        (F.col(DATE_COLUMN) >= utc_date(since)) & (F.col("polled_at") >= since)
-    )
-    settled = earlier.where(F.col("last_polled_at") < since)
-    return settled.unionByName(_service(recent, timeline))
+    micros = unchanged.agg(F.max(F.unix_micros("valid_from"))).first()[0]
+    if micros is None:
+        return None
+    return datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
 
 
 def _service(tallies: DataFrame, timeline: DataFrame) -> DataFrame:

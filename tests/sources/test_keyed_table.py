@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetwake import schemas
 from fleetwake.sources import stores
 from fleetwake.sources.keyed_table import KeyedTable
+from tests.support.compare import assert_same_rows
 from tests.support.rows import at, column, data_files, frame
 
 PAIRS = schemas.record(key=schemas.STRING, n=schemas.BIGINT)
@@ -35,6 +36,18 @@ def test_upserts_take_effect_once_and_in_order(spark, tmp_path):
     assert stores.superseded_paths(spark, table.path) == table.superseded_paths()
 
 
+def test_replacing_from_a_moment_writes_no_earlier_date(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ("time",), time_column="time")
+    timeless = frame(spark, [{"time": None, "n": 1}], COUNTS)
+    table.upsert(counts(spark, 0, 1, 2, 2.01, 3).union(timeless), "1")
+    old_files = set(tmp_path.rglob("*.parquet"))
+    for days in (4, 5):
+        table.replace_from(at(days=2.01), counts(spark, days), "2")
+    assert_same_rows(table.read(), counts(spark, 0, 1, 2, 4).union(timeless))
+    new_files = set(tmp_path.rglob("*.parquet")) - old_files
+    assert sum(pq.read_metadata(path).num_rows for path in new_files) == 2
+
+
 def test_a_failed_upsert_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ("key",))
     table.upsert(pairs(spark, a=1), "1")
