@@ -87,14 +87,24 @@ def _object_steps(
     text, envelope = F.col(column), F.col("_envelope")
     is_final, careful = _is_flawless(envelope), envelope
     if verbatim:
-        # Starting at the colon scans fastest. White space before one takes the careful way too.
-        is_final &= ~text.rlike(rf':(?=\s*+[-\d])(?<=(?:"(?:{"|".join(verbatim)})"|\s):)')
+        for key in verbatim:
+            is_final &= ~_may_be_rewritten(text, key, F.get(envelope[_SEAL], 0)[key])
         careful = _parse_whole(quote_numbers(text, verbatim), schema)
     quickly, carefully = (F.get(parsed[_SEAL], 0) for parsed in (envelope, careful))
     choice = F.when(is_final, quickly).when(is_object(text), carefully)
     return _parse_whole(text, schema), choice
 
 
+def _may_be_rewritten(text: Column, key: str, as_read: Column) -> Column:
+    """Whether ``key`` may hold a bare number that was written otherwise than it was read.
+
+    Whole numbers are read as written, but for ``-0``, so most values spare the search of the text.
+    That starts with the key, because a literal start lets it skip ahead.
+    """
+    is_suspect = as_read.contains(".") | (as_read == "0") | as_read.contains("Infinity")
+    return as_read.isNotNull() & is_suspect & text.rlike(rf'"{key}"\s*+:\s*+[-\d]')
+
+
 def quote_numbers(text: Column, keys: Sequence[str]) -> Column:
     """Put quotes around bare numbers under the given keys, so that they are read as written."""
     names = "|".join(keys)
