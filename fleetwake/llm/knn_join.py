@@ -6,7 +6,8 @@ neighbours of a group of queries can lie, and a vector is sent only to the group
 
 The bounds need a metric, so they are taken on a sphere. Queries are scaled onto it and the other
 vectors are lifted onto it by one more coordinate, which makes the nearest the highest inner
-product.
+product. A zero query has no direction and ties with every vector, so no distance bounds its answer.
+That answer is the smallest ids, which are therefore sent to every group.
 """
 
 import math
@@ -107,8 +108,13 @@ def route_to_tiles(
         (first_group + F.pmod(lot, "groups")).alias("group"),
         F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
     )
-    needed = vectors.join(routes, "cell").where("distance >= min_distance")
-    offered = needed.select(
+    # One more than k, as a zero query may be among the smallest ids itself.
+    smallest = vectors.select("vec_id").orderBy("vec_id").take(k + 1)
+    wins_ties = F.col("vec_id").isin([row.vec_id for row in smallest])
+    all_groups = F.broadcast(routes.select("first_group", "groups", "slices").distinct())
+    everywhere = vectors.where(wins_ties).crossJoin(all_groups)
+    in_reach = vectors.where(~wins_ties).join(routes, "cell").where("distance >= min_distance")
+    offered = in_reach.unionByName(everywhere, allowMissingColumns=True).select(
         "vec_id",
         "vector",
         F.explode(F.sequence(first_group, first_group + F.col("groups") - 1)).alias("group"),

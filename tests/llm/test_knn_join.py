@@ -51,6 +51,14 @@ def test_ties_zeros_unequal_lengths_and_one_vector_in_a_third_of_the_rows(spark)
     assert_exact(spark, asking | {-1: [0, 0], -2: [1, 0, 50], -3: [], -4: [-1]}, offered, 7)
 
 
+def test_zero_queries_find_the_smallest_ids_when_a_third_of_the_rows_are_zero(spark):
+    rng = np.random.default_rng(3)
+    points = 1000 * np.eye(8, dtype=int)[rng.integers(8, size=600)] + rng.integers(-9, 9, (600, 8))
+    offered = {n: vector if n % 3 else [0] * 8 for n, vector in enumerate(points.tolist())}
+    asking = {n: vector for n, vector in offered.items() if n % 5 == 0}
+    assert_exact(spark, asking | {-1: [], -2: [0] * 8 + [7]}, offered, 5)
+
+
 def test_scores_are_exact_beyond_what_a_double_holds(spark):
     vectors = {n: [2**30 + n % 3, 2**30 - n] for n in range(12)}
     assert_exact(spark, vectors, vectors, 3)
