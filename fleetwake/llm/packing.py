@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.llm.simhash import fingerprint, spanning_links
 from fleetwake.llm.tokens import token_count
-from fleetwake.workspace import materialize_measured
+from fleetwake.operators.components import connected_components
+from fleetwake.workspace import broadcast_if_small, materialize, materialize_measured
 
 _COPIES_AT_ONCE = 65_536
 _PLACEMENTS = (
@@ -51,10 +53,28 @@ def pack_documents(
 
     Texts that are equal but for case form a cluster. A null text is an empty one.
     """
-    text = F.col("text")
-    cluster, tokens = F.xxhash64(F.lower(text)), token_count(text, vocabulary)
-    sized = docs.select("doc_id", "source", cluster.alias("cluster_id"), tokens.alias("n_tokens"))
-    return pack_sequences(sized, rules)
+    return pack_sequences(_sized(docs, vocabulary), rules)
+
+
+def cluster_near_copies(
+    docs: DataFrame, shingle_words: int = 4, radius: int = 4, vocabulary: str | None = None
+) -> DataFrame:
+    """The input of ``pack_sequences`` for ``docs(doc_id, source, text)`` that hold near copies.
+
+    A cluster is a chain of texts that are equal but for case, or whose fingerprints are at most
+    ``radius`` bits apart. Every row gives one row, also where ids are null or repeated.
+    """
+    bits = fingerprint(F.col("text"), shingle_words)
+    sized = materialize(_sized(docs, vocabulary, bits.alias("node")))
+    # Fingerprints ignore only the case of A to Z, so other case variants need links of their own.
+    variants = sized.select("cluster_id", F.col("node").alias("a")).distinct()
+    anchors = variants.groupBy("cluster_id").agg(F.min("a").alias("b"), F.count("*").alias("count"))
+    by_case = variants.join(broadcast_if_small(anchors.where("count > 1")), "cluster_id")
+    by_bits = spanning_links(materialize(sized.select("node").distinct()), radius)
+    linked = connected_components(by_bits.union(by_case.select("a", "b")))
+    return sized.join(broadcast_if_small(linked), "node", "left").select(
+        "doc_id", "source", F.coalesce("component", "node").alias("cluster_id"), "n_tokens"
+    )
 
 
 def pack_sequences(
@@ -143,6 +163,14 @@ def best_fit(
             bisect.insort(open_bins, fuller)
 
 
+def _sized(docs: DataFrame, vocabulary: str | None, *further: Column) -> DataFrame:
+    text = F.col("text")
+    cluster, tokens = F.xxhash64(F.lower(text)), token_count(text, vocabulary)
+    return docs.select(
+        "doc_id", "source", cluster.alias("cluster_id"), tokens.alias("n_tokens"), *further
+    )
+
+
 def _bits(values: Sequence[Hashable]) -> dict[Hashable, int]:
     return {value: 1 << place for place, value in enumerate(dict.fromkeys(values))}
 

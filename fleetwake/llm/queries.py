@@ -37,7 +37,8 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack_sequences(packing.cluster_near_copies(docs, shingle_words=4, radius=4))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.llm import queries, tokens
 from fleetwake.llm.packing import PackingRules, best_fit, pack_documents, pack_sequences
-from tests.llm.corpus import doc, documents, odd_documents
+from tests.llm.corpus import doc, documents, odd_documents, prose
 from tests.support.compare import assert_same_rows
 from tests.support.rows import column, frame, records
 
@@ -106,6 +106,18 @@ def test_counting_words_apart_equals_encoding_the_whole_text(spark, tmp_path):
     assert column(counted, "n", "doc_id") == [len(encoding.encode_ordinary(text)) for text in texts]
 
 
+def test_the_query_keeps_near_copies_and_case_variants_apart(spark, tmp_path):
+    # Made-up texts: near copies of one, and two that differ only in the case of Cyrillic letters.
+    text, cyrillic = prose(1, 200), prose(2, 10, "ба ко ми ру те")
+    texts = [text, f"{text} ba", text.replace(" ", "\n", 1), cyrillic, cyrillic.upper()]
+    docs = documents(spark, map(doc, range(5), texts))
+    docs.select("doc_id", "source", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    sequences = column(queries.packed_sequences(spark, str(tmp_path)), "sequence_id", "doc_id")
+    assert len(sequences) == 5
+    assert len(set(sequences[:3])) == 3
+    assert sequences[3] != sequences[4]
+
+
 def test_no_documents_give_no_sequences(spark):
     assert pack_documents(documents(spark, [])).count() == 0
 
