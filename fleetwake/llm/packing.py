@@ -6,13 +6,14 @@ has room for it and holds nothing that it conflicts with.
 """
 
 import bisect
+import functools
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fleetwake.llm.simhash import fingerprint, spanning_links
@@ -21,9 +22,10 @@ from fleetwake.operators.components import connected_components
 from fleetwake.workspace import broadcast_if_small, materialize, materialize_measured
 
 _COPIES_AT_ONCE = 65_536
+_PIECE = ["doc_id", "copy", "source", "cluster_id", "token_start", "n_tokens"]
 _PLACEMENTS = (
     "doc_id long, copy long, source string, cluster_id long, token_start long, n_tokens long, "
-    "sequence_id long, sequence_offset long"
+    "sequence_id long, sequence_offset long, room long"
 )
 
 
@@ -84,6 +86,8 @@ def pack_sequences(
 
     Pieces are hashed into shards of about ``shard_pieces``, each packed by one task. A large source
     or cluster is thereby spread over all shards, among documents that it may share sequences with.
+    The part-filled sequences of all shards are then pooled and packed anew in the same way, and
+    once more those with over a hundredth to spare. That never adds a sequence.
 
     Gives a row per piece: its document's ``doc_id``, ``copy``, ``source`` and ``cluster_id``; the
     ``token_start`` and ``n_tokens`` of the piece in the document; and its ``sequence_id`` and
@@ -103,22 +107,30 @@ def pack_sequences(
     items, piece_count = materialize_measured(
         items, F.sum(F.col("copies") * (F.floor(F.col("length") / rules.capacity) + 1))
     )
-    shards = max(1, math.ceil((piece_count or 0) / shard_pieces))
+    first_shards = shards = max(1, math.ceil((piece_count or 0) / shard_pieces))
 
     def pack_shard(pieces: pa.Table) -> pa.Table:
-        shard = pieces["shard"][0].as_py()
-        pieces = pieces.drop_columns("shard")
-        ties = [(name, "ascending") for name in pieces.column_names]
-        pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
-        columns = (pieces[name].to_pylist() for name in ("n_tokens", "source", "cluster_id"))
-        numbers, offsets = zip(*best_fit(*columns, rules))
-        ids = [None if number is None else number * shards + shard for number in numbers]
-        pieces = pieces.append_column("sequence_id", pa.array(ids, pa.int64()))
-        return pieces.append_column("sequence_offset", pa.array(offsets, pa.int64()))
+        ids = range(pieces["shard"][0].as_py(), len(pieces) * first_shards, first_shards)
+        return _place(pieces, ids, rules)
+
+    def repack_shard(placed: pa.Table) -> pa.Table:
+        fewer_ids = sorted(placed["sequence_id"].unique().to_pylist())[:-1]
+        tighter = _place(placed, fewer_ids, rules)
+        return placed.drop_columns("shard") if tighter is None else tighter
 
     pieces = _cut(items, rules.capacity)
-    shard = F.pmod(F.xxhash64(*pieces.columns), F.lit(shards))
-    return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack_shard, _PLACEMENTS)
+    placed = _in_shards(pieces, _PIECE, shards).applyInArrow(pack_shard, _PLACEMENTS)
+    settled = []
+    for spare in (0, rules.capacity // 100):
+        if shards == 1:
+            break
+        is_loose = F.col("room") > spare
+        placed, loose_count = materialize_measured(placed, F.count_if(is_loose))
+        settled.append(placed.where(~is_loose))
+        shards = max(1, math.ceil(loose_count / shard_pieces))
+        pooled = _in_shards(placed.where(is_loose), ["sequence_id"], shards)
+        placed = pooled.applyInArrow(repack_shard, _PLACEMENTS)
+    return functools.reduce(DataFrame.union, settled, placed).drop("room")
 
 
 def best_fit(
@@ -171,6 +183,29 @@ def _sized(docs: DataFrame, vocabulary: str | None, *further: Column) -> DataFra
     )
 
 
+def _in_shards(rows: DataFrame, keys: Sequence[str], shards: int) -> GroupedData:
+    return rows.withColumn("shard", F.pmod(F.xxhash64(*keys), F.lit(shards))).groupBy("shard")
+
+
+def _place(pieces: pa.Table, ids: Sequence[int], rules: PackingRules) -> pa.Table | None:
+    """Pack into the sequences ``ids``, noting the ``room`` left in each; none if too few."""
+    ties = [(name, "ascending") for name in _PIECE]
+    pieces = pieces.select(_PIECE).sort_by([("n_tokens", "descending"), *ties])
+    lengths, *traits = (pieces[name].to_pylist() for name in ("n_tokens", "source", "cluster_id"))
+    numbers, offsets = zip(*best_fit(lengths, *traits, rules))
+    used = {n: offset + length for n, offset, length in zip(numbers, offsets, lengths) if length}
+    if len(used) > len(ids):
+        return None
+    found = {
+        "sequence_id": [None if number is None else ids[number] for number in numbers],
+        "sequence_offset": offsets,
+        "room": [0 if number is None else rules.capacity - used[number] for number in numbers],
+    }
+    for name, values in found.items():
+        pieces = pieces.append_column(name, pa.array(values, pa.int64()))
+    return pieces
+
+
 def _bits(values: Sequence[Hashable]) -> dict[Hashable, int]:
     return {value: 1 << place for place, value in enumerate(dict.fromkeys(values))}
 
@@ -187,5 +222,5 @@ def _cut(items: DataFrame, capacity: int) -> DataFrame:
         .withColumn("copy", each(F.col("run"), run_end, 1))
         .withColumn("token_start", each(F.lit(0), F.col("length"), capacity))
         .withColumn("n_tokens", F.least(F.col("length") - F.col("token_start"), F.lit(capacity)))
-        .select("doc_id", "copy", "source", "cluster_id", "token_start", "n_tokens")
+        .select(*_PIECE)
     )

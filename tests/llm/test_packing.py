@@ -79,6 +79,15 @@ def test_every_token_is_placed_once_although_a_cluster_holds_a_third_of_the_rows
     assert_same_rows(pack_sequences(docs.repartition(3), RULES, shard_pieces=400), packed)
 
 
+def test_part_filled_sequences_of_different_shards_are_packed_together(spark):
+    lengths = [10] * 400 + [0] * 3
+    rows = [{"doc_id": n, "source": "a", "n_tokens": length} for n, length in enumerate(lengths)]
+    packed = pack_sequences(frame(spark, rows, SIZED), RULES, shard_pieces=40)
+    placements = records(packed, "doc_id")
+    assert [row["n_tokens"] for row in placements] == lengths
+    assert assert_valid(placements, RULES) == 1
+
+
 def test_odd_rows_are_all_accounted_for(spark):
     rows, encoding = odd_documents(), tokens.load_encoding(tokens.default_vocabulary().read_bytes())
     placements = records(pack_documents(documents(spark, rows)))
