@@ -1,22 +1,27 @@
 """Separate the buses that report under one vehicle id into tracks of their own.
 
 A row joins the nearest track that it can have been driven to from, or else starts one. Each choice
-depends on all before it, so the rows of one id, route and date are streamed past in order. Only
-the ends of the open tracks are held meanwhile, never the rows.
+depends on those before it, back to the last silence that no track outlasts. So the rows of one id,
+route and date are cut at these silences, and each stretch is streamed past in order. Only the ends
+of the open tracks are held meanwhile, never the rows.
 """
 
+import bisect
+import math
+from collections import OrderedDict
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.config import CITY_PLANE, MAX_PLAUSIBLE_KMH, MAX_TRIP_GAP_S
-from fleetwake.functions.clock import MICROS, utc_date
+from fleetwake.functions.clock import MICROS, period_number, utc_date
 from fleetwake.functions.geo import at_origin
 from fleetwake.operators.fixes import located
+from fleetwake.workspace import broadcast_if_small
 
 # How far apart two reports of one bus may lie even if no time has passed.
 _SLACK_M = 300.0
@@ -37,22 +42,95 @@ class _Report(NamedTuple):
 
 def split_tracks(history: DataFrame) -> DataFrame:
     """For each located row, its ``track_id``, the ``prev_id`` on that track and the speed since."""
+    return in_stretches(history).mapInArrow(_follow, _TRACKED)
+
+
+def in_stretches(history: DataFrame) -> DataFrame:
+    """The located rows in order, partitioned by the stretches that no track can leave."""
     keys = ["vehicle_id", "route_id", "date"]
-    return (
+    rows = (
         located(history)
         .where(~at_origin())
         .withColumns({"date": utc_date("event_time"), "micros": F.unix_micros("event_time")})
-        .repartition(*keys)
+        .select(*keys, "event_time", F.xxhash64(*keys).alias("group"), *_Report._fields[1:])
+    )
+    stretch = F.array_size(F.filter("restarts", lambda restart: restart <= F.col("micros")))
+    return (
+        rows.join(broadcast_if_small(_restarts(rows)), "group", "left")
+        .select(*keys, *_Report._fields, stretch.alias("stretch"))
+        .repartition(*keys, "stretch")
         .sortWithinPartitions(*keys, "micros", "id")
-        .select(F.xxhash64(*keys).alias("group"), *_Report._fields[1:], "vehicle_id")
-        .mapInArrow(_follow, _TRACKED)
+        .select(*_Report._fields, "vehicle_id")
+    )
+
+
+def _restarts(rows: DataFrame) -> DataFrame:
+    """For each ``group`` with silences that end all its tracks, the times it reports again."""
+    # No such silence fits inside a slot, so the slots' first and last times show them all.
+    slots = rows.groupBy("group", period_number("event_time", MAX_TRIP_GAP_S)).agg(
+        F.min("micros").alias("first"), F.max("micros").alias("last")
     )
+    silence = F.col("first") - F.lag("last").over(Window.partitionBy("group").orderBy("first"))
+    return (
+        slots.withColumn("silence", silence)
+        .where(F.col("silence") > MAX_TRIP_GAP_S * MICROS)
+        .groupBy("group")
+        .agg(F.collect_list("first").alias("restarts"))
+    )
+
+
+class _OpenTracks:
+    """The ends of the open tracks by age, and by their place along a line through the city."""
+
+    def __init__(self) -> None:
+        self.ends: OrderedDict[int, _Report] = OrderedDict()
+        self._line: list[tuple[float, int]] = []
+
+    def close_before(self, row: _Report) -> None:
+        while self.ends and not _is_open(self.ends[oldest := next(iter(self.ends))], row):
+            self._close(oldest)
+
+    def nearest(self, row: _Report) -> tuple[int, int, float, float]:
+        """The track for a row, the id of its end, and the metres and seconds from there.
+
+        No end is nearer than it is along the line, so each side is searched only as far as the best
+        so far, and never beyond the reach of the oldest end.
+        """
+        oldest = next(iter(self.ends.values()), row)
+        out_of_reach = _millimetres(_reach_m((row.micros - oldest.micros) / MICROS)) + 1
+        here, best = _along_line(row), (out_of_reach, row.id, row.id, 0, 0)
+        start = bisect.bisect_left(self._line, (here,))
+        for side in range(start, len(self._line)), range(start - 1, -1, -1):
+            for place in side:
+                there, track = self._line[place]
+                if abs(there - here) * 1000 > best[0] + 1:
+                    break
+                end = self.ends[track]
+                metres, seconds, is_possible = _step(end, row)
+                if is_possible:
+                    best = min(best, (_millimetres(metres), track, end.id, metres, seconds))
+        return best[1:]
+
+    def extend(self, track: int, row: _Report) -> None:
+        if track in self.ends:
+            self._close(track)
+        self.ends[track] = row
+        bisect.insort(self._line, (_along_line(row), track))
+
+    def _close(self, track: int) -> None:
+        del self._line[bisect.bisect_left(self._line, (_along_line(self.ends.pop(track)), track))]
 
 
 def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends: dict[int, _Report] = {}
+    open_tracks = _OpenTracks()
     for batch in batches:
-        yield _assign(batch, ends)
+        yield _assign(batch, open_tracks)
+
+
+def _along_line(row: _Report) -> float:
+    """Metres to the north-east, which tells buses apart on streets of both main directions."""
+    north = row.latitude * CITY_PLANE.metres_per_degree_lat
+    return (north + row.longitude * CITY_PLANE.metres_per_degree_lon) / math.sqrt(2)
 
 
 def _millimetres(metres: _Numbers) -> _Numbers:
@@ -63,17 +141,20 @@ def _is_open(end: _Report, row: _Report) -> _Numbers:
     return (end.group == row.group) & (row.micros - end.micros <= MAX_TRIP_GAP_S * MICROS)
 
 
+def _reach_m(seconds: _Numbers) -> _Numbers:
+    return _SLACK_M + MAX_PLAUSIBLE_KMH / 3.6 * seconds
+
+
 def _step(end: _Report, row: _Report) -> tuple[_Numbers, _Numbers, _Numbers]:
     """The metres and seconds from the end of a track to a row, and whether a bus can do that."""
     north = (row.latitude - end.latitude) * CITY_PLANE.metres_per_degree_lat
     east = (row.longitude - end.longitude) * CITY_PLANE.metres_per_degree_lon
     metres, seconds = (north * north + east * east) ** 0.5, (row.micros - end.micros) / MICROS
-    reach_m = _SLACK_M + MAX_PLAUSIBLE_KMH / 3.6 * seconds
-    return metres, seconds, _millimetres(metres) <= _millimetres(reach_m)
+    return metres, seconds, _millimetres(metres) <= _millimetres(_reach_m(seconds))
 
 
-def _assign(batch: pa.RecordBatch, ends: dict[int, _Report]) -> pa.RecordBatch:
-    """Continue the tracks in ``ends`` through a batch.
+def _assign(batch: pa.RecordBatch, open_tracks: _OpenTracks) -> pa.RecordBatch:
+    """Continue the open tracks through a batch.
 
     While only one track is open, all rows up to the next impossible step join it in one go. Rows
     are taken one by one only where several tracks compete for them.
@@ -89,18 +170,14 @@ def _assign(batch: pa.RecordBatch, ends: dict[int, _Report]) -> pa.RecordBatch:
 
     place = 0
     while place < len(batch):
-        row, offers = row_at(place), []
-        for track, end in list(ends.items()):
-            step_m, step_s, is_possible = _step(end, row)
-            if not _is_open(end, row):
-                del ends[track]
-            elif is_possible:
-                offers.append((_millimetres(step_m), track, end.id, step_m, step_s))
-        best = min(offers, default=(0, row.id, row.id, 0, 0))
-        _, track, previous[place], metres[place], seconds[place] = best
-        stop = place + 1 if ends.keys() - {track} else breaks[breaks.searchsorted(place, "right")]
+        row = row_at(place)
+        open_tracks.close_before(row)
+        track, previous[place], metres[place], seconds[place] = open_tracks.nearest(row)
+        others = len(open_tracks.ends) - (track in open_tracks.ends)
+        stop = place + 1 if others else breaks[breaks.searchsorted(place, "right")]
         tracks[place:stop] = track
-        ends[track], place = row_at(stop - 1), stop
+        open_tracks.extend(track, row_at(stop - 1))
+        place = stop
 
     speed = np.divide(metres, seconds, out=np.zeros(len(batch)), where=seconds > 0) * 3.6
     found = {

@@ -1,8 +1,12 @@
 from collections import defaultdict
+from unittest import mock
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwake.operators.fixes import located
+from fleetwake.plans.tracks import untangling
 from fleetwake.plans.tracks.untangling import split_tracks
 from fleetwake.sources import tables
 from tests.support.rows import at, history, metres_between, place, records, tuples
@@ -42,3 +46,27 @@ def test_reach_includes_its_limits_and_ties_go_to_the_older_track(spark):
     assert tuples(split_tracks(history(spark, rows)), "id", "track_id", "prev_id") == [
         (0, 0, None), (1, 1, None), (2, 0, 0), (3, 1, 1), (4, 1, 3), (5, 5, None), (6, 6, None)
     ]
+
+
+def test_one_id_is_spread_over_tasks_at_its_silences(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    times = [1201 * n + later for n in range(20) for later in (0, 600)]
+    rows = [{"event_time": at(seconds=seconds), **place(0, 0)} for seconds in times]
+    split = split_tracks(history(session, rows)).withColumn("task", F.spark_partition_id())
+    found = records(split, "id")
+    assert [row["track_id"] for row in found] == [n - n % 2 for n in range(40)]
+    assert len({row["task"] for row in found}) > 1
+
+
+def test_a_row_is_compared_only_with_the_tracks_near_it():
+    buses = 200
+    rows = [
+        {"group": 0, "id": n, "vehicle_id": "0", "micros": n // buses * 60_000_000}
+        | place(400 * (n % buses) + 10 * (n // buses), 0)
+        for n in range(5 * buses)
+    ]
+    with mock.patch.object(untangling, "_step", wraps=untangling._step) as step:
+        (found,) = untangling._follow([pa.RecordBatch.from_pylist(rows)])
+    assert found["track_id"].to_pylist() == [n % buses for n in range(len(rows))]
+    assert step.call_count < 5 * len(rows)
