@@ -19,7 +19,7 @@ from fleetwake.operators.fixes import LINE, with_step
 from fleetwake.operators.sequences import first_rows, overlapping_blocks, time_block
 from fleetwake.plans.models.quality import Quality
 from fleetwake.schemas import BIGINT, STRING, extended, record
-from fleetwake.workspace import broadcast_if_small, materialize, materialize_measured
+from fleetwake.workspace import broadcast_if_small, materialize, materialize_measured, sorting_tasks
 
 _LINES = record(route_id=STRING, direction_id=STRING)
 _BALLOTS = record(cell=BIGINT, heading=BIGINT, ballot=ArrayType(extended(_LINES, votes=BIGINT)))
@@ -69,11 +69,13 @@ class RouteModel:
         """
         time, track = "event_time", ["vehicle_id", "_block"]
         blocks = (overlapping_blocks(time, sign * _ROUTE_REACH_S) for sign in (-1, 1))
+        balloted = self._with_ballot(fixes.withColumn("_fix", F.struct("*")))
+        # After the shuffle a fix becomes one row per line on its ballot, so those size the tasks.
+        [lines] = balloted.agg(F.sum(F.coalesce(F.array_size("ballot"), F.lit(1)))).first()
         voters = (
-            self._with_ballot(fixes.withColumn("_fix", F.struct("*")))
-            .select("vehicle_id", time, "_fix", "ballot")
+            balloted.select("vehicle_id", time, "_fix", "ballot")
             .withColumn("_block", F.explode(F.array_union(*blocks)))
-            .repartition(*track)
+            .repartition(sorting_tasks(self.spark, lines or 0), *track)
         )
 
         def votes_for(choice: list[str], reach_s: int) -> Column:

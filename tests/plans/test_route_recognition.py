@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from fleetwake import workspace
 from fleetwake.functions.clock import instant
 from fleetwake.operators.fixes import distinct_fixes
 from fleetwake.plans.models.queries import TEST_FROM
@@ -30,3 +31,13 @@ def test_an_unseen_place_gets_a_learned_line_unless_nothing_was_learned(spark, t
     assert tuples(inferred, *inferred.columns) == [(1, True, "9", "Northbound")]
     inferred, _ = train_and_test(fixes, at(0), str(tmp_path / "none"))
     assert tuples(inferred, *inferred.columns) == [(0, False, None, None), (1, True, None, None)]
+
+
+def test_a_street_shared_by_many_lines_is_tallied_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_SORT", 20, raising=False)
+    rows = [{"vehicle_id": str(n), "route_id": f"{n % 39:02d}"} for n in range(40)]
+    fixes = history(spark, [*rows, {"vehicle_id": "unsigned", "route_id": None}])
+    inferred, _ = train_and_test(fixes, at(1), str(tmp_path))
+    assert tuples(inferred, *inferred.columns) == [(40, True, "00", "Northbound")]
+    # Each of the 41 fixes votes for 39 lines.
+    assert inferred.rdd.getNumPartitions() >= 41 * 39 / 20
