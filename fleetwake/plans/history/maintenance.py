@@ -52,9 +52,9 @@ def repair_weather(history: DatedTable, timeline: DataFrame, log_path: str) -> D
     """
     storage.finish_replacing(history.spark, history.path)
     condition, observed = F.col("weather_condition"), F.col("observed")
-    unknown = history.read().where(condition.isNull() | (condition == FALLBACK_CONDITION))
+    is_unknown = condition.isNull() | (condition == FALLBACK_CONDITION)
     corrections = materialize(
-        asof_join(unknown, "event_time", timeline, "observed")
+        asof_join(history.read().where(is_unknown), "event_time", timeline, "observed")
         .where(observed.isNotNull())
         .select(
             "id",
@@ -68,14 +68,19 @@ def repair_weather(history: DatedTable, timeline: DataFrame, log_path: str) -> D
 
     affected_dates = history.read_dates_of(corrections)
     by_id = broadcast_if_small(corrections.drop("event_time"))
-    history.replace_dates(
-        affected_dates.join(by_id, "id", "left").withColumns(
+    # Rows that have real weather get no correction, so they are not shuffled to look for one.
+    merged = (
+        affected_dates.where(is_unknown)
+        .join(by_id, "id", "left")
+        .withColumns(
             {
                 "weather_condition": F.coalesce("new_condition", "weather_condition"),
                 "temperature": F.coalesce("new_temperature", "temperature"),
             }
         )
+        .select(*affected_dates.columns)
     )
+    history.replace_dates(affected_dates.where(~is_unknown).unionByName(merged))
     return log
 
 
