@@ -32,6 +32,8 @@ class Replay:
         in_order = rows.repartitionById(files.count, files.number)
         numbered = in_order.withColumn("load", F.floor(files.number * loads / files.count))
         writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        # Each of these small row groups would hash its payloads for a dictionary, then give it up.
+        writer.option("parquet.enable.dictionary", False)
         writer.partitionBy("load").parquet(f"{root}/waiting")
         written = set(storage.child_names(spark, f"{root}/waiting"))
         names = (f"load={number}" for number in range(loads))
