@@ -13,7 +13,7 @@ from fleetwake.operators.sequences import first_rows
 from fleetwake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, extended, record
 from fleetwake.sources import storage, stores
 from fleetwake.sources.dated_table import DATE_COLUMN, DatedTable
-from fleetwake.workspace import broadcast_if_small, materialize
+from fleetwake.workspace import broadcast_if_small, materialize, sorting_tasks
 
 COMPACT_HISTORY = extended(schemas.HISTORY, copies=BIGINT)
 WEATHER_REPAIRS = record(
@@ -27,7 +27,10 @@ def compact(history: DataFrame, output_path: str) -> DatedTable:
     Rows with the same vehicle, time and position are one report. The first stays, unchanged, and
     ``copies`` says how many it stands for.
     """
-    reports = history.groupBy("event_time", "vehicle_id", "latitude", "longitude").agg(
+    # A task sorts all its rows to group them, and a scan's task may hold millions. Ranges of ids
+    # stay even however often one report is repeated.
+    ranges = history.repartitionByRange(sorting_tasks(history.sparkSession, history.count()), "id")
+    reports = ranges.groupBy("event_time", "vehicle_id", "latitude", "longitude").agg(
         F.min_by(F.struct(*schemas.HISTORY.names), "id").alias("first"),
         F.count("*").alias("copies"),
     )
