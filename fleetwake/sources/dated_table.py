@@ -33,8 +33,8 @@ class DatedTable:
 
     Rows without a time are kept under a null date. One job writes at a time. A write gathers the
     rows of every ``file_span_s`` into at most ``writers_per_span`` files, unless their volume calls
-    for more. Rows of one time that agree in the ``alike`` columns are stored side by side, where
-    they compress best.
+    for more. Within a file, rows of one time that agree in the ``alike`` columns are stored side
+    by side, where they compress best.
     """
 
     spark: SparkSession
@@ -177,7 +177,7 @@ class DatedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """The rebalance merges quiet spans of time and splits busy ones over many tasks."""
         span = period_number(self.time_column, self.file_span_s).alias("_span")
-        salt = F.pmod(F.xxhash64(*(self.alike or self.key)), self.writers_per_span).alias("_salt")
+        salt = F.pmod(F.xxhash64(*self.key), self.writers_per_span).alias("_salt")
         return (
             rows.select(*self.schema.names, span, salt)
             .hint("rebalance", "_span", "_salt")
